@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from poolflow.chain import trailing_blocks
 from poolflow.days import utc_now
 from poolflow.jobs.result import JobResult, finished
-from poolflow.operators.blocks import LOG_KEY, chain_head, with_batch_time, with_sample_time
-from poolflow.operators.logs import SWAP_FIELDS, v3_swaps, with_decimal_text
+from poolflow.operators.blocks import chain_head, with_batch_time, with_sample_time
+from poolflow.operators.logs import LOG_KEY, SWAP_FIELDS, v3_swaps, with_decimal_text
 from poolflow.sources.scratch import materialize
 from poolflow.sources.swap_files import WIDE_SWAPS
 from poolflow.sources.tables import Tables

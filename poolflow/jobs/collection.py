@@ -11,7 +11,7 @@ from poolflow.errors import InvalidInputError
 from poolflow.functions.numbers import or_zero
 from poolflow.jobs.result import JobResult, finished
 from poolflow.operators import features, logs, metrics, pools
-from poolflow.operators.blocks import LOG_KEY, with_block_time
+from poolflow.operators.blocks import with_block_time
 from poolflow.operators.joins import Dimension
 from poolflow.operators.merging import merge
 from poolflow.operators.metrics import COUNTS, METRIC_KEY
@@ -139,7 +139,7 @@ def load_swaps(tables: Tables, warehouse: Warehouse, blocks: BlockRange = ALL_BL
     raw_logs, headers = tables.logs_and_headers(blocks)
     swaps = logs.v3_swaps(raw_logs, tables.config, *logs.SWAP_USERS, "amount0", "amount1")
     known = Dimension.measure(tables.pools.select("pool_address"))
-    incoming = known.join(with_block_time(swaps, headers, "inner"), "pool_address", LOG_KEY)
+    incoming = known.join(with_block_time(swaps, headers, "inner"), "pool_address")
     new = logs.first_swap_per_transaction(incoming).join(
         stored, ["tx_hash", "pool_address"], "left_anti"
     )

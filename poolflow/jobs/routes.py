@@ -24,8 +24,8 @@ GRAPH_ARCHIVE = "daily_token_graphs"
 SNAPSHOT_FRAME = "1D"
 
 FRAME_LOG_SCHEMA = """
-    frame string, line_id bigint, line_text string, tx_hash string, contract string,
-    input_token string, output_token string, block_number bigint, protocol string"""
+    frame string, line_text string, tx_hash string, contract string, input_token string,
+    output_token string, block_number bigint, protocol string"""
 FRAME_GRAPH_SCHEMA = """
     frame string, node1 string, node2 string, contract string, label string, min_txns bigint"""
 

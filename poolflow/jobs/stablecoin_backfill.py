@@ -40,7 +40,7 @@ def _swaps_of_days(tables: Tables, ranges: DayRanges) -> DataFrame:
 
 def _swaps_of_pools(tables: Tables, ranges: DayRanges, addresses: DataFrame) -> DataFrame:
     swaps = _swaps_of_days(tables, ranges)
-    chosen = Dimension.measure(addresses).join(swaps, "pool_address", blocks.LOG_KEY, "left_semi")
+    chosen = Dimension.measure(addresses).join(swaps, "pool_address", "left_semi")
     return chosen.select(swaps.columns)
 
 

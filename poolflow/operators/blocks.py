@@ -14,7 +14,6 @@ from poolflow.functions.numbers import or_zero, whole_quotient
 from poolflow.operators.joins import Dimension
 from poolflow.sources.tables import local_table
 
-LOG_KEY = ("tx_hash", "log_index")
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROS = 1_000_000
 
@@ -41,7 +40,7 @@ def latest_block_time(rows: DataFrame) -> datetime | None:
 def with_block_time(logs: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
     """Add each log's `block_time`. An inner join drops the logs whose block has no header."""
     times = Dimension.measure(headers.select("block_number", "block_time").distinct())
-    return times.join(logs, "block_number", LOG_KEY, how)
+    return times.join(logs, "block_number", how)
 
 
 def with_block_day(logs: DataFrame, headers: DataFrame, name: str = "metric_date") -> DataFrame:
@@ -214,13 +213,13 @@ def with_sample_time(logs: DataFrame, headers: DataFrame) -> DataFrame:
     samples = logs.agg(F.min("block_number"), upper_median.cast("bigint"), F.max("block_number"))
     low, middle, high = (block or 0 for block in samples.collect()[0])
 
-    doubled = F.col("block_number") * 2
-    nearest = F.when(doubled <= low + middle, low).when(doubled <= middle + high, middle)
-    three_times = (
-        headers.where(F.col("block_number").isin(low, middle, high))
-        .select("block_number", "block_time")
-        .toDF("sample_block", "sample_time")
-        .distinct()
-    )
-    sampled = logs.withColumn("sample_block", nearest.otherwise(high).cast("bigint"))
-    return sampled.join(F.broadcast(three_times), "sample_block", "left")
+    of_samples = headers.where(F.col("block_number").isin(low, middle, high))
+    micros = dict(of_samples.select("block_number", F.unix_micros("block_time")).distinct().collect())
+
+    def of_nearest(*values: int | None) -> Column:
+        doubled = F.col("block_number") * 2
+        chosen = F.when(doubled <= low + middle, values[0]).when(doubled <= middle + high, values[1])
+        return chosen.otherwise(values[2]).cast("bigint")
+
+    sample_time = F.timestamp_micros(of_nearest(*map(micros.get, (low, middle, high))))
+    return logs.withColumns({"sample_block": of_nearest(low, middle, high), "sample_time": sample_time})

@@ -31,6 +31,7 @@ from poolflow.operators.ordering import with_mean_rank
 from poolflow.sources.datasets import DATASET
 
 WEEK = 7
+WEEK_OFFSETS = tuple(f"_offset{back}" for back in range(1, WEEK))
 TARGET_HORIZONS = (3, 7)
 TRAINING_VIEW_DAYS = 37
 DEFAULT_STABLECOIN_FEE = 500
@@ -76,22 +77,37 @@ def _so_far(history: WindowSpec) -> WindowSpec:
     return history.rowsBetween(Window.unboundedPreceding, 0)
 
 
+def _week_rows() -> Column:
+    return F.least("day_number", F.lit(WEEK))
+
+
+def _week_spread(number_type: str = "double") -> Column:
+    """The sum of the last week's squared deviations, times its number of rows.
+
+    It is built from the whole-numbered differences to the current count. Unlike a running
+    `stddev`, it loses nothing to large counts, and a week exactly on a label's limit stays there.
+    """
+    offsets = [F.col(name).cast(number_type) for name in WEEK_OFFSETS]
+    return _week_rows() * sum(offset * offset for offset in offsets) - sum(offsets) * sum(offsets)
+
+
 def with_rolling_stats(days: DataFrame, date_column: str = "metric_date") -> DataFrame:
     """Add the statistics that every audience starts from. None looks at a later row."""
-    history, count = pool_history(date_column), F.col("tx_count")
-    previous = F.lag(count).over(history)
-    return days.withColumns(
-        {
-            "tx_count_3d_avg": F.avg(count).over(_last_rows(history, 3)),
-            "tx_count_7d_avg": F.avg(count).over(_last_rows(history, WEEK)),
-            "tx_count_7d_std": F.stddev_samp(count).over(_last_rows(history, WEEK)),
-            "tx_count_cumulative": F.sum(count).over(_so_far(history)),
-            "day_number": F.row_number().over(history),
-            "prev_tx_count": previous,
-        }
-    ).withColumn(
-        "tx_growth_rate", or_zero(F.try_divide(count - F.col("prev_tx_count"), "prev_tx_count"))
-    )
+    history, count, rows = pool_history(date_column), F.col("tx_count"), _week_rows()
+    windows = {
+        "tx_count_3d_avg": F.avg(count).over(_last_rows(history, 3)),
+        "tx_count_7d_avg": F.avg(count).over(_last_rows(history, WEEK)),
+        "tx_count_cumulative": F.sum(count).over(_so_far(history)),
+        "day_number": F.row_number().over(history),
+        "prev_tx_count": F.lag(count).over(history),
+    }
+    for back, name in enumerate(WEEK_OFFSETS, start=1):
+        windows[name] = or_zero(F.lag(count, back).over(history) - count)
+    derived = {
+        "tx_count_7d_std": F.sqrt(F.try_divide(_week_spread(), rows * (rows - 1))),
+        "tx_growth_rate": or_zero(F.try_divide(count - F.col("prev_tx_count"), "prev_tx_count")),
+    }
+    return days.withColumns(windows).withColumns(derived)
 
 
 def newest_rows(days: DataFrame, count: int = 1) -> DataFrame:
@@ -179,26 +195,14 @@ def affected_features(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _with_dataset_basics(days: DataFrame, date_column: str) -> DataFrame:
-    """What both 25-column datasets share: statistics, targets and the week's integer moments.
-
-    `_spread` is the sum of squared deviations times the number of rows. Volatility labels compare
-    it in integers, so that a week which lies exactly on a limit isn't left to rounding.
-    """
-    history, count = pool_history(date_column), F.col("tx_count")
-    week, exact = _last_rows(history, WEEK), count.cast("decimal(14, 0)")
-    days = with_rolling_stats(days, date_column).withColumns(
-        {
-            "days_since_start": F.datediff(date_column, F.min(date_column).over(_so_far(history))),
-            "_rows": F.least("day_number", F.lit(WEEK)),
-            "_sum": F.sum(count).over(week).cast("decimal(15, 0)"),
-            "_squares": F.sum(exact * exact).over(week),
-        }
-    )
-    derived = {"_spread": F.col("_rows") * F.col("_squares") - F.col("_sum") * F.col("_sum")}
+    """What both 25-column datasets share: the statistics, a pool's age and the targets."""
+    history = pool_history(date_column)
+    first_day = F.min(date_column).over(_so_far(history))
+    derived = {"days_since_start": F.datediff(date_column, first_day)}
     for k in TARGET_HORIZONS:
-        derived[f"target_tx_{k}d_ahead"] = F.lead(count, k).over(history)
+        derived[f"target_tx_{k}d_ahead"] = F.lead("tx_count", k).over(history)
         derived[f"target_tx_{k}d_avg_ahead"] = F.lead(f"tx_count_{k}d_avg", k).over(history)
-    return days.withColumns(derived)
+    return with_rolling_stats(days, date_column).withColumns(derived)
 
 
 def _dataset_columns(date_column: str) -> list[str]:
@@ -221,7 +225,10 @@ def export_metadata(pools: DataFrame) -> DataFrame:
 
 def export_dataset(metrics: DataFrame, pools: DataFrame, *carried: str) -> DataFrame:
     """The 25 columns of the daily export, and any `carried` columns of the metrics."""
-    spread, total, is_short = F.col("_spread"), F.col("_sum"), F.col("_rows") < WEEK
+    # The volatility limits are relative, so even the largest counts need their exact moments.
+    week_sum = WEEK * F.col("tx_count") + sum(map(F.col, WEEK_OFFSETS))
+    moments = {"_spread": _week_spread("decimal(13, 0)"), "_sum": week_sum.cast("decimal(14, 0)")}
+    spread, total, is_short = F.col("_spread"), F.col("_sum"), _week_rows() < WEEK
     volatility = (
         F.when(total == 0, "")
         .when(is_short, "low_vol")
@@ -235,6 +242,7 @@ def export_dataset(metrics: DataFrame, pools: DataFrame, *carried: str) -> DataF
     }
     return (
         _with_dataset_basics(metrics, "metric_date")
+        .withColumns(moments)
         .withColumns(derived)
         .join(export_metadata(pools), "pool_address")
         .select(*_dataset_columns("metric_date"), *carried)
@@ -250,7 +258,7 @@ def with_pool_info(days: DataFrame, pool_info: DataFrame) -> DataFrame:
 
 def stablecoin_features(gap_free_days: DataFrame, pool_info: DataFrame) -> DataFrame:
     """The 25 columns of the stablecoin feature dataset."""
-    so_far, rows = _so_far(pool_history("swap_date")), F.col("_rows")
+    so_far, rows = _so_far(pool_history("swap_date")), _week_rows()
     rises_from_zero = (F.col("prev_tx_count") == 0) & (F.col("tx_count") > 0)
     targets = [column for column in DATASET.columns if column.startswith("target_")]
     derived = {
@@ -270,8 +278,8 @@ def stablecoin_features(gap_free_days: DataFrame, pool_info: DataFrame) -> DataF
             F.col("pool_name"), labels.BASIC_VOCABULARY
         ),
     }
-    days = _with_dataset_basics(gap_free_days, "swap_date").withColumns(derived)
-    described_days = with_pool_info(days, pool_info).withColumns(described)
+    days = _with_dataset_basics(gap_free_days, "swap_date").withColumn("_spread", _week_spread())
+    described_days = with_pool_info(days.withColumns(derived), pool_info).withColumns(described)
     return described_days.select(_dataset_columns("swap_date"))
 
 

@@ -2,52 +2,52 @@
 
 A graph is a materialized table of `source` and `target` that lists every link in both directions.
 Each algorithm runs until its result is final, with no cap on steps. A hub's links are only ever
-aggregated or joined, never gathered into a list, and every step is written to the shared folder,
-so a lost executor costs one step at most.
+aggregated or joined, never gathered into a list. The state is written to the shared folder every
+few steps, which keeps plans short and bounds what a lost executor costs.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poolflow.operators.joins import splittable_join
 from poolflow.sources.scratch import materialize, materialize_and_measure
 
+STEPS_PER_WRITE = 6
 DAMPING = 0.85
-PAGERANK_TOLERANCE = 5e-4
+PAGERANK_TOLERANCE = 1e-3
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    least = links.groupBy("source").agg(F.min(F.least("source", "target")).alias("least"))
-    return links.join(least, "source")
+def both_ways(one: Column | str, other: Column | str) -> Column:
+    """A generator of the two rows, as `source` and `target`, that stand for a link."""
+    return F.stack(F.lit(2), one, other, other, one).alias("source", "target")
 
 
-def _both_ways(downward: DataFrame) -> DataFrame:
-    return downward.select(
-        F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
-    )
+def _with_least_neighbour(links: DataFrame) -> DataFrame:
+    least = links.groupBy("source").agg(F.min(F.least("source", "target")).alias("least"))
+    return splittable_join(links, least, ["source"])
 
 
 def _contract(downward: DataFrame) -> DataFrame:
     """One large-star and one small-star step on links that point from larger to smaller nodes."""
+    source, target, least = F.col("source"), F.col("target"), F.col("least")
     large_star = (
-        _with_least_neighbour(_both_ways(downward))
-        .where(F.col("target") > F.col("source"))
-        .select(F.col("target").alias("source"), F.col("least").alias("target"))
-    )
-    moved = F.when(F.col("target") == F.col("least"), F.col("source")).otherwise(F.col("target"))
-    return (
-        _with_least_neighbour(materialize(large_star))
-        .select(moved.alias("source"), F.col("least").alias("target"))
+        _with_least_neighbour(downward.select(both_ways(source, target)))
+        .where(target > source)
+        .select(target.alias("source"), least.alias("target"))
         .distinct()
     )
+    moved = F.when(target == least, source).otherwise(target)
+    small_star = _with_least_neighbour(large_star).select(moved, least)
+    return small_star.toDF("source", "target").distinct()
 
 
 def _is_star_forest(downward: DataFrame) -> bool:
-    is_downward = F.col("target") < F.col("source")
-    ends = _both_ways(downward).groupBy("source")
-    is_unsettled = (F.count_if(is_downward) > 0) & (F.count("*") > 1)
+    ends = downward.select(both_ways("source", "target")).groupBy("source")
+    is_unsettled = F.bool_or(F.col("target") < F.col("source")) & (F.count("*") > 1)
     return ends.agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
@@ -63,9 +63,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     leaves = downward.toDF("node", "component")
     sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
-    sizes = materialize(sizes)
-    members = leaves.join(sizes, "component").select("node", *sizes.columns)
-    return members.union(sizes.select(F.col("component").alias("node"), *sizes.columns))
+    centres = sizes.select(F.col("component").alias("node"), *sizes.columns)
+    return centres.unionByName(splittable_join(leaves, sizes, ["component"]))
+
+
+def _is_loop() -> Column:
+    return F.col("source") == F.col("target")
+
+
+def _send(links: DataFrame, nodes: DataFrame, state: DataFrame) -> DataFrame:
+    """Each node's state on each of its links, and on a loop that returns it to the node itself.
+
+    With the loops a step reads the state only once, so steps chain into a plan of linear size.
+    """
+    loops = nodes.withColumn("target", F.col("source"))
+    channels = links.unionByName(loops, allowMissingColumns=True)
+    return splittable_join(channels, state.withColumnRenamed("node", "source"), ["source"])
 
 
 def shortest_paths(
@@ -77,27 +90,37 @@ def shortest_paths(
     level before that comes first by `prefer`. Its values are `carry`'s expressions over that link
     and the values of the link's source.
     """
-    choice = F.struct(
-        *(key.alias(f"_preference{place}") for place, key in enumerate(prefer)),
-        *(value.alias(name) for name, value in carry.items()),
+    hops, is_loop = F.col("hops"), _is_loop()
+    offer = F.struct(
+        F.when(is_loop, hops).otherwise(hops + 1).alias("hops"),
+        *(key.alias(f"preference{place}") for place, key in enumerate(prefer)),
+        *(F.when(is_loop, F.col(name)).otherwise(new).alias(name) for name, new in carry.items()),
     )
-    levels = [root.select("node", F.lit(0).alias("hops"), *carry)]
+    best_offer, values = F.min(offer).alias("best"), [f"best.{name}" for name in ("hops", *carry)]
+
+    nodes = materialize(links.select("source").distinct())
+    state = root.select("node", F.lit(0).alias("hops"), *carry)
+    reached, level = [state], 0
     while True:
         # Without direction, a neighbour of this level lies in it, the one before or the next.
-        known = reduce(DataFrame.union, levels[-2:]).select("node")
-        reached = (
-            links.join(levels[-1].withColumnRenamed("node", "source"), "source")
-            .select(F.col("target").alias("node"), choice.alias("_choice"))
-            .unionByName(known, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("_choice").alias("_best"), F.every(F.isnotnull("_choice")).alias("_is_new"))
-            .where("_is_new")
-            .select("node", F.lit(len(levels)).alias("hops"), *(f"_best.{name}" for name in carry))
-        )
-        level, measured = materialize_and_measure(reached, nodes=F.count("*"))
-        if not measured["nodes"]:
-            return reduce(DataFrame.union, levels)
-        levels.append(level)
+        state = state.where(hops >= level - 1)
+        for frontier in range(level, level + STEPS_PER_WRITE):
+            offers = _send(links, nodes, state).where(is_loop | (hops == frontier))
+            state = offers.groupBy(F.col("target").alias("node")).agg(best_offer)
+            state = state.select("node", *values)
+        state, measured = materialize_and_measure(state, deepest=F.max(hops))
+        reached.append(state.where(hops > level))
+        level += STEPS_PER_WRITE
+        if measured["deepest"] != level:
+            return reduce(DataFrame.union, reached)
+
+
+def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - spectral_radius**2 * weight / 4)
+        yield weight
 
 
 def page_rank(
@@ -106,46 +129,37 @@ def page_rank(
     """Each `node` with its `neighbours`, `strength` (the sum of its `weight`s) and `score`.
 
     Every score is within the relative `tolerance` of the weighted PageRank. The unknown is a
-    node's share, its score over its strength. One step shrinks the largest error of any share by
-    the damping factor, so the largest residual bounds all errors and decides when to stop. The
-    spectrum of an undirected graph is real, which allows Chebyshev acceleration (Golub and Varga,
-    1961) and cuts the steps to under a third.
+    node's share, its score over its strength. A plain step shrinks the largest error of any share
+    by the damping factor, so the largest change in such a step bounds all errors and decides when
+    to stop. The spectrum of an undirected graph is real, which allows Chebyshev acceleration (Golub
+    and Varga, 1961) and cuts the steps to under a third.
     """
-    nodes, measured = materialize_and_measure(
-        links.groupBy(F.col("source").alias("node")).agg(
-            F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-        ),
-        count=F.count("*"),
-    )
-    even_score = 1 / max(measured["count"], 1)
-    own = ("neighbours", "strength", "share", "last_share")
-    state = nodes.withColumns({name: even_score / F.col("strength") for name in own[2:]})
-
-    momentum, is_first_step = 1.0, True
+    links = links.select("source", "target", "weight")
+    degrees = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
+    nodes, counted = materialize_and_measure(links.groupBy("source").agg(*degrees), n=F.count("*"))
+    even_score = 1 / max(counted["n"], 1)
+    share, strength, plain = F.col("share"), F.col("strength"), F.col("plain")
+
+    inflow = F.sum(F.col("weight") * share)
+    gathered = [
+        (((1 - damping) * even_score + damping * inflow) / F.max(strength)).alias("plain"),
+        *(F.max(name).alias(name) for name in ("neighbours", "strength")),
+        *(F.max(F.when(_is_loop(), F.col(name))).alias(name) for name in ("share", "last_share")),
+    ]
+
+    start = dict.fromkeys(("share", "last_share"), even_score / strength)
+    state = nodes.withColumns(start).select(F.col("source").alias("node"), *start)
+    weights = _chebyshev_weights(damping)
     while True:
-        inflows = links.join(state, links.source == state.node).select(
-            F.col("target").alias("node"), (F.col("weight") * F.col("share")).alias("inflow")
-        )
-        plain_step = ((1 - damping) * even_score + damping * F.col("inflow")) / F.col("strength")
-        stepped = (
-            state.unionByName(inflows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*(F.sum(name).alias(name) for name in (*own, "inflow")))
-            .select(
-                "node",
-                "neighbours",
-                "strength",
-                (momentum * plain_step + (1 - momentum) * F.col("last_share")).alias("share"),
-                F.col("share").alias("last_share"),
-                F.abs(plain_step - F.col("share")).alias("residual"),
-            )
-        )
-        state, measured = materialize_and_measure(
-            stepped, residual=F.max("residual"), least_share=F.min("last_share")
-        )
-        error_bound = (measured["residual"] or 0) / (1 - damping)
-        if error_bound <= tolerance * ((measured["least_share"] or 0) - error_bound):
-            score = F.col("last_share") * F.col("strength")
-            return state.select("node", "neighbours", "strength", score.alias("score"))
-        momentum = 1 / (1 - damping**2 * momentum / (2 if is_first_step else 4))
-        is_first_step = False
+        for step, weight in enumerate(islice(weights, STEPS_PER_WRITE), start=1):
+            stepped = _send(links, nodes, state).groupBy(F.col("target").alias("node")).agg(*gathered)
+            if step == STEPS_PER_WRITE:
+                stepped, measured = materialize_and_measure(
+                    stepped, change=F.max(F.abs(plain - share)), least=F.min(plain)
+                )
+            accelerated = weight * plain + (1 - weight) * F.col("last_share")
+            state = stepped.select("node", accelerated.alias("share"), share.alias("last_share"))
+
+        error_bound = (measured["change"] or 0) * damping / (1 - damping)
+        if error_bound <= tolerance * ((measured["least"] or 0) - error_bound):
+            return stepped.select("node", "neighbours", strength, (plain * strength).alias("score"))

@@ -1,23 +1,36 @@
-"""Looking up pools, tokens and blocks from rows in which one of them may dominate."""
+"""Joins in which one pool, token, block or transaction may hold a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 ROW_OVERHEAD_BYTES = 32
-SALTS = 32
-SALT = "_salt"
+KEY_HASH = "_key_hash"
+
+
+def splittable_join(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A many-to-one join whose hot keys adaptive execution spreads over as many tasks as they need.
+
+    Spark splits a skewed join only if both sides are shuffled for it alone and nothing later relies
+    on its partitioning. An aggregate by the same key before or after it would silently rule that
+    out. Joining on a hash of the keys as well, and dropping it again, keeps both conditions true.
+    """
+    key_hash = F.xxhash64(*keys)
+    many, one = many.withColumn(KEY_HASH, key_hash), one.withColumn(KEY_HASH, key_hash)
+    return many.join(one, [KEY_HASH, *keys], how).drop(KEY_HASH)
 
 
 @dataclass(frozen=True)
 class Dimension:
     """A table with one row per key, and whether it was measured to be small enough to broadcast.
 
-    Dimensions grow with the chain, so none is broadcast on trust. A large one is joined with a
-    salt, which spreads the rows of a hot key over many tasks.
+    Dimensions grow with the chain, so none is broadcast on trust. Measuring one costs a pass over
+    it and can save a shuffle of all the traffic that looks it up.
     """
 
     rows: DataFrame
@@ -25,21 +38,13 @@ class Dimension:
 
     @classmethod
     def measure(cls, rows: DataFrame) -> "Dimension":
-        """Add up the size of the rows, in one pass over them."""
+        """Add up the size of the rows."""
         text = F.concat_ws("", *(F.col(column).cast("string") for column in rows.columns))
         size = rows.agg(F.sum(F.octet_length(text) + ROW_OVERHEAD_BYTES)).collect()[0][0] or 0
         return cls(rows, size <= BROADCAST_LIMIT_BYTES)
 
-    def select(self, *columns: Column | str) -> "Dimension":
-        """The same dimension with fewer or renamed columns."""
-        return replace(self, rows=self.rows.select(*columns))
-
-    def join(
-        self, facts: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
-    ) -> DataFrame:
-        """Join `facts` on the left. `spread_by` names columns that vary among a key's facts."""
+    def join(self, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join with `facts` on the left."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), key, how)
-        salted = facts.withColumn(SALT, F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-        copies = self.rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, [key, SALT], how).drop(SALT)
+        return splittable_join(facts, self.rows, [key], how)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from poolflow.chain import BlockRange, ChainConfig
 from poolflow.functions import words
 from poolflow.functions.dates import utc_day
-from poolflow.operators.blocks import LOG_KEY, with_block_day, with_block_time
+from poolflow.operators.blocks import with_block_day, with_block_time
 
-SWAP_IDENTITY = (*LOG_KEY, "block_number", "pool_address")
+LOG_KEY = ("tx_hash", "log_index")
 SWAP_USERS = ("sender", "recipient")
 SWAP_INTEGERS = ("amount0", "amount1", "sqrt_price_x96", "liquidity")
 SWAP_FIELDS = (*SWAP_USERS, *SWAP_INTEGERS, "tick")
@@ -31,6 +31,16 @@ SHAPES = {
     "v4_swap": Shape(topics=3, words=6),
 }
 
+# The topics and payload words of a V3 swap. Large integers are decoded to hex literals.
+V3_TOPICS = {"sender": 1, "recipient": 2}
+V3_WORDS = {
+    "amount0": (0, words.signed),
+    "amount1": (1, words.signed),
+    "sqrt_price_x96": (2, words.unsigned),
+    "liquidity": (3, words.unsigned),
+    "tick": (4, words.to_int24),
+}
+
 
 def is_event(config: ChainConfig, event: str) -> Column:
     """Whether a log's first topic names the event."""
@@ -58,14 +68,23 @@ def has_fields_of(config: ChainConfig, event: str) -> Column:
     return (F.size("topics") >= shape.topics) & long_enough & is_event(config, event)
 
 
+def _swap_columns(*fields: str) -> list[Column | str]:
+    """A swap's identity and some fields of its event, or columns of its log."""
+    columns = [*LOG_KEY, "block_number", F.lower("address").alias("pool_address")]
+    for field in fields:
+        if field in V3_TOPICS:
+            columns.append(words.to_address(F.get("topics", V3_TOPICS[field])).alias(field))
+        elif field in V3_WORDS:
+            place, decode = V3_WORDS[field]
+            columns.append(decode(payload_word(place)).alias(field))
+        else:
+            columns.append(field)
+    return columns
+
+
 def v3_swap_logs(logs: DataFrame, config: ChainConfig) -> DataFrame:
     """The identity of each log that names a V3 swap, well formed or not, once."""
-    return (
-        logs.where(is_event(config, "v3_swap"))
-        .withColumn("pool_address", F.lower("address"))
-        .select(*SWAP_IDENTITY)
-        .distinct()
-    )
+    return logs.where(is_event(config, "v3_swap")).select(_swap_columns()).distinct()
 
 
 def swap_events(logs: DataFrame, config: ChainConfig, pool: str, blocks: BlockRange) -> DataFrame:
@@ -74,10 +93,6 @@ def swap_events(logs: DataFrame, config: ChainConfig, pool: str, blocks: BlockRa
     return in_range.where(F.col("pool_address") == pool.lower()).drop("pool_address")
 
 
-def _user(role: str) -> Column:
-    return words.to_address(F.get("topics", 1 + SWAP_USERS.index(role))).alias(role)
-
-
 def checked_v3_logs(logs: DataFrame, headers: DataFrame, config: ChainConfig) -> DataFrame:
     """Each log that names a V3 swap once, with its users, `metric_date` and `outcome`.
 
@@ -87,8 +102,7 @@ def checked_v3_logs(logs: DataFrame, headers: DataFrame, config: ChainConfig) ->
     well_formed = (has_fields_of(config, "v3_swap") & is_made_of_words()).eqNullSafe(True)
     once = (
         logs.where(is_event(config, "v3_swap"))
-        .withColumn("pool_address", F.lower("address"))
-        .select(*SWAP_IDENTITY, *map(_user, SWAP_USERS), well_formed.alias("well_formed"))
+        .select(*_swap_columns(*SWAP_USERS), well_formed.alias("well_formed"))
         .distinct()
     )
     failure = F.when(~F.col("well_formed"), "malformed").when(F.isnull("block_time"), "undated")
@@ -97,29 +111,19 @@ def checked_v3_logs(logs: DataFrame, headers: DataFrame, config: ChainConfig) ->
     )
 
 
-def decode_v3(logs: DataFrame, config: ChainConfig) -> DataFrame:
-    """Decode the well-formed V3 swap logs, repeats included. Large integers are hex literals."""
-    return logs.where(has_fields_of(config, "v3_swap") & is_made_of_words()).select(
-        *LOG_KEY,
-        "block_number",
-        "address",
-        F.lower("address").alias("pool_address"),
-        *map(_user, SWAP_USERS),
-        words.signed(payload_word(0)).alias("amount0"),
-        words.signed(payload_word(1)).alias("amount1"),
-        words.unsigned(payload_word(2)).alias("sqrt_price_x96"),
-        words.unsigned(payload_word(3)).alias("liquidity"),
-        words.to_int24(payload_word(4)).alias("tick"),
-    )
+def decode_v3(logs: DataFrame, config: ChainConfig, *fields: str) -> DataFrame:
+    """The identity and the named fields of the well-formed V3 swap logs, repeats included."""
+    well_formed = logs.where(has_fields_of(config, "v3_swap") & is_made_of_words())
+    return well_formed.select(_swap_columns(*fields))
 
 
 def v3_swaps(logs: DataFrame, config: ChainConfig, *fields: str) -> DataFrame:
     """Each V3 swap once, with its identity and the named fields.
 
-    Repeats are exact copies, so a hash aggregate drops them, on the map side first. Only the named
-    fields are decoded and shuffled.
+    Repeats are exact copies, so a hash aggregate drops them, on the map side first. Spark can't
+    prune columns below it, which is why callers name the fields that they need.
     """
-    return decode_v3(logs, config).select(*SWAP_IDENTITY, *fields).distinct()
+    return decode_v3(logs, config, *fields).distinct()
 
 
 def dated_v3_swaps(
@@ -154,9 +158,8 @@ def rejected_v3_logs(logs: DataFrame, headers: DataFrame, config: ChainConfig) -
     )
     return (
         with_block_time(logs.where(is_event(config, "v3_swap")), headers)
-        .withColumns({"pool_address": F.lower("address"), "reason": flaw})
+        .select(*_swap_columns(), flaw.alias("reason"), "topics", "payload")
         .where(F.col("reason").isNotNull())
-        .select(*SWAP_IDENTITY, "reason", "topics", "payload")
         .distinct()
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolflow.functions.numbers import or_zero
+from poolflow.operators.joins import splittable_join
 from poolflow.sources.scratch import materialize
 
 RANGE = "_range"
@@ -68,7 +69,8 @@ def with_mean_rank(
     ties = rows.groupBy(*group_by, score).agg(F.count("*").alias("_tied"))
     placed = with_position(ties, [F.desc(score)], group_by, weight="_tied")
     mean_place = F.col("position") - (F.col("_tied") - 1) / 2
-    return rows.join(placed.select(*group_by, score, mean_place.alias(name)), [*group_by, score])
+    ranks = placed.select(*group_by, score, mean_place.alias(name))
+    return splittable_join(rows, ranks, [*group_by, score])
 
 
 def forward_fill(rows: DataFrame, column: str, order_by: Sequence[str]) -> DataFrame:

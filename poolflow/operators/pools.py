@@ -10,7 +10,7 @@ from poolflow.chain import ChainConfig
 from poolflow.functions.labels import is_stable_pair, pool_type
 from poolflow.functions.prices import DEFAULT_DECIMALS
 from poolflow.functions.text import UNKNOWN_SYMBOL, normal_address, pair_name
-from poolflow.operators.joins import Dimension
+from poolflow.operators.joins import Dimension, splittable_join
 from poolflow.operators.logs import CHAIN_ORDER, pool_creations
 from poolflow.operators.merging import merge
 from poolflow.sources.tables import local_table
@@ -34,7 +34,7 @@ def requested_addresses(pool_list: DataFrame) -> DataFrame:
 
 def answer_requests(pool_list: DataFrame, per_pool: DataFrame) -> DataFrame:
     """For each line of a list, its `line_id` and the row of the pool that it names, if any."""
-    answers = requested_addresses(pool_list).join(per_pool, "pool_address")
+    answers = splittable_join(requested_addresses(pool_list), per_pool, ["pool_address"])
     return answers.select("line_id", *per_pool.columns)
 
 
@@ -65,7 +65,7 @@ def with_token_details(
             f"{side}_decimals": F.coalesce("decimals", F.lit(DEFAULT_DECIMALS)),
         }
         keyed = pools.withColumn("token_address", F.lower(side))
-        joined = tokens.join(keyed, "token_address", ["pool_address"], "left")
+        joined = tokens.join(keyed, "token_address", "left")
         pools = joined.withColumns(details).drop(*tokens.rows.columns)
     return pools
 

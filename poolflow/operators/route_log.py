@@ -78,7 +78,7 @@ def frames_reaching(age: Column, frames: Mapping[str, int] = FRAMES) -> Column:
 def _with_refetched(lines: DataFrame, fresh: DataFrame) -> DataFrame:
     """Flag the lines whose transaction the fresh hour brings again."""
     hashes = fresh.select("tx_hash").distinct().withColumn("refetched", F.lit(True))
-    flagged = Dimension.measure(hashes).join(lines, "tx_hash", ["line_id"], "left")
+    flagged = Dimension.measure(hashes).join(lines, "tx_hash", "left")
     return flagged.fillna({"refetched": False})
 
 

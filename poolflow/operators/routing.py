@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from poolflow.chain import ChainConfig
 from poolflow.functions import words
-from poolflow.operators.blocks import LOG_KEY, with_block_day
-from poolflow.operators.joins import Dimension
-from poolflow.operators.logs import has_fields_of, is_event, is_made_of_words, payload_word
+from poolflow.operators.blocks import with_block_day
+from poolflow.operators.joins import Dimension, splittable_join
+from poolflow.operators.logs import LOG_KEY, has_fields_of, is_event, is_made_of_words, payload_word
 
 PROTOCOLS = {
     "v3_swap": "Uniswap V3",
@@ -37,16 +37,10 @@ def _well_formed(logs: DataFrame, config: ChainConfig, *events: str) -> DataFram
     return logs.where(has_fields & is_made_of_words())
 
 
-def _routed_transactions(logs: DataFrame, config: ChainConfig) -> DataFrame:
-    """One row per transaction with a log from an aggregator, flagged `routed`.
-
-    These grow with traffic, so they are never broadcast by hint. Grouping by the flag as well
-    leaves the join its own shuffle of this side, which adaptive execution needs in order to split
-    a huge transaction on the other.
-    """
-    from_aggregator = F.lower("address").isin(config.aggregators)
-    flagged = logs.select("tx_hash", from_aggregator.alias("routed"))
-    return flagged.where("routed").distinct()
+def _join_routed(rows: DataFrame, logs: DataFrame, config: ChainConfig, how: str) -> DataFrame:
+    """Join rows with the transactions that have a log from an aggregator, flagged `routed`."""
+    hashes = logs.where(F.lower("address").isin(config.aggregators)).select("tx_hash").distinct()
+    return splittable_join(rows, hashes.withColumn("routed", F.lit(True)), ["tx_hash"], how)
 
 
 def routed_logs(logs: DataFrame, config: ChainConfig) -> DataFrame:
@@ -57,7 +51,7 @@ def routed_logs(logs: DataFrame, config: ChainConfig) -> DataFrame:
         F.lower("address").alias("address"),
         protocol(config).alias("protocol"),
     )
-    return labelled.distinct().join(_routed_transactions(logs, config), "tx_hash", "left_semi")
+    return _join_routed(labelled.distinct(), logs, config, "left_semi")
 
 
 def _token_places(config: ChainConfig) -> tuple[Column, Column]:
@@ -103,14 +97,13 @@ def routed_swaps(logs: DataFrame, pool_contracts: DataFrame, config: ChainConfig
             output_place.alias("output_place"),
         )
         .distinct()
-        .join(_routed_transactions(logs, config), "tx_hash", "left_semi")
         .withColumn("pool_address", F.lower("contract"))
     )
     is_curve = F.col("protocol") == PROTOCOLS["curve_swap"]
     tokens = F.when(is_curve, F.col("coins")).otherwise(F.col("pair"))
     return (
         Dimension.measure(_token_lists(pool_contracts))
-        .join(swaps, "pool_address", LOG_KEY)
+        .join(_join_routed(swaps, logs, config, "left_semi"), "pool_address")
         .select(
             *LOG_KEY,
             "contract",
@@ -133,8 +126,7 @@ def routed_share(logs: DataFrame, headers: DataFrame, config: ChainConfig) -> Da
     )
     routed_hash = F.when(F.col("routed"), F.col("tx_hash"))
     return (
-        with_block_day(swaps, headers, "swap_date")
-        .join(_routed_transactions(logs, config), "tx_hash", "left")
+        _join_routed(with_block_day(swaps, headers, "swap_date"), logs, config, "left")
         .groupBy("swap_date", "protocol")
         .agg(
             F.count("*").alias("swap_count"),

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolflow.operators.ordering import Order, with_position
-from poolflow.sources.tables import local_table
 
 TRAIN_SHARE = Fraction(4, 5)
 MIN_DATES_FOR_DATE_SPLIT = 7
@@ -19,14 +18,14 @@ def _side(is_train: Column) -> Column:
     return F.when(is_train, "train").otherwise("test")
 
 
-def _last_of_share(dates: Sequence[date]) -> date | None:
-    return sorted(dates)[max(1, int(len(dates) * TRAIN_SHARE)) - 1] if dates else None
+def _training_dates(dates: Sequence[date]) -> list[date]:
+    return sorted(dates)[: max(1, int(len(dates) * TRAIN_SHARE))]
 
 
 def last_training_date(rows: DataFrame, date_column: str) -> Column:
     """The last of the first 80% of the distinct dates, of which there is at least one."""
     dates = rows.agg(F.collect_set(date_column)).collect()[0][0]  # bounded by the calendar
-    return F.lit(_last_of_share(dates)).cast("date")
+    return F.lit(max(_training_dates(dates), default=None)).cast("date")
 
 
 def split_by_dates(rows: DataFrame, date_column: str) -> DataFrame:
@@ -49,22 +48,18 @@ def split_at_random(rows: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SE
 
 
 def split_periods(rows: DataFrame, date_column: str, period: Column) -> DataFrame:
-    """Add `period`, `method` and `split`, splitting each period by time on its own.
+    """Add `period`, `method` and `split`, splitting each span of dates by time on its own.
 
     A period with enough dates is split between two of them. A shorter one is split by rows in the
     order of date and pool, so that it still gets a test set. The rows are read more than once.
     """
     rows = rows.withColumn("period", period)
-    dates = dict(rows.groupBy("period").agg(F.collect_set(date_column)).collect())
+    dates = dict(rows.groupBy("period").agg(F.collect_set(date_column)).collect())  # the calendar
     short = [name for name, days in dates.items() if len(days) < MIN_DATES_FOR_DATE_SPLIT]
+    training_dates = [day for days in dates.values() for day in _training_dates(days)]
 
-    # The calendar bounds both the dates collected above and the periods broadcast here.
-    cuts = [(name, _last_of_share(days)) for name, days in dates.items() if name not in short]
-    cut_table = local_table(rows.sparkSession, cuts, "period string, _cut date")
-    result = rows.join(F.broadcast(cut_table), "period").select(
-        *rows.columns,
-        F.lit("dates").alias("method"),
-        _side(F.col(date_column) <= F.col("_cut")).alias("split"),
+    result = rows.where(~F.col("period").isin(short)).withColumns(
+        {"method": F.lit("dates"), "split": _side(F.col(date_column).isin(training_dates))}
     )
     if short:
         few = rows.where(F.col("period").isin(short)).withColumn("method", F.lit("rows"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolflow.operators.graph_algorithms import connected_components, page_rank, shortest_paths
+from poolflow.operators import graph_algorithms as graphs
 from poolflow.operators.route_log import valid_lines
 from poolflow.sources.scratch import materialize
 from poolflow.sources.tables import local_table
@@ -27,13 +27,12 @@ def token_links(lines: DataFrame) -> DataFrame:
         .groupBy(low, high)
         .agg(F.sum("count").alias("weight"), F.min(contract).alias("contract"))
     )
-    both_ways = F.stack(F.lit(2), low, high, high, low).alias("source", "target")
-    return materialize(pairs.select(both_ways, "weight", "contract"))
+    return materialize(pairs.select(graphs.both_ways(low, high), "weight", "contract"))
 
 
 def components(lines: DataFrame) -> DataFrame:
     """Each linked token with the first token of its component and that component's size."""
-    return connected_components(token_links(lines)).withColumnRenamed("node", "token")
+    return graphs.connected_components(token_links(lines)).withColumnRenamed("node", "token")
 
 
 def routes_to(lines: DataFrame, token: str) -> DataFrame:
@@ -42,12 +41,12 @@ def routes_to(lines: DataFrame, token: str) -> DataFrame:
     step = {"next_token": F.col("source"), "next_contract": F.col("contract")}
     schema = "node string, next_token string, next_contract string"
     goal = local_table(lines.sparkSession, [(token.lower(), None, None)], schema)
-    routes = shortest_paths(links, goal, prefer=[F.col("source")], carry=step)
+    routes = graphs.shortest_paths(links, goal, prefer=[F.col("source")], carry=step)
     tokens = links.select(F.col("source").alias("node")).distinct()
     return tokens.join(routes, "node", "left").withColumnRenamed("node", "token")
 
 
 def centrality(lines: DataFrame) -> DataFrame:
     """Each linked token's neighbours, swaps and PageRank, links being weighted by their swaps."""
-    scores = page_rank(token_links(lines))
+    scores = graphs.page_rank(token_links(lines))
     return scores.withColumnsRenamed({"node": "token", "strength": "swap_count"})

@@ -9,7 +9,7 @@ from poolflow.chain import ChainConfig
 from poolflow.functions import prices, words
 from poolflow.functions.dates import utc_day
 from poolflow.functions.numbers import or_zero
-from poolflow.operators.blocks import LOG_KEY, with_block_time
+from poolflow.operators.blocks import with_block_time
 from poolflow.operators.graph_algorithms import shortest_paths
 from poolflow.operators.joins import Dimension
 from poolflow.operators.logs import CHAIN_ORDER
@@ -131,7 +131,7 @@ def daily_dollar_volume(
     terms = with_token_details(relevant, token_contracts).select(
         "pool_address", "eth_side", "quotes", "token0_decimals", "token1_decimals"
     )
-    traded = Dimension.measure(terms).join(swaps, "pool_address", LOG_KEY)
+    traded = Dimension.measure(terms).join(swaps, "pool_address")
 
     quoted = F.when(F.col("quotes"), _eth_price_at(words.to_double(F.col("sqrt_price_x96"))))
     events = with_block_time(traded, headers).select(

@@ -1,7 +1,8 @@
 -- uses: log_metrics
 SELECT pool_address, metric_date, n AS tx_count,
        avg(n) OVER (history ROWS 6 PRECEDING) AS tx_count_7d_avg,
-       coalesce(stddev_samp(n) OVER (history ROWS 6 PRECEDING), 0) AS tx_count_7d_std,
+       coalesce(list_stddev_samp(list_transform(
+           list(n) OVER (history ROWS 6 PRECEDING), lambda m: m - n)), 0) AS tx_count_7d_std,
        (sum(n) OVER history)::BIGINT AS tx_count_cumulative,
        (row_number() OVER history)::INT AS days_since_start,
        coalesce((n - lag(n) OVER history) / nullif(lag(n) OVER history, 0), 0) AS tx_growth_rate

@@ -1,7 +1,11 @@
-SELECT pool_address, metric_date, tx_count::BIGINT AS tx_count, unique_users::BIGINT AS unique_users,
+-- Deviations come from integer sums, as the built-in ones lose digits on large counts.
+SELECT pool_address, metric_date, tx_count::BIGINT AS tx_count,
+       unique_users::BIGINT AS unique_users,
        avg(tx_count) OVER last7 AS tx_count_7d_avg,
        avg(tx_count) OVER (history ROWS 2 PRECEDING) AS tx_count_3d_avg,
-       stddev_samp(tx_count) OVER last7 AS tx_count_7d_std,
+       count(*) OVER last7 AS week_rows, sum(tx_count) OVER last7 AS week_sum,
+       week_rows * sum(tx_count::HUGEINT * tx_count) OVER last7 - week_sum * week_sum AS spread,
+       sqrt(spread / nullif(week_rows * (week_rows - 1), 0)) AS tx_count_7d_std,
        (sum(tx_count) OVER history)::BIGINT AS tx_count_cumulative,
        (row_number() OVER history)::INT AS day_number,
        (lag(tx_count) OVER history)::BIGINT AS prev_tx_count,

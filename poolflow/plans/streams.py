@@ -7,28 +7,23 @@ from poolflow.sources.tables import Tables
 from poolflow.streaming import route_lines, swap_files, swap_logs
 
 
-def _log_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Tables, str]:
-    tables = Tables(spark, data_dir)
-    return tables.stream("raw_logs"), tables, new_run_folder(spark, "stream")
-
-
-def _stream(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str]:
-    return Tables(spark, data_dir).stream(table), new_run_folder(spark, "stream")
+def _input_and_output(spark: SparkSession, data_dir: str) -> tuple[Tables, str]:
+    return Tables(spark, data_dir), new_run_folder(spark, "stream")
 
 
 def stream_swap_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every swap of a stream of overlapping fetches, exactly once."""
-    return swap_logs.land_swaps(*_log_stream(spark, data_dir)).result()
+    return swap_logs.land_swaps(*_input_and_output(spark, data_dir)).result()
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact swaps and users per pool and day, from a stream with late and repeated logs."""
-    return swap_logs.keep_daily_metrics(*_log_stream(spark, data_dir)).result()
+    return swap_logs.keep_daily_metrics(*_input_and_output(spark, data_dir)).result()
 
 
 def stream_new_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unregistered pools seen in a stream of logs, classified, with their first block."""
-    pools = swap_logs.detect_new_pools(*_log_stream(spark, data_dir)).result()
+    pools = swap_logs.detect_new_pools(*_input_and_output(spark, data_dir)).result()
     return pools.select(
         "pool_address", "first_block", "token0_symbol", "token1_symbol", "fee_tier", "pool_type"
     )
@@ -36,19 +31,19 @@ def stream_new_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pool_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's latest price, tick and liquidity, from a stream of logs."""
-    return swap_logs.keep_pool_state(*_log_stream(spark, data_dir)).result()
+    return swap_logs.keep_pool_state(*_input_and_output(spark, data_dir)).result()
 
 
 def stream_swap_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily metrics per stablecoin pool, from a stream of swap files."""
-    return swap_files.keep_file_metrics(*_stream(spark, data_dir, "swap_files")).result()
+    return swap_files.keep_file_metrics(*_input_and_output(spark, data_dir)).result()
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's routed swaps in day-long windows an hour apart, from a stream of route lines."""
-    return route_lines.keep_sliding_activity(*_stream(spark, data_dir, "route_lines")).result()
+    return route_lines.keep_sliding_activity(*_input_and_output(spark, data_dir)).result()
 
 
 def stream_token_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token graph of the trailing week, from a stream of route lines."""
-    return route_lines.keep_token_graph(*_stream(spark, data_dir, "route_lines")).result()
+    return route_lines.keep_token_graph(*_input_and_output(spark, data_dir)).result()

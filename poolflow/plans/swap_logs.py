@@ -24,7 +24,7 @@ def decode_v3_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     swaps = logs.v3_swaps(tables.raw_logs, tables.config, *logs.SWAP_FIELDS)
     return logs.with_decimal_text(blocks.with_block_time(swaps, tables.block_headers)).select(
-        *blocks.LOG_KEY, "block_number", "block_time", "pool_address", *logs.SWAP_FIELDS
+        *logs.LOG_KEY, "block_number", "block_time", "pool_address", *logs.SWAP_FIELDS
     )
 
 

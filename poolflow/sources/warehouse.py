@@ -41,3 +41,8 @@ class Warehouse:
         )
         self.collection_runs = StoredTable(spark, f"{root}/collection_runs", COLLECTION_RUNS_SCHEMA)
         self.quarantine = StoredTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+
+    def register_views(self) -> None:
+        """Offer the current version of every table to SQL under its name."""
+        for name, table in vars(self).items():
+            table.read().createOrReplaceTempView(name)

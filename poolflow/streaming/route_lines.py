@@ -8,7 +8,8 @@ from poolflow.operators import route_log, token_graph
 from poolflow.sources.route_files import SHORT_ROUTE_LOG
 from poolflow.sources.scratch import staged
 from poolflow.sources.stored_table import StoredTable
-from poolflow.streaming.runner import TableStream, start
+from poolflow.sources.tables import Tables
+from poolflow.streaming.runner import CATCH_UP, Pace, TableStream, start
 
 HOURLY_LINES_SCHEMA = f"{SHORT_ROUTE_LOG.schema}, hour_start bigint"
 HOURS_SCHEMA = "hour_start bigint, contract string, swap_count bigint"
@@ -23,13 +24,13 @@ def _by_days(block_column: str, days: int) -> str:
     return f"{block_column} div {days * BLOCKS_PER_DAY}"
 
 
-def keep_sliding_activity(lines: DataFrame, folder: str, every: str | None = None) -> TableStream:
+def keep_sliding_activity(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
     """Keep each contract's swaps in day-long windows that start every hour.
 
     A batch recounts only its own hours from the landed lines. Windows are then summed from hourly
     counts, so no line is ever multiplied by the 24 windows that it lies in.
     """
-    spark = lines.sparkSession
+    spark, lines = tables.spark, tables.stream("route_lines", pace.files_per_batch)
     landed = StoredTable(spark, f"{folder}/lines", HOURLY_LINES_SCHEMA, _by_days("hour_start", 7))
     hours = StoredTable(spark, f"{folder}/hours", HOURS_SCHEMA, _by_days("hour_start", 7))
     table = StoredTable(spark, f"{folder}/windows", WINDOWS_SCHEMA, _by_days("window_start", 7))
@@ -49,14 +50,14 @@ def keep_sliding_activity(lines: DataFrame, folder: str, every: str | None = Non
             windows = route_log.sliding_activity(hours.read().where(in_reach))
             table.upsert(windows.join(touched, "window_start", "left_semi"), WINDOW_KEY)
 
-    return TableStream(start(lines, folder, recount, every), table)
+    return TableStream(start(lines, folder, recount, pace), table)
 
 
 def keep_token_graph(
-    lines: DataFrame, folder: str, every: str | None = None, frame: str = "1W"
+    tables: Tables, folder: str, pace: Pace = CATCH_UP, frame: str = "1W"
 ) -> TableStream:
     """Publish a frame's token graph after every batch, keeping only the lines inside the frame."""
-    spark = lines.sparkSession
+    spark, lines = tables.spark, tables.stream("route_lines", pace.files_per_batch)
     kept = StoredTable(
         spark, f"{folder}/lines", SHORT_ROUTE_LOG.schema, _by_days("block_number", 1)
     )
@@ -74,4 +75,4 @@ def keep_token_graph(
         with staged(token_graph.pair_counts(kept.read())) as pairs:
             table.replace(token_graph.edges(pairs))
 
-    return TableStream(start(lines, folder, publish, every), table)
+    return TableStream(start(lines, folder, publish, pace), table)

@@ -9,6 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from poolflow.sources.stored_table import StoredTable
 
 
+class Pace(NamedTuple):
+    """How often to run a batch, as in '1 hour', and how many input files it may take."""
+
+    every: str | None = None
+    files_per_batch: int | None = None
+
+
+# Take all the input there is in one batch, then stop.
+CATCH_UP = Pace()
+
+
 class TableStream(NamedTuple):
     """A running stream and the table that it keeps current."""
 
@@ -22,16 +33,10 @@ class TableStream(NamedTuple):
 
 
 def start(
-    rows: DataFrame,
-    folder: str,
-    on_batch: Callable[[DataFrame, int], None],
-    every: str | None,
+    rows: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], pace: Pace
 ) -> StreamingQuery:
-    """Run a batch `every` so often, as in '1 hour', or else until the input is caught up with.
-
-    The stream's progress is kept beside its tables, as neither is of use without the other.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    """Start a stream. Its progress is kept beside its tables, as neither is of use alone."""
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/progress")

@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from poolflow.operators.metrics import FILE_DAY_KEY, active_file_days, fill_calendar
 from poolflow.sources.scratch import staged
 from poolflow.sources.stored_table import StoredTable
+from poolflow.sources.tables import Tables
 from poolflow.sources.warehouse import by_month
-from poolflow.streaming.runner import TableStream, start
+from poolflow.streaming.runner import CATCH_UP, Pace, TableStream, start
 
 TRANSACTIONS_SCHEMA = """
     swap_date date, pool_address string, tx_hash string, batch_id bigint, count bigint"""
 METRICS_SCHEMA = "pool_address string, swap_date date, tx_count bigint, unique_users bigint"
 
 
-def keep_file_metrics(swap_files: DataFrame, folder: str, every: str | None = None) -> TableStream:
+def keep_file_metrics(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
     """Keep swaps and transactions per pool and calendar day as files arrive in any order."""
-    spark, month = swap_files.sparkSession, by_month("swap_date")
+    spark, month = tables.spark, by_month("swap_date")
     landed = StoredTable(spark, f"{folder}/transactions", TRANSACTIONS_SCHEMA, month)
     table = StoredTable(spark, f"{folder}/daily_metrics", METRICS_SCHEMA, month)
 
@@ -34,4 +35,5 @@ def keep_file_metrics(swap_files: DataFrame, folder: str, every: str | None = No
             changed = fill_calendar(greatest).join(stored, stored.columns, "left_anti")
             table.upsert(changed, FILE_DAY_KEY)
 
-    return TableStream(start(swap_files.dropna(subset=FILE_DAY_KEY), folder, recount, every), table)
+    rows = tables.stream("swap_files", pace.files_per_batch).dropna(subset=FILE_DAY_KEY)
+    return TableStream(start(rows, folder, recount, pace), table)

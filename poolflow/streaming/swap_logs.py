@@ -7,7 +7,7 @@ from poolflow.chain import BLOCKS_PER_DAY
 from poolflow.days import utc_now
 from poolflow.functions import prices, words
 from poolflow.operators import logs, metrics, pools
-from poolflow.operators.blocks import LOG_KEY, with_block_time
+from poolflow.operators.blocks import with_block_time
 from poolflow.operators.merging import merge
 from poolflow.operators.metrics import METRIC_KEY
 from poolflow.sources.schemas import INPUT_SCHEMAS
@@ -15,7 +15,7 @@ from poolflow.sources.scratch import staged
 from poolflow.sources.stored_table import StoredTable
 from poolflow.sources.tables import Tables
 from poolflow.sources.warehouse import by_month
-from poolflow.streaming.runner import TableStream, start
+from poolflow.streaming.runner import CATCH_UP, Pace, TableStream, start
 
 SWAPS_SCHEMA = """
     tx_hash string, log_index int, block_number bigint, block_time timestamp, pool_address string,
@@ -31,12 +31,14 @@ POOL_STATE_SCHEMA = """
 
 BLOCKS_PER_PARTITION = 30 * BLOCKS_PER_DAY
 # A repeat is a copy and has the same block, so the block leads the key: it narrows the search.
-LANDING_KEY = ("block_number", *LOG_KEY)
+LANDING_KEY = ("block_number", *logs.LOG_KEY)
 
 
-def land_swaps(
-    raw_logs: DataFrame, tables: Tables, folder: str, every: str | None = None
-) -> TableStream:
+def _raw_logs(tables: Tables, pace: Pace) -> DataFrame:
+    return tables.stream("raw_logs", pace.files_per_batch)
+
+
+def land_swaps(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
     """Append every V3 swap to a table once, however often and late it is delivered."""
     config, partition = tables.config, f"block_number div {BLOCKS_PER_PARTITION}"
     table = StoredTable(tables.spark, f"{folder}/swaps", SWAPS_SCHEMA, partition)
@@ -45,12 +47,10 @@ def land_swaps(
         swaps = logs.v3_swaps(batch, config, *logs.SWAP_USERS)
         table.insert_missing(with_block_time(swaps, tables.read("block_headers")), LANDING_KEY)
 
-    return TableStream(start(raw_logs, folder, land, every), table)
+    return TableStream(start(_raw_logs(tables, pace), folder, land, pace), table)
 
 
-def keep_daily_metrics(
-    raw_logs: DataFrame, tables: Tables, folder: str, every: str | None = None
-) -> TableStream:
+def keep_daily_metrics(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
     """Keep exact swap and user counts per pool and day.
 
     Distinct users can't be added up, so the pool-days of a batch are recounted from landed swaps.
@@ -67,19 +67,17 @@ def keep_daily_metrics(
             changed = counts.join(swaps.select(*METRIC_KEY).distinct(), list(METRIC_KEY))
             table.upsert(changed, METRIC_KEY)
 
-    return TableStream(start(raw_logs, folder, recount, every), table)
+    return TableStream(start(_raw_logs(tables, pace), folder, recount, pace), table)
 
 
-def detect_new_pools(
-    raw_logs: DataFrame, tables: Tables, folder: str, every: str | None = None
-) -> TableStream:
+def detect_new_pools(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
     """Classify and store each unregistered pool when it first swaps.
 
     A swap that arrives late lowers the pool's `first_block` and leaves the rest of its row alone.
     """
     config = tables.config
     table = StoredTable(tables.spark, f"{folder}/new_pools", NEW_POOLS_SCHEMA)
-    by_pool = logs.decode_v3(raw_logs, config).groupBy("pool_address")
+    by_pool = logs.decode_v3(_raw_logs(tables, pace), config).groupBy("pool_address")
     first_blocks = by_pool.agg(F.min("block_number").alias("first_block"))
 
     def register(batch: DataFrame, _batch_id: int) -> None:
@@ -90,20 +88,19 @@ def detect_new_pools(
             incoming = pools.stamped(found, utc_now())
             table.replace(merge(table.read(), incoming, ["pool_address"], ["first_block"]))
 
-    return TableStream(start(first_blocks, folder, register, every), table)
+    return TableStream(start(first_blocks, folder, register, pace), table)
 
 
-def keep_pool_state(
-    raw_logs: DataFrame, tables: Tables, folder: str, every: str | None = None
-) -> TableStream:
+def keep_pool_state(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
     """Keep each pool's price, liquidity and tick as of its latest swap in chain order."""
     table = StoredTable(tables.spark, f"{folder}/pool_state", POOL_STATE_SCHEMA)
-    latest = F.max(F.struct(*logs.CHAIN_ORDER, "sqrt_price_x96", "liquidity", "tick"))
-    by_pool = logs.decode_v3(raw_logs, tables.config).groupBy("pool_address")
-    states = by_pool.agg(latest.alias("latest")).select("pool_address", "latest.*")
+    fields = ("sqrt_price_x96", "liquidity", "tick")
+    latest = F.max(F.struct(*logs.CHAIN_ORDER, *fields))
+    swaps = logs.decode_v3(_raw_logs(tables, pace), tables.config, *fields)
+    states = swaps.groupBy("pool_address").agg(latest.alias("latest")).select("pool_address", "latest.*")
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         price = prices.raw_price(words.to_double(F.col("sqrt_price_x96")))
         table.upsert(logs.with_decimal_text(batch.withColumn("raw_price", price)), ["pool_address"])
 
-    return TableStream(start(states, folder, store, every), table)
+    return TableStream(start(states, folder, store, pace), table)

@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's and with rows worked out in Python."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -69,3 +70,17 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         types = [DUCKDB_TYPES[str(kind)] for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types, strict=True))
         assert_rows(frame, _tuples(expected.to_arrow_table()))
+
+
+def read_csv_output(path: str | Path) -> list[dict[str, str]]:
+    """The data lines of an output folder in the order of its part files, read without Spark."""
+    lines = []
+    for part in sorted(Path(path).glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as text:
+            lines += csv.DictReader(text)
+    return lines
+
+
+def outputs_in(folder: str | Path) -> list[str]:
+    """The visible names in a folder, which may not exist."""
+    return sorted(path.name for path in Path(folder).glob("[!._]*"))
