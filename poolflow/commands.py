@@ -34,7 +34,7 @@ from poolflow.plans.catalog import named_queries
 from poolflow.sources.datasets import read_dataset, read_latest_dataset
 from poolflow.sources.pool_files import read_pool_list
 from poolflow.sources.route_files import read_route_lines
-from poolflow.sources.tables import Tables
+from poolflow.sources.tables import Tables, local_table
 from poolflow.sources.warehouse import Warehouse
 from poolflow.streaming import route_lines, swap_files, swap_logs
 from poolflow.streaming.runner import Pace
@@ -133,6 +133,24 @@ def expire_swaps(
     return collection.expire_swaps(Warehouse(spark, warehouse_dir), now, days)
 
 
+@command
+def compact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Merge the stored tables' small folders, and list the folders that can then be removed."""
+    superseded = []
+    for name, table in Warehouse(spark, warehouse_dir).tables().items():
+        table.compact()
+        superseded += [(name, folder) for folder in table.superseded_folders()]
+    return local_table(spark, superseded, "table_name string, superseded_folder string")
+
+
+@command
+def list_active_pools(
+    spark: SparkSession, data_dir: str, output_dir: str, days: int = backfill.BACKFILL_DAYS
+) -> JobResult:
+    """Write the addresses of the pools that swapped in the last days as a text file."""
+    return pools.list_active_pools(Tables(spark, data_dir), output_dir, days)
+
+
 @command
 def upsert_pools(spark: SparkSession, data_dir: str, warehouse_dir: str) -> JobResult:
     """Merge every resolvable pool into the stored pool table."""

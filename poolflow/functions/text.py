@@ -13,7 +13,9 @@ PLACEHOLDER_SYMBOLS = {"token0_symbol": "TOKEN0", "token1_symbol": "TOKEN1"}
 
 def trim_white_space(text: Column) -> Column:
     """Trim tabs and line ends as well as spaces."""
-    return F.btrim(text, F.lit(ASCII_WHITE_SPACE))
+    # `btrim` walks the whole text, so a look at the two end bytes spares most lines.
+    is_bare = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= F.lit(b"!"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(ASCII_WHITE_SPACE)))
 
 
 def normal_address(text: Column) -> Column:

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 WORD_DIGITS = 64
 ADDRESS_DIGITS = 40
-HEX_DIGITS = "0123456789abcdef"
+
+# Hex digits, and what each leaves when it is taken from 15 or from 16.
+FROM_FIFTEEN = ("0123456789abcdefABCDEF", "fedcba9876543210543210")
+FROM_SIXTEEN = ("123456789abcdefABCDEF", "fedcba987654321654321")
 
 # A sum of 24-bit limbs fits a bigint for groups of up to 2^39 rows.
 LIMB_DIGITS = 6
@@ -20,15 +23,15 @@ LIMB_BITS = 4 * LIMB_DIGITS
 BIG_INTEGER_PARSER = "org.apache.commons.lang3.math.NumberUtils"
 
 
-def _bytes_at(text: Column, start: int, length: int) -> Column:
+def _bytes_at(text: Column, start: Column | int, length: int = 2**31 - 1) -> Column:
     """`substring` for ASCII text, without the walk over all earlier characters."""
     return F.substring(text.cast("binary"), start, length).cast("string")
 
 
 def _is_hex(text: Column) -> Column:
     # `unhex` yields null for anything but hex digits, several times faster than a pattern.
-    digits = text.substr(F.lit(3), F.octet_length(text))
-    return F.substring(text, 1, 2).isin("0x", "0X") & F.unhex(digits).isNotNull()
+    has_prefix = text.startswith("0x") | text.startswith("0X")
+    return has_prefix & F.unhex(_bytes_at(text, 3)).isNotNull()
 
 
 def is_one_word(text: Column) -> Column:
@@ -53,7 +56,7 @@ def word_at(text: Column, index: int) -> Column:
 
 def to_address(word: Column) -> Column:
     """The lower-case address that ends a word or a topic."""
-    return F.concat(F.lit("0x"), F.lower(_bytes_at(word, -ADDRESS_DIGITS, ADDRESS_DIGITS)))
+    return F.concat(F.lit("0x"), F.lower(_bytes_at(word, -ADDRESS_DIGITS)))
 
 
 def is_negative(word: Column) -> Column:
@@ -68,28 +71,36 @@ def is_zero(word: Column) -> Column:
 
 def to_int24(word: Column) -> Column:
     """The last 24 bits of a word as a signed int."""
-    return F.shiftright(F.shiftleft(F.conv(_bytes_at(word, -6, 6), 16, 10).cast("int"), 8), 8)
+    return F.shiftright(F.shiftleft(F.conv(_bytes_at(word, -6), 16, 10).cast("int"), 8), 8)
 
 
 def to_index(word: Column) -> Column:
     """A word as an index into a list; null if it is negative or too large for any list."""
     fits = word.startswith("0" * (WORD_DIGITS - 6))
-    return F.when(fits, F.conv(_bytes_at(word, -6, 6), 16, 10).cast("int"))
+    return F.when(fits, F.conv(_bytes_at(word, -6), 16, 10).cast("int"))
+
+
+def _without_padding(word: Column, fill: str) -> Column:
+    """A word without most of its leading `fill` digits. Three cuts cost far less than `ltrim`."""
+    kept = F.lit(WORD_DIGITS)
+    for width in (40, 28, 20):
+        kept = F.when(word.startswith(fill * (WORD_DIGITS - width + 1)), width).otherwise(kept)
+    return _bytes_at(word, -kept)
 
 
 def unsigned(word: Column) -> Column:
     """An unsigned word as a hex literal."""
-    return F.concat(F.lit("0x0"), F.ltrim(word, F.lit("0")))
+    return F.concat(F.lit("0x"), _without_padding(word, "0"))
 
 
 def signed(word: Column) -> Column:
     """A two's complement word as a hex literal."""
     # Negating keeps the trailing zeros, takes the last other digit from 16 and the rest from 15.
-    digits = F.concat(F.lit("f"), F.ltrim(F.lower(word), F.lit("f")))
-    significant = F.rtrim(digits, F.lit("0"))
-    high = F.translate(F.left(significant, F.length(significant) - 1), HEX_DIGITS, HEX_DIGITS[::-1])
-    low = F.translate(F.substring(significant, -1, 1), HEX_DIGITS[1:], HEX_DIGITS[:0:-1])
-    negated = F.rpad(F.concat(high, low), F.length(digits), "0")
+    digits = _without_padding(word, "f")
+    significant = F.when(word.endswith("0"), F.rtrim(digits, F.lit("0"))).otherwise(digits)
+    high = F.translate(F.left(significant, F.octet_length(significant) - 1), *FROM_FIFTEEN)
+    low = F.translate(_bytes_at(significant, -1), *FROM_SIXTEEN)
+    negated = F.rpad(F.concat(high, low), F.octet_length(digits), "0")
     return F.when(is_negative(word), F.concat(F.lit("-0x"), negated)).otherwise(unsigned(word))
 
 

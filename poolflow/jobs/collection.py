@@ -137,7 +137,7 @@ def load_swaps(tables: Tables, warehouse: Warehouse, blocks: BlockRange = ALL_BL
     last_id = stored.agg(or_zero(F.max("swap_id"))).collect()[0][0]
 
     raw_logs, headers = tables.logs_and_headers(blocks)
-    swaps = logs.v3_swaps(raw_logs, tables.config, *logs.SWAP_USERS, "amount0", "amount1")
+    swaps = logs.decode_v3(raw_logs, tables.config, *logs.SWAP_USERS, "amount0", "amount1")
     known = Dimension.measure(tables.pools.select("pool_address"))
     incoming = known.join(with_block_time(swaps, headers, "inner"), "pool_address")
     new = logs.first_swap_per_transaction(incoming).join(

@@ -5,19 +5,33 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poolflow.chain import trailing_blocks
 from poolflow.days import utc_now
 from poolflow.functions.labels import POOL_TYPES
 from poolflow.jobs.result import JobResult, finished
 from poolflow.operators import pools, valuation
-from poolflow.sources.pool_files import POOL_METADATA, write_pool_states
+from poolflow.operators.blocks import chain_head
+from poolflow.operators.logs import decode_v3
+from poolflow.sources.pool_files import POOL_METADATA, write_pool_list, write_pool_states
 from poolflow.sources.scratch import materialize_and_measure
 from poolflow.sources.tables import Tables
 from poolflow.sources.warehouse import Warehouse
 
+POOL_LIST_FILE = "unique_pools.txt"
 METADATA_FILE = "pool_metadata.csv"
 STATES_FILE = "pool_states.csv"
 
 
+def list_active_pools(tables: Tables, output_dir: str, days: int) -> JobResult:
+    """Write the pools that swapped in the last days as a list for the classifier or a snapshot."""
+    recent = trailing_blocks(chain_head(tables.block_headers), days)
+    swaps = decode_v3(tables.raw_logs.where(recent.holds()), tables.config)
+    active = swaps.groupBy("pool_address").agg(F.max("block_number").alias("last_block"))
+    rows, report = materialize_and_measure(active, pools=F.count("*"))
+    path = write_pool_list(rows, output_dir, POOL_LIST_FILE)
+    return finished("active pool list", rows, path=path, **report)
+
+
 def classify_listed_pools(tables: Tables, pool_list: DataFrame, output_dir: str) -> JobResult:
     """Resolve a list of addresses to tokens, symbols, fee and type, and write the metadata file."""
     contracts = pools.listed(tables.pool_contracts, pool_list)

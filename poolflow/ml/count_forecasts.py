@@ -41,15 +41,12 @@ def _forecast(
     examples = rows.where(F.isnotnull("later_count") & (day <= F.date_sub(cut, days_ahead)))
     examples = examples.withColumns({"target": F.log1p("later_count"), "split": F.lit("train")})
     scored = Regressor.fit(examples, list(inputs), LEARNER).predict(rows.where(day > cut))
-
-    # No bigint count is further out, and the exponential stays finite.
-    within_counts = F.least(F.greatest("prediction", F.lit(0.0)), F.log(F.lit(2.0**63)))
     return scored.select(
         "pool_address",
         day,
         "tx_count",
         F.col("later_count").alias("target"),
-        F.expm1(within_counts).alias("prediction"),
+        F.expm1("prediction").alias("prediction"),
     )
 
 

@@ -7,7 +7,7 @@ metrics with their fee, or the exported dataset.
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolflow.errors import InvalidInputError
@@ -30,8 +30,8 @@ from poolflow.session import concurrently
 from poolflow.sources.scratch import materialize
 
 
-def _signals() -> dict:
-    return {**signals.levels(F.col("tx_transform"), pool_history()), **signals.weekdays("metric_date")}
+def _signals() -> dict[str, Column]:
+    return signals.levels(F.col("tx_transform"), pool_history()) | signals.weekdays("metric_date")
 
 
 def _features(history: DataFrame, dictionary: DataFrame, max_lag: int) -> DataFrame:
@@ -53,17 +53,13 @@ class TrainingSet:
         """Train one model and score it on its holdout, beside a forecast of no growth."""
         examples = self.examples.where(F.col("horizon") == horizon)
         regressor = _fit(examples, max_lag, learner)
-        is_holdout = F.col("split") == "holdout"
-        held_target = F.when(is_holdout, F.col("target"))
-        scores = regressor.predict(examples).agg(
-            F.count_if(~is_holdout).alias("train_rows"),
-            F.count_if(is_holdout).alias("holdout_rows"),
-            F.avg(huber_loss(held_target)).alias("baseline_huber"),
-            *error_measures(F.col("prediction") - held_target),
-        )
-        return GrowthModel(
-            horizon, max_lag, regressor, self.dictionary, scores.collect()[0].asDict()
+        holdout = regressor.predict(examples.where(F.col("split") == "holdout")).agg(
+            F.count("*").alias("holdout_rows"),
+            F.avg(huber_loss(F.col("target"))).alias("baseline_huber"),
+            *error_measures(F.col("prediction") - F.col("target")),
         )
+        scores = {"train_rows": regressor.train_rows, **holdout.collect()[0].asDict()}
+        return GrowthModel(horizon, max_lag, regressor, self.dictionary, scores)
 
 
 def _fit(examples: DataFrame, max_lag: int, learner: str) -> Regressor:

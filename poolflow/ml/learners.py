@@ -12,8 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
-    LinearRegression,
-    LinearRegressionModel,
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
 )
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +36,21 @@ def _is_holdout() -> Column:
 def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     # A missing input, such as a lag before a pool's first day, reads as 0 and drops no row.
     vector = array_to_vector(F.array(*(or_zero(F.col(name).cast("double")) for name in inputs)))
-    return rows.select("*", vector.alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}}))
+    size = {"ml_attr": {"num_attrs": len(inputs)}}
+    return rows.select("*", vector.alias("features", metadata=size))
 
 
-def _least_squares(examples: DataFrame, weight: Column | None = None) -> LinearRegressionModel:
+def _least_squares(examples: DataFrame, weight: Column | None = None) -> Model:
     """Ridge regression from one pass over the rows; only the normal equations reach the solver."""
     weighted = examples.withColumn("weight", F.lit(1.0) if weight is None else weight)
-    regression = LinearRegression(
-        labelCol="target", weightCol="weight", regParam=RIDGE_PENALTY, solver="normal"
+    # `LinearRegression` gives the same model, but reads the rows again for a summary.
+    regression = GeneralizedLinearRegression(
+        family="gaussian", labelCol="target", weightCol="weight", regParam=RIDGE_PENALTY
     )
     return regression.fit(weighted.where(~_is_holdout()).select("features", "target", "weight"))
 
 
-def _huber(examples: DataFrame) -> LinearRegressionModel:
+def _huber(examples: DataFrame) -> Model:
     """Minimise Huber loss by reweighted least squares, for as long as the holdout loss improves."""
     error = F.col("prediction") - F.col("target")
     weight = HUBER_THRESHOLD / F.greatest(F.abs(error), F.lit(HUBER_THRESHOLD))
@@ -68,7 +70,7 @@ def _huber(examples: DataFrame) -> LinearRegressionModel:
     return best
 
 
-def _boosted_trees(examples: DataFrame) -> GBTRegressionModel:
+def _boosted_trees(examples: DataFrame) -> Model:
     """Add regression trees for as long as the holdout's squared error improves."""
     trees = GBTRegressor(
         labelCol="target",
@@ -88,8 +90,8 @@ class Learner(NamedTuple):
 
 
 LEARNERS = {
-    "huber": Learner(_huber, LinearRegressionModel),
-    "least_squares": Learner(_least_squares, LinearRegressionModel),
+    "huber": Learner(_huber, GeneralizedLinearRegressionModel),
+    "least_squares": Learner(_least_squares, GeneralizedLinearRegressionModel),
     "boosted_trees": Learner(_boosted_trees, GBTRegressionModel),
 }
 
@@ -99,7 +101,9 @@ class Regressor:
     """A fitted model with its input columns. Without examples there is no model: it predicts 0."""
 
     learner: str
-    inputs: Sequence[str]
+    inputs: list[str]
+    train_rows: int
+    target_range: list[float]
     model: Model | None
 
     @classmethod
@@ -109,13 +113,29 @@ class Regressor:
         """Fit one of the `LEARNERS`. The examples are read repeatedly, so materialize them."""
         if learner not in LEARNERS:
             raise InvalidInputError(f"the learner must be one of {', '.join(LEARNERS)}")
-        if examples.where(~_is_holdout()).isEmpty():
-            return cls(learner, inputs, None)
+        seen = examples.where(~_is_holdout()).agg(F.count("*"), F.min("target"), F.max("target"))
+        train_rows, *target_range = seen.collect()[0]
         vectors = _with_vector(examples, inputs).select("features", "target", "split")
-        return cls(learner, inputs, LEARNERS[learner].fit(vectors))
+        model = LEARNERS[learner].fit(vectors) if train_rows else None
+        return cls(learner, list(inputs), train_rows, target_range, model)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`."""
+        """Add `prediction`. It stays within the targets seen, however extreme an input is."""
         if self.model is None:
             return rows.withColumn("prediction", F.lit(0.0))
-        return self.model.transform(_with_vector(rows, self.inputs)).drop("features")
+        low, high = map(F.lit, self.target_range)
+        scored = self.model.transform(_with_vector(rows, self.inputs)).drop("features")
+        return scored.withColumn("prediction", F.least(F.greatest("prediction", low), high))
+
+    def save(self, path: str) -> dict:
+        """Save the fitted model, if any, and return the description that `load` needs with it."""
+        if self.model is not None:
+            self.model.save(path)
+        return {name: value for name, value in vars(self).items() if name != "model"}
+
+    @classmethod
+    def load(cls, path: str, description: dict) -> "Regressor":
+        """The regressor that `save` wrote to a path."""
+        model_class = LEARNERS[description["learner"]].model_class
+        model = model_class.load(path) if description["train_rows"] else None
+        return cls(**description, model=model)

@@ -66,14 +66,11 @@ class ModelRegistry:
         folder = self._folder(model.horizon, model.max_lag)
         taken = [int(entry.name) for entry in self._storage.entries(folder)]
         path = f"{folder}/{max(taken, default=0) + 1:06d}"
-        if model.regressor.model is not None:
-            model.regressor.model.save(f"{path}/model")
         save_dictionary(model.dictionary, path, model.max_lag)
         card = {
             "horizon": model.horizon,
             "max_lag": model.max_lag,
-            "learner": model.regressor.learner,
-            "inputs": list(model.regressor.inputs),
+            "regressor": model.regressor.save(f"{path}/model"),
             "scores": model.scores,
         }
         self._storage.create_text(f"{path}/{CARD}", json.dumps(card, indent=2))
@@ -87,13 +84,10 @@ class ModelRegistry:
                 f"there is no model for horizon {horizon} and lag depth {max_lag} in {self.root}; "
                 "train it first"
             )
-        card, fitted = self._card(path), None
-        dictionary = load_dictionary(self._spark, path, max_lag)
-        if card["scores"]["train_rows"]:
-            if not self._storage.exists(f"{path}/model"):
-                raise NotFoundError(f"the model files are missing from {path}; train it again")
-            fitted = LEARNERS[card["learner"]].model_class.load(f"{path}/model")
-        regressor = Regressor(card["learner"], card["inputs"], fitted)
+        card, dictionary = self._card(path), load_dictionary(self._spark, path, max_lag)
+        if card["scores"]["train_rows"] and not self._storage.exists(f"{path}/model"):
+            raise NotFoundError(f"the model files are missing from {path}; train it again")
+        regressor = Regressor.load(f"{path}/model", card["regressor"])
         return GrowthModel(horizon, max_lag, regressor, dictionary, card["scores"])
 
     def catalog(self) -> DataFrame:

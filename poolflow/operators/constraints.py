@@ -23,7 +23,7 @@ def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return check(rows, reduce(or_, (F.isnull(column) for column in columns)))
 
 
-def references(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def foreign_key(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """`check` that each filled key is among the parents. Only one row per key is joined."""
     known = parents.select(key, F.lit(True).alias("_known"))
     orphans = F.when(F.isnotnull(key) & F.isnull("_known"), F.col("count"))
@@ -43,9 +43,9 @@ def constraint_report(tables: Tables) -> DataFrame:
     pools, files = tables.pools, tables.swap_files
     rules = {
         "pool_type": check(pools, ~F.col("pool_type").isin(*POOL_TYPES)),
-        "metric_pool": references(tables.daily_metrics, pools, "pool_address"),
-        "swap_pool": references(tables.stored_swaps, pools, "pool_address"),
-        "file_pool": references(files, pools, "pool_address"),
+        "metric_pool": foreign_key(tables.daily_metrics, pools, "pool_address"),
+        "swap_pool": foreign_key(tables.stored_swaps, pools, "pool_address"),
+        "file_pool": foreign_key(files, pools, "pool_address"),
         "file_required": not_null(files, "block_number", "tx_hash", "pool_address", "swap_date"),
         "file_unique": unique(files, "tx_hash", "pool_address"),
         "info_required": not_null(tables.pool_info, "token0", "token1", "fee"),

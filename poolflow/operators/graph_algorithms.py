@@ -120,7 +120,7 @@ def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
     weight = 2.0
     while True:
         weight = 1 / (1 - spectral_radius**2 * weight / 4)
-        yield weight
+        yield round(weight, 2)  # soon constant, so that later steps reuse their compiled code
 
 
 def page_rank(

@@ -134,7 +134,7 @@ def dated_v3_swaps(
 
 
 def first_swap_per_transaction(swaps: DataFrame) -> DataFrame:
-    """Of the swaps of one transaction in one pool, the one with the least `log_index`."""
+    """Of the swaps of one transaction in one pool, the one with the least `log_index`, once."""
     others = [column for column in swaps.columns if column not in (*LOG_KEY, "pool_address")]
     first = F.min(F.struct("log_index", *others)).alias("first")
     return swaps.groupBy("tx_hash", "pool_address").agg(first).select("*", "first.*").drop("first")

@@ -77,8 +77,11 @@ def fill_calendar(active_days: DataFrame) -> DataFrame:
     """
     day = F.col("swap_date")
     next_day = F.lead(day).over(Window.partitionBy("pool_address").orderBy(day))
+    # A fixed number keeps Spark from merging partitions by their size before the gaps are filled.
+    partitions = int(active_days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        active_days.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), day))
+        active_days.repartition(partitions, "pool_address")
+        .withColumn("_until", F.coalesce(F.date_sub(next_day, 1), day))
         .select("*", F.posexplode(F.sequence(day, "_until")).alias("_gap", "_day"))
         .select(
             "pool_address",

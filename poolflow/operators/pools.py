@@ -102,6 +102,23 @@ def merge_pools(stored: DataFrame, classified: DataFrame, run_time: datetime) ->
     return merge(stored, stamped(classified, run_time), ["pool_address"], refreshed)
 
 
+def outdated_fields(stored: DataFrame, classified: DataFrame) -> DataFrame:
+    """One row per pool and field whose stored value differs from a fresh classification."""
+    pairs = [
+        F.struct(
+            F.lit(field).alias("field"),
+            stored[field].cast("string").alias("stored_value"),
+            classified[field].cast("string").alias("current_value"),
+        )
+        for field in POOL_COLUMNS[1:]
+    ]
+    return (
+        stored.join(classified, "pool_address")
+        .select("pool_address", F.inline(F.array(pairs)))
+        .where(~F.col("stored_value").eqNullSafe(F.col("current_value")))
+    )
+
+
 def with_registration(rows: DataFrame, pools: DataFrame, pool_contracts: DataFrame) -> DataFrame:
     """Flag each row's pool as `registered` in the stored table and `resolvable` on the chain."""
     for flag, members in (("registered", pools), ("resolvable", resolvable(pool_contracts))):

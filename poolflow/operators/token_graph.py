@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from poolflow.chain import BLOCKS_PER_DAY
 from poolflow.functions.numbers import whole_quotient
+from poolflow.operators.joins import splittable_join
 from poolflow.operators.route_log import distinct_swaps, newest_block, valid_lines
 from poolflow.sources.scratch import materialize
 
@@ -39,20 +40,19 @@ def edges(pairs: DataFrame, by: Sequence[str] = (), min_txns: int | None = None)
     contract; those without a contract or token count only toward the 2%. The pairs are read up to
     three times, so they should be materialized.
     """
-    totals = pairs.where(_is_named()).groupBy(*by, "contract").agg(F.sum("swap_count").alias("_own"))
-    share = F.greatest(whole_quotient(F.sum("swap_count") * THRESHOLD_PERCENT, 100), F.lit(1))
+    named, swaps = pairs.where(_is_named()), F.sum("swap_count")
+    totals = named.groupBy(*by, "contract").agg(swaps.alias("_own"))
+    share = F.greatest(whole_quotient(swaps * THRESHOLD_PERCENT, 100), F.lit(1))
     if min_txns is not None:
         totals = totals.withColumn("min_txns", F.lit(min_txns).cast("bigint"))
     elif by:
-        totals = totals.join(pairs.groupBy(*by).agg(share.alias("min_txns")), list(by))
+        totals = splittable_join(totals, pairs.groupBy(*by).agg(share.alias("min_txns")), by)
     else:
         totals = totals.withColumn("min_txns", pairs.select(share).scalar())
 
     qualified = totals.where(F.col("_own") >= F.col("min_txns")).drop("_own")
-    if min_txns is None:
-        qualified = F.broadcast(qualified)  # fewer than 100 contracts of a group can reach 2%
-    links = pairs.where(_is_named() & (F.col("node1") != F.col("node2")))
-    return links.join(qualified, [*by, "contract"]).withColumn("label", F.lit(EDGE_LABEL))
+    links = named.where(F.col("node1") != F.col("node2")).withColumn("label", F.lit(EDGE_LABEL))
+    return splittable_join(links, qualified, [*by, "contract"])
 
 
 def daily_graphs(lines: DataFrame) -> DataFrame:

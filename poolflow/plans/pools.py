@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from poolflow.chain import trailing_blocks
-from poolflow.jobs.pools import classify_listed_pools, snapshot_pool_states
-from poolflow.operators import reports, valuation
+from poolflow.jobs.backfill import BACKFILL_DAYS
+from poolflow.jobs.pools import classify_listed_pools, list_active_pools, snapshot_pool_states
+from poolflow.operators import pools, reports, valuation
 from poolflow.operators.blocks import chain_head
 from poolflow.operators.logs import v3_swaps
 from poolflow.sources.scratch import new_run_folder
@@ -13,6 +14,12 @@ from poolflow.sources.tables import Tables
 YIELD_DAYS = 30
 
 
+def active_pool_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pools that swapped in the last 30 days, from which pool lists are made."""
+    output_dir = new_run_folder(spark, "pools")
+    return list_active_pools(Tables(spark, data_dir), output_dir, BACKFILL_DAYS).rows
+
+
 def classify_pool_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens, symbols, fee and type of each listed pool."""
     tables = Tables(spark, data_dir)
@@ -25,6 +32,13 @@ def pool_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_pool_states(tables, tables.pool_list, new_run_folder(spark, "pools")).rows
 
 
+def outdated_pool_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pool fields that the chain contradicts. An upsert mends only the symbols of these."""
+    tables = Tables(spark, data_dir)
+    classified = pools.classify(tables.pool_contracts, tables.token_contracts, tables.config)
+    return pools.outdated_fields(tables.pools, classified)
+
+
 def pool_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored pools and their days divide among the pool types."""
     tables = Tables(spark, data_dir)

@@ -64,12 +64,7 @@ class CsvLayout:
 
 def read_header(storage: Storage, path: str) -> str | None:
     """The first line of a file or finished output folder; None if there is neither."""
-    if not storage.is_complete(path):
+    if not storage.is_complete(path) or not (file := storage.any_file(path)):
         return None
-    if storage.is_folder(path):
-        parts = storage.entries(path)
-        if not parts:
-            return None
-        path = parts[0].path
-    start = storage.read_start(path, MAX_HEADER_BYTES)
+    start = storage.read_start(file, MAX_HEADER_BYTES)
     return start.decode("utf-8-sig", errors="replace").partition("\n")[0].rstrip("\r")

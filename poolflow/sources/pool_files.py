@@ -49,6 +49,13 @@ def read_pool_list(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.monotonically_increasing_id(), "value").toDF("line_id", "line_text")
 
 
+def write_pool_list(pools: DataFrame, folder: str, name: str) -> str:
+    """Write each `pool_address` on a line of its own, and return the list's path."""
+    path = f"{folder}/{name}"
+    pools.select("pool_address").write.mode("overwrite").text(path)
+    return path
+
+
 def read_pool_metadata(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Load metadata files of either form into one schema. An absent file adds nothing.
 

@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def _is_visible(name: str) -> bool:
+    return not name.startswith(("_", "."))
+
+
 class Entry(NamedTuple):
     """A file or folder inside a folder."""
 
@@ -32,11 +36,6 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def is_folder(self, path: str) -> bool:
-        """Whether there is a folder at the path."""
-        system, location = self._locate(path)
-        return system.isDirectory(location)
-
     def is_complete(self, path: str) -> bool:
         """Whether the path is a plain file, or a folder whose writer got to its end."""
         system, location = self._locate(path)
@@ -48,7 +47,18 @@ class Storage:
         if not system.exists(location):
             return []
         names = sorted(status.getPath().getName() for status in system.listStatus(location))
-        return [Entry(name, f"{folder}/{name}") for name in names if name[0] not in "_."]
+        return [Entry(name, f"{folder}/{name}") for name in names if _is_visible(name)]
+
+    def any_file(self, path: str) -> str | None:
+        """A plain file itself, or one visible file of a folder without listing all the others."""
+        system, location = self._locate(path)
+        if system.isFile(location):
+            return path
+        listing = system.listStatusIterator(location)
+        while listing.hasNext():
+            if _is_visible(name := listing.next().getPath().getName()):
+                return f"{path}/{name}"
+        return None
 
     def read_start(self, path: str, size: int) -> bytes:
         """Up to `size` bytes from the start of a file."""

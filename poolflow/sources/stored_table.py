@@ -120,6 +120,22 @@ class StoredTable:
             self.replace(self.read(counts).where(~expired | F.col(column).isNull()), counts)
         return sum(counts.values())
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders into one."""
+        if scattered := [name for name, folders in self.folders().items() if len(folders) > 1]:
+            self.replace(self.read(scattered), scattered)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions or stopped writers used.
+
+        They are left in place, as someone may still be reading an earlier version. While no job
+        is using the table, they can be removed.
+        """
+        used = {f"{self.root}/{folder}" for paths in self.folders().values() for folder in paths}
+        writes = self._storage.entries(f"{self.root}/data")
+        written = (entry.path for write in writes for entry in self._storage.entries(write.path))
+        return [path for path in written if path not in used]
+
     def _current(self) -> tuple[int, dict[str, list[str]]]:
         versions = self._storage.entries(f"{self.root}/versions")
         if not versions:

@@ -1,5 +1,6 @@
 """The input tables, and small tables made from a job's parameters."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
@@ -9,9 +10,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from poolflow.chain import BlockRange, ChainConfig
+from poolflow.errors import NotFoundError
 from poolflow.sources.schemas import INPUT_SCHEMAS, OPTIONAL_TABLES
 from poolflow.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 
 def _input_table(name: str) -> cached_property:
     return cached_property(lambda tables: tables.read(name))
@@ -43,10 +47,13 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. One that only earlier runs could have filled may be absent."""
-        path = f"{self.data_dir}/{name}.parquet"
-        if name in OPTIONAL_TABLES and not Storage(self.spark).exists(path):
+        storage, path = Storage(self.spark), f"{self.data_dir}/{name}.parquet"
+        if storage.exists(path):
+            return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+        if name in OPTIONAL_TABLES and storage.exists(self.data_dir):
+            log.warning("%s is absent and read as empty", path)
             return empty_table(self.spark, INPUT_SCHEMAS[name])
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+        raise NotFoundError(f"the input table {path} does not exist")
 
     def logs_and_headers(self, blocks: BlockRange) -> tuple[DataFrame, DataFrame]:
         """The logs and the block headers of a range of blocks."""

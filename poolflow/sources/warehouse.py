@@ -42,7 +42,11 @@ class Warehouse:
         self.collection_runs = StoredTable(spark, f"{root}/collection_runs", COLLECTION_RUNS_SCHEMA)
         self.quarantine = StoredTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
+    def tables(self) -> dict[str, StoredTable]:
+        """Every table under its name."""
+        return dict(vars(self))
+
     def register_views(self) -> None:
         """Offer the current version of every table to SQL under its name."""
-        for name, table in vars(self).items():
+        for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)

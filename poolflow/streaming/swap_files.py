@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolflow.operators.metrics import FILE_DAY_KEY, active_file_days, fill_calendar
+from poolflow.operators.metrics import COUNTS, FILE_DAY_KEY, active_file_days, fill_calendar
 from poolflow.sources.scratch import staged
 from poolflow.sources.stored_table import StoredTable
 from poolflow.sources.tables import Tables
@@ -15,6 +15,13 @@ TRANSACTIONS_SCHEMA = """
 METRICS_SCHEMA = "pool_address string, swap_date date, tx_count bigint, unique_users bigint"
 
 
+def _changed_days(stored: DataFrame, recounted: DataFrame) -> DataFrame:
+    """The recounted days that differ, and the empty days that they add to a pool's calendar."""
+    by_day = recounted.unionByName(stored).groupBy(*FILE_DAY_KEY)
+    newest = by_day.max(*COUNTS).toDF(*stored.columns)  # a day's counts only ever grow
+    return fill_calendar(newest).join(stored, stored.columns, "left_anti")
+
+
 def keep_file_metrics(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
     """Keep swaps and transactions per pool and calendar day as files arrive in any order."""
     spark, month = tables.spark, by_month("swap_date")
@@ -26,13 +33,12 @@ def keep_file_metrics(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> Tab
         counted = batch.groupBy(*FILE_DAY_KEY, "tx_hash").count()
         with staged(counted.withColumn("batch_id", F.lit(batch_id))) as arrived:
             landed.insert_missing(arrived, ["batch_id", *FILE_DAY_KEY, "tx_hash"])
+            pools = arrived.select("pool_address").distinct()
             recounted = active_file_days(landed.read_matching(arrived, "swap_date"), "count")
-
-            # A late day can open a gap anywhere in its pool's calendar. Counts only ever grow.
-            stored = table.read()
-            known_days = recounted.unionByName(stored).groupBy(*FILE_DAY_KEY)
-            greatest = known_days.max("tx_count", "unique_users").toDF(*stored.columns)
-            changed = fill_calendar(greatest).join(stored, stored.columns, "left_anti")
+            changed = _changed_days(
+                table.read().join(pools, "pool_address", "left_semi"),
+                recounted.join(pools, "pool_address", "left_semi"),
+            )
             table.upsert(changed, FILE_DAY_KEY)
 
     rows = tables.stream("swap_files", pace.files_per_batch).dropna(subset=FILE_DAY_KEY)

@@ -81,11 +81,10 @@ def detect_new_pools(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> Tabl
     first_blocks = by_pool.agg(F.min("block_number").alias("first_block"))
 
     def register(batch: DataFrame, _batch_id: int) -> None:
-        with staged(batch) as active:
-            unknown = active.join(tables.read("pools"), "pool_address", "left_anti")
-            contracts, tokens = tables.read("pool_contracts"), tables.read("token_contracts")
-            found = pools.classify(contracts, tokens, config).join(unknown, "pool_address")
-            incoming = pools.stamped(found, utc_now())
+        with staged(batch.join(tables.read("pools"), "pool_address", "left_anti")) as unknown:
+            contracts = tables.read("pool_contracts").join(unknown, "pool_address", "left_semi")
+            classified = pools.classify(contracts, tables.read("token_contracts"), config)
+            incoming = pools.stamped(classified.join(unknown, "pool_address"), utc_now())
             table.replace(merge(table.read(), incoming, ["pool_address"], ["first_block"]))
 
     return TableStream(start(first_blocks, folder, register, pace), table)

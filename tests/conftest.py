@@ -20,7 +20,6 @@ TEST_SETTINGS = {
     # Far from UTC, to show that no result depends on the session's time zone.
     "spark.sql.session.timeZone": "Pacific/Auckland",
     # Thousands of tiny queries: compiling is most of the work.
-    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 

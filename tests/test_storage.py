@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from poolflow import chain
-from poolflow.errors import InvalidInputError
+from poolflow.errors import InvalidInputError, NotFoundError
 from poolflow.sources import scratch
 from poolflow.sources.storage import Storage
 from poolflow.sources.stored_table import StoredTable
@@ -49,6 +49,15 @@ def test_deleting_counts_rows_and_keeps_those_on_the_limit(table):
     assert_rows(table.read(), [(11, None, "old")])
 
 
+def test_the_table_survives_without_its_superseded_folders(spark, table):
+    table.append(local_table(spark, [(2, "b", "new")], SCHEMA))
+    scattered = table.folders()["0"]
+    table.compact()
+    assert sorted(table.superseded_folders()) == sorted(f"{table.root}/{f}" for f in scattered)
+    assert not any(folder in file for folder in scattered for file in table.read().inputFiles())
+    assert_rows(table.read(), [(1, "a", "old"), (2, "b", "new"), (11, None, "old")])
+
+
 def test_a_stop_leaves_the_old_version(spark, table, stop_once_at):
     stop_once_at("versions")
     with pytest.raises(InterruptedError):
@@ -80,8 +89,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_tables_of_earlier_runs_may_be_absent(spark, out):
-    assert Tables(spark, out).pools.isEmpty()
+def test_only_tables_of_earlier_runs_may_be_absent(spark, tmp_path, out):
+    assert Tables(spark, str(tmp_path)).pools.isEmpty()
+    for data_dir, table in ((str(tmp_path), "raw_logs"), (out, "pools")):
+        with pytest.raises(NotFoundError, match=table):
+            Tables(spark, data_dir).read(table)
 
 
 def test_settings_must_be_complete_and_few(tables_of, monkeypatch):
