@@ -158,14 +158,18 @@ def upsert_pools(spark: SparkSession, data_dir: str, warehouse_dir: str) -> JobR
 
 
 @command
-def classify_pools(spark: SparkSession, data_dir: str, pool_list: str, output_dir: str) -> JobResult:
+def classify_pools(
+    spark: SparkSession, data_dir: str, pool_list: str, output_dir: str
+) -> JobResult:
     """Write the metadata of the pools in a text file of addresses."""
     lines = read_pool_list(spark, pool_list)
     return pools.classify_listed_pools(Tables(spark, data_dir), lines, output_dir)
 
 
 @command
-def snapshot_pools(spark: SparkSession, data_dir: str, pool_list: str, output_dir: str) -> JobResult:
+def snapshot_pools(
+    spark: SparkSession, data_dir: str, pool_list: str, output_dir: str
+) -> JobResult:
     """Write the state of the ETH pools in a text file of addresses."""
     lines = read_pool_list(spark, pool_list)
     return pools.snapshot_pool_states(Tables(spark, data_dir), lines, output_dir)
@@ -234,7 +238,9 @@ def backfill_month(spark: SparkSession, data_dir: str, output_dir: str, month: s
 
 
 @command
-def fetch_watched(spark: SparkSession, data_dir: str, output_dir: str, days: list[date]) -> JobResult:
+def fetch_watched(
+    spark: SparkSession, data_dir: str, output_dir: str, days: list[date]
+) -> JobResult:
     """Write a few days of the watched pools' swaps, and the file that names those pools."""
     return stablecoin_backfill.fetch_watched_pools(Tables(spark, data_dir), output_dir, days)
 

@@ -112,7 +112,8 @@ def build_stablecoin_features_from_files(
 ) -> JobResult:
     """`build_stablecoin_features` of a folder of daily files and an optional pool info file."""
     files = read_daily_files(spark, swap_dir)
-    result = build_stablecoin_features(files.rows, read_pool_info(spark, pool_info_path), output_dir)
+    pool_info = read_pool_info(spark, pool_info_path)
+    result = build_stablecoin_features(files.rows, pool_info, output_dir)
     result.report.update(files=len(files.loaded), skipped_files=files.skipped)
     return result
 

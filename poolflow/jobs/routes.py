@@ -18,7 +18,7 @@ from poolflow.sources.scratch import materialize, materialize_and_measure
 from poolflow.sources.stored_table import StoredTable
 from poolflow.sources.tables import Tables
 
-ROUTE_LOG_FILE = "route_log.csv"
+LOG_FILE = "route_log.csv"
 GRAPH_FILE = "token_graph.csv"
 GRAPH_ARCHIVE = "daily_token_graphs"
 SNAPSHOT_FRAME = "1D"
@@ -41,7 +41,7 @@ def extract_routed_swaps(
     if not report["swaps"]:
         return stopped("route extraction", "there are no routed swaps in the range", swaps)
     unknown = {c: F.lit(None).cast("string") for c in ROUTE_LOG.columns if c not in swaps.columns}
-    path = ROUTE_LOG.write(swaps.withColumns(unknown), output_dir, ROUTE_LOG_FILE)
+    path = ROUTE_LOG.write(swaps.withColumns(unknown), output_dir, LOG_FILE)
     return finished("route extraction", swaps, path=path, **report)
 
 
@@ -104,6 +104,12 @@ def _refresh_logs(logs: StoredTable, lines: DataFrame) -> int:
     return current_block
 
 
+def _published_names(day: date) -> list[tuple[str, str, str]]:
+    """The frame, log name and graph name of each rolling copy and of the day's snapshot."""
+    rolling = [(f, f"rolling/route_log_{f}.csv", f"rolling/token_graph{f}.csv") for f in FRAMES]
+    return [*rolling, (SNAPSHOT_FRAME, f"logs/{day}-{LOG_FILE}", f"graphs/{day}-{GRAPH_FILE}")]
+
+
 def refresh_token_graphs(
     lines: DataFrame, state_dir: str, publish_dir: str | None, run_date: date | None = None
 ) -> JobResult:
@@ -125,22 +131,17 @@ def refresh_token_graphs(
     sizes = per_frame.agg(F.count("*"), F.bool_or(route_log.names_protocol())).collect()
     long_form = {frame for frame, _, names_protocol in sizes if names_protocol}
 
-    paths = []
+    writes = []
     if publish_dir is not None:
-        day = run_date or utc_now().date()
-        copies = [(f, f"rolling/route_log_{f}.csv", f"rolling/token_graph{f}.csv") for f in FRAMES]
-        copies.append((SNAPSHOT_FRAME, f"logs/{day}-{ROUTE_LOG_FILE}", f"graphs/{day}-{GRAPH_FILE}"))
-        writes = []
-        for frame, log_name, graph_name in copies:
+        for frame, log_name, graph_name in _published_names(run_date or utc_now().date()):
             log, graph = logs.read([frame]), graphs.read([frame])
             writes.append(partial(write_route_log, log, publish_dir, log_name, frame in long_form))
             writes.append(partial(TOKEN_GRAPH.write, graph, publish_dir, graph_name))
-        paths = concurrently(spark, writes)
 
     return finished(
         "token graph refresh",
         graphs.read(),
         current_block=current_block,
         lines={frame: count for frame, count, _ in sizes},
-        published=paths,
+        published=concurrently(spark, writes),
     )

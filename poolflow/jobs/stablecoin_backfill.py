@@ -56,7 +56,8 @@ def _write_days(
     swaps = materialize(swaps)
     per_day = dict(sorted(swaps.groupBy("swap_date").count().collect()))
     named = swaps.withColumn("file_name", swap_files.name_of_day(F.col("swap_date")))
-    swap_files.write_daily_files(named, output_dir, layout, map(swap_files.daily_file_name, per_day))
+    file_names = [swap_files.daily_file_name(day) for day in per_day]
+    swap_files.write_daily_files(named, output_dir, layout, file_names)
     swaps_per_day = {str(day): count for day, count in per_day.items()}
     return swaps, {"swaps_per_day": swaps_per_day, "total_swaps": sum(per_day.values())}
 

@@ -95,6 +95,14 @@ def with_growth(panel: DataFrame) -> DataFrame:
     )
 
 
+def _mean_of_previous_growths(span: int) -> Column:
+    # Growths add up to the change in level, so a pool that is back where it was has exactly 0.
+    history, level = pool_history(), F.col("tx_transform")
+    start = F.coalesce(F.lag(level, span + 1).over(history), F.first(level).over(history))
+    growths = F.least(F.col("day_number") - 2, F.lit(span))
+    return F.try_divide(F.lag(level).over(history) - start, growths)
+
+
 def feature_table(history: DataFrame, dictionary: DataFrame, max_lag: int) -> DataFrame:
     """The `model_inputs` of every row of a complete pool. None of them looks at a later row."""
     days, growth = pool_history(), F.col("growth_rate")
@@ -102,7 +110,7 @@ def feature_table(history: DataFrame, dictionary: DataFrame, max_lag: int) -> Da
         "date_ordinal": to_ordinal(F.col("metric_date")),
         "tx_count_cumulative": F.sum("tx_count").over(days),
         **{f"lag_{lag}": F.lag(growth, lag).over(days) for lag in range(1, max_lag + 1)},
-        **{f"rolling_mean_{k}d": F.avg(growth).over(days.rowsBetween(-k, -1)) for k in MEAN_SPANS},
+        **{f"rolling_mean_{span}d": _mean_of_previous_growths(span) for span in MEAN_SPANS},
     }
     features = encode(with_growth(complete_panel(history)).withColumns(derived), dictionary)
     return features.select("pool_address", "metric_date", *model_inputs(max_lag))

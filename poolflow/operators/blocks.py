@@ -106,8 +106,11 @@ def estimated_day_ranges(head: Head | None, days: Sequence[date]) -> dict[date,
 
 def blocks_of_days(headers: DataFrame, days: DataFrame) -> BlockRange:
     """The smallest range that holds every header of some days, given as one date column."""
-    on_days = headers.join(days, utc_day(headers.block_time) == days[0], "left_semi")
-    first, last = on_days.agg(F.min("block_number"), F.max("block_number")).collect()[0]
+    spans = headers.groupBy(utc_day(F.col("block_time")).alias("day")).agg(
+        F.min("block_number").alias("first"), F.max("block_number").alias("last")
+    )
+    chosen = spans.join(days.toDF("day"), "day", "left_semi")
+    first, last = chosen.agg(F.min("first"), F.max("last")).collect()[0]
     return NO_BLOCKS if first is None else BlockRange(first, last)
 
 
@@ -210,16 +213,15 @@ def with_sample_time(logs: DataFrame, headers: DataFrame) -> DataFrame:
     from a bounded range of blocks.
     """
     upper_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY block_number DESC)")
-    samples = logs.agg(F.min("block_number"), upper_median.cast("bigint"), F.max("block_number"))
-    low, middle, high = (block or 0 for block in samples.collect()[0])
-
-    of_samples = headers.where(F.col("block_number").isin(low, middle, high))
-    micros = dict(of_samples.select("block_number", F.unix_micros("block_time")).distinct().collect())
+    found = logs.agg(F.min("block_number"), upper_median.cast("bigint"), F.max("block_number"))
+    samples = low, middle, high = [block or 0 for block in found.collect()[0]]
+    times = headers.select("block_number", F.unix_micros("block_time"))
+    micros = dict(times.where(F.col("block_number").isin(samples)).distinct().collect())
 
-    def of_nearest(*values: int | None) -> Column:
+    def of_nearest(of_low: int | None, of_middle: int | None, of_high: int | None) -> Column:
         doubled = F.col("block_number") * 2
-        chosen = F.when(doubled <= low + middle, values[0]).when(doubled <= middle + high, values[1])
-        return chosen.otherwise(values[2]).cast("bigint")
+        chosen = F.when(doubled <= low + middle, of_low).when(doubled <= middle + high, of_middle)
+        return chosen.otherwise(of_high).cast("bigint")
 
-    sample_time = F.timestamp_micros(of_nearest(*map(micros.get, (low, middle, high))))
-    return logs.withColumns({"sample_block": of_nearest(low, middle, high), "sample_time": sample_time})
+    sample_time = F.timestamp_micros(of_nearest(*map(micros.get, samples)))
+    return logs.withColumns({"sample_block": of_nearest(*samples), "sample_time": sample_time})

@@ -71,14 +71,21 @@ def _is_loop() -> Column:
     return F.col("source") == F.col("target")
 
 
-def _send(links: DataFrame, nodes: DataFrame, state: DataFrame) -> DataFrame:
-    """Each node's state on each of its links, and on a loop that returns it to the node itself.
+def _with_loops(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add a link from each node to itself, which hands the node's state on to the next step.
 
-    With the loops a step reads the state only once, so steps chain into a plan of linear size.
+    A step then reads the state only once, so steps chain into a plan of linear size.
     """
     loops = nodes.withColumn("target", F.col("source"))
-    channels = links.unionByName(loops, allowMissingColumns=True)
-    return splittable_join(channels, state.withColumnRenamed("node", "source"), ["source"])
+    return links.unionByName(loops, allowMissingColumns=True)
+
+
+def _from_nodes(links: DataFrame, state: DataFrame, how: str = "inner") -> DataFrame:
+    return splittable_join(links, state.withColumnRenamed("node", "source"), ["source"], how)
+
+
+def _at_targets(messages: DataFrame, *aggregates: Column) -> DataFrame:
+    return messages.groupBy(F.col("target").alias("node")).agg(*aggregates)
 
 
 def shortest_paths(
@@ -93,26 +100,31 @@ def shortest_paths(
     hops, is_loop = F.col("hops"), _is_loop()
     offer = F.struct(
         F.when(is_loop, hops).otherwise(hops + 1).alias("hops"),
-        *(key.alias(f"preference{place}") for place, key in enumerate(prefer)),
+        *(key.alias(f"order{place}") for place, key in enumerate(prefer)),
+        (~is_loop).alias("is_frontier"),
         *(F.when(is_loop, F.col(name)).otherwise(new).alias(name) for name, new in carry.items()),
     )
-    best_offer, values = F.min(offer).alias("best"), [f"best.{name}" for name in ("hops", *carry)]
+    best_offer = F.min(offer).alias("best")
+    values = [f"best.{name}" for name in ("hops", "is_frontier", *carry)]
 
-    nodes = materialize(links.select("source").distinct())
-    state = root.select("node", F.lit(0).alias("hops"), *carry)
+    open_links = _with_loops(links, materialize(links.select("source").distinct()))
+    state = root.select("node", F.lit(0).alias("hops"), F.lit(True).alias("is_frontier"), *carry)
     reached, level = [state], 0
     while True:
-        # Without direction, a neighbour of this level lies in it, the one before or the next.
-        state = state.where(hops >= level - 1)
-        for frontier in range(level, level + STEPS_PER_WRITE):
-            offers = _send(links, nodes, state).where(is_loop | (hops == frontier))
-            state = offers.groupBy(F.col("target").alias("node")).agg(best_offer)
-            state = state.select("node", *values)
-        state, measured = materialize_and_measure(state, deepest=F.max(hops))
+        for _ in range(STEPS_PER_WRITE):
+            offers = _from_nodes(open_links, state).where(is_loop | F.col("is_frontier"))
+            state = _at_targets(offers, best_offer).select("node", *values)
+        state, measured = materialize_and_measure(state, frontier=F.count_if("is_frontier"))
         reached.append(state.where(hops > level))
+        if not measured["frontier"]:
+            return reduce(DataFrame.union, reached).drop("is_frontier")
+
+        # Without direction, the frontier's neighbours lie in its own level and the two beside it.
+        # Earlier nodes and their links are dropped, so following a long tail costs little.
         level += STEPS_PER_WRITE
-        if measured["deepest"] != level:
-            return reduce(DataFrame.union, reached)
+        is_behind = hops < level - 1
+        open_links = materialize(_from_nodes(open_links, state.where(is_behind), "left_anti"))
+        state = state.where(~is_behind)
 
 
 def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
@@ -149,10 +161,10 @@ def page_rank(
 
     start = dict.fromkeys(("share", "last_share"), even_score / strength)
     state = nodes.withColumns(start).select(F.col("source").alias("node"), *start)
-    weights = _chebyshev_weights(damping)
+    looped, weights = _with_loops(links, nodes), _chebyshev_weights(damping)
     while True:
         for step, weight in enumerate(islice(weights, STEPS_PER_WRITE), start=1):
-            stepped = _send(links, nodes, state).groupBy(F.col("target").alias("node")).agg(*gathered)
+            stepped = _at_targets(_from_nodes(looped, state), *gathered)
             if step == STEPS_PER_WRITE:
                 stepped, measured = materialize_and_measure(
                     stepped, change=F.max(F.abs(plain - share)), least=F.min(plain)

@@ -7,7 +7,8 @@ FROM (
            (SELECT head_block + floor((epoch(day) - epoch(head_time)) / 12)::BIGINT FROM head)
                AS estimated_block
     FROM (
-        SELECT unnest(generate_series(min(block_date), max(block_date), INTERVAL 1 DAY))::DATE AS day
+        SELECT unnest(generate_series(min(block_date), max(block_date), INTERVAL 1 DAY))::DATE
+            AS day
         FROM blocks
     )
 ) d

@@ -6,7 +6,8 @@ SELECT pool_address, count(tx_hash) AS swap_count,
        fees_eth / nullif(tvl_eth, 0) * 365 / 30 AS annual_yield
 FROM eth_contracts
 LEFT JOIN (
-    FROM decoded_swaps JOIN head ON block_number > head_block - 216000 AND block_number <= head_block
+    FROM decoded_swaps
+    JOIN head ON block_number > head_block - 216000 AND block_number <= head_block
 ) USING (pool_address)
 WHERE protocol = 'v3' AND fee IS NOT NULL AND eth_reserve IS NOT NULL
 GROUP BY pool_address, fee, eth_reserve

@@ -17,7 +17,8 @@ FROM (
                        ELSE words[i]
                    END, '0'), ''),
                    lambda digit: ('0x' || digit)::INT::BIGNUM),
-               lambda n, digit: n + n + n + n + n + n + n + n + n + n + n + n + n + n + n + n + digit
+               lambda n, digit:
+                   n + n + n + n + n + n + n + n + n + n + n + n + n + n + n + n + digit
            )) AS numbers
     FROM swaps
 )

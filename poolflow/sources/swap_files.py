@@ -5,7 +5,7 @@ A daily file is either a plain `stablecoin_txs_YYYY-MM-DD.csv`, or the folder
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 from fnmatch import fnmatchcase
 from typing import NamedTuple
@@ -68,7 +68,8 @@ def day_in_name(file_name: Column) -> Column:
 
 
 def _daily_entries(storage: Storage, folder: str, days: tuple[str, ...]) -> list[Entry]:
-    named = (Entry(name.removeprefix(FOLDER_PREFIX), path) for name, path in storage.entries(folder))
+    entries = storage.entries(folder)
+    named = (Entry(name.removeprefix(FOLDER_PREFIX), path) for name, path in entries)
     return [e for e in named if any(fnmatchcase(e.name, daily_file_name(day)) for day in days)]
 
 
@@ -110,13 +111,13 @@ def read_daily_files(spark: SparkSession, folder: str, *days: str) -> DailyFiles
 
 
 def write_daily_files(
-    rows: DataFrame, folder: str, layout: CsvLayout, file_names: Iterable[str]
+    rows: DataFrame, folder: str, layout: CsvLayout, file_names: Sequence[str]
 ) -> None:
     """Write rows to the daily files in their `file_name`, which `file_names` lists.
 
     Only those days are replaced. Each is marked complete once all its rows are in place.
     """
-    if not (file_names := list(file_names)):
+    if not file_names:
         return
     # Rebalancing gathers a small day in one part file and spreads a busy day over many tasks.
     writer = layout.writer(rows.hint("rebalance", "file_name"), partition_by=["file_name"])

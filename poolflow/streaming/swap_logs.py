@@ -96,7 +96,7 @@ def keep_pool_state(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> Table
     fields = ("sqrt_price_x96", "liquidity", "tick")
     latest = F.max(F.struct(*logs.CHAIN_ORDER, *fields))
     swaps = logs.decode_v3(_raw_logs(tables, pace), tables.config, *fields)
-    states = swaps.groupBy("pool_address").agg(latest.alias("latest")).select("pool_address", "latest.*")
+    states = swaps.groupBy("pool_address").agg(latest.alias("s")).select("pool_address", "s.*")
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         price = prices.raw_price(words.to_double(F.col("sqrt_price_x96")))

@@ -49,7 +49,9 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture
-def tables_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Tables]:
+def tables_of(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., Tables]:
     """Make input tables from some rows; those not named are empty."""
     return lambda **rows: Tables(spark, write_tables(tmp_path_factory.mktemp("tables"), **rows))
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from poolflow.chain import EVENTS
+from poolflow.chain import CONTRACTS, EVENTS
 from poolflow.sources.schemas import INPUT_SCHEMAS
 
 
@@ -91,9 +91,9 @@ def v3_swap(
 
 def contract(pool: str, token0: str | None = USDC, token1: str | None = USDT, **others) -> dict:
     state = {"reserve0": "1000000", "reserve1": "2000000000000000000", "liquidity": "7"}
-    slot0 = {"sqrt_price_x96": str(2**96), "tick": 0}
-    tokens = {"token0": token0, "token1": token1}
-    return {"pool_address": pool, "protocol": "v3", "fee": 500, "slot0": slot0} | tokens | state | others
+    state["slot0"] = {"sqrt_price_x96": str(2**96), "tick": 0}
+    terms = {"protocol": "v3", "token0": token0, "token1": token1, "fee": 500}
+    return {"pool_address": pool} | terms | state | others
 
 
 def token(token_address: str, symbol: str | None, decimals: int | None = 18) -> dict:
@@ -146,7 +146,7 @@ def route_lines(rolling: Iterable[str] = (), fresh: Iterable[str] = ()) -> list[
 
 
 def _settings() -> list[dict]:
-    contracts = {"weth": WETH, "factory": FACTORY, "v4_manager": V4_MANAGER, "price_pool": PRICE_POOL}
+    contracts = dict(zip(CONTRACTS, (WETH, FACTORY, V4_MANAGER, PRICE_POOL), strict=True))
     sets = {"stablecoin": STABLECOINS, "aggregator": AGGREGATORS, "watched_pool": WATCHED_POOLS}
     rows = [(name, "event", topic) for name, topic in TOPICS.items()]
     rows += [(name, "contract", value) for name, value in contracts.items()]

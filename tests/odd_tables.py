@@ -27,9 +27,11 @@ POOLS = [PRICE_POOL, *WATCHED_POOLS, *map(address, range(1, 37))]
 TOKENS = [WETH, *STABLECOINS, *map(address, range(500, 512))]
 SYMBOLS = [None, "", "USDC", "dai", " DAI ", "sUSD", "GHO", "A,B", 'Q"T', "L/P", "月兎", "🦦" * 21]
 NAMES = [None, "", "USDC/USDT", "USDT/USDC", "usdc / dai", "SUSDE/X", "EURT/DAI", "GHO/USDC"]
-NAMES += ["OUSD/DAI", "USDP/USDC", "A/B/C", "USDC-DAI", "/", "\tDAI/USDC", "é/🦦", "ｚ/🦦", "A,\"B/\nC"]
+NAMES += ["OUSD/DAI", "USDP/USDC", "A/B/C", "USDC-DAI", "/", "\tDAI/USDC"]
+NAMES += ["é/🦦", "ｚ/🦦", 'A,"B/\nC']
 SIGNED = [0, 1, -1, -16, 255, -256, 10**18, -(10**18), 2**63, -(2**64), 2**255 - 1, -(2**255)]
 SQRT_PRICES = [0, 1, 2**90, 2**96, 3 * 2**96, 2**110, 2**160 - 1]
+COIN_INDEXES = [0, 0, 1, 1, 2, 3, 8, -1, 2**32, 2**200]
 TICKS = [0, 1, -1, 2**23 - 1, -(2**23), 2**24 + 5]
 LIMIT_BLOCKS = [HEAD - back + step for back in (0, 7200, 215500, 216000) for step in (-1, 0, 1)]
 LOGGED_DAYS = [0, 1, 2, 4, 5, 14, 31, 58, 59, 60, 73, 89, 90, 104, 130, 134, 151, 152]
@@ -70,7 +72,7 @@ def _event(rng: Random) -> tuple:
     users = [address(rng.randrange(700, 706)) for _ in range(2)]
     pool = rng.choice(POOLS[:4] if rng.random() < 0.4 else POOLS)
     v3_words = [*rng.choices(SIGNED, k=2), *rng.choices(SQRT_PRICES, k=2), rng.choice(TICKS)]
-    curve_words = rng.choices([0, 0, 1, 1, 2, 3, 8, -1, 2**32, 2**200], k=rng.choice([2, 3, 4, 4, 5]))
+    curve_words = rng.choices(COIN_INDEXES, k=rng.choice([2, 3, 4, 4, 5]))
     creation = [*rng.choices(TOKENS[:4], k=2), 500, 10, rng.choice(POOLS)]
     in_topics = rng.randrange(6)
     events = [

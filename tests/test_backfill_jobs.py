@@ -63,7 +63,8 @@ def test_a_month_rerun_replaces_its_own_days_only(spark, tables_of, chain, out):
     assert_rows(loaded, [(day(offset), day(offset)) for offset in SWAP_DAYS])
 
     coverage = stablecoin_backfill.report_folder_coverage(spark, out, day(0), day(30)).report
-    assert (coverage["total_swaps"], coverage["days_covered"], coverage["days_missing"]) == (5, 4, 28)
+    assert coverage["total_swaps"] == 5
+    assert (coverage["days_covered"], coverage["days_missing"]) == (4, 28)
     assert coverage["first_missing_days"] == [str(day(offset)) for offset in (1, *range(3, 12))]
 
 
@@ -100,9 +101,9 @@ def test_sampled_days_need_no_stored_pools(tables_of, chain, out):
 
 def test_discovery_looks_back_a_million_blocks(tables_of, chain, out):
     for number, back in ((1, 1_000_000), (2, 1_000_001)):
-        pool = made_up.address(number)
+        pool, block = made_up.address(number), block_on(0, -back)
         fields = [made_up.USDC, made_up.DAI, 100, 1, pool]
-        created = made_up.log("pool_created", made_up.FACTORY, block_on(0, -back), 50, number, words=fields)
+        created = made_up.log("pool_created", made_up.FACTORY, block, 50, number, words=fields)
         chain["raw_logs"] += [created, v3_swap(pool, block_on(1), 60, number)]
     result = stablecoin_backfill.backfill_discovered_pools(tables_of(**chain), out, day(0), day(1))
     assert (result.report["pools"], result.report["total_swaps"]) == (len(WATCHED_POOLS) + 1, 3)

@@ -10,7 +10,7 @@ from poolflow.operators.features import with_analyst_features
 from poolflow.sources.warehouse import Warehouse
 from tests import made_up
 from tests.comparison import assert_rows, assert_same, rows_of
-from tests.made_up import USDC, WETH, address, block_on, day, metric, mixed_case, v3_swap
+from tests.made_up import USDC, WETH, address, block_on, contract, day, metric, mixed_case, v3_swap
 
 STORED, NEW, UNKNOWN = address(1), address(2), address(3)
 RUN_TIME = datetime(2025, 2, 1, tzinfo=UTC)
@@ -34,7 +34,7 @@ def tables(tables_of):
     return tables_of(
         raw_logs=[*dated, v3_swap(STORED, block_on(2), tx=5)],
         block_headers=made_up.headers_of(dated),
-        pool_contracts=[made_up.contract(NEW, mixed_case(WETH), USDC), made_up.contract(STORED, fee=1)],
+        pool_contracts=[contract(NEW, mixed_case(WETH), USDC), contract(STORED, fee=1)],
         token_contracts=[made_up.token(WETH, "WETH")],
         pools=[made_up.stored_pool(STORED)],
         daily_metrics=[metric(STORED, -1, 4), metric(STORED, 0, 100)],

@@ -19,7 +19,8 @@ from tests.made_up import PRICE_POOL, day, metric, mixed_case, stored_pool
 def export(spark, odd_dir, tmp_path_factory):
     tables, folder = Tables(spark, odd_dir), str(tmp_path_factory.mktemp("export"))
     datasets.export_features(tables.daily_metrics.limit(5), tables.pools, folder, day(0))
-    return folder, datasets.export_features(tables.daily_metrics, tables.pools, folder, day(1)).report
+    result = datasets.export_features(tables.daily_metrics, tables.pools, folder, day(1))
+    return folder, result.report
 
 
 def test_exports_add_dated_copies_and_replace_the_latest(export):
@@ -75,12 +76,14 @@ def test_views_and_the_lookup_function_work_from_sql(spark, tables_of, out):
     assert_rows(spark.sql(lookup.format("0x0")), [])
 
     exported = views.export_training_view(tables.daily_metrics, tables.pools, out, today=day(-3))
-    assert [line["tx_count"] for line in read_csv_output(exported.report["path"])] == ["2", "4", "6"]
+    lines = read_csv_output(exported.report["path"])
+    assert [line["tx_count"] for line in lines] == ["2", "4", "6"]
 
 
 def test_rolling_stats_of_one_pool_use_its_whole_history(tables_of):
     counts = [metric(pool, offset, 10) for pool in (PRICE_POOL, "other") for offset in range(9)]
-    stats = features.recent_stats(tables_of(daily_metrics=counts).daily_metrics, 2, mixed_case(PRICE_POOL))
+    metrics = tables_of(daily_metrics=counts).daily_metrics
+    stats = features.recent_stats(metrics, 2, mixed_case(PRICE_POOL))
     assert_rows(stats.select("metric_date", "tx_count_cumulative"), [(day(7), 80), (day(8), 90)])
 
 
@@ -99,7 +102,8 @@ def test_files_become_features_and_then_modelling_datasets(spark, tmp_path, out)
 
     written = read_dataset(spark, built.report["path"], "swap_date")
     report = datasets.build_modelling_datasets(written, out).report
-    assert report["test"] == {"rows": 4, "first_date": "2025-01-09", "last_date": "2025-01-10", "pools": 2}
+    dates = {"first_date": "2025-01-09", "last_date": "2025-01-10"}
+    assert report["test"] == {"rows": 4, "pools": 2, **dates}
     training = read_csv_output(f"{out}/pool_stablecoin_training.csv")
     in_order = [(str(day(offset)), pool) for offset in range(8) for pool in "ab"]
     assert [(line["date"], line["poolAddress"]) for line in training] == in_order

@@ -85,7 +85,8 @@ def test_block_estimates_round_towards_minus_infinity():
 
 
 def test_months_have_their_own_lengths():
-    assert [len(days_of_month(month)) for month in ("2024-02", "2025-02", "2025-12")] == [29, 28, 31]
+    lengths = {"2024-02": 29, "2025-02": 28, "2025-12": 31}
+    assert {month: len(days_of_month(month)) for month in lengths} == lengths
 
 
 @pytest.mark.parametrize("month", ["2025-3", "2025-13", "2025-03-01", "2025-03\n", "٢٠٢٥-03", ""])

@@ -28,7 +28,8 @@ def huber(errors) -> float:
     return np.where(size <= 0.9, size**2 / 2, 0.9 * (size - 0.45)).mean()
 
 
-def from_sql(data_dir: str, query: str, select: str) -> list[tuple]:
+def from_sql(data_dir: str, select: str, query: str = "model_targets_holdout") -> list[tuple]:
+    """Run a statement in which `{}` stands for the expected result of a query."""
     with connect(data_dir) as database:
         return database.sql(select.format(f"({expected_sql(query)})")).fetchall()
 
@@ -56,7 +57,7 @@ def test_a_trained_model_beats_no_growth_and_reloads(spark, sample_dir, history,
     saved = ModelRegistry(spark, out)
     result = models.train(history, saved, learner=learner)
     examples = "SELECT pool_address, metric_date, split, target FROM {} WHERE horizon = 1"
-    assert_rows(result.rows.drop("prediction"), from_sql(sample_dir, "model_targets_holdout", examples))
+    assert_rows(result.rows.drop("prediction"), from_sql(sample_dir, examples))
 
     held = result.rows.where("split = 'holdout'").toPandas()
     assert result.report["huber"] == pytest.approx(huber(held.prediction - held.target))
@@ -73,7 +74,7 @@ def test_the_catalog_lists_every_model_with_its_errors(sample_dir, registry):
                avg(if(abs(target) <= 0.9, target * target / 2, 0.9 * (abs(target) - 0.45)))
                    FILTER (split = 'holdout')
         FROM {} GROUP BY horizon"""
-    assert_rows(catalog.select(catalog.columns[:5]), from_sql(sample_dir, "model_targets_holdout", sizes))
+    assert_rows(catalog.select(catalog.columns[:5]), from_sql(sample_dir, sizes))
     rows = catalog.collect()
     assert len({row.model_path for row in rows}) == 6
     assert all(row.mae <= row.rmse and row.huber < row.baseline_huber for row in rows)
@@ -83,8 +84,10 @@ def test_predictions_are_ranked_and_the_best_shown(history, registry):
     result = models.predict(history, registry)
     ranked = sorted(result.rows.collect(), key=lambda row: -row.prediction)
     assert [row.growth_rank for row in ranked] == list(range(1, len(ranked) + 1))
-    assert [row.contract for row in sorted(ranked, key=lambda r: r.pool_address)] == list(range(len(ranked)))
+    by_address = sorted(ranked, key=lambda row: row.pool_address)
+    assert [row.contract for row in by_address] == list(range(len(ranked)))
     assert list(result.report["top_pools"]) == [row.pool_address for row in ranked[:5]]
+    latest_date = history.agg(F.max("metric_date")).first()[0]
     assert_rows(
         growth.top_pools(result.rows, 10),
         [
@@ -96,7 +99,7 @@ def test_predictions_are_ranked_and_the_best_shown(history, registry):
                 round(100 * math.expm1(row.prediction), 2),
                 row.tx_count,
                 row.fee_percentage,
-                history.agg(F.max("metric_date")).first()[0],
+                latest_date,
                 len(ranked),
             )
             for place, row in enumerate(ranked[:10], start=1)
@@ -104,7 +107,9 @@ def test_predictions_are_ranked_and_the_best_shown(history, registry):
     )
 
 
-def test_retraining_leaves_other_models_and_scores_unseen_pools(spark, tables_of, out, stop_once_at):
+def test_retraining_leaves_other_models_and_scores_unseen_pools(
+    spark, tables_of, out, stop_once_at
+):
     def history_of(*pools: int):
         counts = [metric(address(pool), offset, 5) for pool in pools for offset in range(4)]
         tables = tables_of(daily_metrics=counts)
@@ -120,7 +125,8 @@ def test_retraining_leaves_other_models_and_scores_unseen_pools(spark, tables_of
     scored = models.predict(history_of(1, 2, 3), saved, horizon=1).rows
     expected = [(address(1), -1, 2.0), (address(2), 0, 2.0), (address(3), 1, 2.0)]
     assert_rows(scored.select("pool_address", "contract", "growth_rank"), expected)
-    assert_rows(saved.catalog().select("horizon", "train_rows", "huber"), [(1, 5, 0.0), (7, 0, None)])
+    catalog = saved.catalog().select("horizon", "train_rows", "huber")
+    assert_rows(catalog, [(1, 5, 0.0), (7, 0, None)])
 
 
 def test_missing_parts_and_bad_parameters_are_clear_errors(spark, history, out):
@@ -138,7 +144,7 @@ def test_the_backtest_beats_no_growth_without_looking_ahead(sample_dir, history)
         SELECT pool_address, metric_date,
                4 - (dense_rank() OVER (ORDER BY metric_date DESC) - 1) // 7 AS fold, target
         FROM {} WHERE horizon = 1 QUALIFY fold >= 1"""
-    assert_rows(replayed.drop("prediction"), from_sql(sample_dir, "model_targets_holdout", folds))
+    assert_rows(replayed.drop("prediction"), from_sql(sample_dir, folds))
     rows = replayed.toPandas()
     assert huber(rows.prediction - rows.target) < 0.85 * huber(rows.target)
 
@@ -155,20 +161,24 @@ def test_the_backtest_beats_no_growth_without_looking_ahead(sample_dir, history)
         (queries.stablecoin_activity_forecast, "stream_swap_files", "swap_date", 3),
     ],
 )
-def test_count_forecasts_beat_the_current_count(spark, sample_dir, forecast, source, date_column, days):
+def test_count_forecasts_beat_the_current_count(
+    spark, sample_dir, forecast, source, date_column, days
+):
     result = forecast(spark, sample_dir)
     test_period = f"""
         WITH days AS (SELECT pool_address, {date_column} AS day, tx_count FROM {{}})
         SELECT now.*, later.tx_count
         FROM days now
-        LEFT JOIN days later ON later.pool_address = now.pool_address AND later.day = now.day + {days}
+        LEFT JOIN days later
+            ON later.pool_address = now.pool_address AND later.day = now.day + {days}
         QUALIFY dense_rank() OVER (ORDER BY now.day) > count(DISTINCT now.day) OVER () * 4 // 5"""
-    assert_rows(result.drop("prediction"), from_sql(sample_dir, source, test_period))
+    assert_rows(result.drop("prediction"), from_sql(sample_dir, test_period, source))
 
     rows = result.toPandas()
     assert np.isfinite(rows.prediction).all() and (rows.prediction >= 0).all()
     logs = np.log1p(rows.dropna()[["tx_count", "target", "prediction"]])
-    assert ((logs.prediction - logs.target) ** 2).mean() < 0.8 * ((logs.tx_count - logs.target) ** 2).mean()
+    errors = (logs.sub(logs.target, axis=0) ** 2).mean()
+    assert errors.prediction < 0.8 * errors.tx_count
 
 
 def test_count_forecasts_learn_nothing_from_the_test_period(spark, sample_dir):
@@ -202,7 +212,9 @@ def test_the_nightly_chain_restarts_after_a_stop_in_training(spark, tables_of, o
         run_nightly(tables, out, run_time=run_time)
     ranked = run_nightly(tables, out, run_time=run_time).rows
 
-    facts = ranked.select("pool_address", "prediction_date", "tx_count", "tx_count_cumulative", "day_number")
+    facts = ranked.select(
+        "pool_address", "prediction_date", "tx_count", "tx_count_cumulative", "day_number"
+    )
     assert_rows(facts, [(steady, day(0), 2, 8, 4), (unregistered, day(0), 1, 7, 4)])
     assert sum(row.growth_rank for row in ranked.collect()) == 3
     stored = Warehouse(spark, f"{out}/warehouse").daily_metrics.read()

@@ -36,7 +36,7 @@ def test_ties_share_the_mean_of_their_places(spark):
 def test_values_are_carried_across_ranges_that_have_none(spark):
     values = {40: 1.5, 41: 2.5, 700: 0.5}
     table = local_table(spark, [(k, values.get(k)) for k in range(999, -1, -1)], "k int, v double")
-    expected = [(k, values.get(max((s for s in values if s <= k), default=None))) for k in range(1000)]
+    expected = enumerate([None] * 40 + [1.5] + [2.5] * 659 + [0.5] * 300)
     assert_rows(ordering.forward_fill(table, "v", ["k"]), expected)
 
 
@@ -55,7 +55,9 @@ def test_date_split_keeps_at_least_one_training_date(spark, dates, training_date
     assert [row.swap_date for row in trained] == [day(offset) for offset in range(training_dates)]
 
 
-@pytest.mark.parametrize(("dates", "method", "size"), [(1, "rows", 2), (6, "rows", 14), (7, "dates", 15)])
+@pytest.mark.parametrize(
+    ("dates", "method", "size"), [(1, "rows", 2), (6, "rows", 14), (7, "dates", 15)]
+)
 def test_short_periods_are_split_by_rows(spark, dates, method, size):
     rows = pool_days(spark, 3, dates)
     split = splits.split_periods(rows, "swap_date", F.lit("all"))

@@ -3,12 +3,25 @@
 from datetime import UTC, datetime
 
 from poolflow.jobs import pools
+from poolflow.sources.pool_files import read_pool_list
+from tests import made_up
 from tests.comparison import assert_rows, read_csv_output
 from tests.made_up import DAI, USDC, WETH, address, contract, mixed_case, numbered, token
 
 RUN_TIME = datetime(2025, 2, 1, 8, 30, tzinfo=UTC)
 
 
+def test_the_list_of_active_pools_feeds_the_classifier(spark, tables_of, out):
+    days = {address(1): 0, address(2): 9, mixed_case(address(2)): 10}
+    logs = [made_up.v3_swap(pool, made_up.block_on(day), tx=day) for pool, day in days.items()]
+    contracts = [contract(address(1)), contract(address(2))]
+    headers = made_up.headers_of(logs)
+    tables = tables_of(raw_logs=logs, block_headers=headers, pool_contracts=contracts)
+    path = pools.list_active_pools(tables, out, days=5).report["path"]
+    classified = pools.classify_listed_pools(tables, read_pool_list(spark, path), out)
+    assert_rows(classified.rows.select("pool_address"), [(address(2),)])
+
+
 def test_classification_writes_metadata_and_counts_failures(tables_of, out):
     tables = tables_of(
         pool_list=numbered([address(1), mixed_case(address(1)), address(2), address(3), " ", "0x"]),
@@ -23,7 +36,8 @@ def test_classification_writes_metadata_and_counts_failures(tables_of, out):
     assert (report["processed"], report["successful"], report["failed"]) == (4, 2, 2)
     assert report["pool_types"]["eth_paired"] == {"count": 1, "percent": 50.0}
     written = read_csv_output(report["path"])
-    assert {(line["token0Symbol"], line["token1Symbol"]) for line in written} == {(' U,S"D ', "UNKNOWN")}
+    symbols = {(line["token0Symbol"], line["token1Symbol"]) for line in written}
+    assert symbols == {(' U,S"D ', "UNKNOWN")}
     assert len(written[0]) == 7
 
 
@@ -51,10 +65,11 @@ def test_snapshots_skip_pools_that_fail(tables_of, out):
         ],
     )
     result = pools.snapshot_pool_states(tables, tables.pool_list, out, RUN_TIME)
+    v3, v2 = "Uniswap V3", "Uniswap V2"
     expected = [
-        (address(1), "Uniswap V3", "USDC", "WETH", "USDC", 2.0, 1.0, 500, 0.05, 4e-12, 4.0),
-        (address(2), "Uniswap V2", "WETH", "UNKNOWN", "UNKNOWN", 1e-12, 2.0, 3000, 0.003, None, 2e-12),
-        (address(3), "Uniswap V3", "WETH", "WETH", "WETH", 1e27, 2.0, 500, 0.05, None, 2e27),
+        (address(1), v3, "USDC", "WETH", "USDC", 2.0, 1.0, 500, 0.05, 4e-12, 4.0),
+        (address(2), v2, "WETH", "UNKNOWN", "UNKNOWN", 1e-12, 2.0, 3000, 0.003, None, 2e-12),
+        (address(3), v3, "WETH", "WETH", "WETH", 1e27, 2.0, 500, 0.05, None, 2e27),
     ]
     assert_rows(result.rows, [(*row, RUN_TIME) for row in expected])
 

@@ -96,14 +96,15 @@ def test_heavy_contracts_among_many_light_ones(spark, tables_of):
     lines = [(contract, rng.choice([0, 7200, 7201, 60_000])) for contract in contracts]
     texts = [made_up.route_line(1, contract, "a", "b", newest - age) for contract, age in lines]
     ignored = [made_up.route_line(1, "", "a", "b", 2 * newest), "hot,hot,hot"]
-    folder = tables_of(route_lines=made_up.route_lines(rng.sample(texts, len(texts)), ignored)).data_dir
+    rng.shuffle(texts)
+    folder = tables_of(route_lines=made_up.route_lines(texts, ignored)).data_dir
 
     found = rows_of(routes.approx_heavy_contracts(spark, folder))
     for frame, span in FRAMES.items():
         counts = Counter(contract for contract, age in lines if age <= span)
         total = counts.total()
         listed = {contract: (size, count) for name, contract, size, count in found if name == frame}
-        assert {contract for contract, count in counts.items() if count * 50 >= total} <= set(listed)
+        assert all(contract in listed for contract in counts if counts[contract] * 50 >= total)
         for contract, (size, count) in listed.items():
             assert size == total and counts[contract] >= 0.015 * total
             assert abs(count - counts[contract]) <= 0.005 * total

@@ -31,7 +31,8 @@ def test_a_table_that_was_never_written_is_empty(spark, out):
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     before, read_before = table.folders(), table.read()
-    table.upsert(local_table(spark, [(11, None, "new"), (21, "c", "new")], SCHEMA), ["block", "name"])
+    rows = local_table(spark, [(11, None, "new"), (21, "c", "new")], SCHEMA)
+    table.upsert(rows, ["block", "name"])
     assert_rows(table.read(), [(1, "a", "old"), (11, None, "new"), (21, "c", "new")])
     assert table.folders()["0"] == before["0"]
     assert_rows(read_before, [(1, "a", "old"), (11, None, "old")])

@@ -28,7 +28,9 @@ from tests.odd_tables import odd_rows
         (route_lines.keep_token_graph, "route_lines", "graph", "stream_token_graph"),
     ],
 )
-def test_a_stream_resumes_after_a_stop(tables_of, out, stop_once_at, start, source, last_table, query):
+def test_a_stream_resumes_after_a_stop(
+    tables_of, out, stop_once_at, start, source, last_table, query
+):
     rows = odd_rows(seed=1)
     arrivals = Random(6).sample(rows[source], len(rows[source]))
     tables = tables_of(**rows | {source: arrivals[:200]})

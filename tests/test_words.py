@@ -38,8 +38,9 @@ def test_words_decode_exactly(spark, spell):
 @pytest.mark.parametrize("values", [SIGNED_VALUES, [0], [-(2**255)] * 1000, [2**24 - 1, 1]])
 def test_absolute_sums_are_exact_beyond_256_bits(spark, values):
     total = words.absolute_sum(words.signed(F.col("text"))).alias("total")
-    summed = texts(spark, map(word, values)).agg(total).select(words.to_decimal_text(F.col("total")))
-    assert summed.first()[0] == str(sum(map(abs, values)))
+    summed = texts(spark, map(word, values)).agg(total)
+    (text,) = summed.select(words.to_decimal_text(F.col("total"))).first()
+    assert text == str(sum(map(abs, values)))
 
 
 def test_only_whole_hex_words_pass(spark):
