@@ -28,11 +28,12 @@ from poolflow.ml.examples import DEFAULT_HORIZON, DEFAULT_MAX_LAG
 from poolflow.ml.learners import DEFAULT_LEARNER
 from poolflow.ml.registry import ModelRegistry
 from poolflow.operators import features, logs
+from poolflow.operators.constraints import constraint_report
 from poolflow.operators.splits import DEFAULT_SEED
 from poolflow.operators.token_graph import DEFAULT_MIN_TXNS
 from poolflow.plans.catalog import named_queries
 from poolflow.sources.datasets import read_dataset, read_latest_dataset
-from poolflow.sources.pool_files import read_pool_list
+from poolflow.sources.pool_files import read_pool_list, read_pool_metadata
 from poolflow.sources.route_files import read_route_lines
 from poolflow.sources.tables import Tables, local_table
 from poolflow.sources.warehouse import Warehouse
@@ -71,6 +72,12 @@ def _metrics_and_pools(spark: SparkSession, warehouse_dir: str) -> tuple[DataFra
     return warehouse.daily_metrics.read(), warehouse.pools.read()
 
 
+def _with_pool_types(spark: SparkSession, data_dir: str, pool_metadata: str | None) -> Tables:
+    """The input tables, taking the pools from the classifier's file if one is named."""
+    replaced = {"pools": read_pool_metadata(spark, [pool_metadata])} if pool_metadata else {}
+    return Tables(spark, data_dir, **replaced)
+
+
 def _route_lines(spark: SparkSession, fresh_log: str, rolling_log: str | None) -> DataFrame:
     fresh = read_route_lines(spark, fresh_log, "fresh")
     return fresh.union(read_route_lines(spark, rolling_log)) if rolling_log else fresh
@@ -133,6 +140,19 @@ def expire_swaps(
     return collection.expire_swaps(Warehouse(spark, warehouse_dir), now, days)
 
 
+@command
+def reconcile(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """Compare the warehouse's daily counts with a recount from the raw logs."""
+    tables = Warehouse(spark, warehouse_dir).laid_over(Tables(spark, data_dir))
+    return collection.reconcile_metrics(tables)
+
+
+@command
+def check_constraints(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """Count the stored and incoming rows that break the warehouse's constraints."""
+    return constraint_report(Warehouse(spark, warehouse_dir).laid_over(Tables(spark, data_dir)))
+
+
 @command
 def compact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Merge the stored tables' small folders, and list the folders that can then be removed."""
@@ -206,19 +226,25 @@ def backfill_sampled_days(
     year: int,
     first_month: int = 1,
     last_month: int = 12,
+    pool_metadata: str | None = None,
 ) -> JobResult:
     """Write the stablecoin swaps of the 1st and 15th of some months as daily files."""
     return stablecoin_backfill.backfill_sampled_days(
-        Tables(spark, data_dir), output_dir, year, first_month, last_month
+        _with_pool_types(spark, data_dir, pool_metadata), output_dir, year, first_month, last_month
     )
 
 
 @command
 def resume_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str, first_day: date, last_day: date
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    first_day: date,
+    last_day: date,
+    pool_metadata: str | None = None,
 ) -> JobResult:
     """Write the daily stablecoin files that a range of days still lacks."""
-    tables = Tables(spark, data_dir)
+    tables = _with_pool_types(spark, data_dir, pool_metadata)
     return stablecoin_backfill.resume_backfill(tables, output_dir, first_day, last_day)
 
 

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from functools import partial
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolflow.chain import ALL_BLOCKS, BlockRange
@@ -11,7 +12,7 @@ from poolflow.errors import InvalidInputError
 from poolflow.functions.numbers import or_zero
 from poolflow.jobs.result import JobResult, finished
 from poolflow.operators import features, logs, metrics, pools
-from poolflow.operators.blocks import with_block_time
+from poolflow.operators.blocks import blocks_of_days, with_block_time
 from poolflow.operators.joins import Dimension
 from poolflow.operators.merging import merge
 from poolflow.operators.metrics import COUNTS, METRIC_KEY
@@ -57,7 +58,7 @@ def collect_daily_metrics(
     is_new = is_counted & ~F.col("registered") & F.col("resolvable")
     is_saved = is_counted & (F.col("registered") | F.col("resolvable"))
 
-    def logs_with(outcome: str):
+    def logs_with(outcome: str) -> Column:
         return or_zero(F.sum(F.when(F.col("outcome") == outcome, F.col("tx_count"))))
 
     summary = pool_days.agg(
@@ -111,7 +112,7 @@ def refresh_features(
     tables: Tables, warehouse: Warehouse, blocks: BlockRange = ALL_BLOCKS
 ) -> JobResult:
     """Recount the days in a block range and rewrite only the feature rows that depend on them."""
-    table = warehouse.pool_features
+    tables, table = warehouse.laid_over(tables), warehouse.pool_features
     table.create_if_absent(features.with_analyst_features(tables.daily_metrics))
     history = table.read()
 
@@ -127,6 +128,14 @@ def refresh_features(
     return finished("feature refresh", affected, **report)
 
 
+def reconcile_metrics(tables: Tables) -> DataFrame:
+    """Compare the stored counts with a recount, reading only the logs of days that are stored."""
+    stored_days = tables.daily_metrics.select("metric_date").distinct()
+    overlap = blocks_of_days(tables.block_headers, stored_days)
+    swaps = logs.dated_v3_swaps(*tables.logs_and_headers(overlap), tables.config)
+    return metrics.reconcile(tables.daily_metrics, materialize(metrics.daily_counts(swaps)))
+
+
 def load_swaps(tables: Tables, warehouse: Warehouse, blocks: BlockRange = ALL_BLOCKS) -> JobResult:
     """Add the dated swaps of known pools to the swap table, one per transaction and pool.
 
@@ -138,7 +147,7 @@ def load_swaps(tables: Tables, warehouse: Warehouse, blocks: BlockRange = ALL_BL
 
     raw_logs, headers = tables.logs_and_headers(blocks)
     swaps = logs.decode_v3(raw_logs, tables.config, *logs.SWAP_USERS, "amount0", "amount1")
-    known = Dimension.measure(tables.pools.select("pool_address"))
+    known = Dimension.measure(warehouse.laid_over(tables).pools.select("pool_address"))
     incoming = known.join(with_block_time(swaps, headers, "inner"), "pool_address")
     new = logs.first_swap_per_transaction(incoming).join(
         stored, ["tx_hash", "pool_address"], "left_anti"

@@ -60,7 +60,7 @@ def upsert_pools(
     tables: Tables, warehouse: Warehouse, run_time: datetime | None = None
 ) -> JobResult:
     """Classify every resolvable pool and merge it into the stored pool table."""
-    stored = warehouse.pools.read() if warehouse.pools.version else tables.pools
+    stored = warehouse.laid_over(tables).pools
     classified = pools.classify(tables.pool_contracts, tables.token_contracts, tables.config)
     merged, report = materialize_and_measure(
         pools.merge_pools(stored, classified, run_time or utc_now()),

@@ -16,6 +16,7 @@ from poolflow.sources.tables import local_table
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROS = 1_000_000
+HEADER_BYTES = 16
 
 
 def _head_row(headers: DataFrame) -> DataFrame:
@@ -39,8 +40,11 @@ def latest_block_time(rows: DataFrame) -> datetime | None:
 
 def with_block_time(logs: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
     """Add each log's `block_time`. An inner join drops the logs whose block has no header."""
-    times = Dimension.measure(headers.select("block_number", "block_time").distinct())
-    return times.join(logs, "block_number", how)
+    # Headers are repeated with traffic, but there can't be more blocks than their span holds.
+    span = F.max("block_number") - F.min("block_number") + 1
+    blocks = headers.agg(F.least(F.count("*"), span)).collect()[0][0]
+    times = headers.select("block_number", "block_time").distinct()
+    return Dimension.of_size(times, blocks, blocks * HEADER_BYTES).join(logs, "block_number", how)
 
 
 def with_block_day(logs: DataFrame, headers: DataFrame, name: str = "metric_date") -> DataFrame:

@@ -36,12 +36,17 @@ class Dimension:
     rows: DataFrame
     is_small: bool
 
+    @classmethod
+    def of_size(cls, rows: DataFrame, row_count: int, value_bytes: int) -> "Dimension":
+        """A dimension that is known to have no more rows, and bytes in their values, than these."""
+        return cls(rows, row_count * ROW_OVERHEAD_BYTES + value_bytes <= BROADCAST_LIMIT_BYTES)
+
     @classmethod
     def measure(cls, rows: DataFrame) -> "Dimension":
         """Add up the size of the rows."""
         text = F.concat_ws("", *(F.col(column).cast("string") for column in rows.columns))
-        size = rows.agg(F.sum(F.octet_length(text) + ROW_OVERHEAD_BYTES)).collect()[0][0] or 0
-        return cls(rows, size <= BROADCAST_LIMIT_BYTES)
+        row_count, value_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(text))).collect()[0]
+        return cls.of_size(rows, row_count, value_bytes or 0)
 
     def join(self, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join with `facts` on the left."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from poolflow.functions import words
 from poolflow.functions.numbers import or_zero
 from poolflow.operators.pools import with_registration
+from poolflow.session import shuffle_partitions
 
 METRIC_KEY = ("pool_address", "metric_date")
 FILE_DAY_KEY = ("pool_address", "swap_date")
@@ -78,9 +79,8 @@ def fill_calendar(active_days: DataFrame) -> DataFrame:
     day = F.col("swap_date")
     next_day = F.lead(day).over(Window.partitionBy("pool_address").orderBy(day))
     # A fixed number keeps Spark from merging partitions by their size before the gaps are filled.
-    partitions = int(active_days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        active_days.repartition(partitions, "pool_address")
+        active_days.repartition(shuffle_partitions(active_days.sparkSession), "pool_address")
         .withColumn("_until", F.coalesce(F.date_sub(next_day, 1), day))
         .select("*", F.posexplode(F.sequence(day, "_until")).alias("_gap", "_day"))
         .select(

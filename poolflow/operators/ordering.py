@@ -5,23 +5,31 @@ order is cut into ranges of similar size instead. Each range is scanned on its o
 row per range carries what the earlier ranges contribute.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from poolflow.functions.numbers import or_zero
 from poolflow.operators.joins import splittable_join
+from poolflow.session import shuffle_partitions
 from poolflow.sources.scratch import materialize
+from poolflow.sources.tables import local_table
 
 RANGE = "_range"
 
 Order = Sequence[Column | str]
 
 
-def _cut_into_ranges(rows: DataFrame, order_by: Order) -> DataFrame:
+def _cut_into_ranges(rows: DataFrame, order_by: Order, ranges: int) -> DataFrame:
     # The bounds come from a sample, so the cut is written once for all its readers to agree on.
-    return materialize(rows.repartitionByRange(*order_by).withColumn(RANGE, F.spark_partition_id()))
+    cut = rows.repartitionByRange(ranges, *order_by)
+    return materialize(cut.withColumn(RANGE, F.spark_partition_id()))
+
+
+def _so_far_in_range(order_by: Order, group_by: Sequence[str] = ()) -> WindowSpec:
+    inside = Window.partitionBy(*group_by, RANGE).orderBy(*order_by)
+    return inside.rowsBetween(Window.unboundedPreceding, 0)
 
 
 def with_position(
@@ -29,30 +37,29 @@ def with_position(
 ) -> DataFrame:
     """Add `position`, counted from 1 within each group, and the `group_size`.
 
-    The order must have no ties. A row with a `weight` stands for that many rows and gets the
-    position of the last of them.
+    The order must have no ties, and groups may be huge but must be few, as days or months are. A
+    row with a `weight` stands for that many rows and gets the position of the last of them.
     """
-    ranged = _cut_into_ranges(rows, [*group_by, *order_by])
-    size = F.sum(F.col(weight) if weight else F.lit(1))
-
-    group = Window.partitionBy(*group_by).orderBy(RANGE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summary = (
-        ranged.groupBy(*group_by, RANGE)
-        .agg(size.alias("_size"))
-        .select(
-            *group_by,
-            RANGE,
-            or_zero(F.sum("_size").over(earlier)).alias("_before"),
-            F.sum("_size").over(whole).alias("group_size"),
-        )
+    ranges = shuffle_partitions(rows.sparkSession)
+    ranged = _cut_into_ranges(rows, [*group_by, *order_by], ranges)
+    piece, size = [*group_by, RANGE], F.sum(F.col(weight) if weight else F.lit(1))
+
+    # There are at most as many pieces as groups and ranges together.
+    starts, group_sizes = [], Counter()
+    sizes = ranged.groupBy(piece).agg(size).collect()
+    for *group, number, piece_size in sorted(sizes, key=lambda row: row[RANGE]):
+        starts.append((tuple(group), number, group_sizes[tuple(group)]))
+        group_sizes[tuple(group)] += piece_size
+    summary = local_table(
+        rows.sparkSession,
+        [(*group, number, before, group_sizes[group]) for group, number, before in starts],
+        f"{ranged.select(piece).schema.toDDL()}, _before bigint, group_size bigint",
     )
 
-    inside = Window.partitionBy(*group_by, RANGE).orderBy(*order_by)
     return (
-        ranged.withColumn("position", size.over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-        .join(summary, [*group_by, RANGE])
+        ranged.repartitionById(ranges, RANGE)
+        .withColumn("position", size.over(_so_far_in_range(order_by, group_by)))
+        .join(F.broadcast(summary), piece)
         .withColumn("position", F.col("_before") + F.col("position"))
         .drop(RANGE, "_before")
     )
@@ -75,22 +82,21 @@ def with_mean_rank(
 
 def forward_fill(rows: DataFrame, column: str, order_by: Sequence[str]) -> DataFrame:
     """Replace each null in `column` by the last value before it. The order must have no ties."""
-    ranged = _cut_into_ranges(rows, order_by)
+    ranges = shuffle_partitions(rows.sparkSession)
+    ranged = _cut_into_ranges(rows, order_by, ranges)
 
     closing = F.max(F.struct(*order_by, column)).getField(column)
-    closings = ranged.dropna(subset=column).groupBy(RANGE).agg(closing.alias("_closing"))
-    earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.select(RANGE)
-        .distinct()
-        .join(closings, RANGE, "left")
-        .select(RANGE, F.last("_closing", ignorenulls=True).over(earlier).alias("_carried"))
-    )
+    closings = dict(ranged.dropna(subset=column).groupBy(RANGE).agg(closing).collect())
+    carried = [None]
+    for number in range(ranges - 1):
+        carried.append(closings.get(number, carried[-1]))
+    schema = f"{RANGE} int, _carried {rows.schema[column].dataType.simpleString()}"
+    summary = local_table(rows.sparkSession, enumerate(carried), schema)
 
-    inside = Window.partitionBy(RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumn(column, F.last(column, ignorenulls=True).over(inside))
-        .join(F.broadcast(carried), RANGE)  # one row per shuffle partition
+        ranged.repartitionById(ranges, RANGE)
+        .withColumn(column, F.last(column, ignorenulls=True).over(_so_far_in_range(order_by)))
+        .join(F.broadcast(summary), RANGE)
         .withColumn(column, F.coalesce(column, "_carried"))
         .drop(RANGE, "_carried")
     )

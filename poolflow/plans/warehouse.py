@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolflow.jobs import collection
 from poolflow.jobs import pools as pool_jobs
-from poolflow.operators import blocks, constraints, logs, metrics
-from poolflow.sources.scratch import materialize, new_run_folder
+from poolflow.operators import blocks, constraints
+from poolflow.sources.scratch import new_run_folder
 from poolflow.sources.tables import Tables
 from poolflow.sources.warehouse import Warehouse
 
@@ -53,11 +53,7 @@ def swap_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily counts beside a recount from the logs, to find holes and stale rows."""
-    tables = Tables(spark, data_dir)
-    stored_days = tables.daily_metrics.select("metric_date").distinct()
-    overlap = blocks.blocks_of_days(tables.block_headers, stored_days)
-    swaps = logs.dated_v3_swaps(*tables.logs_and_headers(overlap), tables.config)
-    return metrics.reconcile(tables.daily_metrics, materialize(metrics.daily_counts(swaps)))
+    return collection.reconcile_metrics(Tables(spark, data_dir))
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:

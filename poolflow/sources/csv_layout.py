@@ -45,7 +45,9 @@ class CsvLayout:
         """The data lines of some files; no rows for no paths."""
         if not paths:
             return empty_table(spark, self.schema)
-        return spark.read.schema(self.schema).options(**DIALECT, **options).csv(list(paths))
+        headed = ", ".join(f"`{f.heading or f.column}` {f.type}" for f in self.fields)
+        reader = spark.read.schema(headed).options(**DIALECT, **options)
+        return reader.csv(list(paths)).toDF(*self.columns)
 
     def writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
         """A writer of the rows under their headings, with a folder per value of `partition_by`."""

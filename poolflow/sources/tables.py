@@ -36,9 +36,14 @@ class Tables:
     pool_info = _input_table("pool_info")
     route_lines = _input_table("route_lines")
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **replaced: DataFrame):
         self.spark = spark
         self.data_dir = data_dir
+        self._replaced = replaced
+
+    def replacing(self, **replaced: DataFrame) -> "Tables":
+        """The same tables, but with the named ones taken from elsewhere."""
+        return Tables(self.spark, self.data_dir, **self._replaced | replaced)
 
     @cached_property
     def config(self) -> ChainConfig:
@@ -47,6 +52,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. One that only earlier runs could have filled may be absent."""
+        if name in self._replaced:
+            return self._replaced[name]
         storage, path = Storage(self.spark), f"{self.data_dir}/{name}.parquet"
         if storage.exists(path):
             return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)

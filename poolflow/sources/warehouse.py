@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from poolflow.sources.schemas import INPUT_SCHEMAS
 from poolflow.sources.stored_table import StoredTable
+from poolflow.sources.tables import Tables
 
 COLLECTION_RUNS_SCHEMA = """
     run_date date, start_block bigint, end_block bigint, transactions_collected bigint,
@@ -46,6 +47,11 @@ class Warehouse:
         """Every table under its name."""
         return dict(vars(self))
 
+    def laid_over(self, tables: Tables) -> Tables:
+        """The input tables, with the warehouse's current rows for those that it has taken over."""
+        own = {"pools": self.pools, "daily_metrics": self.daily_metrics, "stored_swaps": self.swaps}
+        return tables.replacing(**{name: t.read() for name, t in own.items() if t.version})
+
     def register_views(self) -> None:
         """Offer the current version of every table to SQL under its name."""
         for name, table in self.tables().items():

@@ -38,6 +38,12 @@ def _raw_logs(tables: Tables, pace: Pace) -> DataFrame:
     return tables.stream("raw_logs", pace.files_per_batch)
 
 
+def _headers_for(batch: DataFrame, tables: Tables) -> DataFrame:
+    """The headers fetched so far within the span of a batch's blocks."""
+    first, last = batch.agg(F.min("block_number"), F.max("block_number")).collect()[0]
+    return tables.read("block_headers").where(F.col("block_number").between(first, last))
+
+
 def land_swaps(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
     """Append every V3 swap to a table once, however often and late it is delivered."""
     config, partition = tables.config, f"block_number div {BLOCKS_PER_PARTITION}"
@@ -45,7 +51,7 @@ def land_swaps(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStrea
 
     def land(batch: DataFrame, _batch_id: int) -> None:
         swaps = logs.v3_swaps(batch, config, *logs.SWAP_USERS)
-        table.insert_missing(with_block_time(swaps, tables.read("block_headers")), LANDING_KEY)
+        table.insert_missing(with_block_time(swaps, _headers_for(batch, tables)), LANDING_KEY)
 
     return TableStream(start(_raw_logs(tables, pace), folder, land, pace), table)
 
@@ -60,7 +66,7 @@ def keep_daily_metrics(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> Ta
     table = StoredTable(tables.spark, f"{folder}/daily_metrics", METRICS_SCHEMA, month)
 
     def recount(batch: DataFrame, _batch_id: int) -> None:
-        dated = logs.dated_v3_swaps(batch, tables.read("block_headers"), config, *logs.SWAP_USERS)
+        dated = logs.dated_v3_swaps(batch, _headers_for(batch, tables), config, *logs.SWAP_USERS)
         with staged(dated) as swaps:
             landed.insert_missing(swaps, LANDING_KEY)
             counts = metrics.daily_metrics(landed.read_matching(swaps, "metric_date"))

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from poolflow.session import build_session
 from poolflow.sources.storage import Storage
 from poolflow.sources.tables import Tables
+from tests.learnable_tables import learnable_rows
 from tests.made_up import write_tables
 from tests.odd_tables import odd_rows
 
@@ -43,6 +44,11 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("learnable"), **learnable_rows())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

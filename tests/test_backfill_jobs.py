@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from poolflow.jobs import backfill, stablecoin_backfill
-from poolflow.sources.swap_files import daily_file_name, read_daily_files
+from poolflow.sources.swap_files import WIDE_SWAPS, daily_file_name, read_daily_files
 from tests import made_up
 from tests.comparison import assert_rows, outputs_in, read_csv_output
 from tests.made_up import WATCHED_POOLS, block_on, day, v3_swap
@@ -40,7 +40,7 @@ def chain() -> dict:
         (backfill.backfill_swaps_with_sampled_times, "pool_logs_20d_sampled_2025-02-10.csv"),
     ],
 )
-def test_wide_backfills_keep_amounts_and_never_double(tables_of, chain, out, job, name):
+def test_wide_backfills_keep_amounts_and_never_double(spark, tables_of, chain, out, job, name):
     tables = tables_of(**chain)
     for _ in range(2):
         report = job(tables, out, days=20, run_date=day(40)).report
@@ -48,6 +48,8 @@ def test_wide_backfills_keep_amounts_and_never_double(tables_of, chain, out, job
     lines = read_csv_output(report["path"])
     expected = (11, str(-(2**255)), str(2**160 - 1), "-887272")
     assert [(len(n), n["amount0"], n["sqrtPriceX96"], n["tick"]) for n in lines] == [expected] * 2
+    read_back = WIDE_SWAPS.read(spark, [report["path"]]).select("block_number", "amount1")
+    assert_rows(read_back, [(block_on(offset, 9), str(2**255 - 1)) for offset in (14, 31)])
 
 
 def test_a_month_rerun_replaces_its_own_days_only(spark, tables_of, chain, out):

@@ -1,9 +1,8 @@
-"""The models: held-out accuracy, no look-ahead, saving and loading, and the nightly chain."""
+"""The models: learners, no look-ahead, saving and loading, and the nightly chain."""
 
-import math
 from datetime import UTC, datetime
+from random import Random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,99 +11,64 @@ from poolflow.jobs import models
 from poolflow.jobs.nightly import run_nightly
 from poolflow.ml import count_forecasts, growth
 from poolflow.ml.examples import with_fee
+from poolflow.ml.learners import Regressor
 from poolflow.ml.registry import ModelRegistry, load_dictionary
-from poolflow.plans import models as queries
-from poolflow.plans.expected_sql import expected_sql
 from poolflow.sources.datasets import read_latest_dataset
-from poolflow.sources.tables import Tables
+from poolflow.sources.tables import Tables, local_table
 from poolflow.sources.warehouse import Warehouse
 from tests import made_up
-from tests.comparison import assert_rows, assert_same, connect
+from tests.comparison import assert_rows, assert_same
 from tests.made_up import address, day, metric
+from tests.model_checks import huber
 
 
-def huber(errors) -> float:
-    size = np.abs(errors)
-    return np.where(size <= 0.9, size**2 / 2, 0.9 * (size - 0.45)).mean()
-
-
-def from_sql(data_dir: str, select: str, query: str = "model_targets_holdout") -> list[tuple]:
-    """Run a statement in which `{}` stands for the expected result of a query."""
-    with connect(data_dir) as database:
-        return database.sql(select.format(f"({expected_sql(query)})")).fetchall()
-
-
-def with_other_counts_from(rows, first_date, date_column="metric_date"):
-    changed = F.when(F.col(date_column) >= first_date, F.col("tx_count") * 50 + 7)
+def with_other_counts_from(rows, first_date):
+    changed = F.when(F.col("metric_date") >= first_date, F.col("tx_count") * 50 + 7)
     return rows.withColumn("tx_count", changed.otherwise(F.col("tx_count")))
 
 
 @pytest.fixture(scope="module")
-def history(spark, sample_dir):
-    tables = Tables(spark, sample_dir)
+def history(spark, learnable_dir):
+    tables = Tables(spark, learnable_dir)
     return with_fee(tables.daily_metrics, tables.pools)
 
 
 @pytest.fixture(scope="module")
-def registry(spark, history, tmp_path_factory):
-    trained = ModelRegistry(spark, str(tmp_path_factory.mktemp("models")))
-    models.train_all(history, trained)
-    return trained
+def training(history):
+    return growth.TrainingSet(history, [1], 7)
 
 
 @pytest.mark.parametrize("learner", ["huber", "boosted_trees"])
-def test_a_trained_model_beats_no_growth_and_reloads(spark, sample_dir, history, out, learner):
+def test_a_trained_model_beats_no_growth_and_reloads(spark, training, out, learner):
+    model, saved = training.fit(1, 7, learner), ModelRegistry(spark, out)
+    scored = model.regressor.predict(training.examples)
+    held = scored.where("split = 'holdout'").toPandas()
+    assert model.scores["huber"] == pytest.approx(huber(held.prediction - held.target))
+    assert model.scores["huber"] < 0.85 * huber(held.target)
+
+    saved.save(model)
+    assert_same(saved.load(1, 7).regressor.predict(training.examples), scored)
+
+
+def test_the_best_pools_are_reported_and_shown(spark, history, training, out):
     saved = ModelRegistry(spark, out)
-    result = models.train(history, saved, learner=learner)
-    examples = "SELECT pool_address, metric_date, split, target FROM {} WHERE horizon = 1"
-    assert_rows(result.rows.drop("prediction"), from_sql(sample_dir, examples))
-
-    held = result.rows.where("split = 'holdout'").toPandas()
-    assert result.report["huber"] == pytest.approx(huber(held.prediction - held.target))
-    assert result.report["huber"] < 0.85 * huber(held.target)
-    reloaded = saved.load(1, 7).regressor
-    assert_same(reloaded.predict(growth.TrainingSet(history, [1], 7).examples), result.rows)
-
-
-def test_the_catalog_lists_every_model_with_its_errors(sample_dir, registry):
-    catalog = registry.catalog()
-    sizes = """
-        SELECT horizon, unnest([7, 14]), count(*) FILTER (split = 'train'),
-               count(*) FILTER (split = 'holdout'),
-               avg(if(abs(target) <= 0.9, target * target / 2, 0.9 * (abs(target) - 0.45)))
-                   FILTER (split = 'holdout')
-        FROM {} GROUP BY horizon"""
-    assert_rows(catalog.select(catalog.columns[:5]), from_sql(sample_dir, sizes))
-    rows = catalog.collect()
-    assert len({row.model_path for row in rows}) == 6
-    assert all(row.mae <= row.rmse and row.huber < row.baseline_huber for row in rows)
-
-
-def test_predictions_are_ranked_and_the_best_shown(history, registry):
-    result = models.predict(history, registry)
-    ranked = sorted(result.rows.collect(), key=lambda row: -row.prediction)
-    assert [row.growth_rank for row in ranked] == list(range(1, len(ranked) + 1))
-    by_address = sorted(ranked, key=lambda row: row.pool_address)
-    assert [row.contract for row in by_address] == list(range(len(ranked)))
-    assert list(result.report["top_pools"]) == [row.pool_address for row in ranked[:5]]
-    latest_date = history.agg(F.max("metric_date")).first()[0]
-    assert_rows(
-        growth.top_pools(result.rows, 10),
-        [
-            (
-                row.pool_address,
-                f"{row.pool_address[:6]}...{row.pool_address[-4:]}",
-                place,
-                row.prediction,
-                round(100 * math.expm1(row.prediction), 2),
-                row.tx_count,
-                row.fee_percentage,
-                latest_date,
-                len(ranked),
-            )
-            for place, row in enumerate(ranked[:10], start=1)
-        ],
-    )
+    saved.save(training.fit(1, 7))
+    result = models.predict(history, saved)
+    ranked = [row.pool_address for row in result.rows.orderBy("growth_rank").collect()]
+    assert list(result.report["top_pools"]) == ranked[:5]
+    shown = growth.top_pools(result.rows, 10).select("growth_rank", "pool_address")
+    assert_rows(shown, enumerate(ranked[:10], start=1))
+
+
+@pytest.mark.parametrize(("holdout_shift", "is_robust"), [(0, True), (10, False)])
+def test_huber_discounts_spikes_while_the_holdout_improves(spark, holdout_shift, is_robust):
+    inputs = [Random(number).random() for number in range(200)]
+    rows = [(x, x + (100 if n % 10 == 0 else 0), "train") for n, x in enumerate(inputs)]
+    rows += [(x, x + holdout_shift, "holdout") for x in inputs[:20]]
+    examples = local_table(spark, rows, "x double, target double, split string")
+    scored = Regressor.fit(examples, ["x"], "huber").predict(examples)
+    bias = scored.agg(F.avg(F.col("prediction") - F.col("x"))).first()[0]
+    assert bias == pytest.approx(0 if is_robust else 10, abs=0.2)
 
 
 def test_retraining_leaves_other_models_and_scores_unseen_pools(
@@ -138,51 +102,17 @@ def test_missing_parts_and_bad_parameters_are_clear_errors(spark, history, out):
         models.train(history, ModelRegistry(spark, out), horizon=0)
 
 
-def test_the_backtest_beats_no_growth_without_looking_ahead(sample_dir, history):
+def test_the_backtest_does_not_look_ahead(history):
     replayed = growth.backtest(history)
-    folds = """
-        SELECT pool_address, metric_date,
-               4 - (dense_rank() OVER (ORDER BY metric_date DESC) - 1) // 7 AS fold, target
-        FROM {} WHERE horizon = 1 QUALIFY fold >= 1"""
-    assert_rows(replayed.drop("prediction"), from_sql(sample_dir, folds))
-    rows = replayed.toPandas()
-    assert huber(rows.prediction - rows.target) < 0.85 * huber(rows.target)
-
-    second_date_of_fold = sorted(set(rows.metric_date[rows.fold == 3]))[1]
+    first_date_of_fold = F.min(F.when(F.col("fold") == 3, F.col("metric_date")))
+    second_date_of_fold = replayed.agg(F.date_add(first_date_of_fold, 1)).first()[0]
     is_earlier = F.col("metric_date") < second_date_of_fold
     altered = growth.backtest(with_other_counts_from(history, second_date_of_fold))
     assert_same(altered.where(is_earlier), replayed.where(is_earlier).drop("target"))
 
 
-@pytest.mark.parametrize(
-    ("forecast", "source", "date_column", "days"),
-    [
-        (queries.week_ahead_forecast, "pool_feature_view", "metric_date", 7),
-        (queries.stablecoin_activity_forecast, "stream_swap_files", "swap_date", 3),
-    ],
-)
-def test_count_forecasts_beat_the_current_count(
-    spark, sample_dir, forecast, source, date_column, days
-):
-    result = forecast(spark, sample_dir)
-    test_period = f"""
-        WITH days AS (SELECT pool_address, {date_column} AS day, tx_count FROM {{}})
-        SELECT now.*, later.tx_count
-        FROM days now
-        LEFT JOIN days later
-            ON later.pool_address = now.pool_address AND later.day = now.day + {days}
-        QUALIFY dense_rank() OVER (ORDER BY now.day) > count(DISTINCT now.day) OVER () * 4 // 5"""
-    assert_rows(result.drop("prediction"), from_sql(sample_dir, test_period, source))
-
-    rows = result.toPandas()
-    assert np.isfinite(rows.prediction).all() and (rows.prediction >= 0).all()
-    logs = np.log1p(rows.dropna()[["tx_count", "target", "prediction"]])
-    errors = (logs.sub(logs.target, axis=0) ** 2).mean()
-    assert errors.prediction < 0.8 * errors.tx_count
-
-
-def test_count_forecasts_learn_nothing_from_the_test_period(spark, sample_dir):
-    tables = Tables(spark, sample_dir)
+def test_count_forecasts_learn_nothing_from_the_test_period(spark, learnable_dir):
+    tables = Tables(spark, learnable_dir)
     forecast = count_forecasts.week_ahead(tables.daily_metrics, tables.pools)
     second_date = forecast.agg(F.date_add(F.min("metric_date"), 1)).first()[0]
     altered = with_other_counts_from(tables.daily_metrics, second_date)

@@ -2,15 +2,20 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
 from poolflow.plans.catalog import named_queries
 from poolflow.plans.expected_sql import expected_sql, queries_with_sql
 from tests.comparison import assert_matches_sql, connect, rows_of
+from tests.model_checks import MODEL_CHECKS
 
 QUERIES = named_queries()
-TABLE_FIXTURES = ("sample_dir", "odd_dir", "empty_dir")
+CASES = [
+    *product(["sample_dir", "odd_dir", "empty_dir"], QUERIES),
+    *product(["learnable_dir"], MODEL_CHECKS),
+]
 
 
 def check_query(spark, query: str, tables: str, data_dir: str) -> None:
@@ -19,8 +24,11 @@ def check_query(spark, query: str, tables: str, data_dir: str) -> None:
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "EvalPython", "InPandas"))
     if query in queries_with_sql():
         assert_matches_sql(result, expected_sql(query), data_dir)
+    elif query in MODEL_CHECKS:
+        MODEL_CHECKS[query](result, data_dir, can_learn=tables in ("sample_dir", "learnable_dir"))
     else:
-        assert bool(rows_of(result)) == (tables != "empty_dir" or query == "growth_model_catalog")
+        # Estimates, the random split and snapshots meet brute force in their own test modules.
+        assert bool(rows_of(result)) == (tables != "empty_dir")
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +49,7 @@ def checks(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, st
     threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", QUERIES)
-@pytest.mark.parametrize("tables", TABLE_FIXTURES)
+@pytest.mark.parametrize(("tables", "query"), CASES)
 def test_query(checks, query, tables):
     checks[query, tables].result()
 
