@@ -33,7 +33,7 @@ class ChainConfig:
     @classmethod
     def from_table(cls, settings: DataFrame) -> "ChainConfig":
         """Load the settings, which then enter plans as literals rather than through joins."""
-        rows = settings.coalesce(1).take(MAX_SETTINGS + 1)
+        rows = settings.take(MAX_SETTINGS + 1)
         if len(rows) > MAX_SETTINGS:
             raise InvalidInputError(f"chain_config has more than {MAX_SETTINGS} settings")
         values = {row.setting: row.hex_value for row in rows}

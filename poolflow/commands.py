@@ -29,12 +29,14 @@ from poolflow.ml.learners import DEFAULT_LEARNER
 from poolflow.ml.registry import ModelRegistry
 from poolflow.operators import features, logs
 from poolflow.operators.constraints import constraint_report
+from poolflow.operators.route_log import valid_lines
 from poolflow.operators.splits import DEFAULT_SEED
 from poolflow.operators.token_graph import DEFAULT_MIN_TXNS
 from poolflow.plans.catalog import named_queries
 from poolflow.sources.datasets import read_dataset, read_latest_dataset
 from poolflow.sources.pool_files import read_pool_list, read_pool_metadata
 from poolflow.sources.route_files import read_route_lines
+from poolflow.sources.swap_files import read_daily_files
 from poolflow.sources.tables import Tables, local_table
 from poolflow.sources.warehouse import Warehouse
 from poolflow.streaming import route_lines, swap_files, swap_logs
@@ -107,9 +109,12 @@ def record_runs(spark: SparkSession, data_dir: str, warehouse_dir: str) -> JobRe
 
 
 @command
-def quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str) -> JobResult:
+def quarantine(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, blocks: BlockRange = ALL_BLOCKS
+) -> JobResult:
     """Keep the swap logs that collection skips, with their reasons."""
-    return collection.quarantine_logs(Tables(spark, data_dir), Warehouse(spark, warehouse_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    return collection.quarantine_logs(Tables(spark, data_dir), warehouse, blocks)
 
 
 @command
@@ -271,6 +276,18 @@ def fetch_watched(
     return stablecoin_backfill.fetch_watched_pools(Tables(spark, data_dir), output_dir, days)
 
 
+@command
+def parse_swap_files(spark: SparkSession, swap_dir: str) -> DataFrame:
+    """Read a folder of daily files as a typed table, skipping the unreadable ones."""
+    return read_daily_files(spark, swap_dir).rows
+
+
+@command
+def parse_pool_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read pool metadata files of either form as one typed table."""
+    return read_pool_metadata(spark, paths)
+
+
 @command
 def coverage(spark: SparkSession, swap_dir: str, first_day: date, last_day: date) -> JobResult:
     """Report which expected days a folder of daily files covers."""
@@ -351,6 +368,12 @@ def extract_routes(
     return routes.extract_routed_swaps(Tables(spark, data_dir), output_dir, blocks)
 
 
+@command
+def parse_route_log(spark: SparkSession, route_log: str) -> DataFrame:
+    """Read the valid lines of a route log's text files as a typed table."""
+    return valid_lines(read_route_lines(spark, route_log)).drop("line_text")
+
+
 @command
 def token_graph(
     spark: SparkSession, route_log: str, output_dir: str, min_txns: int = DEFAULT_MIN_TXNS

@@ -96,13 +96,16 @@ def record_runs(tables: Tables, warehouse: Warehouse) -> JobResult:
     return finished("run ledger", ledger, **report)
 
 
-def quarantine_logs(tables: Tables, warehouse: Warehouse) -> JobResult:
+def quarantine_logs(
+    tables: Tables, warehouse: Warehouse, blocks: BlockRange = ALL_BLOCKS
+) -> JobResult:
     """Keep the swap logs that collection skips, as they came and with the reason.
 
-    The table is rebuilt, so a log leaves it once its missing header has arrived.
+    The block range is checked afresh, so a log leaves the table once its header has arrived.
     """
-    rejected = logs.rejected_v3_logs(tables.raw_logs, tables.block_headers, tables.config)
-    warehouse.quarantine.replace(rejected)
+    rejected = logs.rejected_v3_logs(*tables.logs_and_headers(blocks), tables.config)
+    other_blocks = warehouse.quarantine.read().where(~blocks.holds())
+    warehouse.quarantine.replace(other_blocks.unionByName(rejected))
     quarantined = warehouse.quarantine.read()
     reasons = dict(quarantined.groupBy("reason").count().collect())
     return finished("quarantine", quarantined.drop("topics", "payload"), reasons=reasons)

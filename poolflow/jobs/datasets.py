@@ -13,7 +13,15 @@ from poolflow.jobs.result import JobResult, finished, stopped
 from poolflow.operators import features, splits
 from poolflow.operators.metrics import COUNTS, METRIC_KEY, gap_free_days
 from poolflow.session import concurrently
-from poolflow.sources.datasets import check_dataset, write_dataset
+from poolflow.sources.datasets import (
+    FULL_EXPORT,
+    LATEST,
+    TEST_EXPORT,
+    TRAINING_EXPORT,
+    check_dataset,
+    export_name,
+    write_dataset,
+)
 from poolflow.sources.pool_files import read_pool_info
 from poolflow.sources.scratch import materialize_and_measure
 from poolflow.sources.swap_files import FILE_PREFIX, read_daily_files
@@ -71,14 +79,14 @@ def export_features(
         **_split_sizes(),
     )
     parts = {
-        "pool_dataset": dataset.orderBy(F.desc("metric_date"), F.desc("tx_count"), "pool_address"),
-        "pool_training_data": dataset.where(_is("train")),
-        "pool_test_data": dataset.where(_is("test")),
+        FULL_EXPORT: dataset.orderBy(F.desc("metric_date"), F.desc("tx_count"), "pool_address"),
+        TRAINING_EXPORT: dataset.where(_is("train")),
+        TEST_EXPORT: dataset.where(_is("test")),
     }
     copies = {
-        f"{name}_{copy}.csv": rows
+        export_name(name, copy): rows
         for name, rows in parts.items()
-        for copy in (run_date or utc_now().date(), "latest")
+        for copy in (run_date or utc_now().date(), LATEST)
     }
     paths = _write_all(copies, "metric_date", output_dir)
     return finished("feature export", dataset, paths=paths, **report)

@@ -40,29 +40,36 @@ def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.select("*", vector.alias("features", metadata=size))
 
 
-def _least_squares(examples: DataFrame, weight: Column | None = None) -> Model:
+def _error() -> Column:
+    return F.col("prediction") - F.col("target")
+
+
+def _reweighted(examples: DataFrame, model: Model) -> DataFrame:
+    """Weigh the examples so that, near the model, their squared loss pulls like Huber loss."""
+    weight = HUBER_THRESHOLD / F.greatest(F.abs(_error()), F.lit(HUBER_THRESHOLD))
+    return model.transform(examples).withColumn("weight", weight).drop("prediction")
+
+
+def _least_squares(examples: DataFrame) -> Model:
     """Ridge regression from one pass over the rows; only the normal equations reach the solver."""
-    weighted = examples.withColumn("weight", F.lit(1.0) if weight is None else weight)
     # `LinearRegression` gives the same model, but reads the rows again for a summary.
     regression = GeneralizedLinearRegression(
         family="gaussian", labelCol="target", weightCol="weight", regParam=RIDGE_PENALTY
     )
-    return regression.fit(weighted.where(~_is_holdout()).select("features", "target", "weight"))
+    return regression.fit(examples.where(~_is_holdout()))
 
 
 def _huber(examples: DataFrame) -> Model:
     """Minimise Huber loss by reweighted least squares, for as long as the holdout loss improves."""
-    error = F.col("prediction") - F.col("target")
-    weight = HUBER_THRESHOLD / F.greatest(F.abs(error), F.lit(HUBER_THRESHOLD))
 
     def holdout_loss(model: Model) -> float:
         scored = model.transform(examples.where(_is_holdout()))
-        return scored.agg(or_zero(F.avg(huber_loss(error)))).collect()[0][0]
+        return scored.agg(or_zero(F.avg(huber_loss(_error())))).collect()[0][0]
 
     best = _least_squares(examples)
     best_loss = holdout_loss(best)
     for _ in range(MAX_REWEIGHTINGS):
-        model = _least_squares(best.transform(examples), weight)
+        model = _least_squares(_reweighted(examples, best))
         loss = holdout_loss(model)
         if loss >= best_loss * (1 - MIN_IMPROVEMENT):
             return model if loss < best_loss else best
@@ -71,15 +78,20 @@ def _huber(examples: DataFrame) -> Model:
 
 
 def _boosted_trees(examples: DataFrame) -> Model:
-    """Add regression trees for as long as the holdout's squared error improves."""
+    """Add regression trees for as long as the holdout loss improves.
+
+    Spark's trees have no Huber loss, so spikes are weighed down by a linear fit beforehand.
+    """
     trees = GBTRegressor(
         labelCol="target",
+        weightCol="weight",
         validationIndicatorCol="is_holdout",
         validationTol=0.0,
         seed=0,
         **TREE_SETTINGS,
     )
-    return trees.fit(examples.withColumn("is_holdout", _is_holdout()))
+    weighted = _reweighted(examples, _least_squares(examples))
+    return trees.fit(weighted.withColumn("is_holdout", _is_holdout()))
 
 
 class Learner(NamedTuple):
@@ -115,7 +127,9 @@ class Regressor:
             raise InvalidInputError(f"the learner must be one of {', '.join(LEARNERS)}")
         seen = examples.where(~_is_holdout()).agg(F.count("*"), F.min("target"), F.max("target"))
         train_rows, *target_range = seen.collect()[0]
-        vectors = _with_vector(examples, inputs).select("features", "target", "split")
+        vectors = _with_vector(examples, inputs).select(
+            "features", "target", "split", F.lit(1.0).alias("weight")
+        )
         model = LEARNERS[learner].fit(vectors) if train_rows else None
         return cls(learner, list(inputs), train_rows, target_range, model)
 

@@ -44,7 +44,8 @@ V3_WORDS = {
 
 def is_event(config: ChainConfig, event: str) -> Column:
     """Whether a log's first topic names the event."""
-    return F.lower(F.get("topics", 0)) == config.topics[event]
+    first, topic = F.get("topics", 0), config.topics[event]
+    return (first == topic) | (F.lower(first) == topic)  # most matches need no lower-casing
 
 
 def payload_word(index: int) -> Column:

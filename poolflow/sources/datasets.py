@@ -1,5 +1,8 @@
 """The 25-column feature datasets that modellers and the dashboard read."""
 
+from datetime import date
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from poolflow.errors import InvalidInputError, NotFoundError
@@ -34,7 +37,14 @@ DATASET = CsvLayout(
     Field("volatility_level"),
 )
 
-LATEST_DATASET = "pool_dataset_latest.csv"
+# The daily export's datasets. Each has a copy under its date and one under `latest`.
+FULL_EXPORT, TRAINING_EXPORT, TEST_EXPORT = "pool_dataset", "pool_training_data", "pool_test_data"
+LATEST = "latest"
+
+
+def export_name(dataset: str, copy: date | str) -> str:
+    """The name of one copy of an exported dataset."""
+    return f"{dataset}_{copy}.csv"
 
 
 def write_dataset(rows: DataFrame, date_column: str, folder: str, name: str) -> str:
@@ -62,5 +72,13 @@ def read_dataset(spark: SparkSession, path: str, date_column: str) -> DataFrame:
 
 
 def read_latest_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """The full dataset of the newest daily export in a folder."""
-    return read_dataset(spark, f"{folder}/{LATEST_DATASET}", "metric_date")
+    """The full dataset of the newest daily export in a folder.
+
+    While the latest copy is being replaced, the newest finished dated copy stands in for it.
+    """
+    storage, path = Storage(spark), f"{folder}/{export_name(FULL_EXPORT, LATEST)}"
+    if storage.exists(path) and not storage.is_complete(path):
+        dated = export_name(FULL_EXPORT, "????-??-??")
+        copies = (copy for name, copy in storage.entries(folder) if fnmatchcase(name, dated))
+        path = max(filter(storage.is_complete, copies), default=path)
+    return read_dataset(spark, path, "metric_date")

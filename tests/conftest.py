@@ -20,8 +20,8 @@ TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Far from UTC, to show that no result depends on the session's time zone.
     "spark.sql.session.timeZone": "Pacific/Auckland",
-    # Thousands of tiny queries: compiling is most of the work.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # Thousands of tiny queries leave a lot of generated code and short-lived objects.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 

@@ -7,6 +7,7 @@ import pytest
 from poolflow.chain import NO_BLOCKS, BlockRange
 from poolflow.jobs import collection, pools
 from poolflow.operators.features import with_analyst_features
+from poolflow.sources.tables import Tables
 from poolflow.sources.warehouse import Warehouse
 from tests import made_up
 from tests.comparison import assert_rows, assert_same, rows_of
@@ -85,12 +86,17 @@ def test_the_ledger_has_each_day_once(tables, warehouse):
     assert_rows(ledger, [(day(0), 0, 0), (day(1), 1, 1)])
 
 
-def test_the_quarantine_keeps_raw_logs(tables, warehouse):
+def test_the_quarantine_keeps_raw_logs_until_they_pass(tables, warehouse):
     result = collection.quarantine_logs(tables, warehouse)
     assert result.report == {"reasons": {"bad_payload": 1, "no_header": 1}}
     kept = warehouse.quarantine.read().where("reason = 'bad_payload'").first()
     assert (kept.payload, len(kept.topics)) == ("0xzz", 3)
 
+    made_up.add_file(tables.data_dir, "block_headers", [made_up.header(block_on(2))])
+    later = Tables(tables.spark, tables.data_dir)
+    result = collection.quarantine_logs(later, warehouse, BlockRange(block_on(2), block_on(3)))
+    assert result.report == {"reasons": {"bad_payload": 1}}
+
 
 def test_refreshes_in_any_order_equal_a_full_rebuild(tables_of, warehouse):
     counts = {offset: offset + 40 for offset in range(-35, 6, 2)}

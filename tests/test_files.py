@@ -99,6 +99,15 @@ def test_a_dataset_reads_back_with_its_nulls_empty_texts_and_infinities(spark, o
     assert_same(datasets.read_dataset(spark, path, "swap_date"), rows)
 
 
+def test_a_dated_copy_stands_in_while_the_latest_is_being_written(spark, tmp_path):
+    for copy in ("2025-01-01", "2025-01-02"):
+        (tmp_path / f"pool_dataset_{copy}.csv").write_text(f"{datasets.DATASET.header}\np,{copy}")
+    for copy in ("2025-01-03", "latest"):
+        (tmp_path / f"pool_dataset_{copy}.csv").mkdir()
+    latest = datasets.read_latest_dataset(spark, str(tmp_path))
+    assert_rows(latest.select("metric_date"), [(day(1),)])
+
+
 def test_missing_unfinished_and_unlabelled_datasets_are_clear_errors(spark, tmp_path):
     (tmp_path / "unfinished").mkdir()
     (tmp_path / "unfinished" / "part-0.csv").write_text(datasets.DATASET.header)
