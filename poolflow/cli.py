@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
+
 from poolflow.chain import BlockRange
 from poolflow.commands import COMMANDS
 from poolflow.errors import PoolflowError
@@ -76,7 +78,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         outcome = COMMANDS[name](build_session(master), **options)
-    except PoolflowError as error:
+    except (PoolflowError, AnalysisException) as error:
         print(f"poolflow {name}: {error}", file=sys.stderr)
         return 1
 

@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolflow.chain import ALL_BLOCKS, BlockRange
+from poolflow.chain import ALL_BLOCKS, BlockRange, trailing_blocks
 from poolflow.errors import InvalidInputError, NotFoundError
 from poolflow.jobs import (
     backfill,
@@ -28,6 +28,7 @@ from poolflow.ml.examples import DEFAULT_HORIZON, DEFAULT_MAX_LAG
 from poolflow.ml.learners import DEFAULT_LEARNER
 from poolflow.ml.registry import ModelRegistry
 from poolflow.operators import features, logs
+from poolflow.operators.blocks import chain_head
 from poolflow.operators.constraints import constraint_report
 from poolflow.operators.route_log import valid_lines
 from poolflow.operators.splits import DEFAULT_SEED
@@ -85,21 +86,39 @@ def _route_lines(spark: SparkSession, fresh_log: str, rolling_log: str | None) -
     return fresh.union(read_route_lines(spark, rolling_log)) if rolling_log else fresh
 
 
+def _range_to_collect(tables: Tables, blocks: BlockRange, last_days: int | None) -> BlockRange:
+    if last_days is None:
+        return blocks
+    if blocks != ALL_BLOCKS:
+        raise InvalidInputError("give either a block range or a number of last days")
+    return trailing_blocks(chain_head(tables.block_headers), last_days)
+
+
 @command
 def nightly(
-    spark: SparkSession, data_dir: str, output_dir: str, blocks: BlockRange = ALL_BLOCKS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    blocks: BlockRange = ALL_BLOCKS,
+    last_days: int | None = None,
 ) -> JobResult:
     """Collect logs, export features, retrain the growth model and rank the pools."""
-    return run_nightly(Tables(spark, data_dir), output_dir, blocks)
+    tables = Tables(spark, data_dir)
+    return run_nightly(tables, output_dir, _range_to_collect(tables, blocks, last_days))
 
 
 @command
 def collect(
-    spark: SparkSession, data_dir: str, warehouse_dir: str, blocks: BlockRange = ALL_BLOCKS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    blocks: BlockRange = ALL_BLOCKS,
+    last_days: int | None = None,
 ) -> JobResult:
     """Merge the daily metrics and new pools of the raw logs into the warehouse."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    return collection.collect_daily_metrics(Tables(spark, data_dir), warehouse, blocks)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    blocks = _range_to_collect(tables, blocks, last_days)
+    return collection.collect_daily_metrics(tables, warehouse, blocks)
 
 
 @command

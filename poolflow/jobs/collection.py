@@ -12,7 +12,7 @@ from poolflow.errors import InvalidInputError
 from poolflow.functions.numbers import or_zero
 from poolflow.jobs.result import JobResult, finished
 from poolflow.operators import features, logs, metrics, pools
-from poolflow.operators.blocks import blocks_of_days, with_block_time
+from poolflow.operators.blocks import blocks_of_days, whole_days_of, with_block_time
 from poolflow.operators.joins import Dimension
 from poolflow.operators.merging import merge
 from poolflow.operators.metrics import COUNTS, METRIC_KEY
@@ -33,8 +33,8 @@ def collect_daily_metrics(
     """Count swaps and users per pool and day, register new pools, and store both.
 
     A new warehouse starts from the `pools` and `daily_metrics` input tables. Counts replace the
-    stored ones, so a block range should cover whole days. Pools are stored before their metrics:
-    a stop in between leaves no metric without its pool, and a restart completes the run.
+    stored ones, so the block range is widened to whole days. Pools are stored before their
+    metrics: a stop in between leaves no metric without its pool, and a restart completes the run.
 
     The rows are the stored metrics after the run, each with its `action`.
     """
@@ -48,6 +48,7 @@ def collect_daily_metrics(
     )
     stored_metrics = warehouse.daily_metrics.read()
 
+    blocks = whole_days_of(tables.block_headers, blocks)
     checked = logs.checked_v3_logs(*tables.logs_and_headers(blocks), config)
     pool_days = materialize(
         pools.with_registration(
@@ -114,11 +115,12 @@ def quarantine_logs(
 def refresh_features(
     tables: Tables, warehouse: Warehouse, blocks: BlockRange = ALL_BLOCKS
 ) -> JobResult:
-    """Recount the days in a block range and rewrite only the feature rows that depend on them."""
+    """Recount the days that a block range touches and rewrite the feature rows that they affect."""
     tables, table = warehouse.laid_over(tables), warehouse.pool_features
     table.create_if_absent(features.with_analyst_features(tables.daily_metrics))
     history = table.read()
 
+    blocks = whole_days_of(tables.block_headers, blocks)
     counts = metrics.daily_counts(
         logs.dated_v3_swaps(*tables.logs_and_headers(blocks), tables.config)
     )

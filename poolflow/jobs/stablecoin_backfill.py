@@ -72,11 +72,8 @@ def backfill_sampled_days(
     tables: Tables, output_dir: str, year: int, first_month: int, last_month: int
 ) -> JobResult:
     """Collect the 1st and 15th of some months, from pools stable by stored type or by tokens."""
-    days = [
-        day
-        for day in days_between(date(year, first_month, 1), date(year, last_month, 28))
-        if day.day in SAMPLED_DAYS_OF_MONTH
-    ]
+    first, last = (days_of_month(f"{year:04d}-{month:02d}") for month in (first_month, last_month))
+    days = [day for day in days_between(first[0], last[-1]) if day.day in SAMPLED_DAYS_OF_MONTH]
     addresses = pools.stablecoin_pools_by_type(tables.pools).union(
         pools.stablecoin_pools_by_tokens(tables.pool_contracts, tables.config)
     )

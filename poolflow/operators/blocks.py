@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolflow.chain import BLOCK_SECONDS, BLOCKS_PER_DAY, NO_BLOCKS, BlockRange, Head
+from poolflow.chain import ALL_BLOCKS, BLOCK_SECONDS, BLOCKS_PER_DAY, NO_BLOCKS, BlockRange, Head
 from poolflow.functions.dates import SECONDS_PER_DAY, utc_day
 from poolflow.functions.numbers import or_zero, whole_quotient
 from poolflow.operators.joins import Dimension
@@ -118,6 +118,17 @@ def blocks_of_days(headers: DataFrame, days: DataFrame) -> BlockRange:
     return NO_BLOCKS if first is None else BlockRange(first, last)
 
 
+def whole_days_of(headers: DataFrame, blocks: BlockRange) -> BlockRange:
+    """A range widened to the whole of every day that it has a header of."""
+    if blocks == ALL_BLOCKS:
+        return blocks
+    days = headers.where(blocks.holds()).select(utc_day(F.col("block_time"))).distinct()
+    whole = blocks_of_days(headers, days)
+    if whole == NO_BLOCKS:
+        return blocks
+    return BlockRange(min(whole.first, blocks.first), max(whole.last, blocks.last))
+
+
 def near_any(ranges: Sequence[BlockRange]) -> Column:
     """A scan filter that keeps all the ranges and skips every gap of a day or more between them."""
     merged: list[BlockRange] = []

@@ -52,6 +52,20 @@ def test_from_logs_to_the_dashboard(run, tables_of, out):
     assert "2025-01-04" in run(f"rolling-stats {warehouse} --rows 1 --pool {PRICE_POOL}")
 
 
+def test_a_scheduled_run_collects_the_last_day(run, tables_of, out):
+    logs = [made_up.v3_swap(PRICE_POOL, block_on(offset), tx=offset) for offset in range(5)]
+    data_dir = tables_of(raw_logs=logs, block_headers=made_up.headers_of(logs)).data_dir
+    collect = f"collect --data-dir {data_dir} --warehouse-dir {out} --last-days 1"
+    assert json.loads(run(collect))["start_block"] == block_on(3)
+    assert "either a block range" in run(f"{collect} --blocks 1-2", status=1)
+
+
+def test_bad_arguments_end_in_a_message(run, empty_dir, out):
+    assert "does not exist" in run(f"parse-route-log --route-log {out}", status=1)
+    sampled = f"backfill-sampled-days --data-dir {empty_dir} --output-dir {out} --year 2025"
+    assert "2025-13" in run(f"{sampled} --last-month 13", status=1)
+
+
 def test_graphs_are_refreshed_from_text_files(run, tmp_path, out):
     (tmp_path / "fresh.csv").write_text(made_up.route_line(1, "c", "a", "b", 5))
     refresh = f"refresh-graphs --fresh-log {tmp_path}/fresh.csv --state-dir {out}/state"

@@ -63,6 +63,15 @@ def test_collection_stores_and_reports(tables, warehouse):
     assert_rows(warehouse.daily_metrics.read().drop("updated_at"), COLLECTED)
 
 
+def test_a_range_that_cuts_a_day_still_counts_all_of_it(tables_of, warehouse):
+    blocks = [block_on(0, 7199), block_on(1), block_on(1, 3000), block_on(1, 7199), block_on(2)]
+    logs = [v3_swap(STORED, block, tx=block) for block in blocks]
+    headers = made_up.headers_of(logs)
+    tables = tables_of(raw_logs=logs, block_headers=headers, pools=[made_up.stored_pool(STORED)])
+    collection.collect_daily_metrics(tables, warehouse, BlockRange(blocks[2], blocks[2]))
+    assert_rows(warehouse.daily_metrics.read().select("metric_date", "tx_count"), [(day(1), 3)])
+
+
 def test_collection_without_swaps_changes_nothing(tables, warehouse):
     result = collection.collect_daily_metrics(tables, warehouse, NO_BLOCKS)
     assert {row.action for row in result.rows.collect()} == {"kept"}
