@@ -24,6 +24,40 @@ from poolflow.sources.warehouse import Warehouse
 RETENTION_DAYS = 90
 
 
+def _count_pool_days(tables: Tables, blocks: BlockRange) -> DataFrame:
+    """The metrics per pool, day and `outcome`, with the flags `is_saved` and `is_new` (pool)."""
+    blocks = whole_days_of(tables.block_headers, blocks)
+    checked = logs.checked_v3_logs(*tables.logs_and_headers(blocks), tables.config)
+    counts = metrics.daily_metrics(checked, "outcome")
+    is_counted = F.col("outcome") == "counted"
+    flags = {
+        "is_new": is_counted & ~F.col("registered") & F.col("resolvable"),
+        "is_saved": is_counted & (F.col("registered") | F.col("resolvable")),
+    }
+    registered = pools.with_registration(counts, tables.pools, tables.pool_contracts)
+    return materialize(registered.withColumns(flags))
+
+
+def _collection_report(pool_days: DataFrame) -> dict:
+    is_counted, pool = F.col("outcome") == "counted", F.col("pool_address")
+
+    def logs_with(outcome: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("outcome") == outcome, F.col("tx_count"))))
+
+    summary = pool_days.agg(
+        F.min(F.when(is_counted, F.col("start_block"))).alias("start_block"),
+        F.max(F.when(is_counted, F.col("end_block"))).alias("end_block"),
+        logs_with("counted").alias("swaps"),
+        logs_with("malformed").alias("malformed_logs"),
+        logs_with("undated").alias("swaps_without_header"),
+        F.count_distinct(F.when(is_counted, pool)).alias("active_pools"),
+        F.count_distinct(F.when(F.col("is_new"), pool)).alias("new_pools"),
+        F.count_if("is_saved").alias("saved_metrics"),
+        F.count_if(is_counted & ~F.col("is_saved")).alias("skipped_metrics"),
+    )
+    return summary.collect()[0].asDict()
+
+
 def collect_daily_metrics(
     tables: Tables,
     warehouse: Warehouse,
@@ -38,52 +72,24 @@ def collect_daily_metrics(
 
     The rows are the stored metrics after the run, each with its `action`.
     """
-    run_time, config = run_time or utc_now(), tables.config
-    concurrently(
-        tables.spark,
-        [
-            partial(warehouse.pools.create_if_absent, tables.pools),
-            partial(warehouse.daily_metrics.create_if_absent, tables.daily_metrics),
-        ],
-    )
-    stored_metrics = warehouse.daily_metrics.read()
-
-    blocks = whole_days_of(tables.block_headers, blocks)
-    checked = logs.checked_v3_logs(*tables.logs_and_headers(blocks), config)
-    pool_days = materialize(
-        pools.with_registration(
-            metrics.daily_metrics(checked, "outcome"), warehouse.pools.read(), tables.pool_contracts
-        )
-    )
-    is_counted = F.col("outcome") == "counted"
-    is_new = is_counted & ~F.col("registered") & F.col("resolvable")
-    is_saved = is_counted & (F.col("registered") | F.col("resolvable"))
-
-    def logs_with(outcome: str) -> Column:
-        return or_zero(F.sum(F.when(F.col("outcome") == outcome, F.col("tx_count"))))
-
-    summary = pool_days.agg(
-        F.min(F.when(is_counted, F.col("start_block"))).alias("start_block"),
-        F.max(F.when(is_counted, F.col("end_block"))).alias("end_block"),
-        logs_with("counted").alias("swaps"),
-        logs_with("malformed").alias("malformed_logs"),
-        logs_with("undated").alias("swaps_without_header"),
-        F.count_distinct(F.when(is_counted, F.col("pool_address"))).alias("active_pools"),
-        F.count_distinct(F.when(is_new, F.col("pool_address"))).alias("new_pools"),
-        F.count_if(is_saved).alias("saved_metrics"),
-        F.count_if(is_counted & ~is_saved).alias("skipped_metrics"),
-    )
-    report = summary.collect()[0].asDict()
+    tables, run_time = warehouse.laid_over(tables), run_time or utc_now()
+    steps = [
+        partial(_count_pool_days, tables, blocks),
+        partial(warehouse.pools.create_if_absent, tables.pools),
+        partial(warehouse.daily_metrics.create_if_absent, tables.daily_metrics),
+    ]
+    pool_days, *_ = concurrently(tables.spark, steps)
+    report = _collection_report(pool_days)
 
     if report["new_pools"]:
-        contracts = tables.pool_contracts.join(pool_days.where(is_new), "pool_address", "left_semi")
-        classified = pools.classify(contracts, tables.token_contracts, config)
+        new = tables.pool_contracts.join(pool_days.where("is_new"), "pool_address", "left_semi")
+        classified = pools.classify(new, tables.token_contracts, tables.config)
         warehouse.pools.append(pools.stamped(classified, run_time))
-    saved = pool_days.where(is_saved).withColumn("updated_at", F.lit(run_time))
+    saved = pool_days.where("is_saved").select(*METRIC_KEY, *COUNTS)
     if report["saved_metrics"]:
-        warehouse.daily_metrics.upsert(saved, METRIC_KEY)
+        warehouse.daily_metrics.upsert(saved.withColumn("updated_at", F.lit(run_time)), METRIC_KEY)
 
-    rows = merge(stored_metrics.select(*METRIC_KEY, *COUNTS), saved, METRIC_KEY, COUNTS)
+    rows = merge(tables.daily_metrics.select(saved.columns), saved, METRIC_KEY, COUNTS)
     return finished("daily collection", rows, **report)
 
 

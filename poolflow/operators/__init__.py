@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They write nothing but scratch files."""
+"""Transformations from DataFrames to DataFrames. They write nothing but scratch files.
+
+Most only describe a plan. Those that have to know a size, a cut or a bound first, and the graph
+algorithms, run Spark jobs when they are called.
+"""

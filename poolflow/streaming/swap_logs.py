@@ -7,7 +7,7 @@ from poolflow.chain import BLOCKS_PER_DAY
 from poolflow.days import utc_now
 from poolflow.functions import prices, words
 from poolflow.operators import logs, metrics, pools
-from poolflow.operators.blocks import with_block_time
+from poolflow.operators.blocks import with_block_day, with_block_time
 from poolflow.operators.merging import merge
 from poolflow.operators.metrics import METRIC_KEY
 from poolflow.sources.schemas import INPUT_SCHEMAS
@@ -59,19 +59,19 @@ def land_swaps(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStrea
 def keep_daily_metrics(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
     """Keep exact swap and user counts per pool and day.
 
-    Distinct users can't be added up, so the pool-days of a batch are recounted from landed swaps.
+    Distinct users can't be added up, so the days of a batch are recounted from landed swaps.
     """
     config, month = tables.config, by_month("metric_date")
     landed = StoredTable(tables.spark, f"{folder}/swaps", DATED_SWAPS_SCHEMA, month)
     table = StoredTable(tables.spark, f"{folder}/daily_metrics", METRICS_SCHEMA, month)
 
     def recount(batch: DataFrame, _batch_id: int) -> None:
-        dated = logs.dated_v3_swaps(batch, _headers_for(batch, tables), config, *logs.SWAP_USERS)
-        with staged(dated) as swaps:
-            landed.insert_missing(swaps, LANDING_KEY)
-            counts = metrics.daily_metrics(landed.read_matching(swaps, "metric_date"))
-            changed = counts.join(swaps.select(*METRIC_KEY).distinct(), list(METRIC_KEY))
-            table.upsert(changed, METRIC_KEY)
+        headers = _headers_for(batch, tables)
+        swaps = logs.dated_v3_swaps(batch, headers, config, *logs.SWAP_USERS)
+        landed.insert_missing(swaps, LANDING_KEY)
+        # The days come from the whole batch: after a stop, its swaps may have landed already.
+        days = with_block_day(batch.select("block_number").distinct(), headers)
+        table.upsert(metrics.daily_metrics(landed.read_matching(days, "metric_date")), METRIC_KEY)
 
     return TableStream(start(_raw_logs(tables, pace), folder, recount, pace), table)
 
