@@ -148,9 +148,11 @@ def fetch_watched_pools(tables: Tables, output_dir: str, days: Sequence[date]) -
     )
 
 
-def report_coverage(rows: DataFrame, first: date, last: date) -> JobResult:
+def report_coverage(
+    rows: DataFrame, first: date, last: date, file_names: Sequence[str] = ()
+) -> JobResult:
     """Compare the days of some `swap_files` rows with the range that should have been collected."""
-    coverage = materialize(reports.file_coverage(rows, first, last))
+    coverage = materialize(reports.file_coverage(rows, first, last, file_names))
     days = sorted(coverage.collect())  # one row per calendar day
     missing = [str(day.file_date) for day in days if day.status == "missing"]
     report = {
@@ -166,4 +168,5 @@ def report_coverage(rows: DataFrame, first: date, last: date) -> JobResult:
 
 def report_folder_coverage(spark: SparkSession, folder: str, first: date, last: date) -> JobResult:
     """`report_coverage` of a folder of daily files."""
-    return report_coverage(swap_files.read_daily_files(spark, folder).rows, first, last)
+    files = swap_files.read_daily_files(spark, folder)
+    return report_coverage(files.rows, first, last, files.loaded)

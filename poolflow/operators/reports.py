@@ -1,5 +1,6 @@
 """Summaries for people: rankings, distributions and coverage."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -157,18 +158,22 @@ def swap_counts(swaps: DataFrame, pool_info: DataFrame, names: int) -> DataFrame
     )
 
 
-def file_coverage(swap_files: DataFrame, first: date, last: date) -> DataFrame:
-    """Each day that is expected, or has a file in the same years, with its status and counts."""
-    name, day = F.col("file_name"), F.col("file_date")
+def file_coverage(
+    swap_files: DataFrame, first: date, last: date, file_names: Sequence[str] = ()
+) -> DataFrame:
+    """Each day that is expected, or has a file in the same years, with its status and counts.
+
+    A file among `file_names` covers its day even if it has no rows.
+    """
+    spark, name, day = swap_files.sparkSession, F.col("file_name"), F.col("file_date")
     files = (
         swap_files.groupBy(name)
         .agg(F.count("*").alias("rows"), F.count_distinct("pool_address").alias("pools"))
+        .join(local_table(spark, zip(file_names), "file_name string"), "file_name", "full")
         .withColumn("file_date", day_in_name(name))
         .where((name == name_of_day(day)) & F.year(day).between(first.year, last.year))
     )
-    expected = local_table(
-        swap_files.sparkSession, zip(days_between(first, last)), "file_date date"
-    )
+    expected = local_table(spark, zip(days_between(first, last)), "file_date date")
     status = F.when(name.isNull(), "missing").when(day.between(first, last), "covered")
     return expected.join(files, "file_date", "full").select(
         day,

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from poolflow.jobs import backfill, stablecoin_backfill
-from poolflow.sources.swap_files import WIDE_SWAPS, daily_file_name, read_daily_files
+from poolflow.sources.swap_files import DAILY_SWAPS, WIDE_SWAPS, daily_file_name, read_daily_files
 from tests import made_up
 from tests.comparison import assert_rows, outputs_in, read_csv_output
 from tests.made_up import WATCHED_POOLS, block_on, day, v3_swap
@@ -70,6 +70,12 @@ def test_a_month_rerun_replaces_its_own_days_only(spark, tables_of, chain, out):
     assert coverage["first_missing_days"] == [str(day(offset)) for offset in (1, *range(3, 12))]
 
 
+def test_a_file_with_only_its_header_covers_its_day(spark, tmp_path):
+    (tmp_path / daily_file_name(day(0))).write_text(DAILY_SWAPS.header)
+    result = stablecoin_backfill.report_folder_coverage(spark, str(tmp_path), day(0), day(1))
+    assert_rows(result.rows, [(day(0), "covered", 0, 0), (day(1), "missing", 0, 0)])
+
+
 def test_coverage_says_when_there_are_no_files(spark, out):
     report = stablecoin_backfill.report_folder_coverage(spark, out, day(0), day(1)).report
     assert report["note"] == "there are no daily swap files"
