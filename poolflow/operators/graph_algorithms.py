@@ -3,7 +3,8 @@
 A graph is a materialized table of `source` and `target` that lists every link in both directions.
 Each algorithm runs until its result is final, with no cap on steps. A hub's links are only ever
 aggregated or joined, never gathered into a list. The state is written to the shared folder every
-few steps, which keeps plans short and bounds what a lost executor costs.
+few steps, which keeps plans short and bounds what a lost executor costs. Each write frees the one
+before it.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolflow.operators.joins import splittable_join
-from poolflow.sources.scratch import materialize, materialize_and_measure
+from poolflow.sources.scratch import LoopState, materialize, materialize_and_measure, observed
 
 STEPS_PER_WRITE = 6
 DAMPING = 0.85
@@ -51,17 +52,23 @@ def _is_star_forest(downward: DataFrame) -> bool:
     return ends.agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` with its `component`, named by its least node, and the `component_size`.
+def star_forest(links: DataFrame) -> DataFrame:
+    """Each `node` that can reach a smaller one, with the least of those as its `component`.
 
-    Alternating star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014) never adds links, and its number of steps grows with the logarithm of a chain's length.
+    Only the links from a larger to a smaller node are read, and they must be distinct. Alternating
+    star contraction (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) never
+    adds links, and its number of steps grows with the logarithm of a chain's length.
     """
     downward = links.where(F.col("source") > F.col("target")).select("source", "target")
+    contracted = LoopState()
     while not _is_star_forest(downward):
-        downward = materialize(_contract(downward))
+        downward = contracted.replace(_contract(downward))
+    return downward.toDF("node", "component")
+
 
-    leaves = downward.toDF("node", "component")
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each `node` with its `component`, named by its least node, and the `component_size`."""
+    leaves = star_forest(links)
     sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
     centres = sizes.select(F.col("component").alias("node"), *sizes.columns)
     return centres.unionByName(splittable_join(leaves, sizes, ["component"]))
@@ -110,20 +117,24 @@ def shortest_paths(
     open_links = _with_loops(links, materialize(links.select("source").distinct()))
     state = root.select("node", F.lit(0).alias("hops"), F.lit(True).alias("is_frontier"), *carry)
     reached, level = [state], 0
+    latest_state, latest_links = LoopState(), LoopState()
     while True:
         for _ in range(STEPS_PER_WRITE):
             offers = _from_nodes(open_links, state).where(is_loop | F.col("is_frontier"))
             state = _at_targets(offers, best_offer).select("node", *values)
-        state, measured = materialize_and_measure(state, frontier=F.count_if("is_frontier"))
-        reached.append(state.where(hops > level))
-        if not measured["frontier"]:
-            return reduce(DataFrame.union, reached).drop("is_frontier")
+        state, measured = observed(state, frontier=F.count_if("is_frontier"))
+        state = latest_state.replace(state)
+        newly_reached = state.where(hops > level)
+        if not measured.get["frontier"]:
+            return reduce(DataFrame.union, [*reached, newly_reached]).drop("is_frontier")
+        reached.append(materialize(newly_reached))
 
         # Without direction, the frontier's neighbours lie in its own level and the two beside it.
         # Earlier nodes and their links are dropped, so following a long tail costs little.
         level += STEPS_PER_WRITE
         is_behind = hops < level - 1
-        open_links = materialize(_from_nodes(open_links, state.where(is_behind), "left_anti"))
+        ahead = _from_nodes(open_links, state.where(is_behind), "left_anti")
+        open_links = latest_links.replace(ahead)
         state = state.where(~is_behind)
 
 
@@ -161,14 +172,14 @@ def page_rank(
 
     start = dict.fromkeys(("share", "last_share"), even_score / strength)
     state = nodes.withColumns(start).select(F.col("source").alias("node"), *start)
-    looped, weights = _with_loops(links, nodes), _chebyshev_weights(damping)
+    looped, weights, latest = _with_loops(links, nodes), _chebyshev_weights(damping), LoopState()
     while True:
         for step, weight in enumerate(islice(weights, STEPS_PER_WRITE), start=1):
             stepped = _at_targets(_from_nodes(looped, state), *gathered)
             if step == STEPS_PER_WRITE:
-                stepped, measured = materialize_and_measure(
-                    stepped, change=F.max(F.abs(plain - share)), least=F.min(plain)
-                )
+                change, least = F.max(F.abs(plain - share)), F.min(plain)
+                stepped, observation = observed(stepped, change=change, least=least)
+                stepped, measured = latest.replace(stepped), observation.get
             accelerated = weight * plain + (1 - weight) * F.col("last_share")
             state = stepped.select("node", accelerated.alias("share"), share.alias("last_share"))
 

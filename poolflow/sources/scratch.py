@@ -33,7 +33,8 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/poolflow/runs/{job}-{uuid.uuid4().hex}"
 
 
-def _new_scratch_folder(spark: SparkSession) -> ScratchFolder:
+def new_scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """An empty folder in the shared one, which lasts until it is closed or the application ends."""
     return Storage(spark).new_scratch_folder(f"{shared_folder(spark)}/poolflow/scratch")
 
 
@@ -44,18 +45,39 @@ def _write_and_read(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once. The result can be read until the application ends."""
-    return _write_and_read(rows, _new_scratch_folder(rows.sparkSession))
+    return _write_and_read(rows, new_scratch_folder(rows.sparkSession))
 
 
-def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, taking some aggregates of the rows in the same pass."""
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The rows, set up so that the first action on them also takes some aggregates."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation
+
+
+def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, taking some aggregates of the rows in the same pass."""
+    rows, observation = observed(rows, **aggregates)
+    return materialize(rows), observation.get
+
+
+class LoopState:
+    """Scratch space for a table that each step of a loop replaces, holding only the latest."""
+
+    def __init__(self) -> None:
+        self._folder: ScratchFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """`materialize`, and then free the previous result, which must not be read again."""
+        previous, self._folder = self._folder, new_scratch_folder(rows.sparkSession)
+        written = _write_and_read(rows, self._folder)
+        if previous:
+            previous.close()
+        return written
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a long-running stream leaves no files."""
-    with closing(_new_scratch_folder(rows.sparkSession)) as folder:
+    with closing(new_scratch_folder(rows.sparkSession)) as folder:
         yield _write_and_read(rows, folder)

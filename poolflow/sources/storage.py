@@ -72,11 +72,15 @@ class Storage:
         return self.read_start(path, system.getFileStatus(location).getLen()).decode()
 
     def create_text(self, path: str, text: str) -> None:
+        """`create_file` for text in UTF-8."""
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
         system, location = self._locate(path)
         draft = self._path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(system.create(draft)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"another writer has created {path}")
 
