@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from poolflow.errors import InvalidInputError
-from poolflow.llm.buckets import BUCKET_BYTES, scatter
+from poolflow.llm.buckets import scatter
 from poolflow.llm.documents import text_or_empty
 from poolflow.llm.tokenizing import TOKEN, encoder_for
 from poolflow.llm.workers import ship_library
 
+POOL_BYTES = 8 * 2**20
 SEQUENCES_PER_POOL = 2**32
 NUMBERS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset")
 PIECES = pa.schema({**dict.fromkeys(NUMBERS, pa.int64()), "token_ids": pa.binary()})
@@ -135,7 +136,7 @@ def pack_examples(
     prompt: str | None = None,
     max_padding: int | None = None,
     seed: int = 0,
-    pool_bytes: int = BUCKET_BYTES,
+    pool_bytes: int = POOL_BYTES,
 ) -> DataFrame:
     """One row for each piece of an example, with its place in a sequence and its `token_ids`.
 

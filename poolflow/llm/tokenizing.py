@@ -1,4 +1,8 @@
-"""Token ids of many texts, with each distinct word encoded only once."""
+"""Token ids of many texts, exactly as the `tokenizers` library gives them.
+
+In a plain byte-level BPE no token reaches over the start of a word. With such a tokenizer each
+distinct word of a batch is encoded only once, by tiktoken, which is some ten times faster.
+"""
 
 import json
 import os
@@ -8,15 +12,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from poolflow.errors import InvalidInputError
 
+TOKEN = np.dtype("<u4")
 SPACE = 0x20
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
 WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
+# How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORDS_PER_CALL = 512
-TOKEN = np.dtype("<u4")
+# tiktoken can take quadratic time on a long word, so those go to `tokenizers`.
+LONG_WORD_BYTES = 256
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -27,85 +36,114 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder, name).read_text(encoding="utf-8")
 
 
-def _stops_at_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level BPE, in which no token reaches over a word's start."""
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+class Encoder:
+    """Gives the ids of any tokenizer, without special tokens, truncation or padding."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def _encode_text(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN)
+
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The ids of each of some texts without nulls."""
+        return [self._encode_text(text) for text in texts.to_pylist()]
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    if (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE"):
+        return False
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    added = settings["added_tokens"]
     return (
-        definition["normalizer"] is None
-        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        settings["normalizer"] is None
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
-        and all(
-            token["content"].isascii()
-            and " " not in token["content"]
-            and not (token["lstrip"] or token["rstrip"])
-            for token in definition["added_tokens"]
-        )
+        and merged == sorted(set(merged))
+        and len(model["vocab"].keys() - {token["content"] for token in added}) == 256 + len(merged)
+        and not any(" " in token["content"] for token in added)
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
     )
 
 
-def _bytes_and_offsets(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+def _bytes_by_character() -> dict[int, int]:
+    """In a byte-level vocabulary, a visible byte stands for itself and the others follow 255."""
+    hidden = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
+    return dict(enumerate(hidden, start=256))
+
+
+def _bytes_and_offsets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    offsets = np.frombuffer(offsets, np.int32, texts.offset + len(texts) + 1)[texts.offset :]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-class Encoder:
-    """Gives the ids of the `tokenizers` library, without special tokens, truncation or padding."""
+class WordwiseEncoder(Encoder):
+    """Gives the same ids as `Encoder` for a plain byte-level BPE."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        self._by_words = _stops_at_spaces(settings)
+        super().__init__(definition)
+        added = {str(token): n for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        as_bytes, vocabulary = _bytes_by_character(), self._tokenizer.get_vocab()
+        ranks = {
+            token.translate(as_bytes).encode("latin-1"): vocabulary[token]
+            for token in vocabulary.keys() - added.keys()
+        }
+        self._merger = tiktoken.Encoding(
+            "words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added
+        )
 
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        added_starts = [token["content"].encode()[0] for token in settings["added_tokens"]]
+        spellings = ranks | {token.encode(): number for token, number in added.items()}
+        self._token_bytes = np.zeros(max(spellings.values()) + 1, np.int32)
+        self._token_bytes[list(spellings.values())] = list(map(len, spellings))
         self._starts_word = np.arange(256) > SPACE
-        self._starts_word[[*WIDE_SPACE_STARTS, *added_starts]] = False
-
-    def _encode_whole(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN)
+        self._starts_word[[*WIDE_SPACE_STARTS, *(token.encode()[0] for token in added)]] = False
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """For each place up to the end, whether a space and then a word follow."""
+        spaces = np.flatnonzero(data[:-1] == SPACE)
         is_start = np.zeros(len(data) + 1, bool)
-        is_start[: max(len(data) - 1, 0)] = (data[:-1] == SPACE) & self._starts_word[data[1:]]
+        is_start[spaces] = self._starts_word[data[1:][spaces]]
         return is_start
 
-    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """Encode words side by side, and tell their tokens apart by the bytes that they cover."""
         data, offsets = _bytes_and_offsets(words)
+        sizes = np.diff(offsets)
         opens_call = ~self._word_starts(data)[offsets]
-        opens_call[:-1] |= np.diff(offsets) < 2
+        opens_call[:-1] |= sizes < 2
         opens_call[::WORDS_PER_CALL] = True
-        calls = (data[start:stop].tobytes().decode() for start, stop in pairwise(offsets[opens_call]))
-        ids = np.concatenate([np.empty(0, TOKEN), *map(self._encode_whole, calls)])
-        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right")
-        return pa.LargeListArray.from_arrays(bounds, ids)
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        parts = [np.empty(0, TOKEN)]
+        for first, last in pairwise(np.flatnonzero(opens_call)):
+            text = data[offsets[first] : offsets[last]].tobytes().decode()
+            if sizes[first:last].max() > LONG_WORD_BYTES:
+                parts.append(self._encode_text(text))
+            else:
+                parts.append(self._merger.encode_to_numpy(text, allowed_special="all"))
+        ids = np.concatenate(parts)
+        ends = np.cumsum(self._token_bytes[ids], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends.searchsorted(offsets, side="right"), ids)
+
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The ids of each of some texts without nulls."""
-        if not self._by_words:
-            return [self._encode_whole(text) for text in texts.to_pylist()]
-        data, offsets = _bytes_and_offsets(texts.cast(pa.large_binary()))
+        data, offsets = _bytes_and_offsets(texts.cast(pa.string()))
         is_cut = self._word_starts(data)
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
 
         tokens = self._encode_words(words.dictionary).take(words.indices)
         ids, bounds = tokens.values.to_numpy(), tokens.offsets.to_numpy()
-        return [ids[start:stop] for start, stop in pairwise(bounds[np.searchsorted(cuts, offsets)])]
+        return [ids[start:stop] for start, stop in pairwise(bounds[cuts.searchsorted(offsets)])]
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
-    """The encoder of a definition, which a worker keeps between its tasks."""
-    return Encoder(definition)
+    """The fastest encoder for a definition, which a worker keeps between its tasks."""
+    kind = WordwiseEncoder if _is_plain_byte_level(json.loads(definition)) else Encoder
+    return kind(definition)
