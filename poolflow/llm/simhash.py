@@ -12,34 +12,52 @@ LANES, LANE_BITS = 3, 21
 BITS = LANES * LANE_BITS
 LANE_ONES = sum(1 << (lane * LANE_BITS) for lane in range(LANES))
 LANE_CAPACITY = 2**LANE_BITS - 1
+# Before that, seven words are added up in octal digits, each of which counts one hash bit.
+DIGIT_BITS, WORDS_PER_ROW = 3, 7
+DIGIT_ONES = sum(1 << bit for bit in range(0, BITS, DIGIT_BITS))
 
-PIECE_CHARS, ANCHOR_CHARS = 48, 12
+PIECE_CHARS, ANCHOR_CHARS = 48, 24
 MAX_INT = 2**31 - 1
 
 
-def _features(words: Column) -> Column:
-    """The distinct words, hashed into fewer classes if they could overflow a lane."""
-    folded = F.transform(words, lambda word: F.pmod(F.hash(word), LANE_CAPACITY).cast("string"))
-    rare_case = F.size(words) > LANE_CAPACITY
-    return F.array_distinct(F.when(rare_case, folded).otherwise(words))
+def _partial_counts(rows: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
+    """A row for every few distinct words, with their number and the ones in their hashes' bits."""
+    size, start = F.size("features"), F.col("start")
+    step = WORDS_PER_ROW * (1 + F.shiftright(size, LANE_BITS - 1))
+    listed = rows.select(*keys, F.array_distinct(words).alias("features"))
+    parts = listed.withColumn("start", F.explode(F.sequence(F.lit(0), size, step)))
+
+    hashes = {
+        f"hash{n}": F.when(start + n < size, F.xxhash64(F.get("features", start + n))).otherwise(0)
+        for n in range(WORDS_PER_ROW)
+    }
+    ones = {
+        f"ones{shift}": sum(F.shiftright(name, shift).bitwiseAND(DIGIT_ONES) for name in hashes)
+        for shift in range(DIGIT_BITS)
+    }
+    count = F.least(size - start, F.lit(WORDS_PER_ROW)).alias("count")
+    return parts.withColumns(hashes).withColumns(ones).select(*keys, count, *ones)
 
 
 def with_simhash(rows: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
     """The unique `keys` of each row that has `words`, and their `simhash` (Charikar, 2002).
 
-    Each of its 63 bits is the majority of that bit over the hashes of the distinct words.
+    Each of its 63 bits is the majority of that bit over the hashes of the distinct words. Beyond a
+    million of those, which a lane could not count, the votes are spread evenly over them.
     """
-    features = rows.select(*keys, F.explode(_features(F.col(words))).alias("feature"))
-    hashes = features.select(*keys, F.xxhash64("feature").alias("bits"))
+    voters = F.sum("count")
     # Added to a count of ones, this sets the lane's top bit exactly if they are the majority.
-    bias = (F.lit(LANE_CAPACITY // 2) - F.shiftright(F.count("*"), 1)) * LANE_ONES
+    bias = (F.lit(LANE_CAPACITY // 2) - F.shiftright(voters, 1)) * LANE_ONES
 
     def majorities(shift: int) -> Column:
-        ones = F.sum(F.shiftright("bits", shift).bitwiseAND(LANE_ONES))
+        digits = F.shiftright(f"ones{shift % DIGIT_BITS}", shift - shift % DIGIT_BITS)
+        ones = F.sum(digits.bitwiseAND(WORDS_PER_ROW * LANE_ONES))
         return F.shiftleft(F.shiftright(ones + bias, LANE_BITS - 1).bitwiseAND(LANE_ONES), shift)
 
     simhash = reduce(lambda a, b: a.bitwiseOR(b), map(majorities, range(LANE_BITS)))
-    return hashes.groupBy(*keys).agg(simhash.alias("simhash"))
+    by_row = _partial_counts(rows, keys, words).groupBy(*keys)
+    hashed = by_row.agg(simhash.alias("simhash"), voters.alias("voters"))
+    return hashed.where("voters > 0").drop("voters")
 
 
 def block_masks(blocks: int, distance: int) -> list[int]:
@@ -68,15 +86,17 @@ def _edits_by_pieces(one: Column, other: Column) -> Column:
 
     def cut_at(start: Column) -> Column:
         anchor = F.substr(one, start, F.lit(ANCHOR_CHARS))
-        match = F.position(anchor, other, F.greatest(start - step, F.lit(1)))
+        ahead = F.position(anchor, other, F.greatest(start - step, F.lit(1)))
+        match = F.when(ahead > 0, ahead).otherwise(F.position(anchor, other))
         return F.struct(start.alias("one"), F.when(start == 1, 1).otherwise(match).alias("other"))
 
     def edits(cuts: Column) -> Column:
         pieces = _pieces(one, cuts["one"]), _pieces(other, F.sort_array(cuts["other"]))
-        each = F.zip_with(*pieces, lambda left, right: F.levenshtein(left, right))
+        each = F.zip_with(*pieces, lambda a, b: F.when(a == b, 0).otherwise(F.levenshtein(a, b)))
         return F.aggregate(each, F.lit(0), lambda total, more: total + more)
 
-    cuts = F.transform(F.sequence(F.lit(1), F.greatest(F.length(one), F.lit(1)), step), cut_at)
+    last_start = F.greatest(F.length(one) - ANCHOR_CHARS, F.lit(1))
+    cuts = F.transform(F.sequence(F.lit(1), last_start, step), cut_at)
     # The array of one element binds the cuts to a name, so that they are searched only once.
     return F.transform(F.array(F.filter(cuts, lambda cut: cut["other"] > 0)), edits)[0]
 
