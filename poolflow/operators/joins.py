@@ -2,13 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 ROW_OVERHEAD_BYTES = 32
-KEY_HASH = "_key_hash"
+
+
+def unused_name(*frames: DataFrame) -> str:
+    """A name for a working column that no column of the frames has."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    return next(name for number in count() if (name := f"_work{number}") not in taken)
 
 
 def splittable_join(
@@ -20,9 +26,9 @@ def splittable_join(
     on its partitioning. An aggregate by the same key before or after it would silently rule that
     out. Joining on a hash of the keys as well, and dropping it again, keeps both conditions true.
     """
-    key_hash = F.xxhash64(*keys)
-    many, one = many.withColumn(KEY_HASH, key_hash), one.withColumn(KEY_HASH, key_hash)
-    return many.join(one, [KEY_HASH, *keys], how).drop(KEY_HASH)
+    name, key_hash = unused_name(many, one), F.xxhash64(*keys)
+    many, one = many.withColumn(name, key_hash), one.withColumn(name, key_hash)
+    return many.join(one, [name, *keys], how).drop(name)
 
 
 @dataclass(frozen=True)
