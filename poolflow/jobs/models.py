@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from poolflow.jobs.result import JobResult, finished
 from poolflow.ml import growth
 from poolflow.ml.examples import DEFAULT_HORIZON, DEFAULT_MAX_LAG, HORIZONS, LAG_DEPTHS
-from poolflow.ml.learners import DEFAULT_LEARNER
+from poolflow.ml.growth import Recipe
 from poolflow.ml.registry import ModelRegistry
 from poolflow.session import concurrently
 
@@ -22,14 +22,15 @@ def train(
     registry: ModelRegistry,
     horizon: int = DEFAULT_HORIZON,
     max_lag: int = DEFAULT_MAX_LAG,
-    learner: str = DEFAULT_LEARNER,
+    recipe: Recipe = Recipe(),
 ) -> JobResult:
     """Train and save one model with its pool dictionary. The rows are its scored examples."""
     training = growth.TrainingSet(history, [horizon], max_lag)
-    model = training.fit(horizon, max_lag, learner)
+    model = training.fit(horizon, max_lag, recipe)
     scored = model.regressor.predict(training.examples)
     rows = scored.select("pool_address", "metric_date", "split", "target", "prediction")
-    return finished("model training", rows, model_path=registry.save(model), **model.scores)
+    report = {"model_path": registry.save(model), **model.scores, **model.regressor.course}
+    return finished("model training", rows, **report)
 
 
 def train_all(
@@ -37,13 +38,13 @@ def train_all(
     registry: ModelRegistry,
     horizons: Sequence[int] = HORIZONS,
     lag_depths: Sequence[int] = LAG_DEPTHS,
-    learner: str = DEFAULT_LEARNER,
+    recipe: Recipe = Recipe(),
 ) -> JobResult:
     """Train and save a model per horizon and lag depth. The rows list all the saved models."""
     training = growth.TrainingSet(history, horizons, max(lag_depths))
 
     def train_one(horizon: int, max_lag: int) -> str:
-        return registry.save(training.fit(horizon, max_lag, learner))
+        return registry.save(training.fit(horizon, max_lag, recipe))
 
     trainings = [partial(train_one, *choice) for choice in product(horizons, lag_depths)]
     paths = concurrently(history.sparkSession, trainings)

@@ -1,6 +1,7 @@
 """Forecasts of a pool's swap count some days ahead, tested on the last fifth of the dates.
 
-Counts span several orders of magnitude, so ln(count + 1) is what is learned and what is fed in.
+Counts span several orders of magnitude, so ln(count + 1) is what is learned and what is fed in. A
+count cannot be negative, so neither is its forecast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +47,7 @@ def _forecast(
         day,
         "tx_count",
         F.col("later_count").alias("target"),
-        F.expm1("prediction").alias("prediction"),
+        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("prediction"),
     )
 
 

@@ -6,6 +6,7 @@ metrics with their fee, or the exported dataset.
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from poolflow.ml.examples import (
     with_holdout,
     with_targets,
 )
-from poolflow.ml.learners import DEFAULT_LEARNER, Regressor
+from poolflow.ml.learners import DEFAULT_LEARNER, Regressor, StopRule
 from poolflow.ml.registry import GrowthModel
 from poolflow.operators.features import newest_rows, pool_history
 from poolflow.operators.ordering import with_mean_rank
@@ -30,6 +31,17 @@ from poolflow.session import concurrently
 from poolflow.sources.scratch import materialize
 
 
+class Recipe(NamedTuple):
+    """How a model is trained: by which learner, and when it stops if not by that one's default.
+
+    `with_signals` adds the inputs of `poolflow.ml.signals` to those of the feature table.
+    """
+
+    learner: str = DEFAULT_LEARNER
+    stop: StopRule | None = None
+    with_signals: bool = False
+
+
 def _signals() -> dict[str, Column]:
     return signals.levels(F.col("tx_transform"), pool_history()) | signals.weekdays("metric_date")
 
@@ -49,10 +61,10 @@ class TrainingSet:
         labelled = with_targets(_features(history, self.dictionary, max_lag), horizons)
         self.examples = materialize(with_holdout(labelled, self.pool_count))
 
-    def fit(self, horizon: int, max_lag: int, learner: str = DEFAULT_LEARNER) -> GrowthModel:
+    def fit(self, horizon: int, max_lag: int, recipe: Recipe = Recipe()) -> GrowthModel:
         """Train one model and score it on its holdout, beside a forecast of no growth."""
         examples = self.examples.where(F.col("horizon") == horizon)
-        regressor = _fit(examples, max_lag, learner)
+        regressor = _fit(examples, max_lag, recipe)
         holdout = regressor.predict(examples.where(F.col("split") == "holdout")).agg(
             F.count("*").alias("holdout_rows"),
             F.avg(huber_loss(F.col("target"))).alias("baseline_huber"),
@@ -62,8 +74,9 @@ class TrainingSet:
         return GrowthModel(horizon, max_lag, regressor, self.dictionary, scores)
 
 
-def _fit(examples: DataFrame, max_lag: int, learner: str) -> Regressor:
-    return Regressor.fit(examples, [*model_inputs(max_lag), *_signals()], learner)
+def _fit(examples: DataFrame, max_lag: int, recipe: Recipe) -> Regressor:
+    inputs = [*model_inputs(max_lag), *(_signals() if recipe.with_signals else ())]
+    return Regressor.fit(examples, inputs, recipe.learner, recipe.stop)
 
 
 def rank_latest_day(history: DataFrame, model: GrowthModel) -> DataFrame:
@@ -103,7 +116,7 @@ def backtest(
     folds: int = 4,
     fold_dates: int = 7,
     max_lag: int = DEFAULT_MAX_LAG,
-    learner: str = DEFAULT_LEARNER,
+    recipe: Recipe = Recipe(),
 ) -> DataFrame:
     """Predict each of the last `folds` spans of dates with a model trained only on earlier ones."""
     training = TrainingSet(history, [1], max_lag)
@@ -114,7 +127,7 @@ def backtest(
         earlier = training.examples.withColumn("days_after", days_after - unseen_dates)
         known = with_holdout(earlier.where(days_after >= 0), training.pool_count)
         in_fold = earlier.where(days_after.between(-fold_dates, -1))
-        scored = _fit(known, max_lag, learner).predict(in_fold).withColumn("fold", F.lit(fold))
+        scored = _fit(known, max_lag, recipe).predict(in_fold).withColumn("fold", F.lit(fold))
         return scored.select("pool_address", "metric_date", "fold", "target", "prediction")
 
     replays = [partial(replay, fold) for fold in range(1, folds + 1)]

@@ -3,30 +3,71 @@
 Only the 'train' rows are learned from. The 'holdout' rows decide when to stop, and nothing else.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
     GBTRegressionModel,
     GBTRegressor,
     GeneralizedLinearRegression,
     GeneralizedLinearRegressionModel,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolflow.errors import InvalidInputError
 from poolflow.functions.numbers import or_zero
 from poolflow.ml.evaluation import HUBER_THRESHOLD, huber_loss
+from poolflow.sources.scratch import LoopState, observed
+
+log = logging.getLogger(__name__)
 
 DEFAULT_LEARNER = "huber"
+BOOSTED_TREES = "boosted_trees"
 RIDGE_PENALTY = 0.002
-MAX_REWEIGHTINGS = 10
-MIN_IMPROVEMENT = 0.005
-TREE_SETTINGS = {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 20}
+TREE_SETTINGS = {"maxDepth": 4, "stepSize": 0.15, "minInstancesPerNode": 20, "seed": 0}
+
+
+@dataclass(frozen=True)
+class StopRule:
+    """Training ends after `patience` rounds without a new lowest holdout loss, or `max_rounds`.
+
+    A loss is a new lowest if it is below the last by more than the share `tolerance`. The model of
+    the round with the lowest loss is kept.
+    """
+
+    patience: int = 10
+    max_rounds: int = 100
+    tolerance: float = 0.0
+
+    def __post_init__(self) -> None:
+        if min(self.patience, self.max_rounds) < 1:
+            raise InvalidInputError("the patience and the round limit must be at least 1")
+
+    def best_round(self, losses: Sequence[float]) -> int:
+        """The round, from 1, that first reached the lowest of the losses; 0 without any."""
+        best = 0
+        for number, loss in enumerate(losses, start=1):
+            if not best or loss < losses[best - 1] * (1 - self.tolerance):
+                best = number
+        return best
+
+    def rounds_due(self, losses: Sequence[float]) -> int:
+        """How many more rounds follow these losses even if none of them brings a new lowest."""
+        return min(self.best_round(losses) + self.patience, self.max_rounds) - len(losses)
+
+
+class Fit(NamedTuple):
+    """The model of the best round, and every round's mean Huber loss on the holdout."""
+
+    model: Model | None
+    losses: list[float]
 
 
 def _is_holdout() -> Column:
@@ -40,17 +81,16 @@ def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.select("*", vector.alias("features", metadata=size))
 
 
-def _error() -> Column:
-    return F.col("prediction") - F.col("target")
+def _huber_weight(error: Column) -> Column:
+    """The weight with which an example's squared loss pulls like its Huber loss at this error."""
+    return HUBER_THRESHOLD / F.greatest(F.abs(error), F.lit(HUBER_THRESHOLD))
 
 
-def _reweighted(examples: DataFrame, model: Model) -> DataFrame:
-    """Weigh the examples so that, near the model, their squared loss pulls like Huber loss."""
-    weight = HUBER_THRESHOLD / F.greatest(F.abs(_error()), F.lit(HUBER_THRESHOLD))
-    return model.transform(examples).withColumn("weight", weight).drop("prediction")
+def _holdout_loss(error: Column) -> Column:
+    return or_zero(F.avg(F.when(_is_holdout(), huber_loss(error))))
 
 
-def _least_squares(examples: DataFrame) -> Model:
+def _ridge(examples: DataFrame) -> Model:
     """Ridge regression from one pass over the rows; only the normal equations reach the solver."""
     # `LinearRegression` gives the same model, but reads the rows again for a summary.
     regression = GeneralizedLinearRegression(
@@ -59,87 +99,126 @@ def _least_squares(examples: DataFrame) -> Model:
     return regression.fit(examples.where(~_is_holdout()))
 
 
-def _huber(examples: DataFrame) -> Model:
-    """Minimise Huber loss by reweighted least squares, for as long as the holdout loss improves."""
+def _least_squares(examples: DataFrame, _stop: StopRule) -> Fit:
+    return Fit(_ridge(examples), [])
+
+
+def _huber(examples: DataFrame, stop: StopRule) -> Fit:
+    """Minimise Huber loss by least squares that each round reweighs by the last one's errors."""
+    models, losses, weighted = [], [], examples
+    error = F.col("prediction") - F.col("target")
+    while stop.rounds_due(losses):
+        models.append(_ridge(weighted))
+        scored = models[-1].transform(examples)
+        losses.append(scored.where(_is_holdout()).agg(_holdout_loss(error)).collect()[0][0])
+        weighted = scored.withColumn("weight", _huber_weight(error)).drop("prediction")
+    return Fit(models[stop.best_round(losses) - 1], losses)
 
-    def holdout_loss(model: Model) -> float:
-        scored = model.transform(examples.where(_is_holdout()))
-        return scored.agg(or_zero(F.avg(huber_loss(_error())))).collect()[0][0]
 
-    best = _least_squares(examples)
-    best_loss = holdout_loss(best)
-    for _ in range(MAX_REWEIGHTINGS):
-        model = _least_squares(_reweighted(examples, best))
-        loss = holdout_loss(model)
-        if loss >= best_loss * (1 - MIN_IMPROVEMENT):
-            return model if loss < best_loss else best
-        best, best_loss = model, loss
-    return best
+def _ensemble(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
+) -> GBTRegressionModel:
+    """One model that sums the trees. Spark offers this constructor in the JVM only."""
+    regression, as_array = spark._jvm.org.apache.spark.ml.regression, trees[0]._new_java_array
+    members = as_array([tree._java_obj for tree in trees], regression.DecisionTreeRegressionModel)
+    factors = as_array(list(weights), spark._jvm.double)
+    return GBTRegressionModel(
+        regression.GBTRegressionModel(BOOSTED_TREES, members, factors, trees[0].numFeatures)
+    )
 
 
-def _boosted_trees(examples: DataFrame) -> Model:
-    """Add regression trees for as long as the holdout loss improves.
+def _boosted_trees(examples: DataFrame, stop: StopRule) -> Fit:
+    """Add one regression tree in each round.
 
-    Spark's trees have no Huber loss, so spikes are weighed down by a linear fit beforehand.
+    Spark's booster has neither Huber loss nor patience, and cannot resume. So it is run for just
+    the rounds that are due, each time on the Huber-weighted residuals of all the trees so far.
     """
-    trees = GBTRegressor(
-        labelCol="target",
-        weightCol="weight",
-        validationIndicatorCol="is_holdout",
-        validationTol=0.0,
-        seed=0,
-        **TREE_SETTINGS,
-    )
-    weighted = _reweighted(examples, _least_squares(examples))
-    return trees.fit(weighted.withColumn("is_holdout", _is_holdout()))
+    booster = GBTRegressor(labelCol="target", weightCol="weight", **TREE_SETTINGS)
+    trees, weights, losses, state = [], [], [], LoopState()
+    while rounds := stop.rounds_due(losses):
+        weighted = examples.withColumn("weight", _huber_weight(F.col("target")))
+        grown = booster.setMaxIter(rounds).fit(weighted.where(~_is_holdout()))
+        trees, weights = trees + grown.trees, weights + grown.treeWeights
+
+        scored, steps = examples, {}
+        for number in range(len(losses), len(trees)):
+            name = f"tree{number}"
+            scored = trees[number].transform(scored).withColumnRenamed("prediction", name)
+            steps[name] = weights[number] * F.col(name)
+        residuals = [F.col("target") - total for total in accumulate(steps.values())]
+        loss_after = dict(zip(steps, map(_holdout_loss, residuals), strict=True))
+        scored, measured = observed(scored, **loss_after)
+        examples = state.replace(scored.select("features", residuals[-1].alias("target"), "split"))
+        losses += [measured.get[name] for name in steps]
+    best = stop.best_round(losses)
+    return Fit(_ensemble(examples.sparkSession, trees[:best], weights[:best]), losses)
 
 
 class Learner(NamedTuple):
-    """How to fit a kind of model, and the class that loads it again."""
+    """How to fit a kind of model, the class that loads it again, and when it stops by default."""
 
-    fit: Callable[[DataFrame], Model]
+    fit: Callable[[DataFrame, StopRule], Fit]
     model_class: type
+    stop: StopRule
+
 
+# Reweighting converges, so its first round without a gain beyond the tolerance is its last.
+CONVERGED = StopRule(patience=1, tolerance=1e-5)
 
 LEARNERS = {
-    "huber": Learner(_huber, GeneralizedLinearRegressionModel),
-    "least_squares": Learner(_least_squares, GeneralizedLinearRegressionModel),
-    "boosted_trees": Learner(_boosted_trees, GBTRegressionModel),
+    DEFAULT_LEARNER: Learner(_huber, GeneralizedLinearRegressionModel, CONVERGED),
+    "least_squares": Learner(_least_squares, GeneralizedLinearRegressionModel, CONVERGED),
+    BOOSTED_TREES: Learner(_boosted_trees, GBTRegressionModel, StopRule()),
 }
 
 
 @dataclass(frozen=True)
 class Regressor:
-    """A fitted model with its input columns. Without examples there is no model: it predicts 0."""
+    """A fitted model with its input columns. Without examples there is no model: it predicts 0.
+
+    `course` has the training's `losses`, its `best_round` and `last_round`, and whether it
+    `hit_round_limit` before its patience ran out.
+    """
 
     learner: str
     inputs: list[str]
     train_rows: int
-    target_range: list[float]
+    course: dict
     model: Model | None
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, inputs: Sequence[str], learner: str = DEFAULT_LEARNER
+        cls,
+        examples: DataFrame,
+        inputs: Sequence[str],
+        learner: str = DEFAULT_LEARNER,
+        stop: StopRule | None = None,
     ) -> "Regressor":
         """Fit one of the `LEARNERS`. The examples are read repeatedly, so materialize them."""
         if learner not in LEARNERS:
             raise InvalidInputError(f"the learner must be one of {', '.join(LEARNERS)}")
-        seen = examples.where(~_is_holdout()).agg(F.count("*"), F.min("target"), F.max("target"))
-        train_rows, *target_range = seen.collect()[0]
+        stop, train_rows = stop or LEARNERS[learner].stop, examples.where(~_is_holdout()).count()
         vectors = _with_vector(examples, inputs).select(
             "features", "target", "split", F.lit(1.0).alias("weight")
         )
-        model = LEARNERS[learner].fit(vectors) if train_rows else None
-        return cls(learner, list(inputs), train_rows, target_range, model)
+        model, losses = LEARNERS[learner].fit(vectors, stop) if train_rows else Fit(None, [])
+
+        best = stop.best_round(losses)
+        if hit_limit := len(losses) == stop.max_rounds < best + stop.patience:
+            log.warning("training ended at its limit of %d rounds", stop.max_rounds)
+        course = {
+            "losses": losses,
+            "best_round": best,
+            "last_round": len(losses),
+            "hit_round_limit": hit_limit,
+        }
+        return cls(learner, list(inputs), train_rows, course, model)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`. It stays within the targets seen, however extreme an input is."""
+        """Add the model's `prediction`, which may lie outside the targets that it has seen."""
         if self.model is None:
             return rows.withColumn("prediction", F.lit(0.0))
-        low, high = map(F.lit, self.target_range)
-        scored = self.model.transform(_with_vector(rows, self.inputs)).drop("features")
-        return scored.withColumn("prediction", F.least(F.greatest("prediction", low), high))
+        return self.model.transform(_with_vector(rows, self.inputs)).drop("features")
 
     def save(self, path: str) -> dict:
         """Save the fitted model, if any, and return the description that `load` needs with it."""
@@ -150,6 +229,6 @@ class Regressor:
     @classmethod
     def load(cls, path: str, description: dict) -> "Regressor":
         """The regressor that `save` wrote to a path."""
-        model_class = LEARNERS[description["learner"]].model_class
-        model = model_class.load(path) if description["train_rows"] else None
-        return cls(**description, model=model)
+        learner, inputs, train_rows = (description[k] for k in ("learner", "inputs", "train_rows"))
+        model = LEARNERS[learner].model_class.load(path) if train_rows else None
+        return cls(learner, inputs, train_rows, description.get("course", {}), model)

@@ -7,6 +7,7 @@ consistently and, where there is enough to learn from, beat a naive forecast on
 from functools import partial
 
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 
 from poolflow.plans.expected_sql import expected_sql
@@ -45,6 +46,16 @@ def check_training(result: DataFrame, data_dir: str, can_learn: bool) -> None:
         assert huber(held.prediction - held.target) < 0.85 * huber(held.target)
 
 
+def check_boosting(result: DataFrame, data_dir: str, can_learn: bool) -> None:
+    course = ["best_round", "last_round", "holdout_huber"]
+    check_training(result.drop(*course), data_dir, can_learn)
+    rows = result.toPandas()
+    held = rows.query("split == 'holdout'")
+    for best, last, loss in rows[course].drop_duplicates().itertuples(index=False):
+        assert last == (min(best + 10, 100) if len(held) < len(rows) else 0) >= best
+        assert loss == pytest.approx(huber(held.prediction - held.target))
+
+
 def check_catalog(result: DataFrame, data_dir: str, can_learn: bool) -> None:
     sizes = """
         SELECT horizon, unnest([7, 14]), count(*) FILTER (split = 'train'),
@@ -124,6 +135,7 @@ def check_counts(
 
 MODEL_CHECKS = {
     "growth_model_train": check_training,
+    "growth_model_boosted": check_boosting,
     "growth_model_catalog": check_catalog,
     "growth_model_predict": check_prediction,
     "top_growth_pools": check_top_pools,

@@ -10,8 +10,9 @@ from poolflow.errors import InvalidInputError, NotFoundError
 from poolflow.jobs import models
 from poolflow.jobs.nightly import run_nightly
 from poolflow.ml import count_forecasts, growth
-from poolflow.ml.examples import with_fee
-from poolflow.ml.learners import Regressor
+from poolflow.ml.examples import model_inputs, with_fee
+from poolflow.ml.growth import Recipe
+from poolflow.ml.learners import Regressor, StopRule
 from poolflow.ml.registry import ModelRegistry, load_dictionary
 from poolflow.sources.datasets import read_latest_dataset
 from poolflow.sources.tables import Tables, local_table
@@ -38,9 +39,13 @@ def training(history):
     return growth.TrainingSet(history, [1], 7)
 
 
-@pytest.mark.parametrize("learner", ["huber", "boosted_trees"])
-def test_a_trained_model_beats_no_growth_and_reloads(spark, training, out, learner):
-    model, saved = training.fit(1, 7, learner), ModelRegistry(spark, out)
+@pytest.mark.parametrize(
+    "recipe", [Recipe(), Recipe(with_signals=True), Recipe("boosted_trees", StopRule(patience=4))]
+)
+def test_a_trained_model_beats_no_growth_and_reloads(spark, training, out, recipe):
+    model, saved = training.fit(1, 7, recipe), ModelRegistry(spark, out)
+    assert (model.regressor.inputs == model_inputs(7)) != recipe.with_signals
+    assert model.scores["huber"] == pytest.approx(min(model.regressor.course["losses"]), rel=1e-4)
     scored = model.regressor.predict(training.examples)
     held = scored.where("split = 'holdout'").toPandas()
     assert model.scores["huber"] == pytest.approx(huber(held.prediction - held.target))
@@ -71,6 +76,27 @@ def test_huber_discounts_spikes_while_the_holdout_improves(spark, holdout_shift,
     assert bias == pytest.approx(0 if is_robust else 10, abs=0.2)
 
 
+def test_predictions_reach_beyond_the_targets_seen(spark):
+    rows = [(n / 10, n / 10, "train" if n < 30 else "holdout") for n in (*range(30), 40, 80)]
+    examples = local_table(spark, rows, "x double, target double, split string")
+    scored = Regressor.fit(examples, ["x"]).predict(examples.where("x > 3")).orderBy("x")
+    assert [row.prediction for row in scored.collect()] == pytest.approx([4, 8], rel=0.01)
+
+
+def test_the_stop_rule_waits_out_its_patience():
+    rule = StopRule(patience=2, max_rounds=6)
+    courses = [], [3], [3, 4], [3, 4, 3], [3, 4, 2.999], [6, 5, 4, 3, 2], [6, 5, 4, 3, 2, 1]
+    assert [rule.rounds_due(losses) for losses in courses] == [2, 2, 1, 0, 2, 1, 0]
+    assert [rule.best_round(losses) for losses in courses] == [0, 1, 1, 1, 3, 5, 6]
+
+
+def test_reaching_the_round_limit_is_reported(training, caplog):
+    model = training.fit(1, 7, Recipe("boosted_trees", StopRule(max_rounds=2))).regressor
+    assert (model.course["last_round"], model.course["hit_round_limit"]) == (2, True)
+    assert model.model.getNumTrees == model.course["best_round"]
+    assert "limit of 2 rounds" in caplog.text
+
+
 def test_retraining_leaves_other_models_and_scores_unseen_pools(
     spark, tables_of, out, stop_once_at
 ):
