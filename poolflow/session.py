@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A chain of jobs or a stream's batch has more compiled stages than the default 100.
     "spark.sql.codegen.cache.maxEntries": "3000",
+    # Listing a few hundred daily folders directly is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Addresses are ASCII, and loading ICU's case tables takes each JVM seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python line of every column expression doubles the time to build a plan.

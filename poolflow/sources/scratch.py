@@ -12,7 +12,7 @@ from contextlib import closing, contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from poolflow.errors import InvalidInputError
-from poolflow.sources.storage import ScratchFolder, Storage
+from poolflow.sources.storage import OwnFolder, Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,12 +33,14 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/poolflow/runs/{job}-{uuid.uuid4().hex}"
 
 
-def new_scratch_folder(spark: SparkSession) -> ScratchFolder:
+def new_scratch_folder(spark: SparkSession) -> OwnFolder:
     """An empty folder in the shared one, which lasts until it is closed or the application ends."""
-    return Storage(spark).new_scratch_folder(f"{shared_folder(spark)}/poolflow/scratch")
+    folder = Storage(spark).new_folder(f"{shared_folder(spark)}/poolflow/scratch")
+    folder.close_at_exit()
+    return folder
 
 
-def _write_and_read(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
@@ -65,7 +67,7 @@ class LoopState:
     """Scratch space for a table that each step of a loop replaces, holding only the latest."""
 
     def __init__(self) -> None:
-        self._folder: ScratchFolder | None = None
+        self._folder: OwnFolder | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """`materialize`, and then free the previous result, which must not be read again."""

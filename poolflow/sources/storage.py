@@ -60,6 +60,11 @@ class Storage:
                 return f"{path}/{name}"
         return None
 
+    def size_of(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def read_start(self, path: str, size: int) -> bytes:
         """Up to `size` bytes from the start of a file."""
         system, location = self._locate(path)
@@ -89,24 +94,32 @@ class Storage:
         system, marker = self._locate(f"{folder}/{SUCCESS_MARKER}")
         system.createNewFile(marker)
 
-    def new_scratch_folder(self, parent: str) -> "ScratchFolder":
-        """Make a folder with a fresh name that lasts until the application ends, at most."""
-        path = f"{parent}/{uuid.uuid4().hex}"
-        system, location = self._locate(path)
+    def new_folder(self, parent: str) -> "OwnFolder":
+        """Make a folder with a fresh name."""
+        name = uuid.uuid4().hex
+        system, location = self._locate(f"{parent}/{name}")
         system.mkdirs(location)
-        system.deleteOnExit(location)
-        return ScratchFolder(path, system, location)
+        return OwnFolder(name, f"{parent}/{name}", system, location)
 
 
-class ScratchFolder:
+class OwnFolder:
     """A folder that this run has made, and so the only kind of folder that poolflow removes."""
 
-    def __init__(self, path: str, system, location):
+    def __init__(self, name: str, path: str, system, location):
+        self.name = name
         self.path = path
         self._system = system
         self._location = location
 
+    def close_at_exit(self) -> None:
+        """Remove the folder when the application ends, unless it is closed before."""
+        self._system.deleteOnExit(self._location)
+
+    def remove_entry(self, name: str) -> None:
+        """Remove a file or folder that this run has written into the folder."""
+        self._system.delete(self._location.suffix(f"/{name}"), True)
+
     def close(self) -> None:
-        """Remove the folder now rather than at the end of the application."""
+        """Remove the folder."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)

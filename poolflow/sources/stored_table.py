@@ -4,10 +4,12 @@ Overwriting a Parquet folder loses its rows if the job stops halfway. So every c
 to a new folder, and then one small version file names the folders that make up the table. A stop
 at any point leaves the old or the new version, and a change rewrites only the partitions that it
 touches. A table takes one writer at a time.
+
+Replaced folders stay until `vacuum`, which removes only those that the same run wrote. What earlier
+runs have left is listed by `superseded_folders`, for whoever looks after the storage.
 """
 
 import json
-import uuid
 from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
@@ -17,21 +19,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from poolflow.sources.scratch import staged
-from poolflow.sources.storage import Storage
+from poolflow.sources.storage import OwnFolder, Storage
 from poolflow.sources.tables import empty_table
 
 PARTITION = "part"
 
 
 class StoredTable:
-    """A table at `root`. `partition_by` is a SQL expression with few values, such as a month."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, partition_by: str = "'all'"):
+    """A table at `root`. `partition_by` is a SQL expression with few values, such as a month.
+
+    With `sort_by`, a write gathers each partition in as few files as its size allows, and sorts
+    them by that column, so that filters on it skip most of a file.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        partition_by: str = "'all'",
+        sort_by: str | None = None,
+    ):
         self.root = root
         self._spark = spark
         self._storage = Storage(spark)
         self._schema = schema
         self._partition = F.expr(partition_by).cast("string").alias(PARTITION)
+        self._sort_by = sort_by
+        self._written: dict[OwnFolder, set[str]] = {}
 
     @property
     def version(self) -> int:
@@ -50,9 +65,11 @@ class StoredTable:
             if partitions is None or partition in partitions
             for folder in folders
         ]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._read_folders(paths)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong in."""
+        return rows.agg(F.collect_set(self._partition)).collect()[0][0]
 
     def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
         """The stored rows that share a `column` value, a day or an hour, with the given rows."""
@@ -71,16 +88,18 @@ class StoredTable:
         replaced = current if partitions is None else partitions
         folders = {name: paths for name, paths in current.items() if name not in replaced}
 
-        written = f"data/{uuid.uuid4().hex}"
         typed = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self._schema)]
-        writer = rows.select(*typed, self._partition).write.partitionBy(PARTITION)
-        writer.parquet(f"{self.root}/{written}")
-        for entry in self._storage.entries(f"{self.root}/{written}"):
-            partition = entry.name.removeprefix(f"{PARTITION}=")
-            folders.setdefault(partition, []).append(f"{written}/{entry.name}")
-
-        version_file = f"{self.root}/versions/{version + 1:010d}.json"
-        self._storage.create_text(version_file, json.dumps(folders))
+        rows = rows.select(*typed, self._partition)
+        if self._sort_by:
+            rows = rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, self._sort_by)
+        target = self._storage.new_folder(f"{self.root}/data")
+        entries = self._written.setdefault(target, set())
+        rows.write.partitionBy(PARTITION).mode("append").parquet(target.path)
+        for name, _ in self._storage.entries(target.path):
+            entries.add(name)
+            partition = name.removeprefix(f"{PARTITION}=")
+            folders.setdefault(partition, []).append(f"data/{target.name}/{name}")
+        self._storage.create_text(self._version_file(version + 1), json.dumps(folders))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any."""
@@ -108,7 +127,7 @@ class StoredTable:
             self.append(rows)
             return
         with staged(rows) as incoming:
-            if touched := incoming.agg(F.collect_set(self._partition)).collect()[0][0]:
+            if touched := self.partitions_of(incoming):
                 others = _without_keys(self.read(touched), incoming, keys)
                 self.replace(others.unionByName(incoming.select(others.columns)), touched)
 
@@ -125,16 +144,50 @@ class StoredTable:
         if scattered := [name for name, folders in self.folders().items() if len(folders) > 1]:
             self.replace(self.read(scattered), scattered)
 
+    def vacuum(self, grace_versions: int = 0) -> None:
+        """Free the folders that this object has written and that the table no longer uses.
+
+        Those of the `grace_versions` before the current one stay, for readers that are still at
+        work. No folder of a kept version is touched, so a stop in here loses nothing.
+        """
+        version = self.version
+        kept = range(max(version - grace_versions, 1), version + 1)
+        versions = (json.loads(self._storage.read_text(self._version_file(n))) for n in kept)
+        used = {folder for folders in versions for paths in folders.values() for folder in paths}
+        for target, entries in list(self._written.items()):
+            unused = {name for name in entries if f"data/{target.name}/{name}" not in used}
+            if unused == entries:
+                target.close()
+                del self._written[target]
+            else:
+                for name in unused:
+                    target.remove_entry(name)
+                entries -= unused
+
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions or stopped writers used.
 
-        They are left in place, as someone may still be reading an earlier version. While no job
-        is using the table, they can be removed.
+        While no job is using the table, they can be removed.
         """
         used = {f"{self.root}/{folder}" for paths in self.folders().values() for folder in paths}
+        return [path for path in self._all_folders() if path not in used]
+
+    def usage(self) -> tuple[int, int]:
+        """The rows and the bytes in all the table's files, superseded ones included."""
+        folders = self._all_folders()
+        return self._read_folders(folders).count(), sum(map(self._storage.size_of, folders))
+
+    def _all_folders(self) -> list[str]:
         writes = self._storage.entries(f"{self.root}/data")
-        written = (entry.path for write in writes for entry in self._storage.entries(write.path))
-        return [path for path in written if path not in used]
+        return [entry.path for write in writes for entry in self._storage.entries(write.path)]
+
+    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/versions/{version:010d}.json"
 
     def _current(self) -> tuple[int, dict[str, list[str]]]:
         versions = self._storage.entries(f"{self.root}/versions")
@@ -144,6 +197,16 @@ class StoredTable:
         return int(name.removesuffix(".json")), json.loads(self._storage.read_text(path))
 
 
+def tables_in(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
+    """The stored tables of a warehouse, route state or stream by name, for their upkeep only."""
+    storage = Storage(spark)
+    return {
+        name: StoredTable(spark, path, f"{PARTITION} string")
+        for name, path in storage.entries(folder)
+        if storage.exists(f"{path}/versions")
+    }
+
+
 def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     same_key = reduce(and_, (rows[key].eqNullSafe(others[key]) for key in keys))
     return rows.join(others, same_key, "left_anti")

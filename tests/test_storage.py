@@ -8,8 +8,8 @@ import pytest
 from poolflow import chain
 from poolflow.errors import InvalidInputError, NotFoundError
 from poolflow.sources import scratch
-from poolflow.sources.storage import Storage
-from poolflow.sources.stored_table import StoredTable
+from poolflow.sources.storage import OwnFolder, Storage
+from poolflow.sources.stored_table import StoredTable, tables_in
 from poolflow.sources.tables import Tables, local_table
 from tests.comparison import assert_rows
 
@@ -59,6 +59,46 @@ def test_the_table_survives_without_its_superseded_folders(spark, table):
     assert_rows(table.read(), [(1, "a", "old"), (2, "b", "new"), (11, None, "old")])
 
 
+def test_vacuum_frees_superseded_rows_after_their_grace(spark, table):
+    table.upsert(local_table(spark, [(1, "a", "new")], SCHEMA), ["block"])
+    rows_on_disk = []
+    for grace_versions in (1, 0, 0):
+        table.vacuum(grace_versions)
+        rows_on_disk.append(table.usage()[0])
+    assert rows_on_disk == [3, 2, 2] and table.superseded_folders() == []
+    assert_rows(table.read(), [(1, "a", "new"), (11, None, "old")])
+
+
+def test_vacuum_leaves_what_another_run_wrote(spark, table, tmp_path):
+    (first,) = table.folders()["0"]
+    later = StoredTable(spark, table.root, SCHEMA, "block div 10")
+    for value in ("second", "third"):
+        later.upsert(local_table(spark, [(1, "a", value)], SCHEMA), ["block"])
+    later.vacuum()
+    assert tables_in(spark, str(tmp_path))["out"].superseded_folders() == [f"{table.root}/{first}"]
+
+
+def test_a_stop_in_vacuum_loses_no_row(spark, table, monkeypatch):
+    def stop(folder: OwnFolder) -> None:
+        raise InterruptedError
+
+    for value in ("second", "third"):
+        table.replace(local_table(spark, [(1, "a", value)], SCHEMA), ["0"])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(OwnFolder, "close", stop)
+        table.vacuum()
+    assert_rows(table.read(), [(1, "a", "third"), (11, None, "old")])
+    table.vacuum()
+    assert table.usage()[0] == 2
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = scratch.LoopState()
+    first = state.replace(spark.range(3, numPartitions=1))
+    (file,) = (Path(uri.removeprefix("file://")) for uri in first.inputFiles())
+    assert state.replace(first.where("id > 0")).count() == 2 and not file.parent.exists()
+
+
 def test_a_stop_leaves_the_old_version(spark, table, stop_once_at):
     stop_once_at("versions")
     with pytest.raises(InterruptedError):
