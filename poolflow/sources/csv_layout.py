@@ -63,6 +63,10 @@ class CsvLayout:
         self.writer(rows, partition_by).save(path)
         return path
 
+    def write_without_rows(self, spark: SparkSession, folder: str, name: str) -> str:
+        """`write` only the header, for an output whose earlier rows no longer hold."""
+        return self.write(empty_table(spark, self.schema), folder, name)
+
 
 def read_header(storage: Storage, path: str) -> str | None:
     """The first line of a file or finished output folder; None if there is neither."""

@@ -70,6 +70,22 @@ def test_a_month_rerun_replaces_its_own_days_only(spark, tables_of, chain, out):
     assert coverage["first_missing_days"] == [str(day(offset)) for offset in (1, *range(3, 12))]
 
 
+def test_a_month_rerun_empties_a_day_whose_swap_has_moved(spark, tables_of, out):
+    logs = [v3_swap(POOL, block_on(5, 7199), tx=1), v3_swap(POOL, block_on(33, 9), tx=2)]
+    tables = tables_of(raw_logs=logs, block_headers=[made_up.header(block_on(40))])
+    for month in ("2025-01", "2025-02"):
+        stablecoin_backfill.backfill_month(tables, out, month)
+    february = part_files(out, 33)
+
+    later_head = made_up.header(block_on(41), delay_seconds=24)
+    for swaps, days in ((logs, (6, 33)), ([], (33,))):
+        later = tables_of(raw_logs=swaps, block_headers=[later_head])
+        stablecoin_backfill.backfill_month(later, out, "2025-01")
+        loaded = read_daily_files(spark, out).rows.select("swap_date")
+        assert_rows(loaded, [(day(offset),) for offset in days])
+    assert part_files(out, 33) == february
+
+
 def test_a_file_with_only_its_header_covers_its_day(spark, tmp_path):
     (tmp_path / daily_file_name(day(0))).write_text(DAILY_SWAPS.header)
     result = stablecoin_backfill.report_folder_coverage(spark, str(tmp_path), day(0), day(1))
