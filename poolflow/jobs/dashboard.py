@@ -7,15 +7,18 @@ from poolflow.ml import growth
 from poolflow.ml.examples import DEFAULT_HORIZON, DEFAULT_MAX_LAG
 from poolflow.ml.registry import ModelRegistry
 from poolflow.operators import reports
-from poolflow.sources.datasets import read_latest_dataset
+from poolflow.sources.datasets import read_latest_dataset, read_latest_history
 from poolflow.sources.scratch import materialize
 
 TOP_POOLS = 10
+POOL_DETAILS = ("pool_name", "token0_symbol", "token1_symbol", "fee_percentage", "pool_type")
 
 
 def list_pools(spark: SparkSession, export_dir: str) -> DataFrame:
     """The pools of the dataset's latest day."""
-    return reports.pool_directory(read_latest_dataset(spark, export_dir))
+    dataset = read_latest_dataset(spark, export_dir)
+    days = materialize(dataset.select("pool_address", "metric_date", "tx_count", *POOL_DETAILS))
+    return reports.pool_directory(days)
 
 
 def pool_history(spark: SparkSession, export_dir: str, address: str) -> DataFrame:
@@ -36,5 +39,5 @@ def top_growth_pools(
 ) -> DataFrame:
     """The pools with the highest predicted growth."""
     model = ModelRegistry(spark, model_dir).load(horizon, max_lag)
-    ranked = growth.rank_latest_day(read_latest_dataset(spark, export_dir), model)
+    ranked = growth.rank_latest_day(read_latest_history(spark, export_dir), model)
     return growth.top_pools(ranked, count)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from poolflow.sources.datasets import (
 )
 from poolflow.sources.pool_files import read_pool_info
 from poolflow.sources.scratch import materialize_and_measure
+from poolflow.sources.storage import Storage
 from poolflow.sources.swap_files import FILE_PREFIX, read_daily_files
 
 STABLECOIN_FEATURES_FILE = "pool_full_dataset.csv"
@@ -65,6 +67,13 @@ def split_export(
     return finished("random split", rows, pools=pool_count, **report)
 
 
+def _write_copies(rows: DataFrame, output_dir: str, dataset: str, day: date) -> list[str]:
+    """Replace the dated and the latest copy in turn, starting with one that isn't whole anyway."""
+    storage, names = Storage(rows.sparkSession), [export_name(dataset, c) for c in (day, LATEST)]
+    names.sort(key=lambda name: storage.is_complete(f"{output_dir}/{name}"))
+    return [write_dataset(rows, "metric_date", output_dir, name) for name in names]
+
+
 def export_features(
     metrics: DataFrame,
     pools: DataFrame,
@@ -72,23 +81,28 @@ def export_features(
     run_date: date | None = None,
     seed: int = splits.DEFAULT_SEED,
 ) -> JobResult:
-    """Publish the full, training and test dataset, each as a dated and as the latest copy."""
+    """Publish the full, training and test dataset, each as a dated and as the latest copy.
+
+    Once an export has finished, every dataset has a whole copy wherever a later one stops.
+    """
     dataset, report = materialize_and_measure(
         features.export_dataset(_randomly_split(metrics, pools, seed), pools, "split"),
         pools=F.count_if(F.col("day_number") == 1),
         **_split_sizes(),
     )
+    # Cached rather than materialized, because files are not read back in their order.
+    in_order = dataset.orderBy(F.desc("metric_date"), F.desc("tx_count"), "pool_address").persist()
     parts = {
-        FULL_EXPORT: dataset.orderBy(F.desc("metric_date"), F.desc("tx_count"), "pool_address"),
+        FULL_EXPORT: in_order,
         TRAINING_EXPORT: dataset.where(_is("train")),
         TEST_EXPORT: dataset.where(_is("test")),
     }
-    copies = {
-        export_name(name, copy): rows
-        for name, rows in parts.items()
-        for copy in (run_date or utc_now().date(), LATEST)
-    }
-    paths = _write_all(copies, "metric_date", output_dir)
+    day = run_date or utc_now().date()
+    writes = [partial(_write_copies, rows, output_dir, name, day) for name, rows in parts.items()]
+    try:
+        paths = sorted(chain(*concurrently(dataset.sparkSession, writes)))
+    finally:
+        in_order.unpersist()
     return finished("feature export", dataset, paths=paths, **report)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolflow.errors import InvalidInputError, NotFoundError
 from poolflow.sources.csv_layout import CsvLayout, Field, read_header
+from poolflow.sources.scratch import materialize
 from poolflow.sources.storage import Storage
 
 DATASET = CsvLayout(
@@ -74,11 +75,17 @@ def read_dataset(spark: SparkSession, path: str, date_column: str) -> DataFrame:
 def read_latest_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The full dataset of the newest daily export in a folder.
 
-    While the latest copy is being replaced, the newest finished dated copy stands in for it.
+    While the latest copy is absent or unfinished, the newest finished dated copy stands in for it.
     """
     storage, path = Storage(spark), f"{folder}/{export_name(FULL_EXPORT, LATEST)}"
-    if storage.exists(path) and not storage.is_complete(path):
+    if not storage.is_complete(path):
         dated = export_name(FULL_EXPORT, "????-??-??")
         copies = (copy for name, copy in storage.entries(folder) if fnmatchcase(name, dated))
         path = max(filter(storage.is_complete, copies), default=path)
     return read_dataset(spark, path, "metric_date")
+
+
+def read_latest_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What the growth model needs of `read_latest_dataset`, parsed once for all its readers."""
+    columns = "pool_address", "metric_date", "tx_count", "fee_percentage"
+    return materialize(read_latest_dataset(spark, folder).select(*columns))

@@ -3,6 +3,8 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from poolflow.errors import NotFoundError
 from poolflow.jobs import dashboard, datasets, views
@@ -56,6 +58,23 @@ def test_the_dashboard_reads_the_same_from_the_export(spark, odd_dir, export):
     assert history == rows_of(pool_history(spark, odd_dir)) == sorted(history)
 
 
+def test_a_whole_dataset_is_left_wherever_exports_stop(spark, tables_of, out, monkeypatch):
+    tables = tables_of(daily_metrics=[metric(PRICE_POOL, 0, 4)], pools=[stored_pool(PRICE_POOL)])
+    write_dataset = datasets.write_dataset
+    datasets.export_features(tables.daily_metrics, tables.pools, out, day(0))
+    for copy in ("latest", "2025-01-01"):
+
+        def write_or_stop(rows, date_column, folder, name, failing=f"pool_dataset_{copy}.csv"):
+            if name == failing:
+                rows = rows.withColumn("fee", F.raise_error("pool_address").cast("int"))
+            return write_dataset(rows, date_column, folder, name)
+
+        monkeypatch.setattr(datasets, "write_dataset", write_or_stop)
+        with pytest.raises(PySparkException):
+            datasets.export_features(tables.daily_metrics, tables.pools, out, day(0))
+        assert dashboard.list_pools(spark, out).first().tx_count == 4
+
+
 def test_the_dashboard_names_what_is_missing(spark, export, out):
     with pytest.raises(NotFoundError, match="was not found"):
         dashboard.pool_history(spark, export[0], mixed_case(PRICE_POOL))
