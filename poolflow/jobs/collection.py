@@ -1,6 +1,6 @@
 """Jobs that bring the warehouse up to date with the raw logs."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 
 from poolflow.chain import ALL_BLOCKS, BlockRange
 from poolflow.days import utc_now
-from poolflow.errors import InvalidInputError
 from poolflow.functions.numbers import or_zero
 from poolflow.jobs.result import JobResult, finished
 from poolflow.operators import features, logs, metrics, pools
-from poolflow.operators.blocks import blocks_of_days, whole_days_of, with_block_time
-from poolflow.operators.joins import Dimension
+from poolflow.operators.blocks import blocks_of_days, whole_days_of
 from poolflow.operators.merging import merge
 from poolflow.operators.metrics import COUNTS, METRIC_KEY
 from poolflow.session import concurrently
 from poolflow.sources.scratch import materialize, materialize_and_measure
 from poolflow.sources.tables import Tables
-from poolflow.sources.warehouse import Warehouse
-
-RETENTION_DAYS = 90
+from poolflow.sources.warehouse import QUARANTINE_PARTITION_BLOCKS, Warehouse
 
 
 def _count_pool_days(tables: Tables, blocks: BlockRange) -> DataFrame:
@@ -108,11 +104,14 @@ def quarantine_logs(
 ) -> JobResult:
     """Keep the swap logs that collection skips, as they came and with the reason.
 
-    The block range is checked afresh, so a log leaves the table once its header has arrived.
+    The block range is checked afresh, so a log leaves the table once its header has arrived. Only
+    the partitions of that range are rewritten.
     """
     rejected = logs.rejected_v3_logs(*tables.logs_and_headers(blocks), tables.config)
-    other_blocks = warehouse.quarantine.read().where(~blocks.holds())
-    warehouse.quarantine.replace(other_blocks.unionByName(rejected))
+    first, last = (end // QUARANTINE_PARTITION_BLOCKS for end in (blocks.first, blocks.last))
+    touched = [name for name in warehouse.quarantine.folders() if first <= int(name) <= last]
+    other_blocks = warehouse.quarantine.read(touched).where(~blocks.holds())
+    warehouse.quarantine.replace(other_blocks.unionByName(rejected), touched)
     quarantined = warehouse.quarantine.read()
     reasons = dict(quarantined.groupBy("reason").count().collect())
     return finished("quarantine", quarantined.drop("topics", "payload"), reasons=reasons)
@@ -121,18 +120,29 @@ def quarantine_logs(
 def refresh_features(
     tables: Tables, warehouse: Warehouse, blocks: BlockRange = ALL_BLOCKS
 ) -> JobResult:
-    """Recount the days that a block range touches and rewrite the feature rows that they affect."""
-    tables, table = warehouse.laid_over(tables), warehouse.pool_features
-    table.create_if_absent(features.with_analyst_features(tables.daily_metrics))
-    history = table.read()
+    """Recount the days that a block range touches and rewrite the feature rows that are affected.
 
+    The recount goes into the stored metrics, which are the only history. Any other count that the
+    feature table lacks or has differently is a change too, so the table always equals a rebuild,
+    whichever refreshes were skipped or stopped.
+    """
+    tables, table = warehouse.laid_over(tables), warehouse.pool_features
     blocks = whole_days_of(tables.block_headers, blocks)
-    counts = metrics.daily_counts(
-        logs.dated_v3_swaps(*tables.logs_and_headers(blocks), tables.config)
-    )
-    changes = materialize(counts.join(tables.pools.select("pool_address"), "pool_address"))
+    swaps = logs.dated_v3_swaps(*tables.logs_and_headers(blocks), tables.config, *logs.SWAP_USERS)
+    counts = metrics.daily_metrics(swaps).join(tables.pools, "pool_address", "left_semi")
+    steps = [
+        partial(materialize, counts.withColumn("updated_at", F.lit(utc_now()))),
+        partial(warehouse.daily_metrics.create_if_absent, tables.daily_metrics),
+        partial(table.create_if_absent, features.with_analyst_features(tables.daily_metrics)),
+    ]
+    recounted, *_ = concurrently(tables.spark, steps)
+    warehouse.daily_metrics.upsert(recounted, METRIC_KEY)
+
+    history, stored, count = warehouse.daily_metrics.read(), table.read(), [*METRIC_KEY, "tx_count"]
+    missed = history.join(stored, count, "left_anti")
+    changed = missed.select(*METRIC_KEY).union(recounted.select(*METRIC_KEY))
     affected, report = materialize_and_measure(
-        features.affected_features(history, changes).select(history.columns),
+        features.affected_features(history, changed).select(stored.columns),
         refreshed_rows=F.count("*"),
     )
     table.upsert(affected, METRIC_KEY)
@@ -145,46 +155,3 @@ def reconcile_metrics(tables: Tables) -> DataFrame:
     overlap = blocks_of_days(tables.block_headers, stored_days)
     swaps = logs.dated_v3_swaps(*tables.logs_and_headers(overlap), tables.config)
     return metrics.reconcile(tables.daily_metrics, materialize(metrics.daily_counts(swaps)))
-
-
-def load_swaps(tables: Tables, warehouse: Warehouse, blocks: BlockRange = ALL_BLOCKS) -> JobResult:
-    """Add the dated swaps of known pools to the swap table, one per transaction and pool.
-
-    Stored rows always win and are never rewritten. The rows are the table after the load.
-    """
-    warehouse.swaps.create_if_absent(tables.stored_swaps)
-    stored = warehouse.swaps.read()
-    last_id = stored.agg(or_zero(F.max("swap_id"))).collect()[0][0]
-
-    raw_logs, headers = tables.logs_and_headers(blocks)
-    swaps = logs.decode_v3(raw_logs, tables.config, *logs.SWAP_USERS, "amount0", "amount1")
-    known = Dimension.measure(warehouse.laid_over(tables).pools.select("pool_address"))
-    incoming = known.join(with_block_time(swaps, headers, "inner"), "pool_address")
-    new = logs.first_swap_per_transaction(incoming).join(
-        stored, ["tx_hash", "pool_address"], "left_anti"
-    )
-    numbered = new.withColumn("swap_id", F.monotonically_increasing_id() + (last_id + 1))
-    warehouse.swaps.append(logs.with_decimal_text(numbered))
-
-    loaded, is_inserted = warehouse.swaps.read(), F.col("swap_id") > last_id
-    rows = loaded.select(
-        "tx_hash",
-        "pool_address",
-        "block_number",
-        "block_time",
-        *logs.SWAP_USERS,
-        "amount0",
-        "amount1",
-        F.when(is_inserted, "inserted").otherwise("kept").alias("action"),
-    )
-    return finished("swap load", rows, inserted=loaded.where(is_inserted).count())
-
-
-def expire_swaps(
-    warehouse: Warehouse, now: datetime | None = None, days: int = RETENTION_DAYS
-) -> JobResult:
-    """Delete the stored swaps that are more than `days` times 24 hours older than `now`."""
-    if days < 0:
-        raise InvalidInputError("the days to keep can't be negative")
-    deleted = warehouse.swaps.delete_below("block_time", (now or utc_now()) - timedelta(days=days))
-    return finished("swap retention", warehouse.swaps.read(), deleted=deleted)

@@ -19,6 +19,11 @@ MICROS = 1_000_000
 HEADER_BYTES = 16
 
 
+def from_micros(micros: int | None) -> datetime | None:
+    """A time that was collected as `unix_micros`, and so in no time zone, in UTC."""
+    return None if micros is None else EPOCH + timedelta(microseconds=micros)
+
+
 def _head_row(headers: DataFrame) -> DataFrame:
     return headers.agg(
         F.max("block_number").alias("block"),
@@ -29,13 +34,12 @@ def _head_row(headers: DataFrame) -> DataFrame:
 def chain_head(headers: DataFrame) -> Head | None:
     """The newest block that has a header; None if there are no headers."""
     block, micros = _head_row(headers).collect()[0]
-    return None if block is None else Head(block, EPOCH + timedelta(microseconds=micros))
+    return None if block is None else Head(block, from_micros(micros))
 
 
 def latest_block_time(rows: DataFrame) -> datetime | None:
     """The greatest `block_time` of some rows, in UTC; None if there are no rows."""
-    micros = rows.agg(F.unix_micros(F.max("block_time"))).collect()[0][0]
-    return None if micros is None else EPOCH + timedelta(microseconds=micros)
+    return from_micros(rows.agg(F.unix_micros(F.max("block_time"))).collect()[0][0])
 
 
 def with_block_time(logs: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:

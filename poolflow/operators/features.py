@@ -175,23 +175,11 @@ def recent_stats(metrics: DataFrame, rows: int = WEEK, address: str | None = Non
     return newest.select(*METRIC_KEY, *COUNTS, *ROLLING_STATS)
 
 
-def affected_features(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The analysts' features that changed counts affect: each pool's from its first change on."""
-    counts = (*METRIC_KEY, "tx_count")
-    changed_pools = changes.select("pool_address").distinct()
-    old = history.join(changed_pools, "pool_address", "left_semi").select(*counts, F.lit(False))
-    both = old.union(changes.select(*counts, F.lit(True))).toDF(*counts, "_changed")
-
-    # A changed day follows the row that it replaces, so one sort serves the merge and the features.
-    old_then_new = Window.partitionBy("pool_address").orderBy("metric_date", "_changed")
-    is_replaced = F.lead("metric_date").over(old_then_new).eqNullSafe(F.col("metric_date"))
-    merged = both.withColumn("_replaced", is_replaced).where(~F.col("_replaced"))
-    return (
-        with_analyst_features(merged)
-        .withColumn("_affected", F.max("_changed").over(_so_far(pool_history())))
-        .where("_affected")
-        .drop("_changed", "_replaced", "_affected")
-    )
+def affected_features(history: DataFrame, changed_days: DataFrame) -> DataFrame:
+    """The analysts' features that changed days affect: each pool's from its first change on."""
+    firsts = changed_days.groupBy("pool_address").agg(F.min("metric_date").alias("_first_change"))
+    features = with_analyst_features(history.join(firsts, "pool_address"))
+    return features.where(F.col("metric_date") >= F.col("_first_change")).drop("_first_change")
 
 
 def _with_dataset_basics(days: DataFrame, date_column: str) -> DataFrame:

@@ -9,6 +9,8 @@ from poolflow.chain import BlockRange, ChainConfig
 from poolflow.functions import words
 from poolflow.functions.dates import utc_day
 from poolflow.operators.blocks import with_block_day, with_block_time
+from poolflow.operators.joins import Dimension
+from poolflow.sources.scratch import materialize
 
 LOG_KEY = ("tx_hash", "log_index")
 SWAP_USERS = ("sender", "recipient")
@@ -148,17 +150,23 @@ def with_decimal_text(swaps: DataFrame) -> DataFrame:
 
 
 def rejected_v3_logs(logs: DataFrame, headers: DataFrame, config: ChainConfig) -> DataFrame:
-    """The V3 swap logs that `dated_v3_swaps` leaves out, each with the first check it fails."""
+    """The V3 swap logs that `dated_v3_swaps` leaves out, each with the first check it fails.
+
+    The few blocks without a header are found from block numbers alone, so that no payload has to
+    meet the headers in a join.
+    """
+    undated = logs.select("block_number").distinct().join(headers, "block_number", "left_anti")
+    undated = Dimension.measure(materialize(undated.withColumn("undated", F.lit(True))))
     shape, payload = SHAPES["v3_swap"], F.col("payload")
     flaw = (
         F.when((F.size("topics") < shape.topics) | ~_topics_are_words(), "bad_topics")
         .when(payload.isNull(), "no_payload")
         .when(~words.is_whole_words(payload), "bad_payload")
         .when(~words.has_words(payload, shape.words), "short_payload")
-        .when(F.col("block_time").isNull(), "no_header")
+        .when(F.col("undated"), "no_header")
     )
     return (
-        with_block_time(logs.where(is_event(config, "v3_swap")), headers)
+        undated.join(logs.where(is_event(config, "v3_swap")), "block_number", "left")
         .select(*_swap_columns(), flaw.alias("reason"), "topics", "payload")
         .where(F.col("reason").isNotNull())
         .distinct()

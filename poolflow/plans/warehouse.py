@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolflow.jobs import collection
+from poolflow.jobs import collection, swap_table
 from poolflow.jobs import pools as pool_jobs
 from poolflow.operators import blocks, constraints
 from poolflow.sources.scratch import new_run_folder
@@ -41,14 +41,19 @@ def upsert_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_stored_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swap table after the logs' swaps have been added to it."""
-    return collection.load_swaps(Tables(spark, data_dir), _new_warehouse(spark)).rows
+    return swap_table.load_swaps(Tables(spark, data_dir), _new_warehouse(spark)).rows
 
 
 def swap_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swap table after dropping what is over 90 days older than its newest swap."""
     swaps, warehouse = Tables(spark, data_dir).stored_swaps, _new_warehouse(spark)
     warehouse.swaps.create_if_absent(swaps)
-    return collection.expire_swaps(warehouse, blocks.latest_block_time(swaps)).rows
+    return swap_table.expire_swaps(warehouse, blocks.latest_block_time(swaps)).rows
+
+
+def swap_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading and expiring swaps month by month does to the swap table and to its files."""
+    return swap_table.keep_up_swaps(Tables(spark, data_dir), _new_warehouse(spark)).rows
 
 
 def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from poolflow.chain import BLOCKS_PER_DAY
 from poolflow.sources.schemas import INPUT_SCHEMAS
 from poolflow.sources.stored_table import StoredTable
 from poolflow.sources.tables import Tables
@@ -14,6 +15,7 @@ COLLECTION_RUNS_SCHEMA = """
 QUARANTINE_SCHEMA = """
     tx_hash string, log_index int, block_number bigint, pool_address string, reason string,
     topics array<string>, payload string"""
+QUARANTINE_PARTITION_BLOCKS = 7 * BLOCKS_PER_DAY
 
 POOL_FEATURES_SCHEMA = """
     pool_address string, metric_date date, tx_count bigint, tx_count_7d_avg double,
@@ -41,7 +43,8 @@ class Warehouse:
             spark, f"{root}/pool_features", POOL_FEATURES_SCHEMA, metric_month
         )
         self.collection_runs = StoredTable(spark, f"{root}/collection_runs", COLLECTION_RUNS_SCHEMA)
-        self.quarantine = StoredTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+        block_week = f"block_number div {QUARANTINE_PARTITION_BLOCKS}"
+        self.quarantine = StoredTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, block_week)
 
     def tables(self) -> dict[str, StoredTable]:
         """Every table under its name."""

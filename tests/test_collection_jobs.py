@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from poolflow.chain import NO_BLOCKS, BlockRange
-from poolflow.jobs import collection, pools
+from poolflow.jobs import collection, pools, swap_table
 from poolflow.operators.features import with_analyst_features
 from poolflow.sources.tables import Tables
 from poolflow.sources.warehouse import Warehouse
@@ -107,6 +107,34 @@ def test_the_quarantine_keeps_raw_logs_until_they_pass(tables, warehouse):
     assert result.report == {"reasons": {"bad_payload": 1}}
 
 
+def test_the_quarantine_rewrites_only_its_own_range(tables_of, warehouse):
+    tables = tables_of(raw_logs=[v3_swap(STORED, block_on(d), tx=d) for d in (0, 60)])
+    collection.quarantine_logs(tables, warehouse)
+    before = warehouse.quarantine.folders()
+    result = collection.quarantine_logs(tables, warehouse, BlockRange(block_on(60), block_on(61)))
+    after = warehouse.quarantine.folders()
+    assert [after[name] == before[name] for name in sorted(before)] == [True, False]
+    assert result.report == {"reasons": {"no_header": 2}}
+
+
+def test_a_skipped_refresh_is_made_up_for(tables_of, warehouse):
+    swaps = [(STORED, 0), (STORED, 1), (STORED, 1), (NEW, 1), (STORED, 2)]
+    logs = [v3_swap(pool, block_on(offset), tx) for tx, (pool, offset) in enumerate(swaps)]
+    tables = tables_of(
+        raw_logs=logs,
+        block_headers=made_up.headers_of(logs),
+        pool_contracts=[contract(STORED), contract(NEW)],
+    )
+    for offset in range(3):
+        blocks = BlockRange(block_on(offset), block_on(offset))
+        collection.collect_daily_metrics(tables, warehouse, blocks)
+        if offset != 1:
+            collection.refresh_features(tables, warehouse, blocks)
+    stored = warehouse.pool_features.read()
+    assert_same(with_analyst_features(warehouse.daily_metrics.read()), stored)
+    assert sorted(row.tx_count_cumulative for row in stored.collect()) == [1, 1, 3, 4]
+
+
 def test_refreshes_in_any_order_equal_a_full_rebuild(tables_of, warehouse):
     counts = {offset: offset + 40 for offset in range(-35, 6, 2)}
     logs = [v3_swap(STORED, block_on(offset), tx) for tx, offset in enumerate([0, 3, 3, 9])]
@@ -129,8 +157,8 @@ def test_refreshes_in_any_order_equal_a_full_rebuild(tables_of, warehouse):
 def test_loading_swaps_again_after_a_stop_doubles_nothing(tables, warehouse, stop_once_at):
     stop_once_at("swaps/versions/0000000002")
     with pytest.raises(InterruptedError):
-        collection.load_swaps(tables, warehouse)
-    assert [collection.load_swaps(tables, warehouse).report["inserted"] for _ in "12"] == [1, 0]
+        swap_table.load_swaps(tables, warehouse)
+    assert [swap_table.load_swaps(tables, warehouse).report["inserted"] for _ in "12"] == [1, 0]
     first_of_its_transaction = (STORED, address(2), "-5")
     stored = warehouse.swaps.read().select("pool_address", "sender", "amount1")
     assert_rows(stored, [first_of_its_transaction])
@@ -140,11 +168,39 @@ def test_retention_reports_deletions_once(tables_of, warehouse):
     ages = [timedelta(days=30), timedelta(days=30, microseconds=1), timedelta(days=400)]
     swaps = [{"swap_id": n, "block_time": RUN_TIME - age} for n, age in enumerate(ages)]
     warehouse.swaps.replace(tables_of(stored_swaps=swaps).stored_swaps)
-    reports = [collection.expire_swaps(warehouse, RUN_TIME, days=30).report for _ in range(2)]
+    reports = [swap_table.expire_swaps(warehouse, RUN_TIME, days=30).report for _ in range(2)]
     assert reports == [{"deleted": 2}, {"deleted": 0}]
     assert_rows(warehouse.swaps.read().select("swap_id"), [(0,)])
 
 
+def test_monthly_upkeep_leaves_only_live_rows_on_disk(tables_of, warehouse):
+    def time_on(offset: int) -> datetime:
+        return made_up.header(block_on(offset))["block_time"]
+
+    # Transactions 1 and 4 are stored under other blocks; 4 has expired when it comes again.
+    logs = [v3_swap(STORED, block_on(d), tx) for tx, d in enumerate([3, 20, 40, 100, 101])]
+    stored = [
+        {"swap_id": tx, "tx_hash": made_up.tx_hash(tx), "pool_address": STORED, "block_time": time}
+        for tx, time in [(1, time_on(-60)), (4, time_on(-80))]
+    ]
+    tables = tables_of(
+        raw_logs=logs,
+        block_headers=made_up.headers_of(logs),
+        pools=[made_up.stored_pool(STORED)],
+        stored_swaps=stored,
+    )
+    runs = swap_table.keep_up_swaps(tables, warehouse).rows
+    assert_rows(
+        runs.where("bytes_on_disk > 0").drop("bytes_on_disk"),
+        [
+            ("2025-01", time_on(20), 1, 1, 1, 2, time_on(-60), 2),
+            ("2025-02", time_on(40), 1, 0, 1, 2, time_on(3), 2),
+            ("2025-04", time_on(101), 2, 0, 1, 3, time_on(40), 3),
+        ],
+    )
+    assert warehouse.swaps.superseded_folders() == []
+
+
 def test_upserted_pools_keep_their_creation_time(tables, warehouse):
     later = RUN_TIME + timedelta(days=1)
     first = pools.upsert_pools(tables, warehouse, RUN_TIME)
