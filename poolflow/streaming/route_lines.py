@@ -50,7 +50,7 @@ def keep_sliding_activity(tables: Tables, folder: str, pace: Pace = CATCH_UP) ->
             windows = route_log.sliding_activity(hours.read().where(in_reach))
             table.upsert(windows.join(touched, "window_start", "left_semi"), WINDOW_KEY)
 
-    return TableStream(start(lines, folder, recount, pace), table)
+    return start(lines, folder, recount, pace, landed, hours, table)
 
 
 def keep_token_graph(
@@ -75,4 +75,4 @@ def keep_token_graph(
         with staged(token_graph.pair_counts(kept.read())) as pairs:
             table.replace(token_graph.edges(pairs))
 
-    return TableStream(start(lines, folder, publish, pace), table)
+    return start(lines, folder, publish, pace, kept, table)

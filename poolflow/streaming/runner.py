@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from poolflow.sources.stored_table import StoredTable
 
+# A reader of a stream's table has this many further commits' time before its files may go.
+GRACE_VERSIONS = 4
+
 
 class Pace(NamedTuple):
     """How often to run a batch, as in '1 hour', and how many input files it may take."""
@@ -33,14 +36,29 @@ class TableStream(NamedTuple):
 
 
 def start(
-    rows: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], None], pace: Pace
-) -> StreamingQuery:
-    """Start a stream. Its progress is kept beside its tables, as neither is of use alone."""
+    rows: DataFrame,
+    folder: str,
+    on_batch: Callable[[DataFrame, int], None],
+    pace: Pace,
+    *tables: StoredTable,
+) -> TableStream:
+    """Start a stream that writes some tables, the last being its result.
+
+    Its progress is kept beside them, as neither is of use alone. Each batch ends by freeing what
+    the stream has superseded, so its storage doesn't grow with the number of batches.
+    """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        on_batch(batch, batch_id)
+        for table in tables:
+            table.vacuum(GRACE_VERSIONS)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return (
+    query = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/progress")
-        .foreachBatch(on_batch)
+        .foreachBatch(run_batch)
         .trigger(**trigger)
         .start()
     )
+    return TableStream(query, tables[-1])

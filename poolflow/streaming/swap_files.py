@@ -42,4 +42,4 @@ def keep_file_metrics(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> Tab
             table.upsert(changed, FILE_DAY_KEY)
 
     rows = tables.stream("swap_files", pace.files_per_batch).dropna(subset=FILE_DAY_KEY)
-    return TableStream(start(rows, folder, recount, pace), table)
+    return start(rows, folder, recount, pace, landed, table)

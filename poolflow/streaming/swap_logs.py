@@ -1,5 +1,7 @@
 """Streams of raw logs: landed swaps, daily metrics, new pools and pool state."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,11 @@ from poolflow.chain import BLOCKS_PER_DAY
 from poolflow.days import utc_now
 from poolflow.functions import prices, words
 from poolflow.operators import logs, metrics, pools
-from poolflow.operators.blocks import with_block_day, with_block_time
+from poolflow.operators.blocks import with_block_time
+from poolflow.operators.joins import Dimension
 from poolflow.operators.merging import merge
 from poolflow.operators.metrics import METRIC_KEY
+from poolflow.session import concurrently
 from poolflow.sources.schemas import INPUT_SCHEMAS
 from poolflow.sources.scratch import staged
 from poolflow.sources.stored_table import StoredTable
@@ -29,7 +33,6 @@ POOL_STATE_SCHEMA = """
     pool_address string, block_number bigint, log_index int, sqrt_price_x96 string,
     liquidity string, tick int, raw_price double"""
 
-BLOCKS_PER_PARTITION = 30 * BLOCKS_PER_DAY
 # A repeat is a copy and has the same block, so the block leads the key: it narrows the search.
 LANDING_KEY = ("block_number", *logs.LOG_KEY)
 
@@ -46,34 +49,41 @@ def _headers_for(batch: DataFrame, tables: Tables) -> DataFrame:
 
 def land_swaps(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
     """Append every V3 swap to a table once, however often and late it is delivered."""
-    config, partition = tables.config, f"block_number div {BLOCKS_PER_PARTITION}"
-    table = StoredTable(tables.spark, f"{folder}/swaps", SWAPS_SCHEMA, partition)
+    config, partition = tables.config, f"block_number div {BLOCKS_PER_DAY}"
+    table = StoredTable(tables.spark, f"{folder}/swaps", SWAPS_SCHEMA, partition, "block_number")
 
     def land(batch: DataFrame, _batch_id: int) -> None:
         swaps = logs.v3_swaps(batch, config, *logs.SWAP_USERS)
         table.insert_missing(with_block_time(swaps, _headers_for(batch, tables)), LANDING_KEY)
 
-    return TableStream(start(_raw_logs(tables, pace), folder, land, pace), table)
+    return start(_raw_logs(tables, pace), folder, land, pace, table)
 
 
 def keep_daily_metrics(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
     """Keep exact swap and user counts per pool and day.
 
-    Distinct users can't be added up, so the days of a batch are recounted from landed swaps.
+    Distinct users can't be added up, so the pool-days of a batch's swaps are recounted from the
+    landed swaps of those days.
     """
-    config, month = tables.config, by_month("metric_date")
-    landed = StoredTable(tables.spark, f"{folder}/swaps", DATED_SWAPS_SCHEMA, month)
-    table = StoredTable(tables.spark, f"{folder}/daily_metrics", METRICS_SCHEMA, month)
+    spark, config = tables.spark, tables.config
+    landed = StoredTable(
+        spark, f"{folder}/swaps", DATED_SWAPS_SCHEMA, "metric_date", sort_by="block_number"
+    )
+    table = StoredTable(spark, f"{folder}/daily_metrics", METRICS_SCHEMA, by_month("metric_date"))
 
     def recount(batch: DataFrame, _batch_id: int) -> None:
-        headers = _headers_for(batch, tables)
-        swaps = logs.dated_v3_swaps(batch, headers, config, *logs.SWAP_USERS)
-        landed.insert_missing(swaps, LANDING_KEY)
-        # The days come from the whole batch: after a stop, its swaps may have landed already.
-        days = with_block_day(batch.select("block_number").distinct(), headers)
-        table.upsert(metrics.daily_metrics(landed.read_matching(days, "metric_date")), METRIC_KEY)
+        dated = logs.dated_v3_swaps(batch, _headers_for(batch, tables), config, *logs.SWAP_USERS)
+        with staged(dated) as swaps:
+            # The keys come from the whole batch: after a stop, its swaps may have landed already.
+            earlier = landed.read_matching(swaps, "metric_date")
+            key = F.struct(*METRIC_KEY).alias("pool_day")
+            changed = Dimension.measure(swaps.select(key).distinct())
+            earlier = changed.join(earlier.select("*", key), "pool_day", "left_semi")
+            counts = metrics.daily_metrics(earlier.drop("pool_day").unionByName(swaps).distinct())
+            land = partial(landed.insert_missing, swaps, LANDING_KEY)
+            concurrently(batch.sparkSession, [land, partial(table.upsert, counts, METRIC_KEY)])
 
-    return TableStream(start(_raw_logs(tables, pace), folder, recount, pace), table)
+    return start(_raw_logs(tables, pace), folder, recount, pace, landed, table)
 
 
 def detect_new_pools(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
@@ -93,7 +103,7 @@ def detect_new_pools(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> Tabl
             incoming = pools.stamped(classified.join(unknown, "pool_address"), utc_now())
             table.replace(merge(table.read(), incoming, ["pool_address"], ["first_block"]))
 
-    return TableStream(start(first_blocks, folder, register, pace), table)
+    return start(first_blocks, folder, register, pace, table)
 
 
 def keep_pool_state(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
@@ -108,4 +118,4 @@ def keep_pool_state(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> Table
         price = prices.raw_price(words.to_double(F.col("sqrt_price_x96")))
         table.upsert(logs.with_decimal_text(batch.withColumn("raw_price", price)), ["pool_address"])
 
-    return TableStream(start(states, folder, store, pace), table)
+    return start(states, folder, store, pace, table)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from poolflow.plans.expected_sql import expected_sql
 from poolflow.sources.route_files import SHORT_ROUTE_LOG
 from poolflow.sources.stored_table import StoredTable
-from poolflow.streaming import route_lines, swap_files, swap_logs
+from poolflow.streaming import route_lines, runner, swap_files, swap_logs
 from poolflow.streaming.runner import Pace
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_rows, connect
@@ -49,6 +49,30 @@ def test_a_stream_resumes_after_a_stop(
     assert_matches_sql(result.select(columns), expected_sql(query), tables.data_dir)
 
 
+def test_a_late_swap_recounts_only_its_own_pool_day(tables_of, out, monkeypatch):
+    pools, blocks = [made_up.address(n) for n in (1, 2)], [made_up.block_on(d) for d in (0, 1, 70)]
+    logs = [made_up.v3_swap(pool, b, tx=b, index=n) for n, pool in enumerate(pools) for b in blocks]
+    tables = tables_of(raw_logs=logs, block_headers=made_up.headers_of(logs))
+    swap_logs.keep_daily_metrics(tables, out).result()
+
+    written = []
+    monkeypatch.setattr(StoredTable, "upsert", lambda _, rows, keys: written.extend(rows.collect()))
+    late = made_up.v3_swap(pools[0], blocks[0], tx=1)
+    unrelated = made_up.log(None, pools[1], blocks[1], tx=2)
+    made_up.add_file(tables.data_dir, "raw_logs", [late, unrelated])
+    swap_logs.keep_daily_metrics(tables, out).result()
+    assert [row[:3] for row in written] == [(pools[0], made_up.day(0), 2)]
+
+
+def test_a_stream_frees_the_versions_that_it_supersedes(tables_of, out, monkeypatch):
+    monkeypatch.setattr(runner, "GRACE_VERSIONS", 1)
+    tables = tables_of()
+    for block in range(4):
+        made_up.add_file(tables.data_dir, "raw_logs", [made_up.v3_swap("0xa", block, tx=block)])
+    stream = swap_logs.keep_pool_state(tables, out, Pace(files_per_batch=1))
+    assert (stream.result().count(), stream.table.usage()[0]) == (1, 2)
+
+
 def test_the_graph_stream_forgets_what_leaves_the_week(spark, tables_of, out):
     old = made_up.route_line(1, "old", "a", "b", 100_000)
     tables = tables_of(route_lines=made_up.route_lines([old]))
