@@ -1,44 +1,36 @@
-"""Jobs that keep the route logs and publish token graphs."""
-
-from datetime import date
-from functools import partial
+"""Jobs that write one route log or token graph. Their hourly upkeep is in `rolling_graphs`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolflow.chain import ALL_BLOCKS, BlockRange
-from poolflow.days import utc_now
-from poolflow.functions.numbers import or_zero
 from poolflow.jobs.result import JobResult, finished, stopped
 from poolflow.operators import route_log, routing, token_graph
 from poolflow.operators.route_log import FRAMES
-from poolflow.session import concurrently
 from poolflow.sources.route_files import ROUTE_LOG, TOKEN_GRAPH, write_route_log
 from poolflow.sources.scratch import materialize, materialize_and_measure
-from poolflow.sources.stored_table import StoredTable
+from poolflow.sources.storage import Storage
 from poolflow.sources.tables import Tables
 
 LOG_FILE = "route_log.csv"
 GRAPH_FILE = "token_graph.csv"
 GRAPH_ARCHIVE = "daily_token_graphs"
-SNAPSHOT_FRAME = "1D"
-
-FRAME_LOG_SCHEMA = """
-    frame string, line_text string, tx_hash string, contract string, input_token string,
-    output_token string, block_number bigint, protocol string"""
-FRAME_GRAPH_SCHEMA = """
-    frame string, node1 string, node2 string, contract string, label string, min_txns bigint"""
 
 
 def extract_routed_swaps(
     tables: Tables, output_dir: str, blocks: BlockRange = ALL_BLOCKS
 ) -> JobResult:
-    """Write the swaps of the routed transactions in a block range as a route log."""
+    """Write the swaps of the routed transactions in a block range as a route log.
+
+    Without swaps no log is made, and one of an earlier run loses its lines, lest they pass for new.
+    """
     logs = tables.raw_logs.where(blocks.holds())
     swaps, report = materialize_and_measure(
         routing.routed_swaps(logs, tables.pool_contracts, tables.config), swaps=F.count("*")
     )
     if not report["swaps"]:
+        if Storage(tables.spark).exists(f"{output_dir}/{LOG_FILE}"):
+            ROUTE_LOG.write_without_rows(tables.spark, output_dir, LOG_FILE)
         return stopped("route extraction", "there are no routed swaps in the range", swaps)
     unknown = {c: F.lit(None).cast("string") for c in ROUTE_LOG.columns if c not in swaps.columns}
     path = ROUTE_LOG.write(swaps.withColumns(unknown), output_dir, LOG_FILE)
@@ -86,62 +78,3 @@ def slide_rolling_log(lines: DataFrame, output_dir: str, frame: str = "1M") -> J
         slid.where(stays), output_dir, f"route_log_{frame}.csv", report["with_protocol"] > 0
     )
     return finished("log slide", slid.drop("protocol", "line_text"), path=path, **report)
-
-
-def _refresh_logs(logs: StoredTable, lines: DataFrame) -> int:
-    """Replace every frame's stored log by its refreshed one, and return the current block."""
-    stored, parsed = logs.read(), route_log.valid_lines(lines)
-    columns = stored.drop("frame").columns
-    blocks = parsed.select("block_number").union(stored.select("block_number"))
-    current_block = blocks.agg(or_zero(F.max("block_number"))).collect()[0][0]
-
-    kept = stored.select(F.array("frame").alias("frames"), *columns)
-    if unstarted := [frame for frame in FRAMES if frame not in logs.folders()]:
-        history = parsed.where(F.col("folder") == "rolling")
-        kept = kept.union(history.select(F.lit(unstarted), *columns))
-    fresh = parsed.where(route_log.is_fresh()).select(columns)
-    logs.replace(route_log.refresh_frame_logs(kept, fresh, current_block))
-    return current_block
-
-
-def _published_names(day: date) -> list[tuple[str, str, str]]:
-    """The frame, log name and graph name of each rolling copy and of the day's snapshot."""
-    rolling = [(f, f"rolling/route_log_{f}.csv", f"rolling/token_graph{f}.csv") for f in FRAMES]
-    return [*rolling, (SNAPSHOT_FRAME, f"logs/{day}-{LOG_FILE}", f"graphs/{day}-{GRAPH_FILE}")]
-
-
-def refresh_token_graphs(
-    lines: DataFrame, state_dir: str, publish_dir: str | None, run_date: date | None = None
-) -> JobResult:
-    """Merge the fresh hour into the five stored logs, rebuild their graphs, and publish both.
-
-    A frame without a stored log starts from the 'rolling' lines in its range. Everything below a
-    frame's start is evicted, so skipped runs leave nothing stale behind. Fresh lines replace
-    their own transactions, which is why a repeated refresh changes nothing. Without a
-    `publish_dir`, only the stored logs and graphs are replaced.
-    """
-    spark = lines.sparkSession
-    logs = StoredTable(spark, f"{state_dir}/frame_logs", FRAME_LOG_SCHEMA, "frame")
-    graphs = StoredTable(spark, f"{state_dir}/frame_graphs", FRAME_GRAPH_SCHEMA, "frame")
-    current_block = _refresh_logs(logs, lines)
-    pairs = materialize(token_graph.pair_counts(logs.read(), ["frame"]))
-    graphs.replace(token_graph.edges(pairs, ["frame"]))
-
-    per_frame = logs.read().groupBy("frame")
-    sizes = per_frame.agg(F.count("*"), F.bool_or(route_log.names_protocol())).collect()
-    long_form = {frame for frame, _, names_protocol in sizes if names_protocol}
-
-    writes = []
-    if publish_dir is not None:
-        for frame, log_name, graph_name in _published_names(run_date or utc_now().date()):
-            log, graph = logs.read([frame]), graphs.read([frame])
-            writes.append(partial(write_route_log, log, publish_dir, log_name, frame in long_form))
-            writes.append(partial(TOKEN_GRAPH.write, graph, publish_dir, graph_name))
-
-    return finished(
-        "token graph refresh",
-        graphs.read(),
-        current_block=current_block,
-        lines={frame: count for frame, count, _ in sizes},
-        published=concurrently(spark, writes),
-    )

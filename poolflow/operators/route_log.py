@@ -75,11 +75,16 @@ def frames_reaching(age: Column, frames: Mapping[str, int] = FRAMES) -> Column:
     return F.array_compact(F.array(*(F.when(age <= span, name) for name, span in frames.items())))
 
 
-def _with_refetched(lines: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Flag the lines whose transaction the fresh hour brings again."""
-    hashes = fresh.select("tx_hash").distinct().withColumn("refetched", F.lit(True))
-    flagged = Dimension.measure(hashes).join(lines, "tx_hash", "left")
-    return flagged.fillna({"refetched": False})
+def as_lines(swaps: DataFrame) -> DataFrame:
+    """Add each routed swap's `line_text`, in which the fields that the swaps lack are empty."""
+    fields = [F.col(name) if name in swaps.columns else F.lit("") for name in ROUTE_LOG.columns]
+    return swaps.withColumn("line_text", F.concat_ws(",", *fields))
+
+
+def refetched_transactions(fresh: DataFrame) -> Dimension:
+    """Each `tx_hash` that the fresh hour brings, flagged as `refetched`."""
+    hashes = fresh.select("tx_hash").distinct()
+    return Dimension.measure(hashes.withColumn("refetched", F.lit(True)))
 
 
 def slide_by_an_hour(parsed: DataFrame, frame_blocks: int) -> DataFrame:
@@ -96,26 +101,13 @@ def slide_by_an_hour(parsed: DataFrame, frame_blocks: int) -> DataFrame:
         .otherwise("kept")
     )
     return (
-        _with_refetched(parsed, parsed.where(is_fresh()))
+        refetched_transactions(parsed.where(is_fresh()))
+        .join(parsed, "tx_hash", "left")
         .withColumn("_below_start", below_start)
         .select(*parsed.columns, action.alias("action"))
     )
 
 
-def refresh_frame_logs(kept: DataFrame, fresh: DataFrame, current_block: int) -> DataFrame:
-    """Each frame's new log: its kept lines still in range and not refetched, and all fresh ones.
-
-    Kept lines list the frames whose logs hold them in `frames`; the result has one `frame` a row.
-    """
-    in_range = frames_reaching(current_block - F.col("block_number"))
-    staying = (
-        _with_refetched(kept, fresh)
-        .where(~F.col("refetched"))
-        .select(F.explode(F.array_intersect("frames", in_range)).alias("frame"), *fresh.columns)
-    )
-    return staying.unionByName(fresh.withColumn("frame", F.explode(F.lit(list(FRAMES)))))
-
-
 def hour_start() -> Column:
     """The first block of the hour that a line lies in."""
     block = F.col("block_number")

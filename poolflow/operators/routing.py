@@ -37,10 +37,13 @@ def _well_formed(logs: DataFrame, config: ChainConfig, *events: str) -> DataFram
     return logs.where(has_fields & is_made_of_words())
 
 
-def _join_routed(rows: DataFrame, logs: DataFrame, config: ChainConfig, how: str) -> DataFrame:
+def _join_routed(
+    rows: DataFrame, logs: DataFrame, config: ChainConfig, how: str, within_block: bool = False
+) -> DataFrame:
     """Join rows with the transactions that have a log from an aggregator, flagged `routed`."""
-    hashes = logs.where(F.lower("address").isin(config.aggregators)).select("tx_hash").distinct()
-    return splittable_join(rows, hashes.withColumn("routed", F.lit(True)), ["tx_hash"], how)
+    keys = ["tx_hash", "block_number"] if within_block else ["tx_hash"]
+    routed = logs.where(F.lower("address").isin(config.aggregators)).select(keys).distinct()
+    return splittable_join(rows, routed.withColumn("routed", F.lit(True)), keys, how)
 
 
 def routed_logs(logs: DataFrame, config: ChainConfig) -> DataFrame:
@@ -51,7 +54,7 @@ def routed_logs(logs: DataFrame, config: ChainConfig) -> DataFrame:
         F.lower("address").alias("address"),
         protocol(config).alias("protocol"),
     )
-    return _join_routed(labelled.distinct(), logs, config, "left_semi")
+    return _join_routed(labelled, logs, config, "left_semi").distinct()
 
 
 def _token_places(config: ChainConfig) -> tuple[Column, Column]:
@@ -83,27 +86,28 @@ def _token_lists(pool_contracts: DataFrame) -> DataFrame:
     )
 
 
-def routed_swaps(logs: DataFrame, pool_contracts: DataFrame, config: ChainConfig) -> DataFrame:
-    """The V3, V2 and Curve swaps of routed transactions, with their input and output token."""
+def _is_curve() -> Column:
+    return F.col("protocol") == PROTOCOLS["curve_swap"]
+
+
+def _hops(
+    logs: DataFrame, pool_contracts: DataFrame, config: ChainConfig, within_block: bool = False
+) -> DataFrame:
+    """The V3, V2 and Curve swaps of routed transactions once, with the tokens that are known."""
     input_place, output_place = _token_places(config)
-    swaps = (
-        _well_formed(logs, config, "v3_swap", "v2_swap", "curve_swap")
-        .select(
-            *LOG_KEY,
-            "block_number",
-            F.col("address").alias("contract"),
-            protocol(config).alias("protocol"),
-            input_place.alias("input_place"),
-            output_place.alias("output_place"),
-        )
-        .distinct()
-        .withColumn("pool_address", F.lower("contract"))
+    swaps = _well_formed(logs, config, "v3_swap", "v2_swap", "curve_swap").select(
+        *LOG_KEY,
+        "block_number",
+        F.col("address").alias("contract"),
+        protocol(config).alias("protocol"),
+        input_place.alias("input_place"),
+        output_place.alias("output_place"),
     )
-    is_curve = F.col("protocol") == PROTOCOLS["curve_swap"]
-    tokens = F.when(is_curve, F.col("coins")).otherwise(F.col("pair"))
+    routed = _join_routed(swaps, logs, config, "left_semi", within_block).distinct()
+    tokens = F.when(_is_curve(), F.col("coins")).otherwise(F.col("pair"))
     return (
         Dimension.measure(_token_lists(pool_contracts))
-        .join(_join_routed(swaps, logs, config, "left_semi"), "pool_address")
+        .join(routed.withColumn("pool_address", F.lower("contract")), "pool_address", "left")
         .select(
             *LOG_KEY,
             "contract",
@@ -112,7 +116,58 @@ def routed_swaps(logs: DataFrame, pool_contracts: DataFrame, config: ChainConfig
             "block_number",
             "protocol",
         )
-        .dropna(subset=["input_token", "output_token"])
+    )
+
+
+def routed_swaps(
+    logs: DataFrame, pool_contracts: DataFrame, config: ChainConfig, within_block: bool = False
+) -> DataFrame:
+    """The V3, V2 and Curve swaps of routed transactions, with their input and output token.
+
+    `within_block` wants the aggregator's log in the swap's own block, so that the result doesn't
+    depend on how the logs are cut into ranges.
+    """
+    hops = _hops(logs, pool_contracts, config, within_block)
+    return hops.dropna(subset=["input_token", "output_token"])
+
+
+def trade_paths(logs: DataFrame, pool_contracts: DataFrame, config: ChainConfig) -> DataFrame:
+    """Each routed transaction's `hops` and `pool_path`, its `shape`, and what it sold and bought.
+
+    A trade is 'unresolved' if some hop's tokens are unknown, 'split' if a hop doesn't sell what the
+    one before bought, a 'cycle' if it ends in the token that it began with, and else a 'chain'.
+    Only the last two have a sold and a bought token. A transaction's hops are gathered in one row,
+    which its path needs anyway.
+    """
+    given, taken = F.lower("input_token"), F.lower("output_token")
+    hop = F.struct(
+        "log_index",
+        F.lower("contract").alias("pool"),
+        F.when(_is_curve(), given).otherwise(taken).alias("sold"),
+        F.when(_is_curve(), taken).otherwise(given).alias("bought"),
+    )
+    by_transaction = _hops(logs, pool_contracts, config).groupBy("tx_hash")
+    trades = by_transaction.agg(
+        F.sort_array(F.collect_list(hop)).alias("path"),
+        F.bool_or(given.isNull() | taken.isNull()).alias("is_unresolved"),
+    )
+
+    sold, bought, hops = F.col("path.sold"), F.col("path.bought"), F.size("path")
+    first, last = F.get(sold, 0), F.get(bought, hops - 1)
+    shape = (
+        F.when(F.col("is_unresolved"), "unresolved")
+        .when(F.slice(sold, 2, hops - 1) != F.slice(bought, 1, hops - 1), "split")
+        .when(first == last, "cycle")
+        .otherwise("chain")
+    )
+    is_connected = shape.isin("cycle", "chain")
+    return trades.select(
+        "tx_hash",
+        hops.alias("hops"),
+        F.array_join("path.pool", ">").alias("pool_path"),
+        shape.alias("shape"),
+        F.when(is_connected, first).alias("sold_token"),
+        F.when(is_connected, last).alias("bought_token"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from poolflow.chain import BLOCKS_PER_DAY
 from poolflow.functions.numbers import whole_quotient
 from poolflow.operators.joins import splittable_join
-from poolflow.operators.route_log import distinct_swaps, newest_block, valid_lines
+from poolflow.operators.route_log import distinct_swaps, names_protocol, newest_block, valid_lines
 from poolflow.sources.scratch import materialize
 
 EDGE = ("node1", "node2", "contract")
@@ -33,6 +33,21 @@ def pair_counts(swaps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ).agg(*measures)
 
 
+def frame_pair_counts(lines: DataFrame, frames: Column) -> DataFrame:
+    """The `pair_counts` of each `frame`, and whether any of the pair's lines `names_protocol`.
+
+    Lines are counted once, by their list of `frames`, and only the counts are dealt to each frame.
+    """
+    marked = lines.withColumns({"frames": frames, "names_protocol": names_protocol()})
+    return (
+        pair_counts(marked, ["frames", "names_protocol"])
+        .withColumn("frame", F.explode("frames"))
+        .groupBy("frame", *EDGE)
+        .agg(F.sum("swap_count"), F.bool_or("names_protocol"))
+        .toDF("frame", *EDGE, "swap_count", "names_protocol")
+    )
+
+
 def edges(pairs: DataFrame, by: Sequence[str] = (), min_txns: int | None = None) -> DataFrame:
     """The `pair_counts` of two different tokens whose contract has at least `min_txns` swaps.
 

@@ -1,12 +1,19 @@
 """Queries on aggregator routes and the token graph."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from poolflow.chain import BLOCKS_PER_HOUR
 from poolflow.jobs import routes
+from poolflow.jobs.rolling_graphs import RouteState, refresh_token_graphs, update_routes
 from poolflow.operators import route_log, routing, sketches, token_network
+from poolflow.operators.blocks import chain_head
 from poolflow.sources.scratch import new_run_folder
 from poolflow.sources.tables import Tables
 
+UPDATED_HOURS = 6
+
 
 def _lines_and_output(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     return Tables(spark, data_dir).route_lines, new_run_folder(spark, "routes")
@@ -30,6 +37,12 @@ def routed_swap_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.extract_routed_swaps(Tables(spark, data_dir), output_dir).rows
 
 
+def routed_trade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aggregator transaction's path of pools, its shape, and what it sold and bought."""
+    tables = Tables(spark, data_dir)
+    return routing.trade_paths(tables.raw_logs, tables.pool_contracts, tables.config)
+
+
 def parse_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the route log, short and long, as one typed table."""
     return route_log.valid_lines(Tables(spark, data_dir).route_lines).drop("line_text")
@@ -53,7 +66,18 @@ def token_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_graph_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token graphs of all five time frames after the fresh hour has been merged in."""
     lines, folder = _lines_and_output(spark, data_dir)
-    return routes.refresh_token_graphs(lines, f"{folder}/state", f"{folder}/published").rows
+    state = RouteState(spark, f"{folder}/state")
+    return refresh_token_graphs(lines, state, f"{folder}/published").rows
+
+
+def hourly_route_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five frames' token graphs after each of the six hourly updates up to the head."""
+    tables, folder = Tables(spark, data_dir), new_run_folder(spark, "routes")
+    state, head = RouteState(spark, f"{folder}/state"), chain_head(tables.block_headers)
+    hours = range(1 - UPDATED_HOURS, 1)
+    blocks = [head.block + hour * BLOCKS_PER_HOUR for hour in hours] if head else [-1]
+    runs = [update_routes(tables, state, block, f"{folder}/published").rows for block in blocks]
+    return reduce(DataFrame.union, runs)
 
 
 def daily_token_graphs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from poolflow.chain import NO_BLOCKS
 from poolflow.jobs import routes
+from poolflow.jobs.rolling_graphs import RouteState, refresh_token_graphs, update_routes
 from poolflow.sources.route_files import ROUTE_LOG, SHORT_ROUTE_LOG, read_route_lines
 from tests import made_up
 from tests.comparison import assert_rows, assert_same, outputs_in, read_csv_output
@@ -35,6 +36,9 @@ def test_an_extracted_log_feeds_the_token_graph(spark, tables_of, out):
     edge = {"node1": USDC, "node2": USDT, "contract": pool, "label": "UNKNOWN"}
     assert read_csv_output(graph.report["path"]) == [edge]
 
+    assert routes.extract_routed_swaps(tables, out, NO_BLOCKS).stopped
+    assert written_lines(path) == [ROUTE_LOG.header]
+
 
 @pytest.mark.parametrize(("short", "layout"), [(True, SHORT_ROUTE_LOG), (False, ROUTE_LOG)])
 def test_the_slid_log_has_the_header_that_its_lines_need(tables_of, out, short, layout):
@@ -55,10 +59,10 @@ def test_the_archive_has_a_snapshot_per_day(tables_of, out):
     assert_rows(result.rows.select("days_back", "is_new"), [(0, False), (1, True), (3, True)])
 
 
-def test_hourly_refreshes_build_on_the_stored_logs(tables_of, out, stop_once_at):
+def test_hourly_refreshes_build_on_the_stored_logs(spark, tables_of, out, stop_once_at):
     def refresh(rolling, fresh, publish_dir=None):
         lines = tables_of(route_lines=route_lines(rolling, fresh)).route_lines
-        return routes.refresh_token_graphs(lines, f"{out}/state", publish_dir, day(0))
+        return refresh_token_graphs(lines, RouteState(spark, f"{out}/state"), publish_dir, day(0))
 
     rolling = [route_line(1, "old", "a", "b", NOW - 7200), route_line(2, "gone", "a", "b", NOW)]
     fresh = [route_line(2, "now", "a", "b", NOW)]
@@ -80,3 +84,41 @@ def test_hourly_refreshes_build_on_the_stored_logs(tables_of, out, stop_once_at)
         ("logs/2025-01-01-route_log.csv", "Contract Address", ["next", "now"]),
     ]:
         assert sorted(line[column] for line in read_csv_output(published / name)) == contracts
+
+
+def test_a_refresh_rewrites_only_the_days_that_change(spark, tables_of, out):
+    state = RouteState(spark, out)
+    rolling = [route_line(back, "c", "a", "b", NOW - 7200 * back) for back in (0, 5, 20, 42)]
+    refresh_token_graphs(tables_of(route_lines=route_lines(rolling)).route_lines, state, None)
+    before = state.log.folders()
+    fresh = route_lines(fresh=[route_line(5, "c", "a", "b", NOW + 300)])
+    refresh_token_graphs(tables_of(route_lines=fresh).route_lines, state, None)
+
+    after = state.log.folders()
+    untouched = [name for name, (folder,) in before.items() if folder in after.get(name, [])]
+    assert sorted(map(int, untouched)) == [NOW // 7200 - 20, NOW // 7200]
+    assert state.log.usage()[0] == state.log.read().count() == 3
+
+
+def test_hourly_updates_equal_a_rebuild(spark, tables_of, out, stop_once_at):
+    pool, blocks = address(1), [NOW - 302_400, NOW - 7000, NOW, NOW + 301, NOW + 900, NOW + 901]
+    logs = [made_up.v3_swap(pool, block, tx=block) for block in blocks]
+    logs += [made_up.log(None, AGGREGATORS[0], block, tx=block, index=1) for block in blocks]
+    tables = tables_of(raw_logs=logs, pool_contracts=[made_up.contract(pool)])
+    state = RouteState(spark, f"{out}/state")
+    assert update_routes(tables, state, NOW, None).report["lines"]["1M"] == 3
+
+    quiet = update_routes(tables, state, NOW + 300, f"{out}/published", day(0)).report
+    assert (quiet["first_block"], quiet["lines"]["1D"], quiet["lines"]["1M"]) == (NOW + 1, 1, 2)
+    line = f"{made_up.tx_hash(NOW)},{pool},{USDT},{USDC},{NOW},Uniswap V3,,,"
+    snapshot = f"{out}/published/logs/2025-01-01-route_log.csv"
+    assert written_lines(snapshot) == [ROUTE_LOG.header, line]
+
+    stop_once_at("progress")
+    with pytest.raises(InterruptedError):
+        update_routes(tables, state, NOW + 900, None)
+    rebuilt = update_routes(tables, RouteState(spark, f"{out}/new"), NOW + 900, None)
+    for _ in range(2):
+        assert_same(update_routes(tables, state, NOW + 900, None).rows, rebuilt.rows)
+    assert update_routes(tables, state, NOW + 600, None).stopped
+    assert state.log.usage()[0] == rebuilt.report["lines"]["1M"] == 4
