@@ -2,17 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolflow.chain import ChainConfig
 from poolflow.functions import prices, words
-from poolflow.functions.dates import utc_day
-from poolflow.functions.numbers import or_zero
-from poolflow.operators.blocks import with_block_time
+from poolflow.functions.numbers import or_zero, whole_quotient
+from poolflow.operators.blocks import with_block_day
+from poolflow.operators.features import pool_history
 from poolflow.operators.graph_algorithms import shortest_paths
 from poolflow.operators.joins import Dimension
-from poolflow.operators.logs import CHAIN_ORDER
+from poolflow.operators.logs import CHAIN_ORDER, decode_v3
+from poolflow.operators.metrics import METRIC_KEY
 from poolflow.operators.ordering import forward_fill
 from poolflow.operators.pools import with_token_details
 from poolflow.operators.routing import PROTOCOLS
@@ -24,6 +25,10 @@ V2_FEE = 3000
 DAYS_PER_YEAR = 365
 TOKEN_ANSWERS = ("symbol", "token_name", "decimals")
 
+# A stretch is one block, or this many consecutive logs of a block that has more.
+STRETCH = ["block_number", "stretch"]
+LOGS_PER_STRETCH = 10_000
+
 
 def _with_eth_side(pool_contracts: DataFrame, config: ChainConfig) -> DataFrame:
     """Add `eth_side`: 0 or 1 for the token that is wrapped ETH, and null if neither is."""
@@ -109,8 +114,22 @@ def _in_eth(amount: Column) -> Column:
     return F.abs(words.to_double(amount)) / prices.RAW_UNITS_PER_ETH
 
 
+def _with_stretch(logs: DataFrame) -> DataFrame:
+    return logs.withColumn("stretch", whole_quotient(F.col("log_index"), LOGS_PER_STRETCH))
+
+
+def _opening_prices(logs: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The `opening_price` of each stretch of the logs: the last one quoted before it."""
+    last_price = F.max(F.struct(*CHAIN_ORDER, "price"))["price"].alias("price")
+    ends = quotes.groupBy(STRETCH).agg(last_price).withColumn("is_end", F.lit(True))
+    starts = _with_stretch(logs).select(STRETCH).distinct().withColumn("is_end", F.lit(False))
+    marks = materialize(ends.unionByName(starts, allowMissingColumns=True))
+    filled = forward_fill(marks, "price", [*STRETCH, "is_end"])
+    return filled.where(~F.col("is_end")).select(*STRETCH, F.col("price").alias("opening_price"))
+
+
 def daily_dollar_volume(
-    swaps: DataFrame,
+    logs: DataFrame,
     headers: DataFrame,
     pool_contracts: DataFrame,
     token_contracts: DataFrame,
@@ -118,42 +137,74 @@ def daily_dollar_volume(
 ) -> DataFrame:
     """Each ETH pool's daily volume, every swap valued at the price pool's price of its moment.
 
-    The prices are set by swaps among the same rows, so the as-of join is a fill in chain order.
+    The price pool's own swaps give every stretch its opening price. The ETH swaps are then shuffled
+    once, by stretch, which serves to drop their repeats, to date them and to carry the price on.
     """
-    quotes = (
-        (F.col("pool_address") == config.price_pool) & F.isnotnull("token0") & F.isnotnull("token1")
-    )
+    is_price_pool = F.col("pool_address") == config.price_pool
     relevant = (
         _with_eth_side(pool_contracts, config)
-        .withColumn("quotes", quotes)
+        .withColumn("quotes", is_price_pool & F.isnotnull("token0") & F.isnotnull("token1"))
         .where(F.isnotnull("eth_side") | F.col("quotes"))
     )
     terms = with_token_details(relevant, token_contracts).select(
         "pool_address", "eth_side", "quotes", "token0_decimals", "token1_decimals"
     )
-    traded = Dimension.measure(terms).join(swaps, "pool_address")
-
+    swaps = decode_v3(logs, config, "amount0", "amount1", "sqrt_price_x96")
     quoted = F.when(F.col("quotes"), _eth_price_at(words.to_double(F.col("sqrt_price_x96"))))
-    events = with_block_time(traded, headers).select(
-        *CHAIN_ORDER,
-        "pool_address",
-        utc_day(F.col("block_time")).alias("metric_date"),
-        _in_eth(_by_eth_side("amount0", "amount1")).alias("eth"),
-        quoted.alias("price"),
+    eth = _in_eth(_by_eth_side("amount0", "amount1"))
+    events = _with_stretch(Dimension.measure(terms).join(swaps, "pool_address")).select(
+        *CHAIN_ORDER, "stretch", "pool_address", eth.alias("eth"), quoted.alias("price")
     )
-    dollars = F.col("eth") * F.coalesce("price", F.lit(FALLBACK_ETH_PRICE))
+
+    quotes = events.where(is_price_pool & F.isnotnull("price"))
+    stretches = with_block_day(_opening_prices(logs, quotes), headers)
+    so_far = Window.partitionBy(STRETCH).orderBy(*CHAIN_ORDER)
+    latest = F.last("price", ignorenulls=True).over(so_far)
+    price = F.coalesce(latest, "opening_price", F.lit(FALLBACK_ETH_PRICE))
     return (
-        forward_fill(events, "price", CHAIN_ORDER)
-        .dropna(subset=["metric_date", "eth"])
-        .groupBy("pool_address", "metric_date")
+        events.repartition(*STRETCH)
+        .distinct()
+        .join(stretches, STRETCH)
+        .withColumn("dollars", F.col("eth") * price)
+        .dropna(subset="eth")
+        .groupBy(*METRIC_KEY)
         .agg(
             F.count("*").alias("swap_count"),
             F.sum("eth").alias("volume_eth"),
-            F.sum(dollars).alias("volume_usd"),
+            F.sum("dollars").alias("volume_usd"),
         )
     )
 
 
+def daily_prices(
+    swaps: DataFrame, pool_contracts: DataFrame, token_contracts: DataFrame
+) -> DataFrame:
+    """Each pool's open, high, low, close and volume-weighted price per day, in token1 per token0.
+
+    All are aggregates that combine on the map side, so a busy pool's swaps never meet in one task.
+    """
+    known = pool_contracts.dropna(subset=["token0", "token1"])
+    terms = with_token_details(known, token_contracts)
+    decimals = Dimension.measure(terms.select("pool_address", "token0_decimals", "token1_decimals"))
+    amount = prices.token_units(F.abs(words.to_double(F.col("amount0"))), F.col("token0_decimals"))
+    priced = decimals.join(swaps, "pool_address").withColumns(
+        {"price": _price_at(words.to_double(F.col("sqrt_price_x96"))), "amount": amount}
+    )
+
+    in_order, volume = F.struct(*CHAIN_ORDER, "price"), F.sum("amount")
+    by_day = priced.dropna(subset="price").groupBy(*METRIC_KEY)
+    days = by_day.agg(
+        F.count("*").alias("swap_count"),
+        F.min(in_order)["price"].alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max(in_order)["price"].alias("close_price"),
+        volume.alias("token0_volume"),
+        F.try_divide(F.sum(F.col("price") * F.col("amount")), volume).alias("weighted_price"),
+    )
+    return days.withColumn("previous_close", F.lag("close_price").over(pool_history()))
+
+
 def fee_yield(
     swaps: DataFrame, pool_contracts: DataFrame, config: ChainConfig, days: int
 ) -> DataFrame:

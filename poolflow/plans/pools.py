@@ -7,7 +7,7 @@ from poolflow.jobs.backfill import BACKFILL_DAYS
 from poolflow.jobs.pools import classify_listed_pools, list_active_pools, snapshot_pool_states
 from poolflow.operators import pools, reports, valuation
 from poolflow.operators.blocks import chain_head
-from poolflow.operators.logs import v3_swaps
+from poolflow.operators.logs import dated_v3_swaps, v3_swaps
 from poolflow.sources.scratch import new_run_folder
 from poolflow.sources.tables import Tables
 
@@ -55,10 +55,16 @@ def pool_tvl_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ETH pool's daily volume in ETH, and in dollars at the price of each swap's moment."""
     tables = Tables(spark, data_dir)
-    swaps = v3_swaps(tables.raw_logs, tables.config, "amount0", "amount1", "sqrt_price_x96")
-    return valuation.daily_dollar_volume(
-        swaps, tables.block_headers, tables.pool_contracts, tables.token_contracts, tables.config
-    )
+    chain = tables.raw_logs, tables.block_headers, tables.pool_contracts, tables.token_contracts
+    return valuation.daily_dollar_volume(*chain, tables.config)
+
+
+def daily_pool_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pool's daily open, high, low, close and volume-weighted price."""
+    tables = Tables(spark, data_dir)
+    fields = "amount0", "sqrt_price_x96"
+    swaps = dated_v3_swaps(tables.raw_logs, tables.block_headers, tables.config, *fields)
+    return valuation.daily_prices(swaps, tables.pool_contracts, tables.token_contracts)
 
 
 def pool_fee_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from poolflow.operators import joins
+from poolflow.operators import joins, valuation
 from poolflow.plans import features, pools, routes, stablecoins, swap_logs
 from poolflow.plans.expected_sql import expected_sql
 from tests.comparison import assert_matches_sql
@@ -52,6 +52,21 @@ def test_filters_and_projections_reach_the_scan(spark, odd_dir):
     assert "tx_hash" not in final_plan(stablecoins.stablecoin_labels(spark, odd_dir))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_only_routed_logs_are_deduplicated(spark, odd_dir):
+    above, below = final_plan(routes.routed_logs(spark, odd_dir)).split("LeftSemi")
+    deduplication = r"Aggregate\(keys?=\[[^\]]*log_index"
+    assert re.search(deduplication, above) and not re.search(deduplication, below)
+
+
+def test_eth_swaps_are_shuffled_once_even_if_blocks_are_split(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(valuation, "LOGS_PER_STRETCH", 2)
+    volume = pools.daily_volume_usd(spark, odd_dir)
+    plan = final_plan(volume)
+    assert "rangepartitioning" not in plan and not re.search(r"partitioning\(.*tx_hash", plan)
+    assert_matches_sql(volume, expected_sql("daily_volume_usd"), odd_dir)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_hot_key_is_split_even_between_two_aggregates(spark, set_conf):
     set_conf({"spark.sql.shuffle.partitions": "32"})
