@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from poolflow.jobs import backfill, stablecoin_backfill
+from poolflow.jobs.bootstrap import bootstrap_history
+from poolflow.operators.metrics import COUNTS, METRIC_KEY
 from poolflow.sources.scratch import new_run_folder
 from poolflow.sources.tables import Tables
 
@@ -23,6 +25,13 @@ def swap_backfill_sampled_times(spark: SparkSession, data_dir: str) -> DataFrame
     return backfill.backfill_swaps_with_sampled_times(*_input_and_output(spark, data_dir)).rows
 
 
+def history_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main features of the dataset that a cold start builds from thirty days of logs."""
+    dataset = bootstrap_history(*_input_and_output(spark, data_dir)).rows
+    features = "tx_count_7d_avg", "tx_count_cumulative", "target_tx_7d_ahead"
+    return dataset.select(*METRIC_KEY, *COUNTS, "fee", "pool_type", *features)
+
+
 def stablecoin_backfill_sampled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stablecoin swaps of the 1st and 15th of January to March 2025."""
     tables, output_dir = _input_and_output(spark, data_dir)
