@@ -4,6 +4,7 @@ Each function is a subcommand of `python -m poolflow`, and each of its parameter
 `data_dir` is the folder of input tables throughout.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import date, datetime
 
@@ -18,14 +19,18 @@ from poolflow.jobs import (
     datasets,
     models,
     pools,
+    rolling_graphs,
     routes,
     stablecoin_backfill,
+    swap_table,
     views,
 )
+from poolflow.jobs.bootstrap import bootstrap_history
 from poolflow.jobs.nightly import run_nightly
 from poolflow.jobs.result import JobResult
 from poolflow.ml.examples import DEFAULT_HORIZON, DEFAULT_MAX_LAG
-from poolflow.ml.learners import DEFAULT_LEARNER
+from poolflow.ml.growth import Recipe
+from poolflow.ml.learners import BOOSTED_TREES, DEFAULT_LEARNER, StopRule
 from poolflow.ml.registry import ModelRegistry
 from poolflow.operators import features, logs
 from poolflow.operators.blocks import chain_head
@@ -34,15 +39,20 @@ from poolflow.operators.route_log import valid_lines
 from poolflow.operators.splits import DEFAULT_SEED
 from poolflow.operators.token_graph import DEFAULT_MIN_TXNS
 from poolflow.plans.catalog import named_queries
-from poolflow.sources.datasets import read_dataset, read_latest_dataset
+from poolflow.sources.datasets import read_dataset, read_latest_history
 from poolflow.sources.pool_files import read_pool_list, read_pool_metadata
 from poolflow.sources.route_files import read_route_lines
+from poolflow.sources.schemas import INPUT_SCHEMAS
+from poolflow.sources.storage import Storage
+from poolflow.sources.stored_table import tables_in
 from poolflow.sources.swap_files import read_daily_files
-from poolflow.sources.tables import Tables, local_table
+from poolflow.sources.tables import Tables, empty_table, local_table
 from poolflow.sources.warehouse import Warehouse
 from poolflow.streaming import route_lines, swap_files, swap_logs
 from poolflow.streaming.runner import Pace
 
+log = logging.getLogger(__name__)
+
 COMMANDS: dict[str, Callable[..., JobResult | DataFrame]] = {}
 
 STREAMS = {
@@ -82,10 +92,20 @@ def _with_pool_types(spark: SparkSession, data_dir: str, pool_metadata: str | No
 
 
 def _route_lines(spark: SparkSession, fresh_log: str, rolling_log: str | None) -> DataFrame:
-    fresh = read_route_lines(spark, fresh_log, "fresh")
+    """The lines of both logs. An hour without swaps leaves no fresh log, and so has no lines."""
+    if Storage(spark).exists(fresh_log):
+        fresh = read_route_lines(spark, fresh_log, "fresh")
+    else:
+        log.warning("%s is absent and read as an hour without swaps", fresh_log)
+        fresh = empty_table(spark, INPUT_SCHEMAS["route_lines"])
     return fresh.union(read_route_lines(spark, rolling_log)) if rolling_log else fresh
 
 
+def _check_publishing(publish_dir: str | None, no_publish: bool) -> None:
+    if no_publish == bool(publish_dir):
+        raise InvalidInputError("give either a publish folder or the no-publish flag")
+
+
 def _range_to_collect(tables: Tables, blocks: BlockRange, last_days: int | None) -> BlockRange:
     if last_days is None:
         return blocks
@@ -150,7 +170,7 @@ def load_swaps(
     spark: SparkSession, data_dir: str, warehouse_dir: str, blocks: BlockRange = ALL_BLOCKS
 ) -> JobResult:
     """Add decoded swaps to the stored swap table."""
-    return collection.load_swaps(Tables(spark, data_dir), Warehouse(spark, warehouse_dir), blocks)
+    return swap_table.load_swaps(Tables(spark, data_dir), Warehouse(spark, warehouse_dir), blocks)
 
 
 @command
@@ -158,10 +178,23 @@ def expire_swaps(
     spark: SparkSession,
     warehouse_dir: str,
     now: datetime | None = None,
-    days: int = collection.RETENTION_DAYS,
+    days: int = swap_table.RETENTION_DAYS,
 ) -> JobResult:
     """Delete old swaps from the stored swap table."""
-    return collection.expire_swaps(Warehouse(spark, warehouse_dir), now, days)
+    return swap_table.expire_swaps(Warehouse(spark, warehouse_dir), now, days)
+
+
+@command
+def keep_up_swaps(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    blocks: BlockRange = ALL_BLOCKS,
+    days: int = swap_table.RETENTION_DAYS,
+) -> JobResult:
+    """Load swaps month by month, deleting old ones and freeing their storage after each."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return swap_table.keep_up_swaps(Tables(spark, data_dir), warehouse, blocks, days)
 
 
 @command
@@ -180,10 +213,16 @@ def check_constraints(spark: SparkSession, data_dir: str, warehouse_dir: str) ->
 @command
 def compact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Merge the stored tables' small folders, and list the folders that can then be removed."""
-    superseded = []
-    for name, table in Warehouse(spark, warehouse_dir).tables().items():
+    for table in Warehouse(spark, warehouse_dir).tables().values():
         table.compact()
-        superseded += [(name, folder) for folder in table.superseded_folders()]
+    return list_superseded(spark, warehouse_dir)
+
+
+@command
+def list_superseded(spark: SparkSession, folder: str) -> DataFrame:
+    """List the removable folders of the tables of a warehouse, a route state or a stream."""
+    tables = tables_in(spark, folder).items()
+    superseded = [(name, path) for name, table in tables for path in table.superseded_folders()]
     return local_table(spark, superseded, "table_name string, superseded_folder string")
 
 
@@ -228,6 +267,18 @@ def swap_events(
     return logs.swap_events(tables.raw_logs, tables.config, pool, blocks)
 
 
+@command
+def bootstrap(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    days: int = backfill.BACKFILL_DAYS,
+    run_date: date | None = None,
+) -> JobResult:
+    """Start from nothing: back-fill swaps, classify their pools and write their features."""
+    return bootstrap_history(Tables(spark, data_dir), output_dir, days, run_date)
+
+
 @command
 def backfill_swaps(
     spark: SparkSession,
@@ -424,10 +475,28 @@ def refresh_graphs(
     run_date: date | None = None,
 ) -> JobResult:
     """Merge the fresh hour into the five stored logs, rebuild their graphs and publish them."""
-    if no_publish == bool(publish_dir):
-        raise InvalidInputError("give either a publish folder or the no-publish flag")
+    _check_publishing(publish_dir, no_publish)
     lines = _route_lines(spark, fresh_log, rolling_log)
-    return routes.refresh_token_graphs(lines, state_dir, publish_dir, run_date)
+    state = rolling_graphs.RouteState(spark, state_dir)
+    return rolling_graphs.refresh_token_graphs(lines, state, publish_dir, run_date)
+
+
+@command
+def update_routes(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str,
+    current_block: list[int],
+    publish_dir: str | None = None,
+    no_publish: bool = False,
+    run_date: date | None = None,
+) -> JobResult:
+    """Slide the route logs on to a block, or to several in turn, and publish their graphs."""
+    _check_publishing(publish_dir, no_publish)
+    tables, state = Tables(spark, data_dir), rolling_graphs.RouteState(spark, state_dir)
+    for block in current_block:
+        result = rolling_graphs.update_routes(tables, state, block, publish_dir, run_date)
+    return result
 
 
 @command
@@ -438,10 +507,28 @@ def train(
     horizon: int = DEFAULT_HORIZON,
     max_lag: int = DEFAULT_MAX_LAG,
     learner: str = DEFAULT_LEARNER,
+    with_signals: bool = False,
 ) -> JobResult:
     """Train a growth model on the latest exported dataset and save it."""
-    history, registry = read_latest_dataset(spark, export_dir), ModelRegistry(spark, model_dir)
-    return models.train(history, registry, horizon, max_lag, learner)
+    history, registry = read_latest_history(spark, export_dir), ModelRegistry(spark, model_dir)
+    recipe = Recipe(learner, with_signals=with_signals)
+    return models.train(history, registry, horizon, max_lag, recipe)
+
+
+@command
+def train_boosted(
+    spark: SparkSession,
+    export_dir: str,
+    model_dir: str,
+    horizon: int = DEFAULT_HORIZON,
+    max_lag: int = DEFAULT_MAX_LAG,
+    patience: int = StopRule.patience,
+    max_rounds: int = StopRule.max_rounds,
+) -> JobResult:
+    """Train and save a growth model of boosted trees, as of its best round on the holdout."""
+    history, registry = read_latest_history(spark, export_dir), ModelRegistry(spark, model_dir)
+    recipe = Recipe(BOOSTED_TREES, StopRule(patience, max_rounds))
+    return models.train(history, registry, horizon, max_lag, recipe)
 
 
 @command
@@ -449,8 +536,8 @@ def train_all(
     spark: SparkSession, export_dir: str, model_dir: str, learner: str = DEFAULT_LEARNER
 ) -> JobResult:
     """Train and save a growth model for every offered horizon and lag depth."""
-    history, registry = read_latest_dataset(spark, export_dir), ModelRegistry(spark, model_dir)
-    return models.train_all(history, registry, learner=learner)
+    history, registry = read_latest_history(spark, export_dir), ModelRegistry(spark, model_dir)
+    return models.train_all(history, registry, recipe=Recipe(learner))
 
 
 @command
@@ -462,7 +549,7 @@ def predict(
     max_lag: int = DEFAULT_MAX_LAG,
 ) -> JobResult:
     """Rank the complete pools of the latest exported dataset with a saved model."""
-    history, registry = read_latest_dataset(spark, export_dir), ModelRegistry(spark, model_dir)
+    history, registry = read_latest_history(spark, export_dir), ModelRegistry(spark, model_dir)
     return models.predict(history, registry, horizon, max_lag)
 
 

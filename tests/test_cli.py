@@ -72,6 +72,9 @@ def test_graphs_are_refreshed_from_text_files(run, tmp_path, out):
     assert "either a publish folder" in run(refresh, status=1)
     assert json.loads(run(f"{refresh} --no-publish"))["lines"]["1D"] == 1
     assert outputs_in(out) == ["state"]
+    quiet_hour = refresh.replace("fresh.csv", "absent.csv")
+    assert '"1D": 1' in run(f"{quiet_hour} --no-publish")
+    assert "frame_graphs" in run(f"list-superseded --folder {out}/state")
 
 
 def test_a_named_query_can_be_saved(run, spark, odd_dir, out):

@@ -1,5 +1,6 @@
 """Every ready-made query on realistic, odd and empty tables, against its SQL where it has one."""
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import product
@@ -45,12 +46,14 @@ def checks(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, st
             check_query, spark, query, tables, request.getfixturevalue(tables)
         )
         for query, tables in selected
+        if tables != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("tables", "query"), CASES)
-def test_query(checks, query, tables):
+def test_query(checks, request, query, tables):
+    request.getfixturevalue(tables)
     checks[query, tables].result()
 
 
