@@ -38,6 +38,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_default(spark: SparkSession, setting: str, value: str) -> None:
+    """Give a setting a value for the rest of the session, unless its owner has chosen one."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
