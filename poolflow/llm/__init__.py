@@ -4,6 +4,6 @@ A corpus is a DataFrame with an integer `doc_id` and a `text`. Every operator re
 any length and gives an empty result for an empty corpus. Further columns may have any name and hold
 nulls: a report leaves them out, and a function that cleans a corpus returns them unchanged.
 
-Python runs on the executors here, with numpy, pyarrow, xxhash, pyahocorasick and tokenizers. The
+Python runs on the executors here, which then need the packages of the extra `llm`. The
 rest of the library does not depend on this package.
 """

@@ -27,9 +27,9 @@ class Scattered(NamedTuple):
 def scatter(docs: DataFrame, content: Column, bucket_bytes: int, seed: int) -> Scattered:
     """Give each row a bucket by a seeded hash of its id and `content`.
 
-    There are as many buckets as the measured size needs. The result depends only on the rows and the
-    seed, unless one row repeats so often that its copies would fill half a bucket. Those copies are
-    numbered as they lie, and each is drawn on its own.
+    There are as many buckets as the measured size needs. The result depends only on the rows and
+    the seed, unless one row repeats so often that its copies would fill half a bucket. Those copies
+    are numbered as they lie, and each is drawn on its own.
     """
     drawn = docs.select(
         F.struct("*").alias("row"),

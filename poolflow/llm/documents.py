@@ -1,12 +1,12 @@
 """What identifies a document, and how findings get attached to it without touching its columns."""
 
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolflow.llm.lookup import Lookup
+from poolflow.operators.joins import unused_name
 
 LAST_ID = 2**63 - 1
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -28,12 +28,6 @@ def doc_key() -> Column:
     return F.struct(place.alias("id"), F.xxhash64("doc_id", "text").alias("hash")).alias("doc_key")
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column that none of the frame's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"_work{number}") not in taken)
-
-
 def without_repeats(docs: DataFrame) -> DataFrame:
     """One row for each `doc_id` and `text`. Only the texts of repeated ids are shuffled."""
     name = unused_name(docs)

@@ -35,7 +35,7 @@ def normalise(text: str) -> str:
 def myers_distances(matches: Iterable[Bits], length: Bits) -> Iterator[Bits]:
     """After each character of a text, the fewest edits between a pattern and a span ending there.
 
-    Each of `matches` has a bit for every place where the pattern holds that character (Myers, 1999).
+    Each of `matches` has a bit for every place of that character in the pattern (Myers, 1999).
     Python integers take patterns of any `length`; arrays run many short patterns side by side.
     """
     top, ones = length - 1, (1 << length) - 1
@@ -121,7 +121,8 @@ class ItemIndex:
                 self._section_places.take(rows + classes.take(starts + step, mode="clip"))
                 for step in range((lengths + 2 * piece["section_edits"]).max())
             )
-            passes = np.min(list(myers_distances(matches, lengths)), axis=0) <= piece["section_edits"]
+            edits = np.min(list(myers_distances(matches, lengths)), axis=0)
+            passes = edits <= piece["section_edits"]
             yield from np.column_stack([ends, piece["item"], origins])[passes].tolist()
 
     def search(self, texts: Sequence[str]) -> list[dict[int, int]]:

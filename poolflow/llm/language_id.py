@@ -46,7 +46,7 @@ def _least_distance(code: np.ndarray) -> float:
 
 
 def codewords(languages: int) -> np.ndarray:
-    """A row of 1 and -1 for each language: all splits of a few, or the best of some random codes."""
+    """A row of 1 and -1 for each language: all splits of a few, or a good random code."""
     if languages <= EXHAUSTIVE_LANGUAGES:
         splits = np.arange(1, 2 ** max(languages - 1, 0))
         return 2.0 * ((splits >> np.arange(languages)[:, None]) & 1) - 1
@@ -101,7 +101,7 @@ def _fit_bits(examples: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`code` and `reliability` have a row per language, `weights` one per feature; bits are columns."""
+    """Each bit is a column. `weights` has a row per feature, and the others one per language."""
 
     languages: list[str]
     code: np.ndarray
@@ -109,7 +109,7 @@ class LanguageModel:
     weights: np.ndarray
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the log odds that each bit is 1. A word is scored once for all its uses."""
+        """For each text, the log odds that each bit is 1. Each distinct word is scored once."""
         words = _split(texts)
         sums = np.zeros((len(words.vocabulary), self.code.shape[1] + 1), np.float32)
         for word, feature in _ngrams(words.vocabulary):
@@ -155,7 +155,7 @@ def fit_language_model(docs: DataFrame, size: SampleSize = SAMPLE) -> LanguageMo
     # By falling rank, the languages take turns and a pass ends with some examples of each.
     table = drawn.toArrow().sort_by([("rank", "descending"), ("label", "ascending")])
 
-    languages, numbers = np.unique(np.array(table["label"].to_pylist(), object), return_inverse=True)
+    languages, numbers = np.unique(table["label"].to_numpy(), return_inverse=True)
     columns = ([row.values.to_numpy() for row in table[name]] for name in ("features", "shares"))
     examples, code = list(zip(*columns, strict=True)), codewords(len(languages))
     weights = _fit_bits(examples, code[numbers])
@@ -163,7 +163,8 @@ def fit_language_model(docs: DataFrame, size: SampleSize = SAMPLE) -> LanguageMo
     right = np.ones_like(code)
     for number, (features, shares) in zip(numbers, examples, strict=True):
         right[number] += code[number] * (shares @ weights.take(features, axis=0)) > 0
-    return LanguageModel(languages.tolist(), code, right / right.sum(axis=1, keepdims=True), weights)
+    reliability = right / right.sum(axis=1, keepdims=True)
+    return LanguageModel(languages.tolist(), code, reliability, weights)
 
 
 def _identified(docs: DataFrame, model: LanguageModel, least_lead: float) -> Annotated:

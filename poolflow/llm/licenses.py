@@ -24,7 +24,7 @@ RESULT = f"struct<n_words: bigint, matches: array<{MATCH}>>"
 
 
 class Template(NamedTuple):
-    """The `markup` of some wording, the `label` it earns, and its `kind`: mention, notice or text."""
+    """Some wording's `markup`, the `label` it earns, and its `kind`: mention, notice or text."""
 
     label: str
     kind: str

@@ -164,7 +164,8 @@ def _verdicts(docs: DataFrame, rule: Resemblance, block_shingles: int) -> DataFr
     labelled = _components(docs, sets, rule, block_shingles).label(sets)
     first = F.min(F.struct("doc_key", "doc_id")).alias("first")
     firsts = splittable_join(labelled, labelled.groupBy("component").agg(first), ["component"])
-    judged = splittable_join(sketches, firsts.select("fingerprint", "first"), ["fingerprint"], "left")
+    by_set = firsts.select("fingerprint", "first")
+    judged = splittable_join(sketches, by_set, ["fingerprint"], "left")
     staying = F.coalesce("first", F.struct("doc_key", "doc_id"))
     return judged.select(
         "doc_id",

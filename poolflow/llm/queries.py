@@ -56,7 +56,8 @@ WITH RECURSIVE texts AS (
   FROM documents
 ), shingles AS (
   SELECT DISTINCT doc_id, unnest(
-    [array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    [array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]
+  ) AS shingle
   FROM texts WHERE len(words) > 0
 ), sizes AS (
   SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
@@ -179,7 +180,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected severity, learnt from the column `toxic` of `labels` as its grade."""
+    """Each document's expected severity, learnt with `toxic` of `labels` as the grade."""
     docs = _documents(spark, data_dir)
     grades = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
     return score_severity(docs, fit_severity_model(docs, grades))

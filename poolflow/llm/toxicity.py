@@ -71,7 +71,8 @@ class SeverityModel:
     def predict(self, texts: pa.Array) -> pa.Array:
         """The findings that `score_severity` describes."""
         owners, places = _features(texts, self.vocabulary)
-        above = chances_above(np.bincount(owners, self.weights[places], len(texts)), self.thresholds)
+        scores = np.bincount(owners, self.weights[places], len(texts))
+        above = chances_above(scores, self.thresholds)
         chances = above[:, :-1] - above[:, 1:]
         median = self.grades[(above[:, 1:] > 0.5).sum(axis=1)]
         return structs(
@@ -107,7 +108,7 @@ def fit_severity_model(
     candidate_words: int = CANDIDATE_WORDS,
     penalty: float = PENALTY,
 ) -> SeverityModel:
-    """Learn from a sample of `grades`, which gives some `doc_id` a whole `grade` with 0 as harmless.
+    """Learn from a sample of `grades`, which gives a `doc_id` a whole `grade`, 0 if harmless.
 
     Rare grades are sampled more densely and weighted back, so the probabilities stay true. Null
     grades are ignored. With fewer than two different grades, the model gives every text the one
@@ -121,7 +122,8 @@ def fit_severity_model(
         return SeverityModel(np.empty(0, np.uint64), np.empty(0), seen, np.empty(0))
 
     vocabulary = _telling_words(sample, counts, candidate_words)
-    own = over_texts(docs.sparkSession, partial(_feature_lists, vocabulary=vocabulary), "array<int>")
+    listed = partial(_feature_lists, vocabulary=vocabulary)
+    own = over_texts(docs.sparkSession, listed, "array<int>")
     table = sample.select("rank", "label", own.alias("features")).toArrow()
     table = table.sort_by([("rank", "ascending"), ("label", "ascending")])
 
