@@ -6,8 +6,9 @@ size, which the joins of the next step are chosen by.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +17,8 @@ from poolflow.sources.storage import OwnFolder, Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_working_set: ContextVar[ExitStack | None] = ContextVar("working_set", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -37,6 +40,8 @@ def new_scratch_folder(spark: SparkSession) -> OwnFolder:
     """An empty folder in the shared one, which lasts until it is closed or the application ends."""
     folder = Storage(spark).new_folder(f"{shared_folder(spark)}/poolflow/scratch")
     folder.close_at_exit()
+    if folders := _working_set.get():
+        folders.callback(folder.close)
     return folder
 
 
@@ -83,3 +88,12 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a long-running stream leaves no files."""
     with closing(new_scratch_folder(rows.sparkSession)) as folder:
         yield _write_and_read(rows, folder)
+
+
+@contextmanager
+def with_own_scratch(plan: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """What `plan` returns, for the length of a block. All that it materialized is then freed."""
+    with ExitStack() as folders:
+        context = copy_context()
+        context.run(_working_set.set, folders)
+        yield context.run(plan)

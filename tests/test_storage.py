@@ -99,6 +99,14 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert state.replace(first.where("id > 0")).count() == 2 and not file.parent.exists()
 
 
+def test_a_plan_frees_its_own_scratch_and_no_other(spark):
+    earlier = scratch.materialize(spark.range(3, numPartitions=1))
+    with scratch.with_own_scratch(lambda: scratch.materialize(earlier)) as rows:
+        (file,) = (Path(uri.removeprefix("file://")) for uri in rows.inputFiles())
+        later = scratch.materialize(rows)
+    assert earlier.count() == later.count() == 3 and not file.parent.exists()
+
+
 def test_a_stop_leaves_the_old_version(spark, table, stop_once_at):
     stop_once_at("versions")
     with pytest.raises(InterruptedError):
