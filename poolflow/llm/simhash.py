@@ -1,6 +1,6 @@
 """SimHash, its pigeonhole keys and edit similarity, as Spark expressions and aggregates."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import combinations
 
@@ -16,8 +16,7 @@ LANE_CAPACITY = 2**LANE_BITS - 1
 DIGIT_BITS, WORDS_PER_ROW = 3, 7
 DIGIT_ONES = sum(1 << bit for bit in range(0, BITS, DIGIT_BITS))
 
-PIECE_CHARS, ANCHOR_CHARS = 48, 24
-MAX_INT = 2**31 - 1
+PIECE_CHARS, ANCHOR_CHARS = 32, 16
 
 
 def _partial_counts(rows: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
@@ -71,34 +70,46 @@ def hamming_distance(one: Column, other: Column) -> Column:
     return F.bit_count(one.bitwiseXOR(other))
 
 
-def _pieces(text: Column, starts: Column) -> Column:
-    stops = F.array_append(F.slice(starts, 2, F.size(starts)), MAX_INT)
-    return F.zip_with(starts, stops, lambda start, stop: F.substr(text, start, stop - start))
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing the value once. In a lambda, Spark does so at every mention."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _edits_by_pieces(one: Column, other: Column) -> Column:
     """An upper bound of the edit distance that is tight for close texts and far from quadratic.
 
-    The first text is cut at even steps, and the second where the same characters follow. Whatever
-    the cuts, the edits of the pieces together turn one text into the other.
+    The first text is cut at even steps, and the second where the same characters follow nearby.
+    Whatever the cuts, the edits of the pieces together turn one text into the other.
     """
-    step = F.greatest(F.lit(PIECE_CHARS), F.sqrt(F.octet_length(one)).cast("int"))
-
-    def cut_at(start: Column) -> Column:
-        anchor = F.substr(one, start, F.lit(ANCHOR_CHARS))
-        ahead = F.position(anchor, other, F.greatest(start - step, F.lit(1)))
-        match = F.when(ahead > 0, ahead).otherwise(F.position(anchor, other))
-        return F.struct(start.alias("one"), F.when(start == 1, 1).otherwise(match).alias("other"))
-
-    def edits(cuts: Column) -> Column:
-        pieces = _pieces(one, cuts["one"]), _pieces(other, F.sort_array(cuts["other"]))
-        each = F.zip_with(*pieces, lambda a, b: F.when(a == b, 0).otherwise(F.levenshtein(a, b)))
-        return F.aggregate(each, F.lit(0), lambda total, more: total + more)
-
-    last_start = F.greatest(F.length(one) - ANCHOR_CHARS, F.lit(1))
-    cuts = F.transform(F.sequence(F.lit(1), last_start, step), cut_at)
-    # The array of one element binds the cuts to a name, so that they are searched only once.
-    return F.transform(F.array(F.filter(cuts, lambda cut: cut["other"] > 0)), edits)[0]
+
+    def cut(in_one: Column, in_other: Column, edits: Column) -> Column:
+        return F.struct(in_one.alias("one"), in_other.alias("other"), edits.alias("edits"))
+
+    def distance(pair: Column) -> Column:
+        return F.when(pair[0] == pair[1], 0).otherwise(F.levenshtein(pair[0], pair[1]))
+
+    def cut_again(last: Column, start: Column) -> Column:
+        length = start - last["one"]
+        left = F.substr(one, last["one"], length + ANCHOR_CHARS)
+        right = F.substr(other, last["other"], 2 * length + ANCHOR_CHARS)
+
+        def search(near: Column) -> Column:
+            anchor = F.substr(near[0], length + 1)
+            is_in_step = F.startswith(F.substr(near[1], length + 1), anchor)
+            before = F.when(is_in_step, length).otherwise(F.position(anchor, near[1]) - 1)
+            edits = with_value(F.array(F.left(near[0], length), F.left(near[1], before)), distance)
+            further = cut(start, last["other"] + before, last["edits"] + edits)
+            return F.when(F.contains(near[1], anchor), further).otherwise(last)
+
+        return with_value(F.array(left, right), search)
+
+    def finish(last: Column) -> Column:
+        rests = F.array(F.substr(one, last["one"]), F.substr(other, last["other"]))
+        return last["edits"] + with_value(rests, distance)
+
+    step = F.greatest(F.lit(PIECE_CHARS), F.sqrt(F.octet_length(one) / 2).cast("int"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(one) - ANCHOR_CHARS, F.lit(1)), step)
+    return F.aggregate(starts, cut(F.lit(1), F.lit(1), F.lit(0)), cut_again, finish)
 
 
 def is_within_edits(one: Column, other: Column, edits: Column) -> Column:
