@@ -105,7 +105,7 @@ def refresh_token_graphs(
     current_block = blocks.agg(or_zero(F.max(block))).collect()[0][0]
     is_expired = block < current_block - LONGEST_FRAME
 
-    fresh = parsed.where(route_log.is_fresh()).select(stored.columns)
+    fresh = materialize(parsed.where(route_log.is_fresh()).select(stored.columns))
     refetched = route_log.refetched_transactions(fresh)
     if state.log.version:
         flagged = refetched.join(stored, "tx_hash", "left")
