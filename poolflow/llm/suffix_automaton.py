@@ -81,19 +81,19 @@ class SuffixAutomaton:
         return cls(alphabet, first, symbols[order], targets[order], links, lengths, is_repeated)
 
     def matching_statistics(self, text: Iterable[int]) -> Iterator[int]:
-        """For each symbol of a text, the length of the longest repeated sequence that ends there."""
+        """For each symbol of a text, the length of the longest repeat that ends there."""
         first, symbols, targets = self.first.data, self.symbols.data, self.targets.data
         links, lengths, is_repeated = self.links.data, self.lengths.data, self.is_repeated.data
         state = matched = 0
         for symbol in text:
-            while True:
-                stop = first[state + 1]
-                move = bisect_left(symbols, symbol, first[state], stop)
-                if move < stop and symbols[move] == symbol:
-                    break
-                # The root has a transition for every symbol of the alphabet, so this ends.
-                state = links[state]
-                matched = lengths[state]
+            # Most states have one transition, so the first is tried before any search.
+            move, stop = first[state], first[state + 1]
+            while move == stop or symbols[move] != symbol:
+                move = bisect_left(symbols, symbol, move, stop)
+                if move == stop or symbols[move] != symbol:
+                    # The root has a transition for every symbol of the alphabet, so this ends.
+                    state = links[state]
+                    matched, move, stop = lengths[state], first[state], first[state + 1]
             state = targets[move]
             matched += 1
             yield matched if is_repeated[state] else lengths[links[state]]

@@ -62,7 +62,7 @@ class Words:
         encoded = parts.values.filter(is_word).dictionary_encode()
         words_before = np.concatenate([[0], np.cumsum(is_word)])
         offsets = words_before[parts.offsets.to_numpy()]
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+        return cls(encoded.dictionary, encoded.indices.to_numpy().astype(np.intp), offsets)
 
     @property
     def text_count(self) -> int:
@@ -89,12 +89,20 @@ class Words:
         """The hash of each word."""
         return self.vocabulary_hashes[self.ids]
 
+    @cached_property
+    def _ids_by_hash(self) -> np.ndarray:
+        return np.argsort(self.vocabulary_hashes)
+
     def places_in(self, sorted_hashes: np.ndarray) -> np.ndarray:
         """Each word's place among some sorted word hashes, or -1."""
-        places = np.searchsorted(sorted_hashes, self.vocabulary_hashes)
-        is_known = places < len(sorted_hashes)
-        is_known[is_known] = sorted_hashes[places[is_known]] == self.vocabulary_hashes[is_known]
-        return np.where(is_known, places, -1)[self.ids]
+        own = self.vocabulary_hashes[self._ids_by_hash]
+        # Sorted keys are found several times faster than keys in any order.
+        ranks = np.searchsorted(own, sorted_hashes)
+        ranks = ranks[ranks < len(own)]
+        known = np.flatnonzero(own[ranks] == sorted_hashes[: len(ranks)])
+        places = np.full(len(own), -1, np.int32)
+        places[self._ids_by_hash[ranks[known]]] = known
+        return places.take(self.ids)
 
     def runs(self, is_marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each longest run of marked words within one text starts and stops in `ids`."""
