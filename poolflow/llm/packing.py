@@ -22,7 +22,7 @@ from poolflow.errors import InvalidInputError
 from poolflow.llm.buckets import scatter
 from poolflow.llm.documents import text_or_empty
 from poolflow.llm.tokenizing import TOKEN, encoder_for
-from poolflow.llm.workers import ship_library
+from poolflow.llm.workers import prepare_workers
 
 POOL_BYTES = 8 * 2**20
 SEQUENCES_PER_POOL = 2**32
@@ -151,7 +151,7 @@ def pack_examples(
     equal pieces are broken by the seeded hash that `scatter` draws.
     """
     spark = examples.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(tokenizer)
     lossless = text_or_empty(prompt) if prompt else F.lit("")
     texts = examples.select("doc_id", lossless.alias("prompt"), text_or_empty().alias("text"))

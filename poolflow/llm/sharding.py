@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from poolflow.errors import InvalidInputError
 from poolflow.llm.buckets import BUCKET_BYTES, scatter
 from poolflow.llm.documents import text_or_empty
-from poolflow.llm.workers import ship_library
+from poolflow.llm.workers import prepare_workers
 from poolflow.operators.ordering import with_position
 
 
@@ -39,7 +39,7 @@ def shuffle_into_shards(
     """
     if shards < 1:
         raise InvalidInputError("there must be at least one shard")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows, counts = scatter(docs.drop("shard", "slot"), text_or_empty(), bucket_bytes, seed)
     ends = with_position(counts, ["bucket"], weight="row_count")
 

@@ -17,17 +17,20 @@ from pyspark.sql.types import DataType
 
 import poolflow
 from poolflow.llm.documents import text_or_empty
-from poolflow.sources.scratch import new_scratch_folder
+from poolflow.session import set_default
+from poolflow.sources.scratch import shared_folder
 from poolflow.sources.storage import Storage
 
 ARCHIVE = "poolflow.zip"
+# A batch is held several times over outside the JVM's heap, and Spark's default is 64 MB.
+BATCH_BYTES = 4 * 2**20
 # Array code takes tens of bytes per byte of text, so it gets a batch in slices of about this size.
 SLICE_BYTES = 2**20
 
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the workers import this library, unless it was submitted as an archive already."""
     package = Path(poolflow.__file__).parent
     with _shipping:
@@ -38,9 +41,18 @@ def ship_library(spark: SparkSession) -> None:
         with ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        path = f"{new_scratch_folder(spark).path}/{ARCHIVE}"
-        Storage(spark).create_file(path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        # An executor that starts later fetches the archive too, so it stays to the end.
+        storage = Storage(spark)
+        folder = storage.new_folder(f"{shared_folder(spark)}/poolflow/code")
+        folder.close_at_exit()
+        storage.create_file(f"{folder.path}/{ARCHIVE}", content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{ARCHIVE}")
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has chosen their size."""
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    _ship_library(spark)
 
 
 def _slices(texts: pa.Array) -> Iterator[slice]:
@@ -56,7 +68,7 @@ def over_texts(
 
     Null texts arrive as empty ones. The arrays of `more` columns follow as further arguments.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
@@ -69,7 +81,7 @@ def over_texts(
 
 def structs(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:
     """An array of structs from an array for each field."""
-    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+    return pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields))
 
 
 def lists(owners: np.ndarray, count: int, values: pa.Array | np.ndarray) -> pa.ListArray:
