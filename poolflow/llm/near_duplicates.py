@@ -156,7 +156,7 @@ def _components(
     return components.joined_by(_links_within(tasks, texts, rule))
 
 
-def _verdicts(docs: DataFrame, rule: Resemblance, block_shingles: int) -> DataFrame:
+def _decisions(docs: DataFrame, rule: Resemblance, block_shingles: int) -> DataFrame:
     sketch = over_texts(docs.sparkSession, partial(_sketch, rule=rule), SKETCH)
     sketches = materialize(docs.select("doc_id", doc_key(), F.inline(F.array(sketch))))
     sets = _distinct_sets(sketches)
@@ -187,7 +187,7 @@ def near_duplicate_groups(
     different texts under one id a hash picks the first, so exactly one of each group is kept.
     `block_shingles` sets the memory that a task needs and has no effect on the result.
     """
-    return _verdicts(without_repeats(docs), rule, block_shingles).drop("doc_key")
+    return _decisions(without_repeats(docs), rule, block_shingles).drop("doc_key")
 
 
 def drop_near_duplicates(
@@ -195,6 +195,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that `near_duplicate_groups` keeps."""
     docs = without_repeats(docs)
-    dropped = _verdicts(docs, rule, block_shingles).where("NOT kept").select("doc_key")
+    dropped = _decisions(docs, rule, block_shingles).where("NOT kept").select("doc_key")
     found = Annotated.by_lookup(docs, Lookup.write(dropped, row_bytes=80))
     return found.keep(found["doc_key"].isNull())
