@@ -1,15 +1,15 @@
 """A bounded, repeatable sample of labelled documents to fit a classifier on."""
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolflow.errors import InvalidInputError
 from poolflow.llm.documents import text_or_empty
-from poolflow.llm.lookup import Lookup
 from poolflow.sources.scratch import materialize
 from poolflow.sources.tables import local_table
 
@@ -54,12 +54,16 @@ def draw_sample(labels: DataFrame, docs: DataFrame, size: SampleSize) -> Sample:
     schema = f"{labels.select('label').schema.toDDL()}, rate double"
     rates = local_table(docs.sparkSession, [(k, wanted / n) for k, n in totals.items()], schema)
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id"))
     likely = labels.join(F.broadcast(rates), "label").where(draw <= F.col("rate"))
-    ranked = likely.select("doc_id", "label", rank.alias("rank"))
-    drawn = Lookup.write(ranked.where(F.col("rank") <= size.rows_per_label), row_bytes=48)
-
-    texts = drawn.join(docs.select("doc_id", "text"), "doc_id").where(F.col("text") != "")
+    # The rates bound these rows at about `wanted` per label, whatever the size of the corpus.
+    ranks, chosen = Counter(), []
+    for _, doc_id, label in sorted(likely.select(draw, "doc_id", "label").collect()):
+        ranks[label] += 1
+        if ranks[label] <= size.rows_per_label:
+            chosen.append((doc_id, label, ranks[label]))
+    drawn = local_table(docs.sparkSession, chosen, f"{labels.schema.toDDL()}, rank int")
+
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where("text != ''")
     rows = materialize(texts.groupBy("label", "rank").agg(F.max(text_or_empty()).alias("text")))
     sizes = sorted(rows.groupBy("rank").agg(F.sum(F.octet_length("text"))).collect())
     fitting = sum(total <= size.text_bytes for total in accumulate(n for _, n in sizes))
