@@ -3,13 +3,15 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from poolflow.llm.lookup import Lookup
+from poolflow.session import shuffle_partitions
 from poolflow.sources.scratch import materialize, materialize_and_measure
 
 BUCKET_BYTES = 16 * 2**20
+BUCKETS_PER_TASK = 32
 # What a row counts for besides its content, so that a bucket of empty texts is bounded too.
 ROW_BYTES = 512
 
@@ -22,6 +24,12 @@ class Scattered(NamedTuple):
 
     rows: DataFrame
     counts: DataFrame
+    buckets: int
+
+    def by_bucket(self, rows: DataFrame) -> GroupedData:
+        """Group rows by `bucket`. Buckets are dealt to tasks in turn, as hashing is uneven."""
+        tasks = max(shuffle_partitions(rows.sparkSession), self.buckets // BUCKETS_PER_TASK)
+        return rows.repartitionById(min(tasks, self.buckets), "bucket").groupBy("bucket")
 
 
 def scatter(docs: DataFrame, content: Column, bucket_bytes: int, seed: int) -> Scattered:
@@ -50,6 +58,6 @@ def scatter(docs: DataFrame, content: Column, bucket_bytes: int, seed: int) -> S
         draws = draws.where(~is_heavy).unionByName(copies.groupBy("draw").agg(*totals))
 
     buckets = max(math.ceil((measured["size"] or 0) / bucket_bytes), 1)
-    bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
+    bucket = F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket")
     counts = draws.groupBy(bucket).agg(F.sum("row_count").alias("row_count"))
-    return Scattered(drawn.select(bucket, "draw", "row"), counts)
+    return Scattered(drawn.select(bucket, "draw", "row"), counts, buckets)

@@ -4,7 +4,7 @@ A sequence has room for so many tokens, segments and loss-bearing tokens. The do
 (Panigrahy, Talwar, Uyeda and Wieder, 2011) fills one sequence at a time. It always takes, of the
 pieces that fit, the one whose demands best line up with the room that is left.
 
-Examples are scattered into pools of bounded size, and each pool is tokenized and packed by one task.
+Examples are scattered into pools of bounded size, each of which one task tokenizes and packs.
 A pool holds thousands of pieces, so packing all of them at once could save very little more.
 """
 
@@ -61,8 +61,8 @@ class Piece(NamedTuple):
         lossless = self.length - self.loss_tokens
         length = min(self.length, tokens, lossless + loss_tokens)
         loss = max(length - lossless, 0)
-        rest = Piece(self.example, self.start + length, self.length - length, self.loss_tokens - loss)
-        return self._replace(length=length, loss_tokens=loss), rest
+        rest = self.start + length, self.length - length, self.loss_tokens - loss
+        return Piece(self.example, self.start, length, loss), Piece(self.example, *rest)
 
 
 def _cut_to_fit(examples: list[Piece], limits: Limits) -> Iterator[Piece]:
@@ -94,8 +94,8 @@ def fill_sequences(
             fits = (tokens <= room[0]) & (losses <= room[2])
             if fits.any():
                 best = int((alignment * fits).argmax())
-                placed, waiting[best], demands[:, best] = waiting[best], waiting[-1], waiting[-1].demand
-                waiting.pop()
+                placed, waiting[best] = waiting[best], waiting[-1]
+                demands[:, best] = waiting.pop().demand
             elif max_padding is not None and room[0] > max_padding and room[2]:
                 best = int(alignment.argmax())
                 placed, waiting[best] = waiting[best].cut(int(room[0]), int(room[2]))
@@ -140,9 +140,9 @@ def pack_examples(
 ) -> DataFrame:
     """One row for each piece of an example, with its place in a sequence and its `token_ids`.
 
-    An example is the ids of its `prompt` column, if one is named, which bear no loss, and then those
-    of its `text` and the `end_id`, which do. `tokenizer` is a definition in JSON. An example is cut
-    only if it exceeds a limit by itself, or, given `max_padding`, to fill a larger gap than that.
+    An example is the ids of its `prompt` column, if one is named, which bear no loss, and then
+    those of its `text` and the `end_id`, which do. `tokenizer` is a definition in JSON. An example
+    is cut only if it exceeds a limit by itself, or, given `max_padding`, to fill a larger gap.
 
     A piece has `length` ids from `start` of the example's `doc_tokens`, as little-endian 32-bit
     integers, and its last `loss_tokens` bear loss. It lies at `offset` of sequence `sequence_id`;
@@ -155,10 +155,10 @@ def pack_examples(
     definition = spark.sparkContext.broadcast(tokenizer)
     lossless = text_or_empty(prompt) if prompt else F.lit("")
     texts = examples.select("doc_id", lossless.alias("prompt"), text_or_empty().alias("text"))
-    pools = scatter(texts, F.concat_ws("\0", "prompt", "text"), pool_bytes, seed).rows
+    pools = scatter(texts, F.concat_ws("\0", "prompt", "text"), pool_bytes, seed)
 
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, definition.value, end_id, limits, max_padding)
 
-    by_pool = pools.select("bucket", "draw", "row.*").groupBy("bucket")
+    by_pool = pools.by_bucket(pools.rows.select("bucket", "draw", "row.*"))
     return by_pool.applyInArrow(pack, from_arrow_schema(PIECES))

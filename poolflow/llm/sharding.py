@@ -40,8 +40,8 @@ def shuffle_into_shards(
     if shards < 1:
         raise InvalidInputError("there must be at least one shard")
     prepare_workers(docs.sparkSession)
-    rows, counts = scatter(docs.drop("shard", "slot"), text_or_empty(), bucket_bytes, seed)
-    ends = with_position(counts, ["bucket"], weight="row_count")
+    scattered = scatter(docs.drop("shard", "slot"), text_or_empty(), bucket_bytes, seed)
+    ends = with_position(scattered.counts, ["bucket"], weight="row_count")
 
     def shuffle(bucket: pa.Table, end: pa.Table) -> pa.Table:
         (place,) = end.to_pylist()
@@ -54,9 +54,9 @@ def shuffle_into_shards(
         slot = positions - starts[shard]
         return pa.table({"row": bucket["row"].take(order), "shard": shard, "slot": slot})
 
-    schema = rows.select("row").schema.add("shard", "integer").add("slot", "long")
-    shuffled = rows.groupBy("bucket").cogroup(ends.groupBy("bucket")).applyInArrow(shuffle, schema)
-    return shuffled.select("row.*", "shard", "slot")
+    schema = scattered.rows.select("row").schema.add("shard", "integer").add("slot", "long")
+    buckets = scattered.by_bucket(scattered.rows).cogroup(scattered.by_bucket(ends))
+    return buckets.applyInArrow(shuffle, schema).select("row.*", "shard", "slot")
 
 
 def write_shards(

@@ -11,6 +11,7 @@ from poolflow.llm.documents import text_or_empty
 from poolflow.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from tests.comparison import rows_of
 from tests.llm.made_up_corpus import ODD_ROWS, corpus, prose
+from tests.test_plan_shapes import final_plan
 
 BUCKET_BYTES = 40 * ROW_BYTES
 
@@ -49,9 +50,15 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitions(spark):
     assert abs(np.corrcoef(first, range(400))[0, 1]) < 0.15
 
 
+def test_the_texts_are_shuffled_once(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "string(id) AS text")
+    plan = final_plan(shuffle_into_shards(docs, 3, bucket_bytes=BUCKET_BYTES))
+    assert "Exchange hashpartitioning(bucket" not in plan
+
+
 def test_the_copies_of_one_row_are_spread_over_buckets(spark):
     docs = corpus(spark, [*((n, "own") for n in range(600)), *[(None, "same")] * 600])
-    rows, counts = scatter(docs, text_or_empty(), BUCKET_BYTES, seed=0)
+    rows, counts, _ = scatter(docs, text_or_empty(), BUCKET_BYTES, seed=0)
     sizes = dict(rows_of(counts))
     assert sizes == Counter(bucket for (bucket,) in rows_of(rows.select("bucket")))
     assert sum(sizes.values()) == 1200 and max(sizes.values()) < 80
