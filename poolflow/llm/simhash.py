@@ -75,6 +75,20 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _edits_by_words(one: Column, other: Column) -> Column:
+    """An upper bound of the edit distance that is cheap, and close where words were only replaced.
+
+    It retypes, with its space, each word that differs from the one in the same place.
+    """
+
+    def retyped(word: Column, other_word: Column) -> Column:
+        longer = F.greatest(F.length(word), F.length(other_word))
+        return F.when(word == other_word, 0).otherwise(longer + 1)
+
+    edits = F.zip_with(F.split(one, " "), F.split(other, " "), retyped)
+    return F.aggregate(edits, F.lit(0).cast("long"), lambda total, more: total + more)
+
+
 def _edits_by_pieces(one: Column, other: Column) -> Column:
     """An upper bound of the edit distance that is tight for close texts and far from quadratic.
 
@@ -115,4 +129,8 @@ def _edits_by_pieces(one: Column, other: Column) -> Column:
 def is_within_edits(one: Column, other: Column, edits: Column) -> Column:
     """Whether the Levenshtein distance of two texts is at most `edits`."""
     exactly = F.call_function("levenshtein", one, other, edits.cast("int")) >= 0
-    return F.when(_edits_by_pieces(one, other) <= edits, True).otherwise(exactly)
+    return (
+        F.when(_edits_by_words(one, other) <= edits, True)
+        .when(_edits_by_pieces(one, other) <= edits, True)
+        .otherwise(exactly)
+    )
