@@ -1,8 +1,7 @@
-"""SimHash, its pigeonhole keys and edit similarity, as Spark expressions and aggregates."""
+"""SimHash and edit similarity, as Spark expressions and aggregates."""
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,12 +58,6 @@ def with_simhash(rows: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
     return hashed.where("voters > 0").drop("voters")
 
 
-def block_masks(blocks: int, distance: int) -> list[int]:
-    """Masks of all blocks but `distance`. Hashes within that distance agree under one of them."""
-    single = [sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)]
-    return [sum(chosen) for chosen in combinations(single, blocks - distance)]
-
-
 def hamming_distance(one: Column, other: Column) -> Column:
     """The number of bits in which two hashes differ."""
     return F.bit_count(one.bitwiseXOR(other))
