@@ -123,7 +123,8 @@ def is_within_edits(one: Column, other: Column, edits: Column) -> Column:
     """Whether the Levenshtein distance of two texts is at most `edits`."""
     exactly = F.call_function("levenshtein", one, other, edits.cast("int")) >= 0
     return (
-        F.when(_edits_by_words(one, other) <= edits, True)
+        F.when(F.abs(F.length(one) - F.length(other)) > edits, False)
+        .when(_edits_by_words(one, other) <= edits, True)
         .when(_edits_by_pieces(one, other) <= edits, True)
         .otherwise(exactly)
     )
