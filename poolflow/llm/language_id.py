@@ -147,17 +147,13 @@ class LanguageModel:
         )
 
 
-def fit_language_model(docs: DataFrame, size: SampleSize = SAMPLE) -> LanguageModel:
-    """Learn from the `text` and `lang` of a sample of the documents that have an id and both."""
-    labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    example = over_texts(docs.sparkSession, _examples, EXAMPLE)
-    drawn = draw_sample(labels, docs, size).rows.select("rank", "label", F.inline(F.array(example)))
+def _learn(sample: pa.Table) -> LanguageModel:
     # By falling rank, the languages take turns and a pass ends with some examples of each.
-    table = drawn.toArrow().sort_by([("rank", "descending"), ("label", "ascending")])
-
-    languages, numbers = np.unique(table["label"].to_numpy(), return_inverse=True)
-    columns = ([row.values.to_numpy() for row in table[name]] for name in ("features", "shares"))
-    examples, code = list(zip(*columns, strict=True)), codewords(len(languages))
+    order = pc.sort_indices(sample, [("rank", "descending"), ("label", "ascending")]).to_pylist()
+    languages, numbers = np.unique(sample["label"].to_numpy()[order], return_inverse=True)
+    columns = sample["features"], sample["shares"]
+    examples = [tuple(column[row].values.to_numpy() for column in columns) for row in order]
+    code = codewords(len(languages))
     weights = _fit_bits(examples, code[numbers])
 
     right = np.ones_like(code)
@@ -167,6 +163,17 @@ def fit_language_model(docs: DataFrame, size: SampleSize = SAMPLE) -> LanguageMo
     return LanguageModel(languages.tolist(), code, reliability, weights)
 
 
+def fit_language_model(docs: DataFrame, size: SampleSize = SAMPLE) -> LanguageModel:
+    """Learn from the `text` and `lang` of a sample of the documents that have an id and both."""
+    labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
+    example = over_texts(docs.sparkSession, _examples, EXAMPLE)
+    drawn = draw_sample(labels, docs, size).rows.select("rank", "label", F.inline(F.array(example)))
+    model = _learn(drawn.toArrow())
+    # Arrow would otherwise hold on to the sample's memory through all later jobs.
+    pa.default_memory_pool().release_unused()
+    return model
+
+
 def _identified(docs: DataFrame, model: LanguageModel, least_lead: float) -> Annotated:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
