@@ -74,7 +74,10 @@ def over_texts(
 
     def by_slices(*columns: pa.Array) -> pa.Array:
         parts = (function(*(column[rows] for column in columns)) for rows in _slices(columns[0]))
-        return pa.concat_arrays([pa.array(part, arrow_type) for part in parts])
+        results = pa.concat_arrays([pa.array(part, arrow_type) for part in parts])
+        # A worker outlives its task, and while idle would hold on to all that Arrow once needed.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(by_slices, result_type)(text_or_empty(), *more)
 
