@@ -1,0 +1,67 @@
+"""Fingerprints of a text's character grams, which edits disturb far less than a SimHash of words.
+
+The hashes of the grams lie on a ring, and each of some fixed probes samples the next one. As with
+MinHash, two texts get the same sample with the probability of their grams' Jaccard similarity.
+A fingerprint has the pigeonhole blocks of a SimHash, each filled from a few samples of its own.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from poolflow.llm.pigeonholes import block_masks
+from poolflow.llm.simhash import with_value
+
+SAMPLES_PER_BLOCK = 2
+
+
+def _gram_size(length: Column) -> Column:
+    """Longer texts take longer grams, so that unrelated ones have few in common at any length."""
+    return (1 + F.ceil(F.log2(length) / 2)).cast("int")
+
+
+def _ring(text: Column, size: Column) -> Column:
+    """The sorted hashes of a text's grams, including those that reach over its ends."""
+
+    def hashes(units: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(units) - 2 * size + 1, F.lit(2))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, 2 * size)))
+
+    margin = F.repeat(F.lit(" "), size - 1)
+    # In two-byte units, a gram is found without reading the text before it.
+    return F.sort_array(with_value(F.encode(F.concat(margin, text, margin), "UTF-16LE"), hashes))
+
+
+def with_fingerprints(
+    rows: DataFrame, keys: Sequence[str], text: str, percent: int, count: int, blocks: int
+) -> DataFrame:
+    """The `keys` of each row whose `text` isn't empty, with a `fingerprint` for each `family`.
+
+    The families are 1 to `count`. A text comes with each gram size up to that of the longest text
+    that can be `percent` alike, so any two such texts have a size in common.
+    """
+    total = count * blocks * SAMPLES_PER_BLOCK
+    places = ", ".join(f"{(2 * number + 1) * 2**63 // total - 2**63}L" for number in range(total))
+    probes = f"array({places})"
+
+    def sample(turn: int) -> Column:
+        number = f"({turn * count} + family)"
+        below = f"array_position(merged, element_at({probes}, {number})) - {number}"
+        return F.expr(f"ring[int({below}) % size(ring)]")
+
+    parts = [
+        F.xxhash64(*map(sample, range(block, blocks * SAMPLES_PER_BLOCK, blocks))).bitwiseAND(mask)
+        for block, mask in enumerate(block_masks(blocks, blocks - 1))
+    ]
+    length = F.length(text).cast("long")
+    sizes = F.sequence(_gram_size(length), _gram_size(F.floor(length * 100 / percent)))
+    sized = rows.select(*keys, text, F.explode(F.when(length > 0, sizes)).alias("gram_size"))
+    rings = sized.select(*keys, _ring(F.col(text), F.col("gram_size")).alias("ring"))
+    # Without a lambda, generated code would merge anew for each family.
+    merged = with_value(F.expr(probes), lambda own: F.sort_array(F.concat("ring", own)))
+    rings = rings.withColumn("merged", merged)
+    rings = rings.withColumn("family", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    fingerprint = reduce(lambda a, b: a.bitwiseOR(b), parts)
+    return rings.select(*keys, "family", fingerprint.alias("fingerprint"))

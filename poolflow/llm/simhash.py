@@ -58,11 +58,6 @@ def with_simhash(rows: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
     return hashed.where("voters > 0").drop("voters")
 
 
-def hamming_distance(one: Column, other: Column) -> Column:
-    """The number of bits in which two hashes differ."""
-    return F.bit_count(one.bitwiseXOR(other))
-
-
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, computing the value once. In a lambda, Spark does so at every mention."""
     return F.transform(F.array(value), use)[0]

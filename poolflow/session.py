@@ -1,7 +1,8 @@
 """The Spark session that the jobs are meant to run in, and running actions side by side in it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +45,18 @@ def set_default(spark: SparkSession, setting: str, value: str) -> None:
         spark.conf.set(setting, value)
 
 
+@contextmanager
+def with_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """`set_default` for the length of a block."""
+    was_unset = spark.conf.get(setting, None) is None
+    set_default(spark, setting, value)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(setting)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
