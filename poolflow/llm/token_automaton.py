@@ -5,7 +5,9 @@
     <<var;name="verb";match="is|has been">>      one of some plain alternatives
 
 A region whose `match` is any other expression takes any words too, and may be empty if the
-expression can be. All other wording is mandatory. Case in A-Z and ASCII punctuation don't count.
+expression can be. `.{0,20}` takes as many words as 20 characters can hold; without such a bound,
+a region has no limit. All other wording is mandatory. Case in A-Z and ASCII punctuation don't
+count.
 """
 
 import re
@@ -15,11 +17,11 @@ from collections.abc import Iterable
 from poolflow.errors import InvalidInputError
 from poolflow.llm.words import LETTERS_AND_DIGITS
 
-REGION_WORDS = 24
 ACCEPT = 1
 
 TAG = re.compile(r"<<((?:beginOptional|endOptional|var)\b.*?)>>", re.DOTALL)
 MATCH = re.compile(r'match="(.*?)"(?:;|$)', re.DOTALL)
+BOUNDED = re.compile(r"\.\{(?:\d*,)?(\d+)\}")
 ALTERNATIVES = re.compile(r"\(?([\w\s|,'-]*)\)?")
 
 
@@ -31,11 +33,11 @@ def words_of(text: str) -> list[str]:
 class TokenAutomaton:
     """A position automaton: each state takes one word, and sets of states are bits of an integer.
 
-    A match runs from the first mandatory word to the last. A replaceable region takes up to
-    `region_words` words.
+    A match runs from the first mandatory word to the last. If `region_words` is given, each
+    replaceable region takes up to that many words instead of what its expression allows.
     """
 
-    def __init__(self, markup: str, region_words: int = REGION_WORDS):
+    def __init__(self, markup: str, region_words: int | None = None):
         self.mandatory_words: set[str] = set()
         self._followers = [0]
         self._states_by_word: dict[str | None, int] = defaultdict(int)
@@ -71,7 +73,7 @@ class TokenAutomaton:
             self._states_by_word[word] |= ahead
         return ahead
 
-    def _region(self, tag: str, after: int, region_words: int) -> tuple[int, bool]:
+    def _region(self, tag: str, after: int, region_words: int | None) -> tuple[int, bool]:
         """The first states of a replaceable region, and whether it demands some set wording."""
         expression = found[1] if (found := MATCH.search(tag)) else ".+"
         first = 0
@@ -80,8 +82,14 @@ class TokenAutomaton:
             for choice in choices:
                 first |= self._chain(choice, after)
             return first, all(choices)
-        for _ in range(region_words):
-            first = self._chain([None], first | after)
+        if region_words is None and (bound := BOUNDED.fullmatch(expression)):
+            region_words = (int(bound[1]) + 1) // 2
+        if region_words is None:
+            first = self._chain([None], after)
+            self._followers[-1] |= first
+        else:
+            for _ in range(region_words):
+                first = self._chain([None], first | after)
         return first | (after if re.fullmatch(expression, "") else 0), False
 
     @property

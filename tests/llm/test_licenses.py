@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from poolflow.errors import InvalidInputError
 from poolflow.llm.licenses import scan_licenses, standard_templates
-from poolflow.llm.token_automaton import MATCH, TAG, TokenAutomaton
+from poolflow.llm.token_automaton import MATCH, TAG, TokenAutomaton, words_of
 from tests.llm.made_up_corpus import ODD_ROWS, corpus, prose
 
 # Parts of a template over one-letter words, each with the expression that it stands for.
@@ -33,6 +33,16 @@ def test_an_automaton_takes_the_shortest_match_of_its_expression(parts, middle):
     assert automaton.match(text) == next(ends, 0)
 
 
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from(list(PARTS)), max_size=4), st.text("abc", max_size=40))
+def test_a_region_is_only_limited_by_its_own_expression(parts, middle):
+    automaton, text = TokenAutomaton(f"A, {' '.join(parts)} c."), f"a{middle}c"
+    expression = f"a{''.join(map(PARTS.get, parts))}c"
+    expression = expression.replace(".{1,2}", ".+").replace(".{0,2}", ".{0,10}")
+    ends = (end for end in range(len(text) + 1) if re.fullmatch(expression, text[:end]))
+    assert automaton.match(text) == next(ends, 0)
+
+
 @pytest.mark.parametrize(
     "markup",
     ["", "a <<beginOptional>> b", "a <<endOptional>>", "<<beginOptional>>a<<endOptional>>"],
@@ -61,7 +71,7 @@ def test_each_standard_template_matches_its_own_wording_only(spark):
         mit.replace("(including the next paragraph)", ""): [("mit", "text")],
         mit.replace("free of charge", "not free of charge"): [],
         mit.replace("sublicense, ", ""): [],
-        mit.replace("Example Widgets Ltd.", prose(2, 25)): [],
+        mit.replace("Example Widgets Ltd.", prose(2, 25)): [("mit", "text")],
         f"{prose(3, 200_000)} Released under the MIT licence": [("mit", "notice")],
     }
     found = scan_licenses(corpus(spark, enumerate(expected))).collect()
@@ -71,6 +81,16 @@ def test_each_standard_template_matches_its_own_wording_only(spark):
     assert (last.start, last.stop, max(found).n_words) == (200_000, 200_005, 200_005)
 
 
+@pytest.mark.parametrize("holder_words", [25, 3000])
+@pytest.mark.parametrize("label", ["bsd-2-clause", "bsd-3-clause", "isc", "mit"])
+def test_a_list_of_holders_may_have_any_length(label, holder_words):
+    (markup,) = (one.markup for one in standard_templates() if one[:2] == (label, "text"))
+    words = words_of(filled_in(markup).replace("Example Widgets Ltd.", prose(2, holder_words)))
+    automaton = TokenAutomaton(markup)
+    start = next(place for place, word in enumerate(words) if word in automaton.first_words)
+    assert start + automaton.match(words[start:]) == len(words)
+
+
 def test_odd_rows_have_their_words_counted_and_no_matches(spark):
     word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     found = scan_licenses(corpus(spark, ODD_ROWS)).collect()
