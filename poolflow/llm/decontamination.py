@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from poolflow.errors import InvalidInputError
 from poolflow.llm.documents import Annotated, doc_key, text_or_empty
-from poolflow.llm.edit_search import ItemIndex, normalise
+from poolflow.llm.edit_search import ItemIndex, VerbatimIndex, normalise
 from poolflow.llm.lookup import Lookup
 from poolflow.llm.workers import over_texts
 from poolflow.sources.scratch import materialize, materialize_and_measure
@@ -30,7 +30,7 @@ LEAK = "item_id: bigint, edits: int, item_chars: int"
 class Tolerance:
     """An item matches with up to `error_percent` edits per hundred of its normalised characters.
 
-    One with fewer than `least_chars` of those, such as a bare answer, is no evidence of a leak.
+    One with fewer than `least_chars` of those only matches without edits and as whole words.
     """
 
     error_percent: int = 10
@@ -49,22 +49,32 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).collect()
 
 
+def _indexes(rows: list[Row], rule: Tolerance) -> Iterator[tuple[tuple, ItemIndex | VerbatimIndex]]:
+    """The ids and the index of a block's long items, and those of its short ones."""
+    items = [(row.item_id, normalise(row.text)) for row in rows]
+    if long := [item for item in items if len(item[1]) >= rule.least_chars]:
+        item_ids, texts = zip(*long, strict=True)
+        yield item_ids, ItemIndex(texts, rule.error_percent)
+    if short := [item for item in items if 0 < len(item[1]) < rule.least_chars]:
+        item_ids, texts = zip(*short, strict=True)
+        yield item_ids, VerbatimIndex(texts)
+
+
 def _search(texts: pa.Array, block: Broadcast) -> list[list[tuple]]:
-    item_ids, index = block.value
-    return [
-        [(item_ids[item], edits, len(index.items[item])) for item, edits in found.items()]
-        for found in index.search([normalise(text) for text in texts.to_pylist()])
-    ]
+    normalised = [normalise(text) for text in texts.to_pylist()]
+    leaks = [[] for _ in normalised]
+    for item_ids, index in block.value:
+        for own, found in zip(leaks, index.search(normalised), strict=True):
+            own.extend((item_ids[n], edits, len(index.items[n])) for n, edits in found.items())
+    return leaks
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Tolerance, block_chars: int) -> Annotated:
     spark = docs.sparkSession
     found = [empty_table(spark, f"doc_key: struct<id: bigint, hash: bigint>, {LEAK}")]
     for rows in _item_blocks(benchmark, block_chars):
-        items = [(row.item_id, normalise(row.text)) for row in rows]
-        if items := [item for item in items if len(item[1]) >= rule.least_chars]:
-            item_ids, texts = zip(*items, strict=True)
-            block = spark.sparkContext.broadcast((item_ids, ItemIndex(texts, rule.error_percent)))
+        if indexes := list(_indexes(rows, rule)):
+            block = spark.sparkContext.broadcast(indexes)
             leaks = over_texts(spark, partial(_search, block=block), f"array<struct<{LEAK}>>")
             found.append(materialize(docs.select(doc_key(), F.inline(leaks))))
             block.unpersist()
@@ -85,8 +95,8 @@ def contamination_report(
     `benchmark` has an integer `item_id` and a `text`. Case, white space and ASCII punctuation don't
     count. A leak is an item with its fewest `edits` anywhere in the text and its `item_chars`. All
     matching items are listed, by id, so there are no ties. Null and empty texts are clean, as is
-    everything against an empty benchmark; null items are ignored and repeated ones count once. Each
-    row is reported on its own, also if it is repeated or has a null id.
+    everything against an empty benchmark; items without words are ignored and repeated ones count
+    once. Each row is reported on its own, also if it is repeated or has a null id.
     """
     found = _leaks(docs.select("doc_id", "text"), benchmark, rule, block_chars)
     return found.rows.select(

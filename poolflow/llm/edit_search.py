@@ -7,6 +7,7 @@ edits and so holds an unchanged piece itself (Navarro and Baeza-Yates, 1999). On
 are verified against the whole item. Neither step can lose a match.
 """
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, islice, pairwise
@@ -23,6 +24,10 @@ SECTION_CHARS = 62
 # So does telling only this many classes of characters apart, which keeps the tables small.
 CHARACTER_CLASSES = 64
 HITS_AT_ONCE = 8192
+# How the names of characters begin in scripts that don't end every word with a space.
+UNSPACED_SCRIPTS = tuple(
+    "CJK IDEOGRAPHIC HIRAGANA KATAKANA HALFWIDTH HANGUL THAI LAO KHMER MYANMAR TIBETAN".split()
+)
 
 Bits = TypeVar("Bits", int, np.ndarray)
 
@@ -72,6 +77,41 @@ def _merged_windows(starts: Iterable[int], length: int) -> list[list[int]]:
     return windows
 
 
+def _continues_word(character: str) -> bool:
+    is_spaced = not unicodedata.name(character, "").startswith(UNSPACED_SCRIPTS)
+    return is_spaced and unicodedata.category(character)[0] in "LMN"
+
+
+def _is_word_boundary(text: str, place: int) -> bool:
+    return place in (0, len(text)) or not all(map(_continues_word, text[place - 1 : place + 1]))
+
+
+class VerbatimIndex:
+    """Some normalised items, none of them empty, that only match unchanged and as whole words.
+
+    In a script without spaces, a word may end after any character.
+    """
+
+    def __init__(self, items: Sequence[str]):
+        self.items = items
+        numbers_by_text = defaultdict(list)
+        for number, item in enumerate(items):
+            numbers_by_text[item].append(number)
+        self._finder = ahocorasick.Automaton()
+        for text, numbers in numbers_by_text.items():
+            self._finder.add_word(text, (len(text), numbers))
+        self._finder.make_automaton()
+
+    def _found(self, text: str) -> Iterator[int]:
+        for last, (length, numbers) in self._finder.iter(text):
+            if _is_word_boundary(text, last + 1 - length) and _is_word_boundary(text, last + 1):
+                yield from numbers
+
+    def search(self, texts: Sequence[str]) -> list[dict[int, int]]:
+        """For each normalised text, the numbers of the items in it, each with 0 edits."""
+        return [dict.fromkeys(self._found(text), 0) for text in texts]
+
+
 class ItemIndex:
     """The pieces and sections of some normalised items, of which there must be at least one."""
 

@@ -28,8 +28,10 @@ LEAKS = {
     (3, f"before {misspelt(10)} after"): [(1, 10, 100)],
     (4, f"{misspelt(6)} {OTHER_ITEM} {misspelt(2)}"): [(None, 0, 100), (1, 2, 100), (2, 0, 100)],
     (None, ITEM[7:]): [(1, 7, 100)],
+    **{row: [(3, 0, 4)] for row in ODD_ROWS if "text" in (row[1] or "").split()},
 }
-CLEAN = [(5, misspelt(11)), (6, ITEM[:60]), (7, ITEM[60:]), (8, prose(9, 500, "cc")), *ODD_ROWS]
+CLEAN = [(5, misspelt(11)), (6, ITEM[:60]), (7, ITEM[60:]), (8, prose(9, 500, "cc"))]
+CLEAN += [row for row in ODD_ROWS if row not in LEAKS]
 
 
 @given(st.text("abé", min_size=1, max_size=90), st.text("abé", max_size=90))
@@ -63,6 +65,25 @@ def test_items_are_found_up_to_their_budget_in_any_block(spark, benchmark_items)
     assert found == Counter((row[0], row in LEAKS, tuple(LEAKS.get(row, ()))) for row in rows)
 
 
+def test_short_items_are_found_unchanged_and_as_whole_words(spark):
+    # The questions and the texts are made up for the test.
+    items = [(1, "哪条河最长？"), (2, "Who is Al?"), (3, "who is al"), (4, "?!")]
+    expected = {
+        "请问哪条河最长？不知道。": [(1, 0, 6)],
+        "请问哪条江最长？": [],
+        "WHO is\nAl": [(2, 0, 9), (3, 0, 9)],
+        "They asked «who is Al» twice.": [(2, 0, 9), (3, 0, 9)],
+        "who is alone": [],
+        "anywho is al": [],
+        "who is el": [],
+        "?!": [],
+    }
+    benchmark = local_table(spark, items, "item_id bigint, text string")
+    report = contamination_report(corpus(spark, enumerate(expected)), benchmark).collect()
+    found = {row.doc_id: list(map(tuple, row.leaks)) for row in report}
+    assert found == dict(enumerate(expected.values()))
+
+
 @pytest.mark.usefixtures("nothing_is_broadcast")
 def test_only_contaminated_rows_are_dropped(spark, benchmark_items):
     kept = drop_contaminated(docs := corpus(spark, [*LEAKS, *CLEAN]), benchmark_items)
