@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One sum of longs counts the ones of three hash bits at a time, each in a lane of its own.
-LANES, LANE_BITS = 3, 21
-BITS = LANES * LANE_BITS
-LANE_ONES = sum(1 << (lane * LANE_BITS) for lane in range(LANES))
-LANE_CAPACITY = 2**LANE_BITS - 1
+BITS = 63
+# One sum of longs counts the ones of two hash bits at a time, each in a lane of its own. The upper
+# lane has 30 bits, and no string is long enough for that many distinct words.
+LANE_BITS = 33
+LANE_ONES = 1 + (1 << LANE_BITS)
 # Before that, seven words are added up in octal digits, each of which counts one hash bit.
 DIGIT_BITS, WORDS_PER_ROW = 3, 7
 DIGIT_ONES = sum(1 << bit for bit in range(0, BITS, DIGIT_BITS))
@@ -21,9 +21,8 @@ PIECE_CHARS, ANCHOR_CHARS = 32, 16
 def _partial_counts(rows: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
     """A row for every few distinct words, with their number and the ones in their hashes' bits."""
     size, start = F.size("features"), F.col("start")
-    step = WORDS_PER_ROW * (1 + F.shiftright(size, LANE_BITS - 1))
     listed = rows.select(*keys, F.array_distinct(words).alias("features"))
-    parts = listed.withColumn("start", F.explode(F.sequence(F.lit(0), size, step)))
+    parts = listed.withColumn("start", F.explode(F.sequence(F.lit(0), size, F.lit(WORDS_PER_ROW))))
 
     hashes = {
         f"hash{n}": F.when(start + n < size, F.xxhash64(F.get("features", start + n))).otherwise(0)
@@ -40,17 +39,16 @@ def _partial_counts(rows: DataFrame, keys: Sequence[str], words: str) -> DataFra
 def with_simhash(rows: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
     """The unique `keys` of each row that has `words`, and their `simhash` (Charikar, 2002).
 
-    Each of its 63 bits is the majority of that bit over the hashes of the distinct words. Beyond a
-    million of those, which a lane could not count, the votes are spread evenly over them.
+    Each of its 63 bits is the majority of that bit over the hashes of the distinct words.
     """
     voters = F.sum("count")
-    # Added to a count of ones, this sets the lane's top bit exactly if they are the majority.
-    bias = (F.lit(LANE_CAPACITY // 2) - F.shiftright(voters, 1)) * LANE_ONES
 
     def majorities(shift: int) -> Column:
         digits = F.shiftright(f"ones{shift % DIGIT_BITS}", shift - shift % DIGIT_BITS)
         ones = F.sum(digits.bitwiseAND(WORDS_PER_ROW * LANE_ONES))
-        return F.shiftleft(F.shiftright(ones + bias, LANE_BITS - 1).bitwiseAND(LANE_ONES), shift)
+        lanes = ones.bitwiseAND(2**LANE_BITS - 1), F.shiftright(ones, LANE_BITS)
+        lower, upper = ((lane > F.shiftright(voters, 1)).cast("long") for lane in lanes)
+        return F.shiftleft(lower.bitwiseOR(F.shiftleft(upper, LANE_BITS)), shift)
 
     simhash = reduce(lambda a, b: a.bitwiseOR(b), map(majorities, range(LANE_BITS)))
     by_row = _partial_counts(rows, keys, words).groupBy(*keys)
