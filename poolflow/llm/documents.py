@@ -13,7 +13,7 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `documents`, `benchmark` or `labels` of a data folder."""
+    """The table `documents`, `conversations`, `benchmark` or `labels` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

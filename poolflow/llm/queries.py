@@ -4,15 +4,21 @@ Where a result holds texts or token ids, the query gives their digests, which tw
 compared by. The `_SQL` constants state the same results for DuckDB, and the tests compare the two.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolflow.llm.chat_digests import conversation_digests
+from poolflow.llm.chat_format import format_chats
+from poolflow.llm.collocations import mine_collocations
 from poolflow.llm.decontamination import contamination_report
 from poolflow.llm.documents import WHITE_SPACE, read_table, text_or_empty
 from poolflow.llm.duplicate_lines import duplicate_line_report
 from poolflow.llm.exact_duplicates import exact_duplicate_groups, normalised_text
 from poolflow.llm.language_id import fit_language_model, identify_languages
 from poolflow.llm.licenses import Template, scan_licenses, standard_templates
+from poolflow.llm.merkle import build_manifest, proof_siblings
 from poolflow.llm.minhash import Resemblance
 from poolflow.llm.near_duplicates import near_duplicate_groups
 from poolflow.llm.packing import Limits, pack_examples
@@ -25,6 +31,7 @@ from poolflow.sources.scratch import new_run_folder
 CLOSE_COPIES = Resemblance(shingle_words=3, percent=85)
 REPEAT_WORDS = 35
 SHARDS = 24
+TOP_PHRASES = 2000
 
 TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 SEQUENCE = Limits(tokens=1024, segments=256, loss_tokens=1024)
@@ -203,3 +210,58 @@ SELECT doc_id,
   count(*) OVER (PARTITION BY text_sha256) AS group_size, doc_id = keep_id AS kept, text_sha256
 FROM texts
 """
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two or three words."""
+    return mine_collocations(_documents(spark, data_dir), TOP_PHRASES)
+
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[.,;:!?\x0A-\x0D]')) AS piece
+  FROM documents
+), spans AS (
+  SELECT lang, size, unnest(
+    [array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]
+  ) AS phrase
+  FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+       range(1, 4) sizes(size)
+), counts AS (
+  SELECT lang, size, phrase, count(*) AS f FROM spans GROUP BY ALL
+), candidates AS (
+  SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND f >= 10
+), insides AS (
+  SELECT lang, f, array_to_string(unnest([words[1:2], words[2:3]]), ' ') AS phrase
+  FROM candidates WHERE size = 3
+), scored AS (
+  SELECT c.lang, c.phrase, c.f AS a, one.f AS l, other.f AS r,
+    (1000000::HUGEINT * c.f * c.f // (one.f::HUGEINT * other.f))::BIGINT AS score
+  FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) c
+  JOIN counts one ON one.lang = c.lang AND one.phrase = array_to_string(words[:k], ' ')
+  JOIN counts other ON other.lang = c.lang AND other.phrase = array_to_string(words[k + 1:], ' ')
+  ANTI JOIN insides i ON i.lang = c.lang AND i.phrase = c.phrase AND 100 * i.f >= 50 * c.f
+  QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+  phrase, a, l, r, n, score
+FROM scored
+JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY 1) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
+def formatted_chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations for instruction tuning, and give the digests read back from each."""
+    return conversation_digests(format_chats(turns))
+
+
+def manifest_digests(docs: DataFrame, copies: Mapping[str, str] | None = None) -> DataFrame:
+    """The documents' Merkle manifest by language, with a digest in place of each proof."""
+    return build_manifest(docs, copies=copies).select(
+        *("doc_id", "leaf", "subroot", "root"),
+        F.sha2(proof_siblings(F.col("proof")), 256).alias("proof_sha256"),
+        *("folded_root", "verified"),
+    )

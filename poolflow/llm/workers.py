@@ -55,8 +55,9 @@ def prepare_workers(spark: SparkSession) -> None:
     _ship_library(spark)
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts with about `size` bytes each."""
+    numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     cuts = np.flatnonzero(np.diff(numbers)) + 1
     return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
 
@@ -73,7 +74,7 @@ def over_texts(
     arrow_type = to_arrow_type(result_type)
 
     def by_slices(*columns: pa.Array) -> pa.Array:
-        parts = (function(*(column[rows] for column in columns)) for rows in _slices(columns[0]))
+        parts = (function(*(column[rows] for column in columns)) for rows in slices(columns[0]))
         results = pa.concat_arrays([pa.array(part, arrow_type) for part in parts])
         # A worker outlives its task, and while idle would hold on to all that Arrow once needed.
         pa.default_memory_pool().release_unused()

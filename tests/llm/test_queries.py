@@ -20,6 +20,7 @@ STATEMENTS = {
     queries.minhash_near_dedup: queries.NEAR_DUPLICATE_GROUPS_SQL,
     queries.substring_dedup: queries.REPEATED_SPANS_SQL,
     queries.exact_dedup: queries.EXACT_DUPLICATE_GROUPS_SQL,
+    queries.phrase_collocations: queries.COLLOCATIONS_SQL,
 }
 QUERIES = [
     queries.line_dedup,
