@@ -27,3 +27,24 @@ def merge(
         .join(incoming.select(*keys, F.struct(*values).alias("_new")), list(keys), "full")
         .select(*keys, *map(chosen, values), action.alias("action"))
     )
+
+
+def row_changes(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """How some `values` differ between two tables whose keys are unique and not null.
+
+    A key on one side only has one row, whose `change` is 'insert' or 'delete'. One whose values
+    differ has two, 'before' and 'after'. Null equals null, and other keys have no row.
+    """
+    old, new = F.col("_old"), F.col("_new")
+    gone = F.when(new.isNull(), "delete").otherwise("before")
+    come = F.when(old.isNull(), "insert").otherwise("after")
+    return (
+        before.select(*keys, F.struct(*values).alias("_old"))
+        .join(after.select(*keys, F.struct(*values).alias("_new")), list(keys), "full")
+        .where(~old.eqNullSafe(new))
+        .select(*keys, F.stack(F.lit(2), gone, old, come, new).alias("change", "_values"))
+        .dropna(subset="_values")
+        .select(*keys, "change", "_values.*")
+    )

@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import closing
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,20 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system, so that it means the same from anywhere."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def modified(self, path: str) -> datetime:
+        """When a file, or the newest file below a folder, was written."""
+        system, location = self._locate(path)
+        # Object stores keep no times for folders.
+        status = system.getFileStatus(location)
+        own = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+        inside = [] if status.isFile() else self.entries(path)
+        return max((self.modified(entry.path) for entry in inside), default=own)
+
     def is_complete(self, path: str) -> bool:
         """Whether the path is a plain file, or a folder whose writer got to its end."""
         system, location = self._locate(path)

@@ -3,14 +3,15 @@
 Overwriting a Parquet folder loses its rows if the job stops halfway. So every change is written
 to a new folder, and then one small version file names the folders that make up the table. A stop
 at any point leaves the old or the new version, and a change rewrites only the partitions that it
-touches. A table takes one writer at a time.
+touches. Two versions can thus differ only in the folders that they don't share, which is all that
+`changes` reads. A table takes one writer at a time.
 
 Replaced folders stay until `vacuum`, which removes only those that the same run wrote. What earlier
 runs have left is listed by `superseded_folders`, for whoever looks after the storage.
 """
 
-import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from datetime import timedelta
 from functools import reduce
 from operator import and_
 
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from poolflow.sources.scratch import staged
+from poolflow.errors import NotFoundError
+from poolflow.operators.merging import row_changes
+from poolflow.sources.scratch import observed, staged
 from poolflow.sources.storage import OwnFolder, Storage
+from poolflow.sources.table_versions import INDEX, PARTITION, Version, VersionLog
 from poolflow.sources.tables import empty_table
 
-PARTITION = "part"
-
 
 class StoredTable:
     """A table at `root`. `partition_by` is a SQL expression with few values, such as a month.
@@ -41,8 +43,9 @@ class StoredTable:
         sort_by: str | None = None,
     ):
         self.root = root
-        self._spark = spark
+        self.spark = spark
         self._storage = Storage(spark)
+        self._versions = VersionLog(self._storage, root)
         self._schema = schema
         self._partition = F.expr(partition_by).cast("string").alias(PARTITION)
         self._sort_by = sort_by
@@ -51,21 +54,20 @@ class StoredTable:
     @property
     def version(self) -> int:
         """The number of changes committed so far; 0 for a table that was never written."""
-        return self._current()[0]
+        return self._versions.at().number
+
+    @property
+    def notes(self) -> dict:
+        """What jobs have noted with their changes since the whole table was last replaced."""
+        return self._versions.at().notes
 
     def folders(self) -> dict[str, list[str]]:
         """The folders of the current version by partition, relative to the root."""
-        return self._current()[1]
+        return self._versions.at().folders
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later changes don't affect the result."""
-        paths = [
-            f"{self.root}/{folder}"
-            for partition, folders in self.folders().items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self._read_folders(paths)
+        return self._read(self._versions.at().folders_of(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong in."""
@@ -77,59 +79,85 @@ class StoredTable:
         stored = self.read({partition for partition, _ in pairs})
         return stored.where(F.col(column).isin([value for _, value in pairs]))
 
+    def changed_partitions(self, since: int) -> list[str]:
+        """The partitions that were added, rewritten or dropped after a version."""
+        old, new = self._versions.at(since).folders, self.folders()
+        return sorted(name for name in old | new if old.get(name) != new.get(name))
+
+    def changes(
+        self, keys: Sequence[str], values: Sequence[str], since: int, until: int | None = None
+    ) -> DataFrame:
+        """The `row_changes` from one version to another, by default the current one."""
+        old, new = (self._versions.at(number).folders_of() for number in (since, until))
+        if not all(self._storage.exists(f"{self.root}/{folder}") for folder in old ^ new):
+            raise NotFoundError(f"some rows of these versions of {self.root} have been freed")
+        return row_changes(self._read(old - new), self._read(new - old), keys, values)
+
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start a table that was never written from the given rows."""
         if not self.version:
             self.replace(rows)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes) -> None:
         """Put the rows in place of the whole table, or of some partitions."""
-        version, current = self._current()
-        replaced = current if partitions is None else partitions
-        folders = {name: paths for name, paths in current.items() if name not in replaced}
+        current = self._versions.at()
+        base = self._versions.at(0) if partitions is None else current
+        folders = {name: own for name, own in base.folders.items() if name not in partitions}
 
         typed = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self._schema)]
-        rows = rows.select(*typed, self._partition)
-        if self._sort_by:
-            rows = rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, self._sort_by)
         target = self._storage.new_folder(f"{self.root}/data")
         entries = self._written.setdefault(target, set())
-        rows.write.partitionBy(PARTITION).mode("append").parquet(target.path)
+        self._write(rows.select(*typed, self._partition), target)
         for name, _ in self._storage.entries(target.path):
             entries.add(name)
             partition = name.removeprefix(f"{PARTITION}=")
             folders.setdefault(partition, []).append(f"data/{target.name}/{name}")
-        self._storage.create_text(self._version_file(version + 1), json.dumps(folders))
+        self._versions.commit(Version(current.number + 1, folders, base.notes | notes))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, **notes) -> None:
         """Add rows without rewriting any."""
-        self.replace(rows, partitions=())
+        self.replace(rows, (), **notes)
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is new. Keys must be unique and determine the partition.
+    def note(self, **notes) -> None:
+        """Commit some notes alone, unless the table has them already."""
+        current = self._versions.at()
+        if current.notes | notes != current.notes:
+            noted = Version(current.number + 1, current.folders, current.notes | notes)
+            self._versions.commit(noted)
+
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of some materialized rows whose key, which determines the partition, is new.
 
         Stored files are skipped by the range of the first key, so put one that follows time first.
         """
+        extent = rows.agg(F.collect_set(self._partition), F.min(keys[0]), F.max(keys[0]))
+        touched, low, high = extent.collect()[0]
+        if not touched:
+            return rows
+        nearby = self.read(touched).where(F.col(keys[0]).between(low, high))
+        return _without_keys(rows, nearby, keys)
+
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows that are `missing`. Their keys must be unique."""
         if not self.folders():
             self.append(rows)
             return
         with staged(rows) as incoming:
-            touched, low, high = incoming.agg(
-                F.collect_set(self._partition), F.min(keys[0]), F.max(keys[0])
-            ).collect()[0]
-            if touched:
-                nearby = self.read(touched).where(F.col(keys[0]).between(low, high))
-                self.append(_without_keys(incoming, nearby, keys))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+            if not incoming.isEmpty():
+                self.append(self.missing(incoming, keys))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
         """Add the rows in place of those with the same key, which determines the partition."""
         if not self.folders():
-            self.append(rows)
+            self.append(rows, **notes)
             return
+        rows, seen = observed(rows, touched=F.collect_set(self._partition))
         with staged(rows) as incoming:
-            if touched := self.partitions_of(incoming):
+            if touched := list(seen.get["touched"]):
                 others = _without_keys(self.read(touched), incoming, keys)
-                self.replace(others.unionByName(incoming.select(others.columns)), touched)
+                self.replace(others.unionByName(incoming.select(others.columns)), touched, **notes)
+            else:
+                self.note(**notes)
 
     def delete_below(self, column: str, limit: object) -> int:
         """Delete the rows whose value is less than `limit`, and return how many there were."""
@@ -152,8 +180,7 @@ class StoredTable:
         """
         version = self.version
         kept = range(max(version - grace_versions, 1), version + 1)
-        versions = (json.loads(self._storage.read_text(self._version_file(n))) for n in kept)
-        used = {folder for folders in versions for paths in folders.values() for folder in paths}
+        used = {folder for number in kept for folder in self._versions.at(number).folders_of()}
         for target, entries in list(self._written.items()):
             unused = {name for name in entries if f"data/{target.name}/{name}" not in used}
             if unused == entries:
@@ -162,39 +189,33 @@ class StoredTable:
             else:
                 for name in unused:
                     target.remove_entry(name)
+                    target.remove_entry(f"{INDEX}/{name}")
                 entries -= unused
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that only earlier versions or stopped writers used.
+    def superseded_folders(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """The folders that only stopped writers, or versions replaced over `grace` ago, used.
 
-        While no job is using the table, they can be removed.
+        If no job or reader takes longer than that, they can be removed at any time.
         """
-        used = {f"{self.root}/{folder}" for paths in self.folders().values() for folder in paths}
-        return [path for path in self._all_folders() if path not in used]
+        return self._versions.dead_folders(grace)
 
     def usage(self) -> tuple[int, int]:
-        """The rows and the bytes in all the table's files, superseded ones included."""
-        folders = self._all_folders()
-        return self._read_folders(folders).count(), sum(map(self._storage.size_of, folders))
-
-    def _all_folders(self) -> list[str]:
-        writes = self._storage.entries(f"{self.root}/data")
-        return [entry.path for write in writes for entry in self._storage.entries(write.path)]
-
-    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _version_file(self, version: int) -> str:
-        return f"{self.root}/versions/{version:010d}.json"
-
-    def _current(self) -> tuple[int, dict[str, list[str]]]:
-        versions = self._storage.entries(f"{self.root}/versions")
-        if not versions:
-            return 0, {}
-        name, path = versions[-1]
-        return int(name.removesuffix(".json")), json.loads(self._storage.read_text(path))
+        """The rows and the bytes in all the table's data files, superseded ones included."""
+        folders = self._versions.folders_on_disk()
+        sizes = (self._storage.size_of(f"{self.root}/{folder}") for folder in folders)
+        return self._read(folders).count(), sum(sizes)
+
+    def _write(self, rows: DataFrame, target: OwnFolder) -> None:
+        if self._sort_by:
+            rows = rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, self._sort_by)
+        rows.write.partitionBy(PARTITION).mode("append").parquet(target.path)
+
+    def _read(self, paths: Iterable[str], schema: str | None = None) -> DataFrame:
+        """The rows of some files or folders, named relative to the root."""
+        if not (paths := [f"{self.root}/{path}" for path in sorted(paths)]):
+            return empty_table(self.spark, schema or self._schema)
+        reader = self.spark.read.schema(schema or self._schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
 
 def tables_in(spark: SparkSession, folder: str) -> dict[str, StoredTable]:

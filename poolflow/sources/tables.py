@@ -50,16 +50,20 @@ class Tables:
         """The settings in `chain_config`."""
         return ChainConfig.from_table(self.read("chain_config"))
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now. One that only earlier runs could have filled may be absent."""
+    def read(self, name: str, *more_columns: str) -> DataFrame:
+        """A table as it is now. One that only earlier runs could have filled may be absent.
+
+        `more_columns` declares columns of the files that most jobs have no use for.
+        """
         if name in self._replaced:
             return self._replaced[name]
         storage, path = Storage(self.spark), f"{self.data_dir}/{name}.parquet"
+        schema = ", ".join([*more_columns, INPUT_SCHEMAS[name]])
         if storage.exists(path):
-            return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+            return self.spark.read.schema(schema).parquet(path)
         if name in OPTIONAL_TABLES and storage.exists(self.data_dir):
             log.warning("%s is absent and read as empty", path)
-            return empty_table(self.spark, INPUT_SCHEMAS[name])
+            return empty_table(self.spark, schema)
         raise NotFoundError(f"the input table {path} does not exist")
 
     def logs_and_headers(self, blocks: BlockRange) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,8 @@
 """The session and the input tables that the tests share."""
 
 import os
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -9,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from poolflow.session import build_session
 from poolflow.sources.storage import Storage
+from poolflow.sources.stored_table import StoredTable
 from poolflow.sources.tables import Tables
 from tests.learnable_tables import learnable_rows
 from tests.made_up import write_tables
@@ -27,7 +30,8 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    folders = "spark.checkpoint.dir", "spark.sql.warehouse.dir"
+    shared = {setting: str(tmp_path_factory.mktemp("shared")) for setting in folders}
     session = build_session("local[*]", TEST_SETTINGS | shared)
     session.sparkContext.setLogLevel("FATAL")
     return session
@@ -103,3 +107,18 @@ def stop_once_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
 
     monkeypatch.setattr(Storage, "create_text", create_or_stop)
     return pending.append
+
+
+@pytest.fixture
+def partitions_read(monkeypatch: pytest.MonkeyPatch) -> dict[str, set[str]]:
+    """By the name of each stored table, the partitions whose data any plan has been given."""
+    read, seen = StoredTable._read, defaultdict(set)
+
+    def recording(table: StoredTable, paths, *more):
+        paths = list(paths)
+        found = (re.match(r"data/\w+/part=([^/]*)", path) for path in paths)
+        seen[Path(table.root).name].update(match[1] for match in found if match)
+        return read(table, paths, *more)
+
+    monkeypatch.setattr(StoredTable, "_read", recording)
+    return seen

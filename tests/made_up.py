@@ -1,5 +1,6 @@
 """Building blocks for small input tables. Every address, hash and amount is made up for tests."""
 
+import os
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -159,8 +160,11 @@ def add_file(data_dir: str | Path, table: str, rows: Iterable[dict]) -> None:
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[table]))
-    name = f"part-{len(list(folder.iterdir())):05d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / name)
+    number = len(list(folder.iterdir()))
+    file = folder / f"part-{number:05d}.parquet"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+    # Streams take files in the order of their times, which must therefore differ.
+    os.utime(file, (file.stat().st_mtime + number,) * 2)
 
 
 def write_tables(data_dir: str | Path, **rows: Iterable[dict]) -> str:

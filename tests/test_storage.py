@@ -1,5 +1,9 @@
 """Stored tables, scratch space and the input tables."""
 
+import json
+import os
+import shutil
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -78,6 +82,76 @@ def test_vacuum_leaves_what_another_run_wrote(spark, table, tmp_path):
     assert tables_in(spark, str(tmp_path))["out"].superseded_folders() == [f"{table.root}/{first}"]
 
 
+def test_removing_the_swept_folders_leaves_only_live_rows_across_runs(spark, table, stop_once_at):
+    def new_run() -> StoredTable:
+        return StoredTable(spark, table.root, SCHEMA, "block div 10")
+
+    foreign = [Path(table.root, name) for name in ("notes.txt", "data/mine/part=0/keep.txt")]
+    for file in foreign:
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("not the table's")
+    new_run().upsert(local_table(spark, [(12, "b", "new")], SCHEMA), ["block"])
+    new_run().delete_below("block", 10)
+    stop_once_at("versions")
+    with pytest.raises(InterruptedError):
+        new_run().append(local_table(spark, [(30, "c", "lost")], SCHEMA))
+    assert new_run().usage()[0] == 5
+
+    for folder in new_run().superseded_folders():
+        shutil.rmtree(folder)
+    assert_rows(new_run().read(), [(11, None, "old"), (12, "b", "new")])
+    assert new_run().usage()[0] == 2 and new_run().superseded_folders() == []
+    assert all(file.exists() for file in foreign)
+
+
+def test_a_folder_is_dead_only_a_grace_period_after_it_was_replaced(spark, table, stop_once_at):
+    def let_two_hours_pass() -> None:
+        for file in Path(table.root).rglob("*"):
+            os.utime(file, (file.stat().st_mtime - 7200,) * 2)
+
+    (old,), hour = table.folders()["0"], timedelta(hours=1)
+    let_two_hours_pass()
+    table.delete_below("block", 10)
+    assert table.superseded_folders(hour) == []
+    let_two_hours_pass()
+    stop_once_at("versions")
+    with pytest.raises(InterruptedError):
+        table.append(local_table(spark, [(30, "c", "about to be committed")], SCHEMA))
+    assert table.superseded_folders(hour) == [f"{table.root}/{old}"]
+    assert table.superseded_folders(3 * hour) == []
+
+
+def test_changes_come_from_the_folders_that_two_versions_do_not_share(
+    spark, table, partitions_read
+):
+    table.upsert(local_table(spark, [(11, None, "new"), (12, "b", None)], SCHEMA), ["block"])
+    table.upsert(local_table(spark, [(12, "b", None)], SCHEMA), ["block"])
+    partitions_read.clear()
+    changes = [(11, "before", None, "old"), (11, "after", None, "new"), (12, "insert", "b", None)]
+    assert_rows(table.changes(["block"], ["name", "value"], 1), changes)
+    assert_rows(table.changes(["block"], ["name", "value"], 2, 3), [])
+    assert_rows(table.changes(["block"], ["name"], 2, 1), [(12, "delete", "b")])
+    assert partitions_read["out"] == set(table.changed_partitions(1)) == {"1"}
+    table.vacuum()
+    for version, message in [(1, "freed"), (9, "no version 9")]:
+        with pytest.raises(NotFoundError, match=message):
+            table.changes(["block"], ["value"], version)
+
+
+def test_notes_last_until_the_whole_table_is_replaced(table):
+    table.append(table.read().limit(0), first=1)
+    for _ in range(2):
+        table.note(second=2)
+    assert (table.version, table.notes) == (3, {"first": 1, "second": 2})
+    table.replace(table.read())
+    assert table.notes == {}
+
+
+def test_version_files_without_notes_are_still_read(spark, table):
+    Storage(spark).create_text(f"{table.root}/versions/{2:010d}.json", json.dumps(table.folders()))
+    assert (table.version, table.notes, table.read().count()) == (2, {}, 2)
+
+
 def test_a_stop_in_vacuum_loses_no_row(spark, table, monkeypatch):
     def stop(folder: OwnFolder) -> None:
         raise InterruptedError
