@@ -1,6 +1,7 @@
 """Jobs that fill the warehouse's table of decoded swaps and keep it bounded."""
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,12 @@ from poolflow.jobs.result import JobResult, finished
 from poolflow.operators import logs
 from poolflow.operators.blocks import from_micros, with_block_time
 from poolflow.operators.joins import Dimension
+from poolflow.sources.indexed_table import IndexedTable
 from poolflow.sources.scratch import observed, staged
-from poolflow.sources.stored_table import StoredTable
 from poolflow.sources.tables import Tables, local_table
-from poolflow.sources.warehouse import Warehouse
+from poolflow.sources.warehouse import SWAP_KEY, Warehouse
 
 RETENTION_DAYS = 90
-SWAP_KEY = ["tx_hash", "pool_address"]
 SWAP_VALUES = (*logs.SWAP_USERS, "amount0", "amount1")
 
 UPKEEP_SCHEMA = """
@@ -37,23 +37,32 @@ def _incoming_swaps(tables: Tables, warehouse: Warehouse, blocks: BlockRange) ->
     return logs.first_swap_per_transaction(known.join(swaps, "pool_address"))
 
 
-def _insert(table: StoredTable, incoming: DataFrame) -> tuple[int, int]:
-    """Append the swaps whose key is new. Returns their number and the greatest id before them.
+class Insertion(NamedTuple):
+    """How many swaps a load added, the greatest id before them, and how many files it opened."""
 
-    A key can come back under another block, so no range of blocks can be skipped. Instead one scan
-    of the stored keys lets only those of incoming transactions on to a shuffle, and finds that id.
+    inserted: int
+    last_id: int
+    files_opened: int
+
+
+def _insert(table: IndexedTable, incoming: DataFrame) -> Insertion:
+    """Append those of some materialized swaps whose key is new.
+
+    A key can come back under another block, so no range of blocks can be skipped. The key lookup
+    opens just the files that hold an incoming key, and the last id is noted with each load.
     """
-    hashes = Dimension.measure(incoming.select("tx_hash", F.lit(True).alias("comes")).distinct())
-    keys = [F.when(F.col("comes"), F.col(name)).alias(name) for name in SWAP_KEY]
-    flagged = hashes.join(table.read(), "tx_hash", "left")
-    held = flagged.groupBy(keys).agg(F.max("swap_id").alias("last_id"))
-    held, scanned = observed(held, last_id=or_zero(F.max("last_id")))
-    with staged(held) as known:
-        last_id = scanned.get["last_id"]
-        new = logs.with_decimal_text(incoming.join(known, SWAP_KEY, "left_anti"))
-        numbered = new.withColumn("swap_id", F.monotonically_increasing_id() + (last_id + 1))
-        table.append(numbered)
-    return table.read().where(F.col("swap_id") > last_id).count(), last_id
+    last_id = table.notes.get("last_id")
+    if last_id is None:
+        last_id = table.read().agg(or_zero(F.max("swap_id"))).collect()[0][0]
+    known = table.find("key", incoming)
+    new = logs.with_decimal_text(incoming.join(known.rows, SWAP_KEY, "left_anti"))
+    numbered = new.withColumn("swap_id", F.monotonically_increasing_id() + (last_id + 1))
+    numbered, seen = observed(numbered, rows=F.count("*"), last_id=F.max("swap_id"))
+    # Ids follow the order of arrival, so they are written before a retried shuffle can change it.
+    with staged(numbered) as numbered:
+        if seen.get["rows"]:
+            table.append(numbered, last_id=seen.get["last_id"])
+    return Insertion(seen.get["rows"], last_id, len(known.rows.inputFiles()))
 
 
 def load_swaps(tables: Tables, warehouse: Warehouse, blocks: BlockRange = ALL_BLOCKS) -> JobResult:
@@ -63,10 +72,11 @@ def load_swaps(tables: Tables, warehouse: Warehouse, blocks: BlockRange = ALL_BL
     """
     warehouse.swaps.create_if_absent(tables.stored_swaps)
     with staged(_incoming_swaps(tables, warehouse, blocks)) as incoming:
-        inserted, last_id = _insert(warehouse.swaps, incoming)
-    action = F.when(F.col("swap_id") > last_id, "inserted").otherwise("kept").alias("action")
+        load = _insert(warehouse.swaps, incoming)
+    action = F.when(F.col("swap_id") > load.last_id, "inserted").otherwise("kept").alias("action")
     columns = *SWAP_KEY, "block_number", "block_time", *SWAP_VALUES, action
-    return finished("swap load", warehouse.swaps.read().select(*columns), inserted=inserted)
+    rows = warehouse.swaps.read().select(*columns)
+    return finished("swap load", rows, inserted=load.inserted, files_opened=load.files_opened)
 
 
 def expire_swaps(
@@ -101,7 +111,7 @@ def keep_up_swaps(
     with staged(incoming.sortWithinPartitions("month")) as incoming:
         months = incoming.groupBy("month").agg(F.max(micros), F.count("*")).collect()
         for name, latest, offered in sorted(months):
-            inserted, _ = _insert(table, incoming.where(F.col("month") == name))
+            inserted = _insert(table, incoming.where(F.col("month") == name)).inserted
             expiry = expire_swaps(warehouse, from_micros(latest), days)
             live, oldest = expiry.rows.agg(F.count("*"), F.min(micros)).collect()[0]
             changes = inserted, offered - inserted, expiry.report["deleted"]

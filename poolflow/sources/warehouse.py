@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from poolflow.chain import BLOCKS_PER_DAY
+from poolflow.sources.indexed_table import IndexedTable, Indexes
 from poolflow.sources.schemas import INPUT_SCHEMAS
 from poolflow.sources.stored_table import StoredTable
 from poolflow.sources.tables import Tables
@@ -20,7 +21,28 @@ QUARANTINE_PARTITION_BLOCKS = 7 * BLOCKS_PER_DAY
 POOL_FEATURES_SCHEMA = """
     pool_address string, metric_date date, tx_count bigint, tx_count_7d_avg double,
     tx_count_7d_std double, tx_count_cumulative bigint, days_since_start int,
-    tx_growth_rate double"""
+    tx_growth_rate double, target_tx_3d_ahead bigint, target_tx_7d_ahead bigint"""
+FEATURE_TAILS_SCHEMA = """
+    pool_address string, metric_date date, tx_count bigint, tx_count_cumulative bigint,
+    days_since_start int"""
+FEATURE_CHANGES_SCHEMA = """
+    run_date date, pool_address string, metric_date date, change string, tx_count bigint,
+    tx_count_cumulative bigint, target_tx_3d_ahead bigint, target_tx_7d_ahead bigint,
+    from_version bigint, to_version bigint"""
+
+SWAP_KEY = ["tx_hash", "pool_address"]
+# A month's swaps lie on eight shelves of pools, and there by day and pool. A short range then lies
+# in the files of its days, and a pool in one file of each day at most, unless it fills several.
+SWAP_INDEXES = Indexes(
+    keys={"key": SWAP_KEY, "pool": ["pool_address"]},
+    ranges=["block_number", "block_time"],
+    clustering=[
+        "pmod(xxhash64(pool_address), 8)",
+        f"block_number div {BLOCKS_PER_DAY}",
+        "pool_address",
+        "tx_hash",
+    ],
+)
 
 
 def by_month(date_expression: str) -> str:
@@ -38,10 +60,16 @@ class Warehouse:
         self.daily_metrics = StoredTable(
             spark, f"{root}/daily_metrics", INPUT_SCHEMAS["daily_metrics"], metric_month
         )
-        self.swaps = StoredTable(spark, f"{root}/swaps", INPUT_SCHEMAS["stored_swaps"], block_month)
+        self.swaps = IndexedTable(
+            spark, f"{root}/swaps", INPUT_SCHEMAS["stored_swaps"], block_month, SWAP_INDEXES
+        )
         self.pool_features = StoredTable(
             spark, f"{root}/pool_features", POOL_FEATURES_SCHEMA, metric_month
         )
+        self.feature_tails = StoredTable(spark, f"{root}/feature_tails", FEATURE_TAILS_SCHEMA)
+        self.feature_changes = StoredTable(
+            spark, f"{root}/feature_changes", FEATURE_CHANGES_SCHEMA, "run_date"
+        )
         self.collection_runs = StoredTable(spark, f"{root}/collection_runs", COLLECTION_RUNS_SCHEMA)
         block_week = f"block_number div {QUARANTINE_PARTITION_BLOCKS}"
         self.quarantine = StoredTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, block_week)
