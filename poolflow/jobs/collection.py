@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from poolflow.chain import ALL_BLOCKS, BlockRange
 from poolflow.days import utc_now
 from poolflow.functions.numbers import or_zero
+from poolflow.jobs.feature_table import catch_up_features, rebuild_features
 from poolflow.jobs.result import JobResult, finished
-from poolflow.operators import features, logs, metrics, pools
+from poolflow.operators import logs, metrics, pools
 from poolflow.operators.blocks import blocks_of_days, whole_days_of
 from poolflow.operators.merging import merge
 from poolflow.operators.metrics import COUNTS, METRIC_KEY
+from poolflow.operators.running_features import TARGETS
 from poolflow.session import concurrently
 from poolflow.sources.scratch import materialize, materialize_and_measure
 from poolflow.sources.tables import Tables
@@ -117,36 +119,34 @@ def quarantine_logs(
     return finished("quarantine", quarantined.drop("topics", "payload"), reasons=reasons)
 
 
+def count_known_pools(tables: Tables, blocks: BlockRange) -> DataFrame:
+    """The registered pools' daily metrics within a range of blocks, ready to be stored."""
+    swaps = logs.dated_v3_swaps(*tables.logs_and_headers(blocks), tables.config, *logs.SWAP_USERS)
+    counts = metrics.daily_metrics(swaps).join(tables.pools, "pool_address", "left_semi")
+    return counts.select(*METRIC_KEY, *COUNTS, F.lit(utc_now()).alias("updated_at"))
+
+
 def refresh_features(
     tables: Tables, warehouse: Warehouse, blocks: BlockRange = ALL_BLOCKS
 ) -> JobResult:
     """Recount the days that a block range touches and rewrite the feature rows that are affected.
 
-    The recount goes into the stored metrics, which are the only history. Any other count that the
-    feature table lacks or has differently is a change too, so the table always equals a rebuild,
-    whichever refreshes were skipped or stopped.
+    The recount goes into the stored metrics, which are the only history. Whatever else has changed
+    there since the last refresh is applied too, so the table always equals a rebuild. The rows are
+    each changed pool's features from its first change on.
     """
-    tables, table = warehouse.laid_over(tables), warehouse.pool_features
-    blocks = whole_days_of(tables.block_headers, blocks)
-    swaps = logs.dated_v3_swaps(*tables.logs_and_headers(blocks), tables.config, *logs.SWAP_USERS)
-    counts = metrics.daily_metrics(swaps).join(tables.pools, "pool_address", "left_semi")
-    steps = [
-        partial(materialize, counts.withColumn("updated_at", F.lit(utc_now()))),
-        partial(warehouse.daily_metrics.create_if_absent, tables.daily_metrics),
-        partial(table.create_if_absent, features.with_analyst_features(tables.daily_metrics)),
-    ]
-    recounted, *_ = concurrently(tables.spark, steps)
-    warehouse.daily_metrics.upsert(recounted, METRIC_KEY)
+    tables = warehouse.laid_over(tables)
+    counts = count_known_pools(tables, whole_days_of(tables.block_headers, blocks))
 
-    history, stored, count = warehouse.daily_metrics.read(), table.read(), [*METRIC_KEY, "tx_count"]
-    missed = history.join(stored, count, "left_anti")
-    changed = missed.select(*METRIC_KEY).union(recounted.select(*METRIC_KEY))
-    affected, report = materialize_and_measure(
-        features.affected_features(history, changed).select(stored.columns),
-        refreshed_rows=F.count("*"),
-    )
-    table.upsert(affected, METRIC_KEY)
-    return finished("feature refresh", affected, **report)
+    def start_tables() -> None:
+        warehouse.daily_metrics.create_if_absent(tables.daily_metrics)
+        if not warehouse.pool_features.version:
+            rebuild_features(warehouse)
+
+    recounted, _ = concurrently(tables.spark, [partial(materialize, counts), start_tables])
+    warehouse.daily_metrics.upsert(recounted, METRIC_KEY)
+    rows, report = catch_up_features(warehouse, recounted)
+    return finished("feature refresh", rows.drop(*TARGETS), refreshed_rows=rows.count(), **report)
 
 
 def reconcile_metrics(tables: Tables) -> DataFrame:

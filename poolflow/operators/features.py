@@ -175,13 +175,6 @@ def recent_stats(metrics: DataFrame, rows: int = WEEK, address: str | None = Non
     return newest.select(*METRIC_KEY, *COUNTS, *ROLLING_STATS)
 
 
-def affected_features(history: DataFrame, changed_days: DataFrame) -> DataFrame:
-    """The analysts' features that changed days affect: each pool's from its first change on."""
-    firsts = changed_days.groupBy("pool_address").agg(F.min("metric_date").alias("_first_change"))
-    features = with_analyst_features(history.join(firsts, "pool_address"))
-    return features.where(F.col("metric_date") >= F.col("_first_change")).drop("_first_change")
-
-
 def _with_dataset_basics(days: DataFrame, date_column: str) -> DataFrame:
     """What both 25-column datasets share: the statistics, a pool's age and the targets."""
     history = pool_history(date_column)

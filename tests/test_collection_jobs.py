@@ -7,6 +7,7 @@ import pytest
 from poolflow.chain import NO_BLOCKS, BlockRange
 from poolflow.jobs import collection, pools, swap_table
 from poolflow.operators.features import with_analyst_features
+from poolflow.operators.running_features import TARGETS
 from poolflow.sources.tables import Tables
 from poolflow.sources.warehouse import Warehouse
 from tests import made_up
@@ -130,7 +131,7 @@ def test_a_skipped_refresh_is_made_up_for(tables_of, warehouse):
         collection.collect_daily_metrics(tables, warehouse, blocks)
         if offset != 1:
             collection.refresh_features(tables, warehouse, blocks)
-    stored = warehouse.pool_features.read()
+    stored = warehouse.pool_features.read().drop(*TARGETS)
     assert_same(with_analyst_features(warehouse.daily_metrics.read()), stored)
     assert sorted(row.tx_count_cumulative for row in stored.collect()) == [1, 1, 3, 4]
 
@@ -151,7 +152,7 @@ def test_refreshes_in_any_order_equal_a_full_rebuild(tables_of, warehouse):
 
     merged = [metric(STORED, *count) for count in (counts | {0: 1, 3: 2, 9: 1}).items()]
     rebuilt = with_analyst_features(tables_of(daily_metrics=[untouched, *merged]).daily_metrics)
-    assert_same(rebuilt, warehouse.pool_features.read())
+    assert_same(rebuilt, warehouse.pool_features.read().drop(*TARGETS))
 
 
 def test_loading_swaps_again_after_a_stop_doubles_nothing(tables, warehouse, stop_once_at):
