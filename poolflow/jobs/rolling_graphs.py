@@ -1,92 +1,165 @@
 """The hourly upkeep of the rolling route logs and their token graphs.
 
-The five time frames share one stored log, as long as the longest and partitioned by day. A frame's
-log is a filter on it, so an hour rewrites only the days in which it replaces or evicts lines.
+The five time frames share one stored log, as long as the longest and partitioned by day. An hour
+rewrites only the days in which it replaces or evicts lines, and recounts only those into a table of
+pairs per day. A frame's graph then comes from the counts of its whole days, and from the lines of
+the one day in which it starts. The rest of the log is read only to publish it.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolflow.chain import BLOCKS_PER_DAY, BLOCKS_PER_HOUR, BlockRange
 from poolflow.days import utc_now
+from poolflow.errors import InvalidInputError
 from poolflow.functions.numbers import or_zero
 from poolflow.jobs.result import JobResult, finished, stopped
 from poolflow.jobs.routes import GRAPH_FILE, LOG_FILE
 from poolflow.operators import route_log, routing, token_graph
 from poolflow.operators.route_log import FRAMES
 from poolflow.session import concurrently
-from poolflow.sources.route_files import TOKEN_GRAPH, write_route_log
+from poolflow.sources.indexed_table import IndexedTable, Indexes
+from poolflow.sources.publishing import publish, whole_copy
+from poolflow.sources.route_files import TOKEN_GRAPH, read_route_lines, write_route_log
 from poolflow.sources.scratch import materialize, staged
+from poolflow.sources.storage import Storage
 from poolflow.sources.stored_table import StoredTable
-from poolflow.sources.tables import Tables, local_table
+from poolflow.sources.tables import Tables, empty_table, local_table
 
 SNAPSHOT_FRAME = "1D"
 LONGEST_FRAME = max(FRAMES.values())
+DAY = f"block_number div {BLOCKS_PER_DAY}"
 
 LOG_SCHEMA = """
     line_text string, tx_hash string, contract string, input_token string, output_token string,
     block_number bigint, protocol string"""
+LOG_INDEXES = Indexes(keys={"transaction": ["tx_hash"]})
+PAIRS_SCHEMA = """
+    day bigint, names_protocol boolean, node1 string, node2 string, contract string,
+    swap_count bigint"""
 GRAPH_SCHEMA = """
     frame string, node1 string, node2 string, contract string, label string, swap_count bigint,
     log_lines bigint, min_txns bigint"""
 PROGRESS_SCHEMA = "last_block bigint"
 
 
+def _day_of(block: int) -> int:
+    """`DAY` of one block. Like Spark's `div`, it rounds towards zero."""
+    return block // BLOCKS_PER_DAY if block >= 0 else -(-block // BLOCKS_PER_DAY)
+
+
 class RouteState:
-    """The stored log, the frames' graphs, and the last block that was extracted from raw logs."""
+    """The stored log, its pairs per day, the frames' graphs, and the last block extracted."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_day = f"block_number div {BLOCKS_PER_DAY}"
-        self.log = StoredTable(spark, f"{folder}/route_log", LOG_SCHEMA, by_day, "block_number")
+        self.log = IndexedTable(
+            spark, f"{folder}/route_log", LOG_SCHEMA, DAY, LOG_INDEXES, sort_by="block_number"
+        )
+        self.pairs = StoredTable(spark, f"{folder}/daily_pairs", PAIRS_SCHEMA, "day div 7")
         self.graphs = StoredTable(spark, f"{folder}/frame_graphs", GRAPH_SCHEMA)
         self.progress = StoredTable(spark, f"{folder}/progress", PROGRESS_SCHEMA)
 
+    def lines_of(self, is_wanted: Callable[[int], bool]) -> DataFrame:
+        """The stored lines of some days."""
+        return self.log.read([day for day in self.log.folders() if is_wanted(int(day))])
+
+    def recount_changed_days(self) -> int:
+        """Count the pairs of the days that have changed in the log, and return how many those are.
+
+        The counts note the version of the log that they reflect, so a stop in between is made good.
+        """
+        changed = self.log.changed_partitions(self.pairs.notes.get("log_version", 0))
+        if days := list(map(int, changed)):
+            weeks = {str(int(day / 7)) for day in days}
+            others = self.pairs.read(weeks).where(~F.col("day").isin(days))
+            lines = self.log.read(changed).withColumn("day", F.expr(DAY))
+            recounted = token_graph.marked_pair_counts(lines, "day").unionByName(others)
+            self.pairs.replace(recounted, weeks, log_version=self.log.version)
+        return len(days)
+
     def vacuum(self) -> None:
         """Free what this run's own changes have superseded."""
         for table in vars(self).values():
             table.vacuum()
 
 
-def _published_names(day: date) -> list[tuple[str, str, str]]:
-    """The frame, log name and graph name of each rolling copy and of the day's snapshot."""
-    rolling = [(f, f"rolling/route_log_{f}.csv", f"rolling/token_graph{f}.csv") for f in FRAMES]
-    return [*rolling, (SNAPSHOT_FRAME, f"logs/{day}-{LOG_FILE}", f"graphs/{day}-{GRAPH_FILE}")]
+def _rolling_names(frame: str) -> tuple[str, str]:
+    if frame not in FRAMES:
+        raise InvalidInputError(f"the frame must be one of {', '.join(FRAMES)}")
+    return f"rolling/route_log_{frame}.csv", f"rolling/token_graph{frame}.csv"
+
+
+def published_log(spark: SparkSession, publish_dir: str, frame: str) -> DataFrame:
+    """The valid lines of a frame's published log, whole even while it is being replaced."""
+    path = whole_copy(Storage(spark), publish_dir, _rolling_names(frame)[0])
+    return route_log.valid_lines(read_route_lines(spark, path)).drop("line_id", "folder")
+
+
+def published_graph(spark: SparkSession, publish_dir: str, frame: str) -> DataFrame:
+    """A frame's published token graph, whole even while it is being replaced."""
+    path = whole_copy(Storage(spark), publish_dir, _rolling_names(frame)[1])
+    return TOKEN_GRAPH.read(spark, [path])
+
+
+def _frame_pairs(state: RouteState, starts: dict[str, int], pinned: DataFrame) -> DataFrame:
+    """The pair counts of the frames with these first blocks."""
+
+    def frames_where(condition: Callable[[int], Column]) -> dict[str, Column]:
+        names = (F.when(condition(start), frame) for frame, start in starts.items())
+        return {"frames": F.array_compact(F.array(*names))}
+
+    block, first_days = F.col("block_number"), set(map(_day_of, starts.values()))
+    whole_days = state.pairs.read().withColumns(frames_where(lambda s: F.col("day") > _day_of(s)))
+    edges = state.lines_of(lambda day: day in first_days).withColumns(
+        frames_where(lambda start: (F.expr(DAY) == _day_of(start)) & (block >= start))
+    )
+    lines = edges.union(pinned.withColumns(frames_where(lambda start: block < start)))
+    counts = token_graph.marked_pair_counts(lines, "frames").unionByName(whole_days.drop("day"))
+    return token_graph.frame_pair_counts(counts)
 
 
 def _rebuild_and_publish(
     state: RouteState,
-    lines: DataFrame,
     current_block: int,
+    pinned: DataFrame,
     publish_dir: str | None,
     run_date: date | None,
 ) -> tuple[DataFrame, dict]:
-    """Store and publish all frames' graphs from one count of some lines.
-
-    A line belongs to the frames that reach back to the block that it `counts_as`.
-    """
-    frames = route_log.frames_reaching(current_block - F.col("counts_as"))
-    with staged(token_graph.frame_pair_counts(lines, frames)) as pairs:
+    """Store and publish all frames' graphs. The `pinned` lines are in every frame, however old."""
+    spark, block = pinned.sparkSession, F.col("block_number")
+    starts = {frame: current_block - span for frame, span in FRAMES.items()}
+    report = {"current_block": current_block, "recounted_days": state.recount_changed_days()}
+    with staged(_frame_pairs(state, starts, pinned)) as pairs:
         by_frame = pairs.groupBy("frame").agg(F.sum("swap_count"), F.bool_or("names_protocol"))
         totals = by_frame.collect()
         sizes = dict.fromkeys(FRAMES, 0) | {frame: count for frame, count, _ in totals}
         size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
         log_lines = size_of[F.col("frame")].cast("bigint")
         graphs = materialize(token_graph.edges(pairs, ["frame"]).withColumn("log_lines", log_lines))
-
     long_form = {frame for frame, _, names_protocol in totals if names_protocol}
+
+    def publications(frame: str, log_name: str, graph_name: str) -> list[Callable[[], str]]:
+        stored = state.lines_of(lambda day: day >= _day_of(starts[frame]))
+        log = stored.where(block >= starts[frame]).union(pinned.where(block < starts[frame]))
+        outputs = {
+            log_name: partial(write_route_log, log, names_protocol=frame in long_form),
+            graph_name: partial(TOKEN_GRAPH.write, graphs.where(F.col("frame") == frame)),
+        }
+        return [partial(publish, Storage(spark), w, publish_dir, n) for n, w in outputs.items()]
+
     writes = [partial(state.graphs.replace, graphs)]
     if publish_dir is not None:
-        for frame, log_name, graph_name in _published_names(run_date or utc_now().date()):
-            log = lines.where(F.col("counts_as") >= current_block - FRAMES[frame])
-            graph = graphs.where(F.col("frame") == frame)
-            writes.append(partial(write_route_log, log, publish_dir, log_name, frame in long_form))
-            writes.append(partial(TOKEN_GRAPH.write, graph, publish_dir, graph_name))
-    _, *published = concurrently(lines.sparkSession, writes)
+        day = run_date or utc_now().date()
+        snapshot = SNAPSHOT_FRAME, f"logs/{day}-{LOG_FILE}", f"graphs/{day}-{GRAPH_FILE}"
+        for names in [*((frame, *_rolling_names(frame)) for frame in FRAMES), snapshot]:
+            writes += publications(*names)
+    _, *published = concurrently(spark, writes)
     state.vacuum()
-    return graphs, {"current_block": current_block, "lines": sizes, "published": published}
+    return graphs, report | {"lines": sizes, "published": published}
 
 
 def refresh_token_graphs(
@@ -96,29 +169,26 @@ def refresh_token_graphs(
 
     A new state starts from the 'rolling' lines. Everything below a frame's start is evicted, so
     skipped runs leave nothing stale behind; only a fresh line is in every frame however old it is.
-    Fresh lines replace their own transactions, which is why a repeated refresh changes nothing.
-    Without a `publish_dir`, only the state changes.
+    Fresh lines replace their own transactions, which the log's index finds under any block. That is
+    why a repeated refresh changes nothing. Without a `publish_dir`, only the state changes.
     """
-    block, stored, parsed = F.col("block_number"), state.log.read(), route_log.valid_lines(lines)
+    block, parsed = F.col("block_number"), route_log.valid_lines(lines)
     newest_day = state.log.read(sorted(state.log.folders(), key=int)[-1:])
     blocks = parsed.select(block).union(newest_day.select(block))
     current_block = blocks.agg(or_zero(F.max(block))).collect()[0][0]
-    is_expired = block < current_block - LONGEST_FRAME
+    start, columns = current_block - LONGEST_FRAME, newest_day.columns
 
-    fresh = materialize(parsed.where(route_log.is_fresh()).select(stored.columns))
-    refetched = route_log.refetched_transactions(fresh)
+    fresh = materialize(parsed.where(route_log.is_fresh()).select(columns))
     if state.log.version:
-        flagged = refetched.join(stored, "tx_hash", "left")
-        days = state.log.partitions_of(flagged.where(is_expired | F.col("refetched")))
+        expired = state.lines_of(lambda day: day <= _day_of(start)).where(block < start)
+        days = state.log.partitions_of(expired.union(state.log.find("transaction", fresh).rows))
         kept = state.log.read(days)
     else:
-        days, kept = [], parsed.where(F.col("folder") == "rolling").select(stored.columns)
-    merged = refetched.join(kept, "tx_hash", "left_anti").unionByName(fresh)
-    state.log.replace(merged.where(~is_expired), days)
+        days, kept = [], parsed.where(F.col("folder") == "rolling").select(columns)
+    others = route_log.refetched_transactions(fresh).join(kept, "tx_hash", "left_anti")
+    state.log.replace(others.unionByName(fresh).where(block >= start), days)
 
-    older = refetched.join(state.log.read(), "tx_hash", "left_anti").withColumn("counts_as", block)
-    framed = older.unionByName(fresh.withColumn("counts_as", F.lit(current_block)))
-    graphs, report = _rebuild_and_publish(state, framed, current_block, publish_dir, run_date)
+    graphs, report = _rebuild_and_publish(state, current_block, fresh, publish_dir, run_date)
     rows = graphs.select("frame", *TOKEN_GRAPH.columns, "min_txns")
     return finished("token graph refresh", rows, **report)
 
@@ -133,8 +203,8 @@ def update_routes(
     """Extract the routed swaps up to a block from the raw logs, slide the logs on, and publish.
 
     A new state extracts the whole longest frame. Later runs take the last hour, and whatever
-    skipped runs have left out before it. These blocks' stored lines are replaced, so an hour can be
-    repeated. An hour without swaps slides and publishes like any other.
+    skipped runs have left out before it. The stored lines from there on are replaced, so an hour
+    can be repeated. An hour without swaps slides and publishes like any other.
     """
     last_block = state.progress.read().agg(F.max("last_block")).collect()[0][0]
     if last_block is not None and last_block > current_block:
@@ -145,15 +215,15 @@ def update_routes(
 
     logs = tables.raw_logs.where(extracted.holds())
     swaps = routing.routed_swaps(logs, tables.pool_contracts, tables.config, within_block=True)
-    stored, goes = state.log.read(), (F.col("block_number") < start) | extracted.holds()
-    days = state.log.partitions_of(stored.where(goes))
-    fresh = route_log.as_lines(swaps).select(stored.columns)
-    state.log.replace(state.log.read(days).where(~goes).union(fresh), days)
+    stays = BlockRange(start, extracted.first - 1).holds()
+    ends = state.lines_of(lambda day: not _day_of(start) < day < _day_of(extracted.first))
+    days = state.log.partitions_of(ends.where(~stays))
+    fresh = route_log.as_lines(swaps).select(ends.columns)
+    state.log.replace(state.log.read(days).where(stays).union(fresh), days)
     state.progress.replace(local_table(tables.spark, [(current_block,)], PROGRESS_SCHEMA))
 
-    lines = state.log.read().where(BlockRange(start, current_block).holds())
-    framed = lines.withColumn("counts_as", F.col("block_number"))
-    graphs, report = _rebuild_and_publish(state, framed, current_block, publish_dir, run_date)
+    pinned = empty_table(tables.spark, LOG_SCHEMA)
+    graphs, report = _rebuild_and_publish(state, current_block, pinned, publish_dir, run_date)
     rows = graphs.select(
         F.lit(current_block).cast("bigint").alias("current_block"),
         *("frame", *token_graph.EDGE, "swap_count", "log_lines", "min_txns"),

@@ -33,15 +33,16 @@ def pair_counts(swaps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ).agg(*measures)
 
 
-def frame_pair_counts(lines: DataFrame, frames: Column) -> DataFrame:
-    """The `pair_counts` of each `frame`, and whether any of the pair's lines `names_protocol`.
+def marked_pair_counts(lines: DataFrame, by: str) -> DataFrame:
+    """The `pair_counts` of lines by a column, and by whether a line `names_protocol`."""
+    marked = lines.withColumn("names_protocol", names_protocol()).drop("block_number")
+    return pair_counts(marked, [by, "names_protocol"])
 
-    Lines are counted once, by their list of `frames`, and only the counts are dealt to each frame.
-    """
-    marked = lines.withColumns({"frames": frames, "names_protocol": names_protocol()})
+
+def frame_pair_counts(counts: DataFrame) -> DataFrame:
+    """Deal `marked_pair_counts` to each `frame` in their list of `frames`, and add them up."""
     return (
-        pair_counts(marked, ["frames", "names_protocol"])
-        .withColumn("frame", F.explode("frames"))
+        counts.withColumn("frame", F.explode("frames"))
         .groupBy("frame", *EDGE)
         .agg(F.sum("swap_count"), F.bool_or("names_protocol"))
         .toDF("frame", *EDGE, "swap_count", "names_protocol")

@@ -1,13 +1,19 @@
 """Route logs and token graphs as they are written and refreshed."""
 
+from collections import Counter
+from contextlib import suppress
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from poolflow.chain import NO_BLOCKS
-from poolflow.jobs import routes
+from poolflow.jobs import rolling_graphs, routes
 from poolflow.jobs.rolling_graphs import RouteState, refresh_token_graphs, update_routes
+from poolflow.operators.route_log import FRAMES
+from poolflow.sources.publishing import publish, whole_copy
 from poolflow.sources.route_files import ROUTE_LOG, SHORT_ROUTE_LOG, read_route_lines
+from poolflow.sources.storage import Storage
 from tests import made_up
 from tests.comparison import assert_rows, assert_same, outputs_in, read_csv_output
 from tests.made_up import AGGREGATORS, USDC, USDT, address, day, route_line, route_lines
@@ -84,6 +90,8 @@ def test_hourly_refreshes_build_on_the_stored_logs(spark, tables_of, out, stop_o
         ("logs/2025-01-01-route_log.csv", "Contract Address", ["next", "now"]),
     ]:
         assert sorted(line[column] for line in read_csv_output(published / name)) == contracts
+    for read in (rolling_graphs.published_log, rolling_graphs.published_graph):
+        assert_rows(read(spark, str(published), "1D").select("contract"), [("next",), ("now",)])
 
 
 def test_a_refresh_rewrites_only_the_days_that_change(spark, tables_of, out):
@@ -122,3 +130,58 @@ def test_hourly_updates_equal_a_rebuild(spark, tables_of, out, stop_once_at):
         assert_same(update_routes(tables, state, NOW + 900, None).rows, rebuilt.rows)
     assert update_routes(tables, state, NOW + 600, None).stopped
     assert state.log.usage()[0] == rebuilt.report["lines"]["1M"] == 4
+
+
+def test_an_hour_reads_changed_days_and_frame_edges_and_equals_a_recount(
+    spark, tables_of, out, partitions_read, stop_once_at
+):
+    def refresh(rolling: dict, fresh: dict):
+        texts = (
+            [route_line(tx, pool, "a", "b", block) for tx, (pool, block) in own.items()]
+            for own in (rolling, fresh)
+        )
+        lines = tables_of(route_lines=route_lines(*texts)).route_lines
+        return refresh_token_graphs(lines, RouteState(spark, out), None)
+
+    stored = {tx: (f"pool{tx % 3}", NOW - 1000 * tx) for tx in range(303)}
+    # Transaction 100 is fetched again, in another pool and two weeks later.
+    fresh = {100: ("pool0", NOW + 500), 900: ("pool2", NOW + 800)}
+    refresh(stored, {})
+    partitions_read.clear()
+    stop_once_at("daily_pairs")
+    with pytest.raises(InterruptedError):
+        refresh({}, fresh)
+    assert refresh({}, fresh).report["recounted_days"] == 4
+
+    needed = [NOW, NOW + 800, stored[100][1], *(NOW + 800 - span for span in FRAMES.values())]
+    assert partitions_read["route_log"] <= {str(b // 7200) for b in [*needed, stored[302][1]]}
+    expected = Counter(
+        (frame, pool)
+        for (frame, span), (pool, block) in product(FRAMES.items(), (stored | fresh).values())
+        if block >= NOW + 800 - span
+    )
+    graphs = RouteState(spark, out).graphs.read().select("frame", "contract", "swap_count")
+    assert_rows(graphs, [(*edge, count) for edge, count in expected.items()])
+
+
+@pytest.mark.parametrize("stops", list(product([0, 1, None], repeat=3)))
+def test_readers_find_a_whole_copy_wherever_publishing_stops(spark, tmp_path, stops):
+    storage, finished = Storage(spark), []
+    for hour, stop in enumerate([None, *stops]):
+        outcomes = [number != stop for number in range(2)]
+
+        def write(folder: str, name: str, hour=hour, outcomes=outcomes) -> str:
+            output = Path(folder, name)
+            output.mkdir(parents=True, exist_ok=True)
+            (output / "_SUCCESS").unlink(missing_ok=True)
+            (output / "part-0").write_text("cut")
+            if not outcomes.pop(0):
+                raise InterruptedError
+            (output / "part-0").write_text(str(hour))
+            (output / "_SUCCESS").touch()
+            finished.append(str(hour))
+            return str(output)
+
+        with suppress(InterruptedError):
+            publish(storage, write, str(tmp_path), "rolling/log.csv")
+        assert written_lines(whole_copy(storage, str(tmp_path), "rolling/log.csv")) == finished[-1:]
