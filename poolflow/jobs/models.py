@@ -25,10 +25,9 @@ def train(
     recipe: Recipe = Recipe(),
 ) -> JobResult:
     """Train and save one model with its pool dictionary. The rows are its scored examples."""
-    training = growth.TrainingSet(history, [horizon], max_lag)
+    training = growth.TrainingSet(history, [horizon], max_lag, recipe.with_gaps)
     model = training.fit(horizon, max_lag, recipe)
-    scored = model.regressor.predict(training.examples)
-    rows = scored.select("pool_address", "metric_date", "split", "target", "prediction")
+    rows = growth.score_examples(training.examples, model)
     report = {"model_path": registry.save(model), **model.scores, **model.regressor.course}
     return finished("model training", rows, **report)
 
@@ -41,7 +40,7 @@ def train_all(
     recipe: Recipe = Recipe(),
 ) -> JobResult:
     """Train and save a model per horizon and lag depth. The rows list all the saved models."""
-    training = growth.TrainingSet(history, horizons, max(lag_depths))
+    training = growth.TrainingSet(history, horizons, max(lag_depths), recipe.with_gaps)
 
     def train_one(horizon: int, max_lag: int) -> str:
         return registry.save(training.fit(horizon, max_lag, recipe))
@@ -56,8 +55,9 @@ def predict(
     registry: ModelRegistry,
     horizon: int = DEFAULT_HORIZON,
     max_lag: int = DEFAULT_MAX_LAG,
+    with_gaps: bool = False,
 ) -> JobResult:
-    """Score and rank every complete pool on the latest day with a saved model."""
-    ranked = growth.rank_latest_day(history, registry.load(horizon, max_lag))
+    """Rank the latest day's complete pools with a saved model, or all with one `with_gaps`."""
+    ranked = growth.rank_latest_day(history, registry.load(horizon, max_lag, with_gaps))
     best = ranked.orderBy(F.desc("prediction"), "pool_address").select("pool_address", "prediction")
     return finished("prediction", ranked, top_pools=dict(best.take(REPORTED_POOLS)))

@@ -1,7 +1,8 @@
 """The growth model's inputs and targets.
 
-The model works on `tx_transform`, ln(tx_count + 1), whose differences are growth rates. It sees
-only complete pools, so that "one row earlier" means the same date for every pool.
+The model works on `tx_transform`, ln(tx_count + 1), whose differences are growth rates. Here it
+sees only complete pools, so that "one row earlier" means the same date for every pool.
+`poolflow.ml.gaps` extends the same inputs to all pools.
 """
 
 from collections.abc import Sequence
@@ -35,12 +36,16 @@ def complete_panel(metrics: DataFrame) -> DataFrame:
     return counted.where(F.col("_days") == _date_count(metrics)).drop("_days")
 
 
+def number_pools(pools: DataFrame) -> DataFrame:
+    """Number some distinct pools from 0 in the order of their addresses, as `contract`."""
+    numbered = with_position(pools.select("pool_address"), ["pool_address"])
+    return materialize(numbered.select("pool_address", (F.col("position") - 1).alias("contract")))
+
+
 def contract_dictionary(metrics: DataFrame) -> DataFrame:
-    """Number the complete pools from 0 in the order of their addresses, as `contract`."""
+    """`number_pools` of the complete pools."""
     days = metrics.groupBy("pool_address").count()
-    complete = days.where(F.col("count") == _date_count(metrics)).select("pool_address")
-    numbered = with_position(complete, ["pool_address"])
-    return materialize(numbered.select("pool_address", (F.col("position") - 1).alias("contract")))
+    return number_pools(days.where(F.col("count") == _date_count(metrics)))
 
 
 def encode(rows: DataFrame, dictionary: DataFrame) -> DataFrame:

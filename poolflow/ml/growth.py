@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 
 from poolflow.errors import InvalidInputError
 from poolflow.functions.text import short_address
-from poolflow.ml import signals
+from poolflow.ml import gaps, signals
 from poolflow.ml.evaluation import error_measures, huber_loss
 from poolflow.ml.examples import (
     DEFAULT_MAX_LAG,
     contract_dictionary,
     feature_table,
     model_inputs,
+    number_pools,
     with_holdout,
     with_targets,
 )
 from poolflow.ml.learners import DEFAULT_LEARNER, Regressor, StopRule
 from poolflow.ml.registry import GrowthModel
-from poolflow.operators.features import newest_rows, pool_history
+from poolflow.operators.features import latest_date, newest_rows, pool_history
 from poolflow.operators.ordering import with_mean_rank
 from poolflow.session import concurrently
 from poolflow.sources.scratch import materialize
@@ -35,31 +36,49 @@ class Recipe(NamedTuple):
     """How a model is trained: by which learner, and when it stops if not by that one's default.
 
     `with_signals` adds the inputs of `poolflow.ml.signals` to those of the feature table.
+    `marks_missing` makes a missing input a signal of its own, rather than 0. `with_gaps` does so
+    too, and learns from all pools instead of only the complete ones.
     """
 
     learner: str = DEFAULT_LEARNER
     stop: StopRule | None = None
     with_signals: bool = False
+    marks_missing: bool = False
+    with_gaps: bool = False
 
 
 def _signals() -> dict[str, Column]:
     return signals.levels(F.col("tx_transform"), pool_history()) | signals.weekdays("metric_date")
 
 
-def _features(history: DataFrame, dictionary: DataFrame, max_lag: int) -> DataFrame:
-    return feature_table(history, dictionary, max_lag).withColumns(_signals())
+def _features(
+    history: DataFrame, dictionary: DataFrame, max_lag: int, with_gaps: bool
+) -> DataFrame:
+    build = gaps.feature_table if with_gaps else feature_table
+    return build(history, dictionary, max_lag).withColumns(_signals())
 
 
 class TrainingSet:
-    """The examples of some horizons, built once for every model of lag depth up to `max_lag`."""
+    """The examples of some horizons, built once for every model of lag depth up to `max_lag`.
+
+    They come from the complete pools, or `with_gaps` from all.
+    """
 
-    def __init__(self, history: DataFrame, horizons: Sequence[int], max_lag: int):
+    def __init__(
+        self, history: DataFrame, horizons: Sequence[int], max_lag: int, with_gaps: bool = False
+    ):
         if min(horizons) < 1 or max_lag < 1:
             raise InvalidInputError("the horizon and the lag depth must be at least 1")
-        self.dictionary = contract_dictionary(history)
+        self.with_gaps = with_gaps
+        all_pools = history.select("pool_address").distinct()
+        self.dictionary = number_pools(all_pools) if with_gaps else contract_dictionary(history)
         self.pool_count = self.dictionary.count()
-        labelled = with_targets(_features(history, self.dictionary, max_lag), horizons)
-        self.examples = materialize(with_holdout(labelled, self.pool_count))
+        features = _features(history, self.dictionary, max_lag, with_gaps)
+        if with_gaps:
+            examples = gaps.with_holdout(materialize(gaps.with_targets(features, horizons)))
+        else:
+            examples = with_holdout(with_targets(features, horizons), self.pool_count)
+        self.examples = materialize(examples)
 
     def fit(self, horizon: int, max_lag: int, recipe: Recipe = Recipe()) -> GrowthModel:
         """Train one model and score it on its holdout, beside a forecast of no growth."""
@@ -71,17 +90,42 @@ class TrainingSet:
             *error_measures(F.col("prediction") - F.col("target")),
         )
         scores = {"train_rows": regressor.train_rows, **holdout.collect()[0].asDict()}
-        return GrowthModel(horizon, max_lag, regressor, self.dictionary, scores)
+        return GrowthModel(horizon, max_lag, regressor, self.dictionary, scores, self.with_gaps)
 
 
 def _fit(examples: DataFrame, max_lag: int, recipe: Recipe) -> Regressor:
     inputs = [*model_inputs(max_lag), *(_signals() if recipe.with_signals else ())]
-    return Regressor.fit(examples, inputs, recipe.learner, recipe.stop)
+    marks_missing = recipe.marks_missing or recipe.with_gaps
+    return Regressor.fit(examples, inputs, recipe.learner, recipe.stop, marks_missing)
+
+
+def score_examples(examples: DataFrame, model: GrowthModel) -> DataFrame:
+    """Each example's `split`, `target` and `prediction`.
+
+    A model with gaps also shows what its handling of them is worth: the number of `missing_growths`
+    among its inputs, and the `zero_filled_prediction` that it gives if those are read as 0.
+    """
+    scored = model.regressor.predict(examples)
+    known = "pool_address", "metric_date", "split", "target"
+    if not model.with_gaps:
+        return scored.select(*known, "prediction")
+    growths = gaps.growth_inputs(model.max_lag)
+    missing = sum(F.isnull(name).cast("int") for name in growths)
+    scored = scored.withColumn("missing_growths", missing).withColumnRenamed("prediction", "own")
+    return model.regressor.predict(scored.fillna(0.0, growths)).select(
+        *(*known, "missing_growths", F.col("own").alias("prediction")),
+        F.col("prediction").alias("zero_filled_prediction"),
+    )
 
 
 def rank_latest_day(history: DataFrame, model: GrowthModel) -> DataFrame:
-    """Each complete pool on the latest date, with its `prediction` and `growth_rank`."""
-    latest = newest_rows(_features(history, model.dictionary, model.max_lag))
+    """Each complete pool on the latest date, with its `prediction` and `growth_rank`.
+
+    A model with gaps ranks every pool that has a row on that date, even if it is its only one.
+    """
+    latest = newest_rows(_features(history, model.dictionary, model.max_lag, model.with_gaps))
+    if model.with_gaps:
+        latest = latest.where(F.col("metric_date") == latest_date(history))
     scored = model.regressor.predict(latest).select(
         "pool_address",
         "contract",

@@ -6,24 +6,23 @@ Only the 'train' rows are learned from. The 'holdout' rows decide when to stop,
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    GBTRegressionModel,
-    GBTRegressor,
+    DecisionTreeRegressor,
     GeneralizedLinearRegression,
     GeneralizedLinearRegressionModel,
 )
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolflow.errors import InvalidInputError
 from poolflow.functions.numbers import or_zero
 from poolflow.ml.evaluation import HUBER_THRESHOLD, huber_loss
+from poolflow.ml.missing_inputs import fit_input_stages
 from poolflow.sources.scratch import LoopState, observed
 
 log = logging.getLogger(__name__)
@@ -31,7 +30,9 @@ log = logging.getLogger(__name__)
 DEFAULT_LEARNER = "huber"
 BOOSTED_TREES = "boosted_trees"
 RIDGE_PENALTY = 0.002
-TREE_SETTINGS = {"maxDepth": 4, "stepSize": 0.15, "minInstancesPerNode": 20, "seed": 0}
+TREE_SETTINGS = {"maxDepth": 4, "minInstancesPerNode": 20, "seed": 0}
+# The share of the residuals that each tree takes off.
+STEP_SIZE = 0.3
 
 
 @dataclass(frozen=True)
@@ -115,43 +116,27 @@ def _huber(examples: DataFrame, stop: StopRule) -> Fit:
     return Fit(models[stop.best_round(losses) - 1], losses)
 
 
-def _ensemble(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
-) -> GBTRegressionModel:
-    """One model that sums the trees. Spark offers this constructor in the JVM only."""
-    regression, as_array = spark._jvm.org.apache.spark.ml.regression, trees[0]._new_java_array
-    members = as_array([tree._java_obj for tree in trees], regression.DecisionTreeRegressionModel)
-    factors = as_array(list(weights), spark._jvm.double)
-    return GBTRegressionModel(
-        regression.GBTRegressionModel(BOOSTED_TREES, members, factors, trees[0].numFeatures)
-    )
-
-
 def _boosted_trees(examples: DataFrame, stop: StopRule) -> Fit:
-    """Add one regression tree in each round.
+    """Fit one regression tree a round to the Huber-weighted residuals, and take a step along it.
 
-    Spark's booster has neither Huber loss nor patience, and cannot resume. So it is run for just
-    the rounds that are due, each time on the Huber-weighted residuals of all the trees so far.
+    Spark's booster has neither Huber loss nor patience. No round here depends on the stop rule.
     """
-    booster = GBTRegressor(labelCol="target", weightCol="weight", **TREE_SETTINGS)
-    trees, weights, losses, state = [], [], [], LoopState()
-    while rounds := stop.rounds_due(losses):
+    grower = DecisionTreeRegressor(labelCol="target", weightCol="weight", **TREE_SETTINGS)
+    trees, losses, state = [], [], LoopState()
+    while stop.rounds_due(losses):
+        name = f"tree{len(trees)}"
         weighted = examples.withColumn("weight", _huber_weight(F.col("target")))
-        grown = booster.setMaxIter(rounds).fit(weighted.where(~_is_holdout()))
-        trees, weights = trees + grown.trees, weights + grown.treeWeights
-
-        scored, steps = examples, {}
-        for number in range(len(losses), len(trees)):
-            name = f"tree{number}"
-            scored = trees[number].transform(scored).withColumnRenamed("prediction", name)
-            steps[name] = weights[number] * F.col(name)
-        residuals = [F.col("target") - total for total in accumulate(steps.values())]
-        loss_after = dict(zip(steps, map(_holdout_loss, residuals), strict=True))
-        scored, measured = observed(scored, **loss_after)
-        examples = state.replace(scored.select("features", residuals[-1].alias("target"), "split"))
-        losses += [measured.get[name] for name in steps]
-    best = stop.best_round(losses)
-    return Fit(_ensemble(examples.sparkSession, trees[:best], weights[:best]), losses)
+        trees.append(grower.setPredictionCol(name).fit(weighted.where(~_is_holdout())))
+        residual = (F.col("target") - STEP_SIZE * F.col(name)).alias("target")
+        left = trees[-1].transform(examples).select("features", residual, "split")
+        left, measured = observed(left, loss=_holdout_loss(F.col("target")))
+        examples = state.replace(left)
+        losses.append(measured.get["loss"])
+
+    kept = trees[: stop.best_round(losses)]
+    steps = " + ".join(tree.getPredictionCol() for tree in kept)
+    total = f"SELECT *, {STEP_SIZE}D * ({steps}) AS prediction FROM __THIS__"
+    return Fit(PipelineModel([*kept, SQLTransformer(statement=total)]), losses)
 
 
 class Learner(NamedTuple):
@@ -168,7 +153,7 @@ CONVERGED = StopRule(patience=1, tolerance=1e-5)
 LEARNERS = {
     DEFAULT_LEARNER: Learner(_huber, GeneralizedLinearRegressionModel, CONVERGED),
     "least_squares": Learner(_least_squares, GeneralizedLinearRegressionModel, CONVERGED),
-    BOOSTED_TREES: Learner(_boosted_trees, GBTRegressionModel, StopRule()),
+    BOOSTED_TREES: Learner(_boosted_trees, PipelineModel, StopRule()),
 }
 
 
@@ -177,7 +162,8 @@ class Regressor:
     """A fitted model with its input columns. Without examples there is no model: it predicts 0.
 
     `course` has the training's `losses`, its `best_round` and `last_round`, and whether it
-    `hit_round_limit` before its patience ran out.
+    `hit_round_limit` before its patience ran out. A missing input reads as 0, unless the regressor
+    `marks_missing`. Its model is then a pipeline that starts with the stages for that.
     """
 
     learner: str
@@ -185,6 +171,7 @@ class Regressor:
     train_rows: int
     course: dict
     model: Model | None
+    marks_missing: bool = False
 
     @classmethod
     def fit(
@@ -193,15 +180,25 @@ class Regressor:
         inputs: Sequence[str],
         learner: str = DEFAULT_LEARNER,
         stop: StopRule | None = None,
+        marks_missing: bool = False,
     ) -> "Regressor":
         """Fit one of the `LEARNERS`. The examples are read repeatedly, so materialize them."""
         if learner not in LEARNERS:
             raise InvalidInputError(f"the learner must be one of {', '.join(LEARNERS)}")
         stop, train_rows = stop or LEARNERS[learner].stop, examples.where(~_is_holdout()).count()
-        vectors = _with_vector(examples, inputs).select(
-            "features", "target", "split", F.lit(1.0).alias("weight")
-        )
-        model, losses = LEARNERS[learner].fit(vectors, stop) if train_rows else Fit(None, [])
+
+        def fit_to(vectors: DataFrame) -> Fit:
+            columns = "features", "target", "split", F.lit(1.0).alias("weight")
+            return LEARNERS[learner].fit(vectors.select(*columns), stop)
+
+        if not train_rows:
+            model, losses = None, []
+        elif marks_missing:
+            stages = fit_input_stages(examples.where(~_is_holdout()), inputs)
+            model, losses = fit_to(stages.transform(examples))
+            model = PipelineModel([*stages.stages, model])
+        else:
+            model, losses = fit_to(_with_vector(examples, inputs))
 
         best = stop.best_round(losses)
         if hit_limit := len(losses) == stop.max_rounds < best + stop.patience:
@@ -212,13 +209,14 @@ class Regressor:
             "last_round": len(losses),
             "hit_round_limit": hit_limit,
         }
-        return cls(learner, list(inputs), train_rows, course, model)
+        return cls(learner, list(inputs), train_rows, course, model, marks_missing)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the model's `prediction`, which may lie outside the targets that it has seen."""
         if self.model is None:
             return rows.withColumn("prediction", F.lit(0.0))
-        return self.model.transform(_with_vector(rows, self.inputs)).drop("features")
+        prepared = rows if self.marks_missing else _with_vector(rows, self.inputs)
+        return self.model.transform(prepared).select(*rows.columns, "prediction")
 
     def save(self, path: str) -> dict:
         """Save the fitted model, if any, and return the description that `load` needs with it."""
@@ -230,5 +228,7 @@ class Regressor:
     def load(cls, path: str, description: dict) -> "Regressor":
         """The regressor that `save` wrote to a path."""
         learner, inputs, train_rows = (description[k] for k in ("learner", "inputs", "train_rows"))
-        model = LEARNERS[learner].model_class.load(path) if train_rows else None
-        return cls(learner, inputs, train_rows, description.get("course", {}), model)
+        marks_missing = description.get("marks_missing", False)
+        model_class = PipelineModel if marks_missing else LEARNERS[learner].model_class
+        model = model_class.load(path) if train_rows else None
+        return cls(learner, inputs, train_rows, description.get("course", {}), model, marks_missing)

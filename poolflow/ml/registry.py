@@ -2,7 +2,8 @@
 
 Each training is saved as a new version, `growth_model_<horizon>_<lag depth>/<number>`, with the
 dictionary that it was trained with. Its card is written last, so a stopped training never hides
-the version before it, and retraining one model can't renumber the pools of another.
+the version before it, and retraining one model can't renumber the pools of another. Models for all
+pools lie apart from those for complete pools, in `growth_model_with_gaps_<horizon>_<lag depth>`.
 """
 
 import json
@@ -33,6 +34,7 @@ class GrowthModel:
     regressor: Regressor
     dictionary: DataFrame
     scores: dict
+    with_gaps: bool = False
 
 
 def _dictionary_table(spark: SparkSession, folder: str, max_lag: int) -> StoredTable:
@@ -63,7 +65,7 @@ class ModelRegistry:
 
     def save(self, model: GrowthModel) -> str:
         """Save the model as the newest of its horizon and lag depth, and return its path."""
-        folder = self._folder(model.horizon, model.max_lag)
+        folder = self._folder(model.horizon, model.max_lag, model.with_gaps)
         taken = [int(entry.name) for entry in self._storage.entries(folder)]
         path = f"{folder}/{max(taken, default=0) + 1:06d}"
         save_dictionary(model.dictionary, path, model.max_lag)
@@ -76,19 +78,20 @@ class ModelRegistry:
         self._storage.create_text(f"{path}/{CARD}", json.dumps(card, indent=2))
         return path
 
-    def load(self, horizon: int, max_lag: int) -> GrowthModel:
-        """The newest model of a horizon and lag depth."""
-        path = self._newest(self._folder(horizon, max_lag))
+    def load(self, horizon: int, max_lag: int, with_gaps: bool = False) -> GrowthModel:
+        """The newest model of a horizon and lag depth, for the complete pools or for all."""
+        folder = self._folder(horizon, max_lag, with_gaps)
+        path = self._newest(folder)
         if path is None:
             raise NotFoundError(
-                f"there is no model for horizon {horizon} and lag depth {max_lag} in {self.root}; "
+                f"there is no model for horizon {horizon} and lag depth {max_lag} at {folder}; "
                 "train it first"
             )
         card, dictionary = self._card(path), load_dictionary(self._spark, path, max_lag)
         if card["scores"]["train_rows"] and not self._storage.exists(f"{path}/model"):
             raise NotFoundError(f"the model files are missing from {path}; train it again")
         regressor = Regressor.load(f"{path}/model", card["regressor"])
-        return GrowthModel(horizon, max_lag, regressor, dictionary, card["scores"])
+        return GrowthModel(horizon, max_lag, regressor, dictionary, card["scores"], with_gaps)
 
     def catalog(self) -> DataFrame:
         """The newest saved model of each horizon and lag depth, with its holdout errors."""
@@ -100,8 +103,8 @@ class ModelRegistry:
                 rows.append([values[column] for column in columns])
         return local_table(self._spark, rows, CATALOG_SCHEMA)
 
-    def _folder(self, horizon: int, max_lag: int) -> str:
-        return f"{self.root}/{MODEL_PREFIX}{horizon}_{max_lag}"
+    def _folder(self, horizon: int, max_lag: int, with_gaps: bool) -> str:
+        return f"{self.root}/{MODEL_PREFIX}{'with_gaps_' if with_gaps else ''}{horizon}_{max_lag}"
 
     def _newest(self, folder: str) -> str | None:
         versions = (entry.path for entry in reversed(self._storage.entries(folder)))

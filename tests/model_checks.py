@@ -56,6 +56,38 @@ def check_boosting(result: DataFrame, data_dir: str, can_learn: bool) -> None:
         assert loss == pytest.approx(huber(held.prediction - held.target))
 
 
+EXAMPLES_WITH_GAPS = """
+    WITH levels AS (
+        SELECT pool_address, metric_date, ln(tx_count + 1.0) AS x,
+               dense_rank() OVER (ORDER BY metric_date) AS step
+        FROM daily_metrics
+    ), growths AS (
+        SELECT now.pool_address, now.step, now.x - before.x AS growth
+        FROM levels now
+        JOIN levels before ON before.pool_address = now.pool_address AND before.step = now.step - 1
+    )
+    SELECT own.pool_address, metric_date,
+           if(row_number() OVER (ORDER BY metric_date DESC, own.pool_address DESC)
+              <= ceil(count(*) OVER () / 10), 'holdout', 'train'),
+           growth,
+           8 - (SELECT count(*) FROM growths g WHERE g.pool_address = own.pool_address
+                AND g.step BETWEEN own.step - 7 AND own.step)
+    FROM levels own
+    JOIN growths next ON next.pool_address = own.pool_address AND next.step = own.step + 1"""
+
+
+def check_gaps(result: DataFrame, data_dir: str, can_learn: bool) -> None:
+    with connect(data_dir) as database:
+        assert_rows(result.select(result.columns[:5]), database.sql(EXAMPLES_WITH_GAPS).fetchall())
+    rows = finite_predictions(result)
+    differs = rows.prediction != rows.zero_filled_prediction
+    assert np.isfinite(rows.zero_filled_prediction).all()
+    assert not differs[rows.missing_growths == 0].any()
+    if can_learn:
+        held = rows.query("split == 'holdout'")
+        assert differs.any() and huber(held.prediction - held.target) < 0.9 * huber(held.target)
+
+
 def check_catalog(result: DataFrame, data_dir: str, can_learn: bool) -> None:
     sizes = """
         SELECT horizon, unnest([7, 14]), count(*) FILTER (split = 'train'),
@@ -136,6 +168,7 @@ def check_counts(
 MODEL_CHECKS = {
     "growth_model_train": check_training,
     "growth_model_boosted": check_boosting,
+    "growth_model_with_gaps": check_gaps,
     "growth_model_catalog": check_catalog,
     "growth_model_predict": check_prediction,
     "top_growth_pools": check_top_pools,

@@ -93,10 +93,16 @@ def test_the_stop_rule_waits_out_its_patience():
 def test_reaching_the_round_limit_is_reported(training, caplog):
     model = training.fit(1, 7, Recipe("boosted_trees", StopRule(max_rounds=2))).regressor
     assert (model.course["last_round"], model.course["hit_round_limit"]) == (2, True)
-    assert model.model.getNumTrees == model.course["best_round"]
+    assert len(model.model.stages) - 1 == model.course["best_round"]
     assert "limit of 2 rounds" in caplog.text
 
 
+def test_the_patience_changes_no_rounds_loss(training):
+    recipes = (Recipe("boosted_trees", StopRule(patience, max_rounds=4)) for patience in (1, 10))
+    hasty, patient = (training.fit(1, 7, own).regressor.course["losses"] for own in recipes)
+    assert len(hasty) > 2 and hasty == pytest.approx(patient[: len(hasty)], rel=1e-9)
+
+
 def test_retraining_leaves_other_models_and_scores_unseen_pools(
     spark, tables_of, out, stop_once_at
 ):
