@@ -1,9 +1,10 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Logs arrive weeks late and are repeated long after, and the results must be exact all the same. No
-watermark can promise that, and without one Spark's state would keep every swap. So:
+Logs arrive weeks late and are repeated long after, and the results must be exact all the same. A
+watermark alone can't promise that, and without one Spark's state would keep every swap. So:
 
 * state of one row per pool lives in Spark's state store;
+* so do the recent keys and the open windows, behind a watermark that late rows pass by;
 * what grows with traffic is landed in a stored table, of which a batch reads only its own part.
 
 Every step of a batch gives the same table when it is repeated. A stream that is started again

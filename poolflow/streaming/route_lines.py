@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolflow.chain import BLOCKS_PER_DAY
+from poolflow.chain import BLOCKS_PER_DAY, BLOCKS_PER_HOUR
 from poolflow.operators import route_log, token_graph
 from poolflow.sources.route_files import SHORT_ROUTE_LOG
-from poolflow.sources.scratch import staged
+from poolflow.sources.scratch import observed, staged
 from poolflow.sources.stored_table import StoredTable
 from poolflow.sources.tables import Tables
+from poolflow.streaming import watermarks
 from poolflow.streaming.runner import CATCH_UP, Pace, TableStream, start
+from poolflow.streaming.watermarks import EVENT_TIME, Watermark, block_at, duration
 
-HOURLY_LINES_SCHEMA = f"{SHORT_ROUTE_LOG.schema}, hour_start bigint"
-HOURS_SCHEMA = "hour_start bigint, contract string, swap_count bigint"
 WINDOWS_SCHEMA = "window_start bigint, window_end bigint, contract string, swap_count bigint"
 GRAPH_SCHEMA = "node1 string, node2 string, contract string, swap_count bigint, last_block bigint"
 
@@ -24,33 +24,62 @@ def _by_days(block_column: str, days: int) -> str:
     return f"{block_column} div {days * BLOCKS_PER_DAY}"
 
 
-def keep_sliding_activity(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
+def _open_windows(swaps: DataFrame, watermark: Watermark) -> DataFrame:
+    """The running count of the lines that came on time, until the watermark closes their window."""
+    window = F.window(EVENT_TIME, duration(BLOCKS_PER_DAY), duration(BLOCKS_PER_HOUR))
+    counts = watermark.first_arrivals(swaps, LINE_KEY).groupBy(window, "contract").count()
+    ends = (block_at(F.col(f"window.{end}")).alias(f"window_{end}") for end in ("start", "end"))
+    return counts.select(*ends, "contract", F.col("count").alias("swap_count"))
+
+
+def _recounted_windows(landed: StoredTable, arrived: DataFrame, last_start: int) -> DataFrame:
+    """From the landed lines, the windows up to some start that hold any of the `arrived` lines."""
+    hours = arrived.select(route_log.hour_start().alias("hour_start")).distinct()
+    first = F.col("window_start")
+    touched = route_log.with_day_windows(hours).where(first <= last_start).select(first)
+    ends = F.explode(F.array(first, first + BLOCKS_PER_DAY - 1)).alias("block_number")
+    lines = landed.read(landed.partitions_of(touched.select(ends)))
+    windows = route_log.sliding_activity(route_log.hourly_activity(lines))
+    return windows.join(touched, "window_start", "left_semi")
+
+
+def keep_sliding_activity(
+    tables: Tables, folder: str, pace: Pace = CATCH_UP, watermark: Watermark = Watermark()
+) -> TableStream:
     """Keep each contract's swaps in day-long windows that start every hour.
 
-    A batch recounts only its own hours from the landed lines. Windows are then summed from hourly
-    counts, so no line is ever multiplied by the 24 windows that it lies in.
+    Open windows are counted in the state store, which forgets them once they close. Its counts are
+    exact for the windows that start after the last late line. Earlier ones that a batch touches are
+    recounted from the landed lines of their days.
     """
     spark, lines = tables.spark, tables.stream("route_lines", pace.files_per_batch)
-    landed = StoredTable(spark, f"{folder}/lines", HOURLY_LINES_SCHEMA, _by_days("hour_start", 7))
-    hours = StoredTable(spark, f"{folder}/hours", HOURS_SCHEMA, _by_days("hour_start", 7))
+    by_day = _by_days("block_number", 1)
+    landed = StoredTable(spark, f"{folder}/lines", SHORT_ROUTE_LOG.schema, by_day, "block_number")
     table = StoredTable(spark, f"{folder}/windows", WINDOWS_SCHEMA, _by_days("window_start", 7))
-
-    def recount(batch: DataFrame, _batch_id: int) -> None:
-        named = route_log.distinct_swaps(batch).where(F.col("contract") != "")
-        with staged(named.withColumn("hour_start", route_log.hour_start())) as swaps:
-            first, last = swaps.agg(F.min("hour_start"), F.max("hour_start")).collect()[0]
+    swaps = route_log.valid_lines(lines).select(*LINE_KEY).where(F.col("contract") != "")
+    windows, block = _open_windows(swaps, watermark), F.col("block_number")
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        so_far = {"newest_block": 0, "last_late_block": -BLOCKS_PER_DAY} | table.notes
+        last_late = F.max(F.when(~watermark.is_on_time(so_far["newest_block"]), block))
+        batch, seen = observed(
+            batch,
+            first_block=F.min(block),
+            newest_block=watermarks.newest_block(so_far["newest_block"]),
+            last_late_block=F.greatest(last_late, F.lit(so_far["last_late_block"])),
+        )
+        with staged(batch) as rows:
+            first, doubtful = seen.get["first_block"], seen.get["last_late_block"]
             if first is None:
                 return
-            landed.insert_missing(swaps, LINE_KEY)
-            recounted = route_log.hourly_activity(landed.read_matching(swaps, "hour_start"))
-            hours.upsert(recounted, ["hour_start", "contract"])
-
-            in_reach = F.col("hour_start").between(first - BLOCKS_PER_DAY, last + BLOCKS_PER_DAY)
-            touched = route_log.with_day_windows(swaps.select("hour_start").distinct())
-            windows = route_log.sliding_activity(hours.read().where(in_reach))
-            table.upsert(windows.join(touched, "window_start", "left_semi"), WINDOW_KEY)
-
-    return start(lines, folder, recount, pace, landed, hours, table)
+            arrived = rows.where("NOT from_state").select(*LINE_KEY)
+            landed.insert_missing(arrived.distinct(), LINE_KEY)
+            counts = rows.where(F.col("window_start") > doubtful).select(windows.columns)
+            if first - BLOCKS_PER_DAY < doubtful:
+                counts = counts.unionByName(_recounted_windows(landed, arrived, doubtful))
+            table.upsert(counts, WINDOW_KEY, **{name: seen.get[name] for name in so_far})
+
+    return start(watermarks.beside(windows, swaps), folder, store, pace, landed, table)
 
 
 def keep_token_graph(

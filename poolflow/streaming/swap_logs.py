@@ -15,11 +15,12 @@ from poolflow.operators.merging import merge
 from poolflow.operators.metrics import METRIC_KEY
 from poolflow.session import concurrently
 from poolflow.sources.schemas import INPUT_SCHEMAS
-from poolflow.sources.scratch import staged
+from poolflow.sources.scratch import observed, staged
 from poolflow.sources.stored_table import StoredTable
 from poolflow.sources.tables import Tables
 from poolflow.sources.warehouse import by_month
 from poolflow.streaming.runner import CATCH_UP, Pace, TableStream, start
+from poolflow.streaming.watermarks import Watermark, beside, newest_block
 
 SWAPS_SCHEMA = """
     tx_hash string, log_index int, block_number bigint, block_time timestamp, pool_address string,
@@ -47,16 +48,33 @@ def _headers_for(batch: DataFrame, tables: Tables) -> DataFrame:
     return tables.read("block_headers").where(F.col("block_number").between(first, last))
 
 
-def land_swaps(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:
-    """Append every V3 swap to a table once, however often and late it is delivered."""
-    config, partition = tables.config, f"block_number div {BLOCKS_PER_DAY}"
-    table = StoredTable(tables.spark, f"{folder}/swaps", SWAPS_SCHEMA, partition, "block_number")
-
-    def land(batch: DataFrame, _batch_id: int) -> None:
-        swaps = logs.v3_swaps(batch, config, *logs.SWAP_USERS)
-        table.insert_missing(with_block_time(swaps, _headers_for(batch, tables)), LANDING_KEY)
+def land_swaps(
+    tables: Tables, folder: str, pace: Pace = CATCH_UP, watermark: Watermark = Watermark()
+) -> TableStream:
+    """Append every V3 swap to a table once, however often and late it is delivered.
 
-    return start(_raw_logs(tables, pace), folder, land, pace, table)
+    Repeats among the swaps that are on time end in the state store, so those are appended without
+    reading the table. Only later swaps are looked for among the landed ones of their days.
+    """
+    partition = f"block_number div {BLOCKS_PER_DAY}"
+    table = StoredTable(tables.spark, f"{folder}/swaps", SWAPS_SCHEMA, partition, "block_number")
+    decoded = logs.decode_v3(_raw_logs(tables, pace), tables.config, *logs.SWAP_USERS)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        newest = table.notes.get("newest_block", 0)
+        is_on_time = watermark.is_on_time(newest)
+        chosen = batch.where(F.col("from_state") == is_on_time).select(decoded.columns)
+        chosen, seen = observed(chosen, rows=F.count("*"), newest=newest_block(newest))
+        # A batch that has landed before a stop is still read, so that its state gets committed.
+        with staged(chosen) as swaps:
+            if seen.get["rows"] and table.notes.get("batch_id") != batch_id:
+                late = table.missing(swaps.where(~is_on_time), LANDING_KEY).distinct()
+                new = swaps.where(is_on_time).union(late)
+                timed = with_block_time(new, _headers_for(swaps, tables))
+                table.append(timed, batch_id=batch_id, newest_block=seen.get["newest"])
+
+    rows = beside(watermark.first_arrivals(decoded, LANDING_KEY).select(decoded.columns), decoded)
+    return start(rows, folder, land, pace, table)
 
 
 def keep_daily_metrics(tables: Tables, folder: str, pace: Pace = CATCH_UP) -> TableStream:

@@ -11,6 +11,7 @@ from poolflow.sources.route_files import SHORT_ROUTE_LOG
 from poolflow.sources.stored_table import StoredTable
 from poolflow.streaming import route_lines, runner, swap_files, swap_logs
 from poolflow.streaming.runner import Pace
+from poolflow.streaming.watermarks import Watermark
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_rows, connect
 from tests.odd_tables import odd_rows
@@ -43,7 +44,7 @@ def test_a_stream_resumes_after_a_stop(
         start(tables, out, Pace(files_per_batch=1)).result()
     result = start(tables, out, Pace(files_per_batch=1)).result()
 
-    assert len(list(Path(out, "progress", "commits").glob("[0-9]*"))) == 3
+    assert len(list(Path(out, "progress", "sources", "0").glob("[0-9]*"))) == 3
     with connect(tables.data_dir) as database:
         columns = database.sql(expected_sql(query)).columns
     assert_matches_sql(result.select(columns), expected_sql(query), tables.data_dir)
@@ -84,3 +85,60 @@ def test_the_graph_stream_forgets_what_leaves_the_week(spark, tables_of, out):
         assert_rows(graph, [("a", "b", "new", 1, 150_401)])
     kept = StoredTable(spark, f"{out}/lines", SHORT_ROUTE_LOG.schema).read()
     assert_rows(kept.select("contract"), [("new",)])
+
+
+def state_sizes(stream) -> list[int]:
+    batches = stream.query.recentProgress
+    return [sum(state.numRowsTotal for state in batch.stateOperators) for batch in batches]
+
+
+def test_timely_swaps_need_bounded_state_and_no_table_and_late_ones_still_land(
+    tables_of, out, partitions_read
+):
+    def swap(block: int, tx: int = 0) -> dict:
+        return made_up.v3_swap("0xa", block, tx=block + tx)
+
+    def run():
+        stream = swap_logs.land_swaps(tables, out, Pace(files_per_batch=1), Watermark(delay=150))
+        stream.query.awaitTermination()
+        days_read = set(partitions_read["swaps"])
+        assert_matches_sql(stream.result(), expected_sql("stream_swap_dedup"), tables.data_dir)
+        return state_sizes(stream), days_read
+
+    # Each fetch of 200 blocks overlaps the one before by half.
+    fetches = [[swap(b) for b in range(n, n + 200, 10)] for n in range(1000, 1600, 100)]
+    tables = tables_of(raw_logs=fetches[0])
+    for fetch in fetches[1:]:
+        made_up.add_file(tables.data_dir, "raw_logs", fetch)
+    sizes, days_read = run()
+    assert len(sizes) >= 6 and max(sizes) == sizes[3] < 50 and not days_read
+
+    on_the_limit = [swap(block, tx) for block in (1540, 1550) for tx in (0, 1)]
+    late = [swap(1000), *[swap(1005)] * 2, swap(0), swap(10**15), *on_the_limit]
+    made_up.add_file(tables.data_dir, "raw_logs", late)
+    run()
+
+
+def test_closed_windows_leave_the_state_and_late_lines_still_count(tables_of, out, monkeypatch):
+    def arrive(*blocks: int) -> None:
+        lines = [made_up.route_line(block, "c", "a", "b", block) for block in blocks]
+        made_up.add_file(tables.data_dir, "route_lines", made_up.route_lines(lines))
+
+    def run():
+        stream = route_lines.keep_sliding_activity(tables, out, Pace(None, 1), Watermark(600))
+        expected = expected_sql("stream_sliding_activity")
+        assert_matches_sql(stream.result(), expected, tables.data_dir)
+        return stream
+
+    tables = tables_of()
+    for block in range(100, 40_000, 10_000):
+        arrive(block, block, block + 1)
+    with monkeypatch.context() as patch:
+        patch.delattr(route_lines, "_recounted_windows")
+        sizes = state_sizes(run())
+    assert max(sizes) <= 2 * (24 + 2) and sizes[-1] == 24 + 2
+
+    # A late line in windows that are still open, and then a timely one in some of the same.
+    arrive(100, 102, 29_000)
+    arrive(30_101, 30_700)
+    run()
