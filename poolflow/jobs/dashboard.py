@@ -7,7 +7,7 @@ from poolflow.ml import growth
 from poolflow.ml.examples import DEFAULT_HORIZON, DEFAULT_MAX_LAG
 from poolflow.ml.registry import ModelRegistry
 from poolflow.operators import reports
-from poolflow.sources.datasets import read_latest_dataset, read_latest_history
+from poolflow.sources.datasets import read_days_of_pool, read_latest_dataset, read_latest_history
 from poolflow.sources.scratch import materialize
 
 TOP_POOLS = 10
@@ -23,7 +23,7 @@ def list_pools(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def pool_history(spark: SparkSession, export_dir: str, address: str) -> DataFrame:
     """One pool's days, oldest first. An unknown pool is an error."""
-    days = materialize(reports.pool_history(read_latest_dataset(spark, export_dir), address))
+    days = materialize(reports.pool_history(read_days_of_pool(spark, export_dir, address), address))
     if days.isEmpty():
         raise NotFoundError(f"pool {address} was not found")
     return days.orderBy("metric_date")

@@ -22,6 +22,7 @@ from poolflow.sources.datasets import (
     check_dataset,
     export_name,
     write_dataset,
+    write_histories,
 )
 from poolflow.sources.pool_files import read_pool_info
 from poolflow.sources.scratch import materialize_and_measure
@@ -83,7 +84,8 @@ def export_features(
 ) -> JobResult:
     """Publish the full, training and test dataset, each as a dated and as the latest copy.
 
-    Once an export has finished, every dataset has a whole copy wherever a later one stops.
+    Once an export has finished, every dataset has a whole copy wherever a later one stops. A copy
+    that is clustered by pool serves the dashboard's lookups.
     """
     dataset, report = materialize_and_measure(
         features.export_dataset(_randomly_split(metrics, pools, seed), pools, "split"),
@@ -100,10 +102,12 @@ def export_features(
     day = run_date or utc_now().date()
     writes = [partial(_write_copies, rows, output_dir, name, day) for name, rows in parts.items()]
     try:
-        paths = sorted(chain(*concurrently(dataset.sparkSession, writes)))
+        clustered = partial(write_histories, dataset, output_dir)
+        *copies, histories = concurrently(dataset.sparkSession, [*writes, clustered])
     finally:
         in_order.unpersist()
-    return finished("feature export", dataset, paths=paths, **report)
+    paths = sorted(chain(*copies))
+    return finished("feature export", dataset, paths=paths, histories_path=histories, **report)
 
 
 def _extent() -> dict[str, Column]:

@@ -3,7 +3,9 @@
 from datetime import date
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from poolflow.errors import InvalidInputError, NotFoundError
 from poolflow.sources.csv_layout import CsvLayout, Field, read_header
@@ -42,6 +44,13 @@ DATASET = CsvLayout(
 FULL_EXPORT, TRAINING_EXPORT, TEST_EXPORT = "pool_dataset", "pool_training_data", "pool_test_data"
 LATEST = "latest"
 
+# The latest full dataset once more, clustered by pool for the dashboard's lookups.
+HISTORIES = "pool_histories.parquet"
+HISTORY_SCHEMA = """
+    pool_address string, pool_name string, metric_date date, tx_count bigint, unique_users bigint,
+    tx_count_cumulative bigint, shelf bigint"""
+HISTORY_SHELVES = 16
+
 
 def export_name(dataset: str, copy: date | str) -> str:
     """The name of one copy of an exported dataset."""
@@ -89,3 +98,29 @@ def read_latest_history(spark: SparkSession, folder: str) -> DataFrame:
     """What the growth model needs of `read_latest_dataset`, parsed once for all its readers."""
     columns = "pool_address", "metric_date", "tx_count", "fee_percentage"
     return materialize(read_latest_dataset(spark, folder).select(*columns))
+
+
+def _shelf(address: Column) -> Column:
+    return F.pmod(F.xxhash64(address), HISTORY_SHELVES)
+
+
+def write_histories(dataset: DataFrame, folder: str) -> str:
+    """Write a dataset in a folder for each shelf of pools, as files of disjoint pool ranges."""
+    path, order = f"{folder}/{HISTORIES}", ("shelf", "pool_address")
+    shelved = dataset.withColumn("shelf", _shelf(F.col("pool_address")))
+    clustered = shelved.to(StructType.fromDDL(HISTORY_SCHEMA)).repartitionByRange(*order)
+    writer = clustered.sortWithinPartitions(*order, "metric_date").write.partitionBy("shelf")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return path
+
+
+def read_days_of_pool(spark: SparkSession, folder: str, address: str) -> DataFrame:
+    """One pool's rows of the newest export. Other shelves, and other pools' row groups, are skipped.
+
+    While the clustered copy is absent or being replaced, the whole CSV dataset stands in for it.
+    """
+    path, is_own = f"{folder}/{HISTORIES}", F.col("pool_address") == address
+    if not Storage(spark).is_complete(path):
+        return read_latest_dataset(spark, folder).where(is_own)
+    histories = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    return histories.where((F.col("shelf") == _shelf(F.lit(address))) & is_own).drop("shelf")

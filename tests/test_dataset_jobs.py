@@ -10,7 +10,7 @@ from poolflow.errors import NotFoundError
 from poolflow.jobs import dashboard, datasets, views
 from poolflow.operators import features
 from poolflow.plans.features import pool_directory, pool_history
-from poolflow.sources.datasets import DATASET, read_dataset
+from poolflow.sources.datasets import DATASET, HISTORIES, read_dataset, read_days_of_pool
 from poolflow.sources.swap_files import DAILY_SWAPS, daily_file_name
 from poolflow.sources.tables import Tables
 from tests.comparison import assert_rows, assert_same, outputs_in, read_csv_output, rows_of
@@ -29,7 +29,8 @@ def test_exports_add_dated_copies_and_replace_the_latest(export):
     folder, report = export
     sizes = {"dataset": "rows", "test_data": "test_rows", "training_data": "training_rows"}
     copies = ("2025-01-01", "2025-01-02", "latest")
-    assert outputs_in(folder) == [f"pool_{name}_{copy}.csv" for name in sizes for copy in copies]
+    names = [f"pool_{name}_{copy}.csv" for name in sizes for copy in copies]
+    assert outputs_in(folder) == sorted([*names, HISTORIES])
     assert report["training_rows"] == report["rows"] * 4 // 5
 
     def keys(name: str, copy: str) -> list:
@@ -52,6 +53,15 @@ def test_the_full_export_has_the_newest_and_busiest_first(export):
     assert lines[0]["target_tx_3d_ahead"] == ""
 
 
+def test_a_pools_history_is_read_from_one_file(spark, export):
+    days = read_days_of_pool(spark, export[0], PRICE_POOL)
+    assert days.collect()
+    scan = days._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert f"EqualTo(pool_address,{PRICE_POOL})" in scan.metadata().apply("PushedFilters")
+    files = list(Path(export[0], HISTORIES).glob("*/*.parquet"))
+    assert scan.metrics().apply("numFiles").value() == 1 < len(files)
+
+
 def test_the_dashboard_reads_the_same_from_the_export(spark, odd_dir, export):
     assert_same(dashboard.list_pools(spark, export[0]), pool_directory(spark, odd_dir))
     history = rows_of(dashboard.pool_history(spark, export[0], PRICE_POOL))
