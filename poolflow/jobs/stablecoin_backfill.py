@@ -122,14 +122,14 @@ def backfill_month(tables: Tables, output_dir: str, month: str) -> JobResult:
     """Collect one month, written as YYYY-MM, from the watched pools.
 
     Days are estimated from the head, so a rerun may move a swap to the next day. If that leaves a
-    day without swaps, its earlier file is replaced by one without rows.
+    day without swaps, its earlier file is retired, and the day looks as after a first run.
     """
     days = days_of_month(month)
     ranges = blocks.estimated_day_ranges(blocks.chain_head(tables.block_headers), days)
     swaps, report = _write_days(_swaps_of_watched_pools(tables, ranges), output_dir)
     quiet = {swap_files.daily_file_name(d) for d in days if str(d) not in report["swaps_per_day"]}
     for name in quiet & swap_files.finished_file_names(tables.spark, output_dir):
-        DAILY_SWAPS.write_without_rows(tables.spark, output_dir, swap_files.FOLDER_PREFIX + name)
+        swap_files.retire_daily_file(tables.spark, output_dir, name)
     return finished("monthly back-fill", swaps, **report)
 
 

@@ -42,6 +42,7 @@ INDEXED_DAILY_SWAPS = CsvLayout(*DAILY_SWAPS.fields, Field("log_index", "int", "
 FILE_PREFIX = "stablecoin_txs_"
 FILE_SUFFIX = ".csv"
 FOLDER_PREFIX = "file_name="
+RETIRED_MARKER = "_RETIRED"
 
 
 class DailyFiles(NamedTuple):
@@ -70,7 +71,19 @@ def day_in_name(file_name: Column) -> Column:
 def _daily_entries(storage: Storage, folder: str, days: tuple[str, ...]) -> list[Entry]:
     entries = storage.entries(folder)
     named = (Entry(name.removeprefix(FOLDER_PREFIX), path) for name, path in entries)
-    return [e for e in named if any(fnmatchcase(e.name, daily_file_name(day)) for day in days)]
+    chosen = [e for e in named if any(fnmatchcase(e.name, daily_file_name(day)) for day in days)]
+    retired = {name for name, _ in chosen if storage.exists(_retired_marker(folder, name))}
+    return [entry for entry in chosen if entry.name not in retired]
+
+
+def _retired_marker(folder: str, name: str) -> str:
+    return f"{folder}/{FOLDER_PREFIX}{name}/{RETIRED_MARKER}"
+
+
+def retire_daily_file(spark: SparkSession, folder: str, name: str) -> None:
+    """Empty a day's file, and mark it so that it counts as absent until the day is written anew."""
+    DAILY_SWAPS.write_without_rows(spark, folder, FOLDER_PREFIX + name)
+    Storage(spark).create_text(_retired_marker(folder, name), "")
 
 
 def finished_file_names(spark: SparkSession, folder: str) -> set[str]:

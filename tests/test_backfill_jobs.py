@@ -5,7 +5,13 @@ from pathlib import Path
 import pytest
 
 from poolflow.jobs import backfill, stablecoin_backfill
-from poolflow.sources.swap_files import DAILY_SWAPS, WIDE_SWAPS, daily_file_name, read_daily_files
+from poolflow.sources.swap_files import (
+    DAILY_SWAPS,
+    WIDE_SWAPS,
+    daily_file_name,
+    finished_file_names,
+    read_daily_files,
+)
 from tests import made_up
 from tests.comparison import assert_rows, outputs_in, read_csv_output
 from tests.made_up import WATCHED_POOLS, block_on, day, v3_swap
@@ -83,8 +89,14 @@ def test_a_month_rerun_empties_a_day_whose_swap_has_moved(spark, tables_of, out)
         stablecoin_backfill.backfill_month(later, out, "2025-01")
         loaded = read_daily_files(spark, out).rows.select("swap_date")
         assert_rows(loaded, [(day(offset),) for offset in days])
+        names = [daily_file_name(day(offset)) for offset in days]
+        assert read_daily_files(spark, out)[1:] == (names, [])
+        assert finished_file_names(spark, out) == set(names)
     assert part_files(out, 33) == february
 
+    stablecoin_backfill.backfill_month(tables, out, "2025-01")
+    assert finished_file_names(spark, out) == {daily_file_name(day(n)) for n in (5, 33)}
+
 
 def test_a_file_with_only_its_header_covers_its_day(spark, tmp_path):
     (tmp_path / daily_file_name(day(0))).write_text(DAILY_SWAPS.header)
