@@ -118,17 +118,22 @@ def to_double(literal: Column) -> Column:
     return F.concat(literal, F.lit("p0")).cast("double")
 
 
-def absolute_sum(literal: Column) -> Column:
+def absolute_sum(literal: Column, less: Column | None = None, digits: int = WORD_DIGITS) -> Column:
     """Aggregate: the exact sum of the literals' absolute values, as a hex literal.
 
-    Each limb is an ordinary `sum`, so the aggregate combines on the map side; carries are
-    resolved once per group.
+    The literals have up to `digits` digits. From each, that of `less` is taken first, which must be
+    null or no larger. Each limb is an ordinary `sum`, so the aggregate combines on the map side;
+    carries and borrows are resolved once per group.
     """
-    digits = F.substring_index(literal, "x", -1)
+
+    def limb(value: Column, end: int) -> Column:
+        own = _bytes_at(F.substring_index(value, "x", -1), -end - LIMB_DIGITS, LIMB_DIGITS)
+        return F.coalesce(F.conv(own, 16, 10).cast("bigint"), F.lit(0))
+
     carry, pieces = F.lit(0).cast("bigint"), []
-    for end in range(0, WORD_DIGITS, LIMB_DIGITS):
-        limb = F.conv(_bytes_at(digits, -end - LIMB_DIGITS, LIMB_DIGITS), 16, 10).cast("bigint")
-        total = F.coalesce(F.sum(limb), F.lit(0)) + carry
+    for end in range(0, digits, LIMB_DIGITS):
+        term = limb(literal, end) if less is None else limb(literal, end) - limb(less, end)
+        total = F.coalesce(F.sum(term), F.lit(0)) + carry
         pieces.append(F.lpad(F.hex(total.bitwiseAND(2**LIMB_BITS - 1)), LIMB_DIGITS, "0"))
         carry = F.shiftright(total, LIMB_BITS)
     return F.concat(F.lit("0x"), F.hex(carry), *reversed(pieces))

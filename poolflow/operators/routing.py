@@ -32,7 +32,8 @@ def protocol(config: ChainConfig) -> Column:
     )
 
 
-def _well_formed(logs: DataFrame, config: ChainConfig, *events: str) -> DataFrame:
+def well_formed(logs: DataFrame, config: ChainConfig, *events: str) -> DataFrame:
+    """The logs of some events that are made of words and have all their event's fields."""
     has_fields = reduce(or_, (has_fields_of(config, event) for event in events))
     return logs.where(has_fields & is_made_of_words())
 
@@ -76,7 +77,8 @@ def _token_places(config: ChainConfig) -> tuple[Column, Column]:
     return sold.otherwise((~token0_left).cast("int")), bought.otherwise(token0_left.cast("int"))
 
 
-def _token_lists(pool_contracts: DataFrame) -> DataFrame:
+def token_lists(pool_contracts: DataFrame) -> DataFrame:
+    """Each pool's `pair` of tokens, and its `coins` before any null or zero address."""
     ends_list = F.transform("coins", lambda coin: coin.isNull() | (F.lower(coin) == ZERO_ADDRESS))
     coin_count = F.array_position(F.array_append(ends_list, True), True).cast("int") - 1
     return pool_contracts.select(
@@ -95,7 +97,7 @@ def _hops(
 ) -> DataFrame:
     """The V3, V2 and Curve swaps of routed transactions once, with the tokens that are known."""
     input_place, output_place = _token_places(config)
-    swaps = _well_formed(logs, config, "v3_swap", "v2_swap", "curve_swap").select(
+    swaps = well_formed(logs, config, "v3_swap", "v2_swap", "curve_swap").select(
         *LOG_KEY,
         "block_number",
         F.col("address").alias("contract"),
@@ -106,7 +108,7 @@ def _hops(
     routed = _join_routed(swaps, logs, config, "left_semi", within_block).distinct()
     tokens = F.when(_is_curve(), F.col("coins")).otherwise(F.col("pair"))
     return (
-        Dimension.measure(_token_lists(pool_contracts))
+        Dimension.measure(token_lists(pool_contracts))
         .join(routed.withColumn("pool_address", F.lower("contract")), "pool_address", "left")
         .select(
             *LOG_KEY,
@@ -174,7 +176,7 @@ def trade_paths(logs: DataFrame, pool_contracts: DataFrame, config: ChainConfig)
 def routed_share(logs: DataFrame, headers: DataFrame, config: ChainConfig) -> DataFrame:
     """Per day and protocol: all swaps, the routed ones, their transactions and their share."""
     swaps = (
-        _well_formed(logs, config, *PROTOCOLS)
+        well_formed(logs, config, *PROTOCOLS)
         .select(*LOG_KEY, "block_number", protocol(config).alias("protocol"))
         .where(F.col("protocol").isNotNull())
         .distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolflow.chain import trailing_blocks
 from poolflow.jobs.backfill import BACKFILL_DAYS
-from poolflow.operators import blocks, logs, metrics, pools, reports, sketches
+from poolflow.operators import blocks, cohorts, logs, metrics, pools, reports, sketches, token_flows
 from poolflow.sources.tables import Tables
 
 FETCH_BATCH_BLOCKS = 2000
@@ -72,6 +72,18 @@ def daily_pool_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.daily_volume(_dated_swaps(Tables(spark, data_dir), "amount0", "amount1"))
 
 
+def daily_token_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact amounts of each token that traders sold and bought each day, in any protocol."""
+    tables = Tables(spark, data_dir)
+    legs = token_flows.swap_legs(tables.raw_logs, tables.block_headers, tables.config)
+    return token_flows.daily_token_flows(legs, tables.pool_contracts, tables.token_contracts)
+
+
+def pool_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each pool's weekly cohorts of new users that used it in each later week."""
+    return cohorts.user_retention(_dated_swaps(Tables(spark, data_dir), *logs.SWAP_USERS))
+
+
 def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per month, for each pool and for all together."""
     return sketches.monthly_users(_dated_swaps(Tables(spark, data_dir), *logs.SWAP_USERS))
