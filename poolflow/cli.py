@@ -43,10 +43,12 @@ READERS = {
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    settings = dict(READERS[kind])
-    if get_origin(parameter.annotation) is list:
-        settings["nargs"] = "+"
+    kind, settings = parameter.annotation, {}
+    while get_args(kind):
+        if get_origin(kind) is list:
+            settings["nargs"] = "+"
+        kind = get_args(kind)[0]
+    settings |= READERS[kind]
     if parameter.default is parameter.empty:
         settings["required"] = True
     else:

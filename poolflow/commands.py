@@ -6,7 +6,7 @@ Each function is a subcommand of `python -m poolflow`, and each of its parameter
 
 import logging
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from poolflow.chain import ALL_BLOCKS, BlockRange, trailing_blocks
 from poolflow.errors import InvalidInputError, NotFoundError
 from poolflow.jobs import (
     backfill,
+    change_feed,
     collection,
     dashboard,
     datasets,
@@ -21,7 +22,9 @@ from poolflow.jobs import (
     pools,
     rolling_graphs,
     routes,
+    sql_warehouse,
     stablecoin_backfill,
+    swap_lookup,
     swap_table,
     views,
 )
@@ -39,6 +42,7 @@ from poolflow.operators.route_log import valid_lines
 from poolflow.operators.splits import DEFAULT_SEED
 from poolflow.operators.token_graph import DEFAULT_MIN_TXNS
 from poolflow.plans.catalog import named_queries
+from poolflow.sources.csv_layout import CsvLayout, Field
 from poolflow.sources.datasets import read_dataset, read_latest_history
 from poolflow.sources.pool_files import read_pool_list, read_pool_metadata
 from poolflow.sources.route_files import read_route_lines
@@ -47,7 +51,7 @@ from poolflow.sources.storage import Storage
 from poolflow.sources.stored_table import tables_in
 from poolflow.sources.swap_files import read_daily_files
 from poolflow.sources.tables import Tables, empty_table, local_table
-from poolflow.sources.warehouse import Warehouse
+from poolflow.sources.warehouse import SWAP_KEY, Warehouse
 from poolflow.streaming import route_lines, swap_files, swap_logs
 from poolflow.streaming.runner import Pace
 
@@ -106,6 +110,16 @@ def _check_publishing(publish_dir: str | None, no_publish: bool) -> None:
         raise InvalidInputError("give either a publish folder or the no-publish flag")
 
 
+def _swap_keys(spark: SparkSession, keys: list[str] | None, file: str | None) -> DataFrame | None:
+    layout, pairs = CsvLayout(*map(Field, SWAP_KEY)), [key.split(":") for key in keys or ()]
+    if any(len(pair) != len(SWAP_KEY) for pair in pairs):
+        raise InvalidInputError("a swap key is written as HASH:POOL")
+    if not (keys or file):
+        return None
+    listed = local_table(spark, pairs, layout.schema)
+    return listed.union(layout.read(spark, [file])) if file else listed
+
+
 def _range_to_collect(tables: Tables, blocks: BlockRange, last_days: int | None) -> BlockRange:
     if last_days is None:
         return blocks
@@ -165,6 +179,40 @@ def refresh_features(
     return collection.refresh_features(Tables(spark, data_dir), warehouse, blocks)
 
 
+@command
+def run_nights(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, nights: list[date]
+) -> JobResult:
+    """Collect some days in turn, and publish the feature rows that each added or changed."""
+    return change_feed.run_nights(Tables(spark, data_dir), Warehouse(spark, warehouse_dir), nights)
+
+
+@command
+def feature_changes(
+    spark: SparkSession, warehouse_dir: str, from_version: int, to_version: int | None = None
+) -> DataFrame:
+    """List the net changes between two versions of the stored features, or up to the current."""
+    return change_feed.feature_changes(Warehouse(spark, warehouse_dir), from_version, to_version)
+
+
+@command
+def look_up_swaps(
+    spark: SparkSession,
+    warehouse_dir: str,
+    keys: list[str] | None = None,
+    key_file: str | None = None,
+    pools: list[str] | None = None,
+    blocks: BlockRange | None = None,
+    since: datetime | None = None,
+    before: datetime | None = None,
+) -> JobResult:
+    """Find stored swaps by keys (HASH:POOL, or a CSV file of both), pools, blocks or times."""
+    if (since is None) != (before is None):
+        raise InvalidInputError("a time range needs both its ends")
+    table, times = Warehouse(spark, warehouse_dir).swaps, since and (since, before)
+    return swap_lookup.look_up_swaps(table, _swap_keys(spark, keys, key_file), pools, blocks, times)
+
+
 @command
 def load_swaps(
     spark: SparkSession, data_dir: str, warehouse_dir: str, blocks: BlockRange = ALL_BLOCKS
@@ -219,11 +267,15 @@ def compact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 @command
-def list_superseded(spark: SparkSession, folder: str) -> DataFrame:
-    """List the removable folders of the tables of a warehouse, a route state or a stream."""
-    tables = tables_in(spark, folder).items()
-    superseded = [(name, path) for name, table in tables for path in table.superseded_folders()]
-    return local_table(spark, superseded, "table_name string, superseded_folder string")
+def list_superseded(spark: SparkSession, folder: str, grace_hours: int = 0) -> DataFrame:
+    """List the dead folders of the tables of a warehouse, a route state or a stream."""
+    storage, grace = Storage(spark), timedelta(hours=grace_hours)
+    dead = [
+        (name, path, storage.size_of(path))
+        for name, table in tables_in(spark, folder).items()
+        for path in table.superseded_folders(grace)
+    ]
+    return local_table(spark, dead, "table_name string, superseded_folder string, bytes bigint")
 
 
 @command
@@ -395,6 +447,33 @@ def sql(
     return spark.sql(statement)
 
 
+@command
+def load_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    database: str = sql_warehouse.DEFAULT_DATABASE,
+) -> JobResult:
+    """Load the stored pools, metrics and swaps into bucketed SQL tables, with a quarantine."""
+    tables = Warehouse(spark, warehouse_dir).laid_over(Tables(spark, data_dir))
+    catalog = sql_warehouse.sql_tables(spark, warehouse_dir, database)
+    return sql_warehouse.load_warehouse(tables, catalog)
+
+
+@command
+def attach_warehouse(
+    spark: SparkSession,
+    warehouse_dir: str,
+    database: str = sql_warehouse.DEFAULT_DATABASE,
+    statement: str | None = None,
+    today: date | None = None,
+) -> DataFrame:
+    """Declare the loaded SQL tables and their views, and list them or run a statement on them."""
+    catalog = sql_warehouse.sql_tables(spark, warehouse_dir, database)
+    names = [(name,) for name in sql_warehouse.attach_warehouse(catalog, today)]
+    return spark.sql(statement) if statement else local_table(spark, names, "name string")
+
+
 @command
 def rolling_stats(
     spark: SparkSession, warehouse_dir: str, rows: int = features.WEEK, pool: str | None = None
@@ -508,10 +587,12 @@ def train(
     max_lag: int = DEFAULT_MAX_LAG,
     learner: str = DEFAULT_LEARNER,
     with_signals: bool = False,
+    marks_missing: bool = False,
+    with_gaps: bool = False,
 ) -> JobResult:
-    """Train a growth model on the latest exported dataset and save it."""
+    """Train a growth model on the latest export's complete pools, or on all, and save it."""
     history, registry = read_latest_history(spark, export_dir), ModelRegistry(spark, model_dir)
-    recipe = Recipe(learner, with_signals=with_signals)
+    recipe = Recipe(learner, None, with_signals, marks_missing, with_gaps)
     return models.train(history, registry, horizon, max_lag, recipe)
 
 
@@ -547,10 +628,11 @@ def predict(
     model_dir: str,
     horizon: int = DEFAULT_HORIZON,
     max_lag: int = DEFAULT_MAX_LAG,
+    with_gaps: bool = False,
 ) -> JobResult:
-    """Rank the complete pools of the latest exported dataset with a saved model."""
+    """Rank the latest export's complete pools with a saved model, or all with one for gaps."""
     history, registry = read_latest_history(spark, export_dir), ModelRegistry(spark, model_dir)
-    return models.predict(history, registry, horizon, max_lag)
+    return models.predict(history, registry, horizon, max_lag, with_gaps)
 
 
 @command
@@ -562,6 +644,8 @@ def list_models(spark: SparkSession, model_dir: str) -> DataFrame:
 command(dashboard.top_growth_pools)
 command(dashboard.list_pools)
 command(dashboard.pool_history)
+command(rolling_graphs.published_log)
+command(rolling_graphs.published_graph)
 
 
 @command

@@ -1,13 +1,23 @@
 """Queries that maintain and audit the warehouse. Each works on a new warehouse of its own."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from poolflow.jobs import collection, swap_table
+from poolflow.chain import BLOCKS_PER_DAY, BlockRange
+from poolflow.functions.numbers import or_zero
+from poolflow.jobs import change_feed, collection, sql_warehouse, swap_table
 from poolflow.jobs import pools as pool_jobs
-from poolflow.operators import blocks, constraints
-from poolflow.sources.scratch import new_run_folder
+from poolflow.jobs.swap_lookup import look_up_swaps
+from poolflow.operators import blocks, constraints, logs
+from poolflow.sources.scratch import materialize, new_run_folder
 from poolflow.sources.tables import Tables
-from poolflow.sources.warehouse import Warehouse
+from poolflow.sources.warehouse import SWAP_KEY, Warehouse
+
+FEED_NIGHTS = 7
+LOOKUP_WEEK = datetime(2024, 12, 1, tzinfo=UTC), datetime(2024, 12, 8, tzinfo=UTC)
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -34,6 +44,31 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return collection.refresh_features(Tables(spark, data_dir), _new_warehouse(spark)).rows
 
 
+def nightly_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows that each of the last seven nights added or changed."""
+    tables = Tables(spark, data_dir)
+    nights = change_feed.latest_counted_days(tables, FEED_NIGHTS)
+    feed = change_feed.run_nights(tables, _new_warehouse(spark), nights)
+    return feed.rows.drop("from_version", "to_version")
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the analysts' SQL tables and their quarantine hold of each pool once they are loaded."""
+    folder, database = new_run_folder(spark, "warehouse"), f"analytics_{uuid.uuid4().hex}"
+    catalog = sql_warehouse.sql_tables(spark, folder, database)
+    return sql_warehouse.load_warehouse(Tables(spark, data_dir), catalog).rows
+
+
+def indexed_swap_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored swaps that the logs repeat, of the watched pools, the last day, and one week."""
+    tables, table = Tables(spark, data_dir), _new_warehouse(spark).swaps
+    table.create_if_absent(tables.stored_swaps)
+    keys = materialize(logs.decode_v3(tables.raw_logs, tables.config).select(SWAP_KEY))
+    last = tables.stored_swaps.agg(or_zero(F.max("block_number"))).collect()[0][0]
+    last_day = BlockRange(last - BLOCKS_PER_DAY, last)
+    return look_up_swaps(table, keys, tables.config.watched_pools, last_day, LOOKUP_WEEK).rows
+
+
 def upsert_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool table after every resolvable pool has been merged into it."""
     return pool_jobs.upsert_pools(Tables(spark, data_dir), _new_warehouse(spark)).rows

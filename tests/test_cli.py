@@ -6,6 +6,7 @@ import pytest
 
 from poolflow import cli
 from poolflow.commands import COMMANDS
+from poolflow.sources.warehouse import Warehouse
 from tests import made_up
 from tests.comparison import outputs_in
 from tests.made_up import PRICE_POOL, block_on
@@ -81,3 +82,16 @@ def test_a_named_query_can_be_saved(run, spark, odd_dir, out):
     run(f"--save {out} query --name constraint_report --data-dir {odd_dir}")
     assert spark.read.parquet(out).count() == 8
     assert "constraint_report" in run(f"query --name unheard_of --data-dir {odd_dir}", status=1)
+
+
+def test_stored_swaps_are_looked_up(run, spark, tables_of, tmp_path, out):
+    swaps = [{"swap_id": n, "tx_hash": f"0x{n}", "pool_address": "0xa"} for n in range(3)]
+    Warehouse(spark, out).swaps.replace(tables_of(stored_swaps=swaps).stored_swaps)
+    (tmp_path / "keys.csv").write_text("tx_hash,pool_address\n0x2,0xa\n")
+    lookup = f"look-up-swaps --warehouse-dir {out}"
+    run(f"--save {out}/found {lookup} --keys 0x1:0xA 0x7:0xa --key-file {tmp_path}/keys.csv")
+    assert sorted(row.swap_id for row in spark.read.parquet(f"{out}/found").collect()) == [1, 2]
+    assert "HASH:POOL" in run(f"{lookup} --keys 0x1", status=1)
+    assert "both its ends" in run(f"{lookup} --since 2025-01-01T00:00", status=1)
+    assert "load them first" in run(f"attach-warehouse --warehouse-dir {out}", status=1)
+    assert "no version 3" in run(f"feature-changes --warehouse-dir {out} --from-version 3", 1)
