@@ -54,10 +54,10 @@ def _scan(texts: pa.Array, compiled: list[tuple[Template, TokenAutomaton]]) -> l
         is_candidate = holds_cue[:, needed].all(axis=1) & holds_cue[:, firsts].any(axis=1)
         for number in np.flatnonzero(is_candidate):
             own = slice(words.offsets[number], words.offsets[number + 1])
-            text = spellings[words.ids[own]]
-            for start in np.flatnonzero(np.isin(cue_at[own], firsts)).tolist():
-                if length := automaton.match(text[start:]):
-                    matches[number].append((start, start + length, template.label, template.kind))
+            text = spellings[words.ids[own]].tolist()
+            starts = np.flatnonzero(np.isin(cue_at[own], firsts)).tolist()
+            spans = automaton.matches(text, starts)
+            matches[number] += [(*span, template.label, template.kind) for span in spans]
     return list(zip(words.counts.tolist(), map(sorted, matches), strict=True))
 
 
@@ -67,7 +67,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None)
     Words are runs of ASCII letters and digits and of any other characters beyond ASCII, with A-Z as
     lower case. A match has its `start` and `stop` in words from 0, and the template's `label` and
     `kind`. Matches may overlap and are sorted, so there are no ties. A null or empty text has no
-    words and no matches. Each row is scanned on its own, also if it is repeated or has a null id.
+    words and no matches, and a long one takes time in proportion. Each row is scanned on its own,
+    also if it is repeated or has a null id.
     """
     templates = standard_templates() if templates is None else templates
     scan = partial(_scan, compiled=[(one, TokenAutomaton(one.markup)) for one in templates])

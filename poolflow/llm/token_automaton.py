@@ -6,18 +6,20 @@
 
 A region whose `match` is any other expression takes any words too, and may be empty if the
 expression can be. `.{0,20}` takes as many words as 20 characters can hold; without such a bound,
-a region has no limit. All other wording is mandatory. Case in A-Z and ASCII punctuation don't
-count.
+a region has no limit, but it can't hold eight consecutive words of the template itself. It thus
+never reaches over altered wording, or into the next licence. All other wording is mandatory. Case
+in A-Z and ASCII punctuation don't count.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator, Sequence
 
 from poolflow.errors import InvalidInputError
 from poolflow.llm.words import LETTERS_AND_DIGITS
 
 ACCEPT = 1
+PHRASE_WORDS = 8
 
 TAG = re.compile(r"<<((?:beginOptional|endOptional|var)\b.*?)>>", re.DOTALL)
 MATCH = re.compile(r'match="(.*?)"(?:;|$)', re.DOTALL)
@@ -41,7 +43,8 @@ class TokenAutomaton:
         self.mandatory_words: set[str] = set()
         self._followers = [0]
         self._states_by_word: dict[str | None, int] = defaultdict(int)
-        self._start = 0
+        self._start = self._unbounded = 0
+        self._phrases: set[tuple[str, ...]] = set()
 
         # Built from the end, so that the states that may come next are always known.
         ahead, after_optionals = ACCEPT, []
@@ -50,6 +53,8 @@ class TokenAutomaton:
             if place % 2 == 0:
                 ahead, is_wording = self._chain(words_of(part), ahead), bool(words_of(part))
                 self.mandatory_words.update([] if after_optionals else words_of(part))
+                shifted = (words_of(part)[shift:] for shift in range(PHRASE_WORDS))
+                self._phrases.update(zip(*shifted, strict=False))
             elif part.startswith("var"):
                 ahead, is_wording = self._region(part, ahead, region_words)
             elif part.startswith("endOptional"):
@@ -87,6 +92,7 @@ class TokenAutomaton:
         if region_words is None:
             first = self._chain([None], after)
             self._followers[-1] |= first
+            self._unbounded |= first
         else:
             for _ in range(region_words):
                 first = self._chain([None], first | after)
@@ -97,16 +103,36 @@ class TokenAutomaton:
         """The words that a match can start with."""
         return [word for word, states in self._states_by_word.items() if states & self._start]
 
-    def match(self, words: Iterable[str]) -> int:
+    def _after(self, active: int) -> int:
+        expected = 0
+        while active:
+            state = active.bit_length() - 1
+            expected, active = expected | self._followers[state], active ^ (1 << state)
+        return expected
+
+    def matches(self, words: Sequence[str], starts: Iterable[int]) -> Iterator[tuple[int, int]]:
+        """The start and stop of the shortest match from each of some ascending places, if any.
+
+        Attempts that expect the same states go on as one, so the words are read only once.
+        """
+        pending, attempts, place = deque(starts), {}, 0
+        while (attempts or pending) and (place := place if attempts else pending[0]) < len(words):
+            if pending and pending[0] == place:
+                attempts.setdefault(self._start, []).append(pending.popleft())
+            fitting = self._states_by_word.get(words[place], 0) | self._states_by_word.get(None, 0)
+            place += 1
+            if tuple(words[max(place - PHRASE_WORDS, 0) : place]) in self._phrases:
+                fitting &= ~self._unbounded
+
+            earlier, attempts = attempts, {}
+            for expected, begun in earlier.items():
+                if (expected := self._after(expected & fitting)) & ACCEPT:
+                    yield from ((start, place) for start in begun)
+                elif expected in attempts:
+                    attempts[expected] += begun
+                elif expected:
+                    attempts[expected] = begun
+
+    def match(self, words: Sequence[str]) -> int:
         """The length of the shortest match at the start of some words, or 0 without one."""
-        expected, any_word = self._start, self._states_by_word.get(None, 0)
-        for length, word in enumerate(words, start=1):
-            active, expected = expected & (self._states_by_word.get(word, 0) | any_word), 0
-            while active:
-                state = active.bit_length() - 1
-                expected, active = expected | self._followers[state], active ^ (1 << state)
-            if expected & ACCEPT:
-                return length
-            if not expected:
-                break
-        return 0
+        return next((stop for _, stop in self.matches(words, [0])), 0)

@@ -91,6 +91,23 @@ def test_a_list_of_holders_may_have_any_length(label, holder_words):
     assert start + automaton.match(words[start:]) == len(words)
 
 
+def test_a_region_reaches_neither_over_altered_wording_nor_into_the_next_licence(spark):
+    texts = {one.label: filled_in(one.markup) for one in standard_templates() if one.kind == "text"}
+    two, three = texts["bsd-2-clause"], texts["bsd-3-clause"]
+    # The first two texts are corrupted for the test.
+    firsts = [two.replace("ARE DISCLAIMED", "ARE GRANTED"), two.partition('"AS IS"')[0], two]
+    rows = enumerate(f"{first} {prose(1, 500)} {three}" for first in firsts)
+    found = sorted(scan_licenses(corpus(spark, rows)).collect())
+    expected = [["bsd-3-clause"], ["bsd-3-clause"], ["bsd-2-clause", "bsd-3-clause"]]
+    assert [[match.label for match in row.matches] for row in found] == expected
+
+
+def test_many_open_regions_are_carried_through_one_pass():
+    automaton, count = TokenAutomaton('a <<var;name="any";match=".+">> b'), 200_000
+    found = sorted(automaton.matches("a" * count + "b", range(count)))
+    assert found == [(start, count + 1) for start in range(count - 1)]
+
+
 def test_odd_rows_have_their_words_counted_and_no_matches(spark):
     word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     found = scan_licenses(corpus(spark, ODD_ROWS)).collect()
