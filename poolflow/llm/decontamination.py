@@ -4,10 +4,12 @@ The items are indexed in blocks of bounded size. Each block is broadcast for one
 and only the matches are written, so a larger benchmark costs more scans but no more memory.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -22,6 +24,8 @@ from poolflow.llm.workers import over_texts
 from poolflow.sources.scratch import materialize, materialize_and_measure
 from poolflow.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 BLOCK_CHARS = 1_000_000
 LEAK = "item_id: bigint, edits: int, item_chars: int"
 
@@ -30,15 +34,26 @@ LEAK = "item_id: bigint, edits: int, item_chars: int"
 class Tolerance:
     """An item matches with up to `error_percent` edits per hundred of its normalised characters.
 
-    One with fewer than `least_chars` of those only matches without edits and as whole words.
+    One that is too short for any edit must stand as whole words.
     """
 
     error_percent: int = 10
-    least_chars: int = 20
 
     def __post_init__(self) -> None:
-        if not 0 <= self.error_percent < 100 or self.least_chars < 1:
-            raise InvalidInputError(f"need 0 to 99 percent and a positive length: {self}")
+        if not 0 <= self.error_percent < 100:
+            raise InvalidInputError(f"need 0 to 99 percent: {self}")
+
+
+class Commonplace(NamedTuple):
+    """When an item is ordinary language, such as an answer "A.", rather than a sign of a leak.
+
+    It has fewer than `chars` normalised characters, and is in more than `percent` of the documents
+    and in more than `documents` of them.
+    """
+
+    chars: int = 20
+    percent: float = 1.0
+    documents: int = 10
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
@@ -50,13 +65,13 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
 
 
 def _indexes(rows: list[Row], rule: Tolerance) -> Iterator[tuple[tuple, ItemIndex | VerbatimIndex]]:
-    """The ids and the index of a block's long items, and those of its short ones."""
-    items = [(row.item_id, normalise(row.text)) for row in rows]
-    if long := [item for item in items if len(item[1]) >= rule.least_chars]:
-        item_ids, texts = zip(*long, strict=True)
+    """The ids and the index of a block's items with a budget of edits, and of those without."""
+    items = [(row.item_id, text) for row in rows if (text := normalise(row.text))]
+    if editable := [item for item in items if len(item[1]) * rule.error_percent >= 100]:
+        item_ids, texts = zip(*editable, strict=True)
         yield item_ids, ItemIndex(texts, rule.error_percent)
-    if short := [item for item in items if 0 < len(item[1]) < rule.least_chars]:
-        item_ids, texts = zip(*short, strict=True)
+    if verbatim := [item for item in items if len(item[1]) * rule.error_percent < 100]:
+        item_ids, texts = zip(*verbatim, strict=True)
         yield item_ids, VerbatimIndex(texts)
 
 
@@ -69,7 +84,7 @@ def _search(texts: pa.Array, block: Broadcast) -> list[list[tuple]]:
     return leaks
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Tolerance, block_chars: int) -> Annotated:
+def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Tolerance, block_chars: int) -> DataFrame:
     spark = docs.sparkSession
     found = [empty_table(spark, f"doc_key: struct<id: bigint, hash: bigint>, {LEAK}")]
     for rows in _item_blocks(benchmark, block_chars):
@@ -78,10 +93,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Tolerance, block_chars:
             leaks = over_texts(spark, partial(_search, block=block), f"array<struct<{LEAK}>>")
             found.append(materialize(docs.select(doc_key(), F.inline(leaks))))
             block.unpersist()
+    return reduce(DataFrame.union, found)
+
 
-    own = F.sort_array(F.collect_set(F.struct("item_id", "edits", "item_chars"))).alias("leaks")
-    by_doc = reduce(DataFrame.union, found).groupBy("doc_key").agg(own)
-    return Annotated.by_lookup(docs, Lookup.write(by_doc, 96 + 40 * F.size("leaks")))
+def _by_document(leaks: DataFrame) -> DataFrame:
+    own = F.sort_array(F.collect_set(F.struct("item_id", "edits", "item_chars")))
+    return leaks.groupBy("doc_key").agg(own.alias("leaks"))
+
+
+def _with_leaks(docs: DataFrame, leaks: DataFrame) -> Annotated:
+    return Annotated.by_lookup(docs, Lookup.write(_by_document(leaks), 96 + 40 * F.size("leaks")))
 
 
 def contamination_report(
@@ -98,7 +119,7 @@ def contamination_report(
     everything against an empty benchmark; items without words are ignored and repeated ones count
     once. Each row is reported on its own, also if it is repeated or has a null id.
     """
-    found = _leaks(docs.select("doc_id", "text"), benchmark, rule, block_chars)
+    found = _with_leaks(docs.select("doc_id", "text"), _leaks(docs, benchmark, rule, block_chars))
     return found.rows.select(
         "doc_id",
         found["leaks"].isNotNull().alias("contaminated"),
@@ -106,12 +127,31 @@ def contamination_report(
     )
 
 
+def item_hits(report: DataFrame) -> DataFrame:
+    """Each `item_id` that a report has found, with its `item_chars` and its `documents`."""
+    leaks = report.select(F.inline("leaks"))
+    return leaks.groupBy("item_id", "item_chars").agg(F.count("*").alias("documents"))
+
+
 def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: Tolerance = Tolerance(),
     block_chars: int = BLOCK_CHARS,
+    spared: Commonplace | None = Commonplace(),
 ) -> DataFrame:
-    """The rows that `contamination_report` finds clean."""
-    found = _leaks(docs, benchmark, rule, block_chars)
+    """The rows in which `contamination_report` finds no items, or only such as are `spared`.
+
+    The number of spared items is logged as a warning. With None, every item drops its documents.
+    """
+    leaks = _leaks(docs, benchmark, rule, block_chars)
+    if spared is not None:
+        least = max(spared.documents, docs.count() * spared.percent / 100)
+        short = item_hits(_by_document(leaks.where(F.col("item_chars") < spared.chars)))
+        item = F.struct("item_id", "item_chars").alias("item")
+        ordinary = Lookup.write(short.where(F.col("documents") > least).select(item))
+        if ordinary.row_count:
+            log.warning("%d items are ordinary language and drop nothing", ordinary.row_count)
+            leaks = ordinary.join(leaks.select("*", item), "item", "left_anti")
+    found = _with_leaks(docs, leaks)
     return found.keep(found["leaks"].isNull())

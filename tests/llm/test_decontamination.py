@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from poolflow.llm.decontamination import contamination_report, drop_contaminated
+from poolflow.llm.decontamination import contamination_report, drop_contaminated, item_hits
 from poolflow.llm.edit_search import ItemIndex, least_distance
 from poolflow.sources.tables import local_table
 from tests.comparison import rows_of
@@ -84,6 +84,30 @@ def test_short_items_are_found_unchanged_and_as_whole_words(spark):
     assert found == dict(enumerate(expected.values()))
 
 
+def test_the_report_equals_brute_force_from_the_shortest_item_with_an_edit(spark):
+    texts = [prose(seed, 30, "bb") for seed in range(12)]
+    items = [texts[n][20 : 30 + 5 * n].strip().replace("e", "x", n % 4) for n in range(1, 10)]
+    expected = [
+        (doc_id, item_id, edits, len(item))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (edits := edit_distance(item, text, anywhere=True)) <= len(item) // 10
+    ]
+    assert any(edits == 1 and chars < 20 for *_, edits, chars in expected)
+    benchmark = local_table(spark, enumerate(items), "item_id bigint, text string")
+    report = contamination_report(corpus(spark, enumerate(texts)), benchmark)
+    assert sorted(rows_of(report.selectExpr("doc_id", "inline(leaks)"))) == expected
+
+
+def test_ordinary_language_drops_documents_only_on_request(spark, caplog):
+    docs = corpus(spark, [(n, f"a {prose(n, 5)} {ITEM if n < 20 else ''}") for n in range(50)])
+    benchmark = local_table(spark, [(1, ITEM), (None, "A.")], "item_id bigint, text string")
+    assert drop_contaminated(docs, benchmark).count() == 30 and "ordinary" in caplog.text
+    assert drop_contaminated(docs, benchmark, spared=None).count() == 0
+    hits = rows_of(item_hits(contamination_report(docs, benchmark)))
+    assert set(hits) == {(1, 100, 20), (None, 1, 50)}
+
+
 @pytest.mark.usefixtures("nothing_is_broadcast")
 def test_only_contaminated_rows_are_dropped(spark, benchmark_items):
     kept = drop_contaminated(docs := corpus(spark, [*LEAKS, *CLEAN]), benchmark_items)
