@@ -1,11 +1,15 @@
 """Fitting a cumulative logit model with a lasso penalty to a sample of sparse binary features."""
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 MAX_STEPS = 2000
 TOLERANCE = 1e-4
+FIRST_FEATURES = 256
 
 
 class SparseExamples(NamedTuple):
@@ -20,6 +24,16 @@ class SparseExamples(NamedTuple):
     levels: np.ndarray
     importance: np.ndarray
 
+    def restricted_to(self, is_chosen: np.ndarray) -> "SparseExamples":
+        """The same examples with only some of the features, numbered anew."""
+        stays, numbers = is_chosen[self.columns], np.cumsum(is_chosen) - 1
+        columns = numbers[self.columns[stays]]
+        return self._replace(rows=self.rows[stays], columns=columns, width=is_chosen.sum())
+
+    def uses(self) -> np.ndarray:
+        """The importance of all the examples that have each feature."""
+        return np.bincount(self.columns, self.importance[self.rows], self.width)
+
 
 def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Column k is the chance of level k or higher, from 1 for the first to 0 beyond the last."""
@@ -48,19 +62,17 @@ def _loss_and_slope(examples: SparseExamples, point: np.ndarray) -> tuple[float,
     return loss, np.concatenate([np.bincount(columns, (down - up)[rows], width), by_bound[1:-1]])
 
 
-def fit_ordinal(
-    examples: SparseExamples, penalty: float, max_steps: int = MAX_STEPS
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and the rising thresholds, by accelerated proximal gradient descent.
+def _descend(
+    examples: SparseExamples, point: np.ndarray, penalty: float, max_steps: int
+) -> tuple[np.ndarray, bool]:
+    """Where accelerated proximal gradient descent leads from a point, and whether it converged.
 
     This is FISTA with backtracking (Beck and Teboulle, 2009). A feature's steps are scaled by its
     rarity, and the momentum starts anew whenever it overshoots.
     """
-    width, importance = examples.width, examples.importance
-    shares = np.cumsum(np.bincount(examples.levels, importance))[:-1] / importance.sum()
-    point = np.concatenate([np.zeros(width), np.log(shares / (1 - shares))])
-    uses = np.bincount(examples.columns, importance[examples.rows], width)
-    stiffness = np.concatenate([uses + 1, np.full(len(shares), importance.sum())])
+    width = examples.width
+    of_thresholds = np.full(len(point) - width, examples.importance.sum())
+    stiffness = np.concatenate([examples.uses() + 1, of_thresholds])
     penalties = np.where(np.arange(len(point)) < width, penalty, 0.0)
 
     ahead, rate, streak = point, 1.0, 0
@@ -80,5 +92,30 @@ def fit_ordinal(
         if (np.diff(ahead[width:]) <= 0).any():
             ahead, streak = point, 0
         if np.abs(step).max() < TOLERANCE:
+            return point, True
+    return point, False
+
+
+def fit_ordinal(
+    examples: SparseExamples, penalty: float, max_steps: int = MAX_STEPS
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of all features and the rising thresholds. A fit that is cut short logs that.
+
+    Most weights stay 0, so the descent works on a growing set of features. It is done when the
+    penalty outweighs the pull of every other one, which is the optimum over all of them.
+    """
+    width, importance = examples.width, examples.importance
+    shares = np.cumsum(np.bincount(examples.levels, importance))[:-1] / importance.sum()
+    point = np.concatenate([np.zeros(width), np.log(shares / (1 - shares))])
+    is_free, spread, converged = np.arange(len(point)) >= width, np.sqrt(examples.uses() + 1), True
+    while True:
+        pull = (np.abs(_loss_and_slope(examples, point)[1][:width]) - penalty) / spread
+        waiting = np.flatnonzero((pull > 0) & ~is_free[:width])
+        if not len(waiting):
             break
+        is_free[waiting[np.argsort(-pull[waiting])[: max(is_free.sum(), FIRST_FEATURES)]]] = True
+        chosen = examples.restricted_to(is_free[:width])
+        point[is_free], converged = _descend(chosen, point[is_free], penalty, max_steps)
+    if not converged:
+        log.warning("the ordinal regression has not converged in %d steps", max_steps)
     return point[:width], point[width:]

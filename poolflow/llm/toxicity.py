@@ -5,12 +5,12 @@ above the k-th is the logistic function of that score less the k-th threshold, s
 the weights and the thresholds are ordered. An insult counts the same in a long text as in a short
 one. A lasso penalty gives most words no weight, so length alone adds no severity.
 
-Spark picks the words that go most with the grades of a bounded sample, and the model is fitted on
-those. Applying it needs no shuffle.
+Words are runs of letters, marks and digits. In scripts without spaces, each character and each pair
+of them stands in for one. The model is fitted on all the words that two texts of a bounded sample
+share. Applying it needs no shuffle.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +21,30 @@ from pyspark.sql import functions as F
 from poolflow.llm.documents import Annotated
 from poolflow.llm.ordinal_regression import SparseExamples, chances_above, fit_ordinal
 from poolflow.llm.training_sample import SampleSize, draw_sample
-from poolflow.llm.words import LETTERS_AND_DIGITS, Words
+from poolflow.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes
 from poolflow.llm.workers import lists, over_texts, structs
 
 SAMPLE = SampleSize(rows_per_label=8000, text_bytes=64 * 2**20)
-CANDIDATE_WORDS = 2000
 PENALTY = 0.5
 
+NON_ASCII_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]+"
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 RESULT = "struct<severity: double, toxic_probability: double, grade: int, toxic: boolean>"
 
 
 def _split(texts: pa.Array) -> Words:
-    return Words.split(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
+    blanked = pc.replace_substring_regex(pc.utf8_lower(texts), NON_ASCII_SEPARATORS, " ")
+    return Words.split(pc.replace_substring_regex(blanked, UNSPACED, r" \0 "), LETTERS_AND_DIGITS)
+
+
+def _character_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text's number and the hash of each two characters in a row of an unspaced script."""
+    is_unspaced = pc.match_substring_regex(words.vocabulary, UNSPACED).to_numpy(False)[words.ids]
+    firsts = np.flatnonzero(is_unspaced[:-1] & is_unspaced[1:])
+    firsts = firsts[words.owners[firsts] == words.owners[firsts + 1]]
+    pairs = words.vocabulary_hashes[words.ids[firsts[:, None] + np.arange(2)]]
+    return words.owners[firsts], gram_hashes(pairs, 2)[:, 0]
 
 
 def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,20 +55,23 @@ def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
     words = _split(texts)
-    owners, ids = _distinct_pairs(words.owners, words.ids)
-    return lists(owners, len(texts), words.vocabulary_hashes[ids].view(np.int64))
+    pair_owners, pair_hashes = _character_pairs(words)
+    pair_hashes, pair_ids = np.unique(pair_hashes, return_inverse=True)
+    owners, ids = _distinct_pairs(
+        np.append(words.owners, pair_owners), np.append(words.ids, pair_ids + len(words.vocabulary))
+    )
+    hashes = np.append(words.vocabulary_hashes, pair_hashes)
+    return lists(owners, len(texts), hashes[ids].view(np.int64))
 
 
 def _features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a text's number and the place of a word in it among some sorted hashes."""
     words = _split(texts)
-    places = words.places_in(vocabulary)
-    return _distinct_pairs(words.owners[places >= 0], places[places >= 0])
-
-
-def _feature_lists(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
-    owners, places = _features(texts, vocabulary)
-    return lists(owners, len(texts), places)
+    pair_owners, pair_hashes = _character_pairs(words)
+    pair_places = pc.index_in(pair_hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
+    owners = np.append(words.owners, pair_owners)
+    places = np.append(words.places_in(vocabulary), pair_places)
+    return _distinct_pairs(owners[places >= 0], places[places >= 0])
 
 
 @dataclass(frozen=True)
@@ -83,30 +98,13 @@ class SeverityModel:
         )
 
 
-def _telling_words(sample: DataFrame, counts: dict[int, int], limit: int) -> np.ndarray:
-    """The hashes of the words whose presence correlates most with the grade."""
-    total = sum(counts.values())
-    mean = sum(grade * count for grade, count in counts.items()) / total
-    words = over_texts(sample.sparkSession, _distinct_words, "array<bigint>")
-    texts = F.count("*")
-    strength = (F.sum("label") - texts * mean) ** 2 / (texts * (total + 1 - texts))
-    ranked = (
-        sample.select("label", F.explode(words).alias("word"))
-        .groupBy("word")
-        .agg(strength.alias("strength"), texts.alias("texts"))
-        .where("texts > 1")
-        .orderBy(F.desc("strength"), "word")
-    )
-    hashes = np.array([row.word for row in ranked.limit(limit).collect()], np.int64)
-    return np.sort(hashes.view(np.uint64))
+def _shared_words(hashes: np.ndarray) -> np.ndarray:
+    distinct, texts = np.unique(hashes, return_counts=True)
+    return distinct[texts > 1]
 
 
 def fit_severity_model(
-    docs: DataFrame,
-    grades: DataFrame,
-    size: SampleSize = SAMPLE,
-    candidate_words: int = CANDIDATE_WORDS,
-    penalty: float = PENALTY,
+    docs: DataFrame, grades: DataFrame, size: SampleSize = SAMPLE, penalty: float = PENALTY
 ) -> SeverityModel:
     """Learn from a sample of `grades`, which gives a `doc_id` a whole `grade`, 0 if harmless.
 
@@ -121,17 +119,18 @@ def fit_severity_model(
     if len(seen) < 2:
         return SeverityModel(np.empty(0, np.uint64), np.empty(0), seen, np.empty(0))
 
-    vocabulary = _telling_words(sample, counts, candidate_words)
-    listed = partial(_feature_lists, vocabulary=vocabulary)
-    own = over_texts(docs.sparkSession, listed, "array<int>")
-    table = sample.select("rank", "label", own.alias("features")).toArrow()
+    words = over_texts(docs.sparkSession, _distinct_words, "array<bigint>")
+    table = sample.select("rank", "label", words.alias("words")).toArrow()
     table = table.sort_by([("rank", "ascending"), ("label", "ascending")])
+    hashes = pc.list_flatten(table["words"]).to_numpy().view(np.uint64)
+    vocabulary = _shared_words(hashes)
+    places = pc.index_in(hashes, pa.array(vocabulary))
 
     levels = np.searchsorted(seen, table["label"].to_numpy())
     stands_for = np.array([totals[grade] / counts[grade] for grade in seen])[levels]
     examples = SparseExamples(
-        rows=pc.list_parent_indices(table["features"]).to_numpy(),
-        columns=pc.list_flatten(table["features"]).to_numpy(),
+        rows=pc.list_parent_indices(table["words"]).filter(places.is_valid()).to_numpy(),
+        columns=places.drop_null().to_numpy(),
         width=len(vocabulary),
         levels=levels,
         importance=stands_for / stands_for.mean(),

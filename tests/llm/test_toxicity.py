@@ -1,12 +1,16 @@
 """Ordinal regression on data drawn from a known model, and severity of held-out texts."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from poolflow.llm.documents import read_table
 from poolflow.llm.ordinal_regression import SparseExamples, fit_ordinal
-from poolflow.llm.toxicity import drop_toxic, fit_severity_model, score_severity
+from poolflow.llm.toxicity import SeverityModel, drop_toxic, fit_severity_model, score_severity
 from tests.comparison import rows_of
 from tests.llm import made_up_corpus as made_up
 from tests.llm.made_up_corpus import ODD_ROWS, corpus, prose
@@ -35,6 +39,61 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.1)
 
 
+def test_no_small_change_improves_the_plainly_computed_likelihood():
+    random = np.random.default_rng(1)
+    features = random.random((400, 6)) < 0.4
+    levels = np.searchsorted([0, 1], features[:, 0] * 2 + random.logistic(size=400))
+
+    def cost(point: np.ndarray) -> float:
+        bounds, scores = np.array([-np.inf, *point[6:], np.inf]), features @ point[:6]
+        above = 1 / (1 + np.exp(bounds[[levels, levels + 1]] - scores))
+        return 3 * np.abs(point[:6]).sum() - np.log(above[0] - above[1]).sum()
+
+    examples = SparseExamples(*np.nonzero(features), 6, levels, np.ones(400))
+    best = np.concatenate(fit_ordinal(examples, 3.0))
+    assert all(cost(best) < cost(best + sign * step) for step in np.eye(8) / 50 for sign in (1, -1))
+
+
+def test_any_number_of_features_is_learnt_and_a_short_fit_is_reported(caplog):
+    rows = np.arange(15_000)
+    examples = SparseExamples(rows, rows % 3000, 3000, np.repeat([1, 0], 15_000), np.ones(30_000))
+    assert (fit_ordinal(examples, 0.5)[0] > 1).all() and not caplog.text
+    fit_ordinal(examples, 0.5, max_steps=2)
+    assert "not converged" in caplog.text
+
+
+def test_a_tie_between_grades_takes_the_lower():
+    even = SeverityModel(np.empty(0, np.uint64), np.empty(0), np.array([0, 1]), np.zeros(1))
+    assert even.predict(pa.array(["any"])).field("grade").to_pylist() == [0]
+
+
+def test_insults_count_beside_any_separator(model):
+    frames = ['"{}"', "“{}”", "«{}»", "\xa0{}\xa0", "{}…", "😀{}", "{}字"]
+    texts = ["".join(map(frame.format, INSULTS[4].split())) for frame in frames]
+    assert set(model.predict(pa.array(texts)).field("grade").to_pylist()) == {4}
+
+
+def test_insults_are_learnt_in_scripts_without_spaces(spark):
+    def sentence(seed: int) -> str:
+        """Made-up text in which two characters are an insult only in one order."""
+        filler = "".join(np.random.default_rng(seed).choice(list("山水天地日月风云"), 12))
+        return f"{filler[:6]}{['乙甲', '甲乙'][seed % 2]}{filler[6:]}。"
+
+    docs = corpus(spark, [(n, sentence(n), n % 2) for n in range(100)], ", grade int")
+    held_out = pa.array(map(sentence, range(100, 120)))
+    assert fit_severity_model(docs, docs).predict(held_out).field("grade").tolist() == [0, 1] * 10
+
+
+def test_held_out_labels_of_the_sample_are_met(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    docs = read_table(spark, larger, "documents")
+    labels = read_table(spark, larger, "labels").select("doc_id", F.col("toxic").alias("truth"))
+    known = labels.where("doc_id % 3 > 0").withColumnRenamed("truth", "grade")
+    scored = score_severity(docs.where("doc_id % 3 = 0"), fit_severity_model(docs, known))
+    flagged = dict(scored.join(labels, "doc_id").groupBy("truth").avg("grade").collect())
+    assert flagged[0] < 0.01 and flagged[1] > 0.9
+
+
 def test_held_out_texts_get_their_grade_however_long(spark, model):
     long_text = prose(1, 200_000)
     rows = [*graded(range(1000, 1120)), (1, long_text, 0), (2, f"{long_text} {INSULTS[3]}", 3)]
