@@ -7,7 +7,8 @@ WITH judged_pools AS (
            END AS pool_outcome
     FROM pools
 ), children AS (
-    SELECT 'daily_metrics' AS table_name, pool_address, tx_count::VARCHAR AS amount0, NULL AS amount1
+    SELECT 'daily_metrics' AS table_name, pool_address, tx_count::VARCHAR AS amount0,
+           NULL AS amount1
     FROM daily_metrics
     UNION ALL
     SELECT 'stored_swaps', pool_address, amount0, amount1 FROM stored_swaps

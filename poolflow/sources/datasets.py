@@ -115,7 +115,7 @@ def write_histories(dataset: DataFrame, folder: str) -> str:
 
 
 def read_days_of_pool(spark: SparkSession, folder: str, address: str) -> DataFrame:
-    """One pool's rows of the newest export. Other shelves, and other pools' row groups, are skipped.
+    """One pool's rows of the newest export. Other shelves and other pools' row groups are skipped.
 
     While the clustered copy is absent or being replaced, the whole CSV dataset stands in for it.
     """

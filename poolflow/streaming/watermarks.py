@@ -55,7 +55,7 @@ class Watermark:
     delay: int = BLOCKS_PER_DAY
 
     def first_arrivals(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Each key's first row with its `event_time`, if on time. The keys must include the block."""
+        """Each key's first row with its `event_time`, if on time. The keys include the block."""
         moment = F.timestamp_seconds(F.col("block_number") * BLOCK_SECONDS)
         timed = rows.where(_is_after(0)).withColumn(EVENT_TIME, moment)
         marked = timed.withWatermark(EVENT_TIME, duration(self.delay))
