@@ -1,6 +1,6 @@
 """Groups of linked texts, found without comparing all the members of a bucket with each other.
 
-Both near-duplicate operators first link each bucket's members to its centre, which connects nearly
+Near-duplicate detection first links each bucket's members to its centre, which connects nearly
 everything that belongs together. A link that is still missing must join two components of one
 bucket, so one of its ends lies outside that bucket's largest component. Only these outsiders are
 compared again.

@@ -75,8 +75,12 @@ def _edits_by_words(one: Column, other: Column) -> Column:
     return F.aggregate(edits, F.lit(0).cast("long"), lambda total, more: total + more)
 
 
-def _edits_by_pieces(one: Column, other: Column) -> Column:
-    """An upper bound of the edit distance that is tight for close texts and far from quadratic.
+def _is_within(one: Column, other: Column, limit: Column) -> Column:
+    return F.call_function("levenshtein", one, other, limit.cast("int")) >= 0
+
+
+def _is_within_by_pieces(one: Column, other: Column, limit: Column) -> Column:
+    """Whether an upper bound of the edit distance, tight for close texts, is within a limit.
 
     The first text is cut at even steps, and the second where the same characters follow nearby.
     Whatever the cuts, the edits of the pieces together turn one text into the other.
@@ -104,8 +108,9 @@ def _edits_by_pieces(one: Column, other: Column) -> Column:
         return with_value(F.array(left, right), search)
 
     def finish(last: Column) -> Column:
-        rests = F.array(F.substr(one, last["one"]), F.substr(other, last["other"]))
-        return last["edits"] + with_value(rests, distance)
+        rests = F.substr(one, last["one"]), F.substr(other, last["other"])
+        was_cut = (last["one"] > 1) & (last["edits"] <= limit)
+        return F.when(was_cut, _is_within(*rests, limit - last["edits"])).otherwise(False)
 
     step = F.greatest(F.lit(PIECE_CHARS), F.sqrt(F.octet_length(one) / 2).cast("int"))
     starts = F.sequence(F.lit(1), F.greatest(F.length(one) - ANCHOR_CHARS, F.lit(1)), step)
@@ -114,10 +119,9 @@ def _edits_by_pieces(one: Column, other: Column) -> Column:
 
 def is_within_edits(one: Column, other: Column, edits: Column) -> Column:
     """Whether the Levenshtein distance of two texts is at most `edits`."""
-    exactly = F.call_function("levenshtein", one, other, edits.cast("int")) >= 0
     return (
         F.when(F.abs(F.length(one) - F.length(other)) > edits, False)
         .when(_edits_by_words(one, other) <= edits, True)
-        .when(_edits_by_pieces(one, other) <= edits, True)
-        .otherwise(exactly)
+        .when(_is_within_by_pieces(one, other, edits), True)
+        .otherwise(_is_within(one, other, edits))
     )
