@@ -1,8 +1,10 @@
 """Codewords, their decoding, and languages predicted for texts that the model has not seen."""
 
+import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from poolflow.llm.language_id import (
@@ -80,3 +82,21 @@ def test_the_sample_is_bounded_in_rows_and_bytes(spark, text_bytes, sizes):
     sample = draw_sample(docs, docs, SampleSize(30, text_bytes))
     assert sample.totals == {False: 990, True: 10}
     assert Counter(row.label for row in sample.rows.collect()) == dict(enumerate(sizes))
+
+
+def test_decoding_orders_the_languages_by_their_plainly_weighted_losses():
+    random, code = np.random.default_rng(0), codewords(4)
+    reliability, margins = random.dirichlet(np.ones(7), 4), random.normal(0, 2, (50, 7))
+    chances = LanguageModel(LANGUAGES, code, reliability, np.empty(0)).decode(margins)
+    for own, found in zip(margins, chances, strict=True):
+        losses = [
+            sum(weight * math.log1p(math.exp(-bit * margin)) for weight, bit, margin in terms)
+            for terms in (zip(reliability[n], code[n], own, strict=True) for n in range(4))
+        ]
+        assert list(np.argsort(-found)) == list(np.argsort(losses))
+
+
+def test_a_tie_goes_to_the_first_language_and_is_ambiguous():
+    blank = LanguageModel(["aa", "bb"], codewords(2), np.ones((2, 1)), np.zeros((2**18, 1)))
+    (found,) = blank.predict(pa.array(["any words"]), least_lead=0.1).to_pylist()
+    assert found == {"lang_pred": "aa", "score": 0.5, "ambiguous": True, "rejected": True}

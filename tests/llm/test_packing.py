@@ -90,3 +90,26 @@ def test_instruction_data_can_be_put_together_again(spark):
         *offsets, tokens = accumulate((piece.length for piece in own), initial=0)
         assert offsets == [piece.offset for piece in own] and tokens <= 256
         assert len(own) <= 4 and sum(piece.loss_tokens for piece in own) <= 128
+
+
+@given(st.lists(st.tuples(st.integers(0, 6), st.integers(1, 8)), min_size=1, max_size=25))
+def test_each_placement_has_the_greatest_dot_product_of_all_that_fit(sizes):
+    capacity = 16, 3, 10
+    waiting = [Piece(n, 0, prompt + answer, answer) for n, (prompt, answer) in enumerate(sizes)]
+    scarcity = [sum(piece.demand[n] for piece in waiting) / capacity[n] for n in range(3)]
+
+    def alignments(room: list[int]) -> dict[Piece, float]:
+        return {
+            piece: sum(scarcity[n] * piece.demand[n] * room[n] / capacity[n] ** 2 for n in range(3))
+            for piece in waiting
+            if all(piece.demand[n] <= room[n] for n in range(3))
+        }
+
+    for sequence in fill_sequences(list(waiting), Limits(*capacity)):
+        room = list(capacity)
+        for piece in sequence:
+            assert alignments(room)[piece] == pytest.approx(max(alignments(room).values()))
+            waiting.remove(piece)
+            room = [left - taken for left, taken in zip(room, piece.demand, strict=True)]
+        assert not alignments(room)
+    assert not waiting

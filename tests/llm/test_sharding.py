@@ -1,10 +1,11 @@
 """The external shuffle: every row once, even shards, and an order that is random but repeatable."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+from xxhash import xxh64_intdigest
 
 from poolflow.llm.buckets import ROW_BYTES, scatter
 from poolflow.llm.documents import text_or_empty
@@ -62,3 +63,23 @@ def test_the_copies_of_one_row_are_spread_over_buckets(spark):
     sizes = dict(rows_of(counts))
     assert sizes == Counter(bucket for (bucket,) in rows_of(rows.select("bucket")))
     assert sum(sizes.values()) == 1200 and max(sizes.values()) < 80
+
+
+def test_the_order_equals_both_passes_done_plainly(spark):
+    rows, seed, buckets = [(n, f"{n:08d}") for n in range(100)], 7, defaultdict(list)
+    for doc_id, text in rows:
+        draw = 42  # Spark's seed, from which each value's hash seeds the next
+        for value in (seed.to_bytes(4, "little"), doc_id.to_bytes(8, "little"), text.encode()):
+            draw = xxh64_intdigest(value, draw)
+        signed = (draw + 2**63) % 2**64 - 2**63
+        buckets[signed % 3].append((signed, doc_id))
+
+    order = []
+    for bucket, drawn in sorted(buckets.items()):
+        ids, random = [doc_id for _, doc_id in sorted(drawn)], np.random.default_rng([seed, bucket])
+        for place, other in enumerate(random.integers(range(len(ids)), len(ids))):
+            ids[place], ids[other] = ids[other], ids[place]
+        order += ids
+    shuffled = shuffle_into_shards(corpus(spark, rows), 4, seed, BUCKET_BYTES)
+    expected = [(*divmod(place, 25), doc_id) for place, doc_id in enumerate(order)]
+    assert sorted(rows_of(shuffled.select("shard", "slot", "doc_id"))) == expected
