@@ -60,12 +60,12 @@ def keep_sliding_activity(
     windows, block = _open_windows(swaps, watermark), F.col("block_number")
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        so_far = {"newest_block": 0, "last_late_block": -BLOCKS_PER_DAY} | table.notes
-        last_late = F.max(F.when(~watermark.is_on_time(so_far["newest_block"]), block))
+        so_far = {"horizon": 0, "last_late_block": -BLOCKS_PER_DAY} | table.notes
+        last_late = F.max(F.when(~watermarks.is_on_time(so_far["horizon"]), block))
         batch, seen = observed(
             batch,
             first_block=F.min(block),
-            newest_block=watermarks.newest_block(so_far["newest_block"]),
+            horizon=watermark.horizon(so_far["horizon"]),
             last_late_block=F.greatest(last_late, F.lit(so_far["last_late_block"])),
         )
         with staged(batch) as rows:
@@ -85,15 +85,19 @@ def keep_sliding_activity(
 def keep_token_graph(
     tables: Tables, folder: str, pace: Pace = CATCH_UP, frame: str = "1W"
 ) -> TableStream:
-    """Publish a frame's token graph after every batch, keeping only the lines inside the frame."""
+    """Publish a frame's token graph after every batch, keeping only the lines inside the frame.
+
+    A batch recounts only the days in which it adds or forgets lines, and sums the days' counts.
+    """
     spark, lines = tables.spark, tables.stream("route_lines", pace.files_per_batch)
-    kept = StoredTable(
-        spark, f"{folder}/lines", SHORT_ROUTE_LOG.schema, _by_days("block_number", 1)
-    )
+    day = _by_days("block_number", 1)
+    kept = StoredTable(spark, f"{folder}/lines", SHORT_ROUTE_LOG.schema, day)
+    daily = StoredTable(spark, f"{folder}/daily_pairs", f"day bigint, {GRAPH_SCHEMA}", "day")
     table = StoredTable(spark, f"{folder}/graph", GRAPH_SCHEMA)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        blocks = route_log.valid_lines(batch).unionByName(kept.read(), allowMissingColumns=True)
+        newest_day = kept.read(sorted(kept.folders(), key=int)[-1:])
+        blocks = route_log.valid_lines(batch).unionByName(newest_day, allowMissingColumns=True)
         newest = blocks.agg(F.max("block_number")).collect()[0][0]
         if newest is None:
             return
@@ -101,7 +105,13 @@ def keep_token_graph(
         swaps = route_log.distinct_swaps(batch).where(F.col("block_number") >= frame_start)
         kept.insert_missing(swaps, LINE_KEY)
         kept.delete_below("block_number", frame_start)
-        with staged(token_graph.pair_counts(kept.read())) as pairs:
+
+        changed = kept.changed_partitions(daily.notes.get("lines_version", 0))
+        recounted = kept.read(changed).withColumn("day", F.expr(day))
+        counts = token_graph.pair_counts(recounted, ["day"])
+        daily.replace(counts, changed, lines_version=kept.version)
+        totals = F.sum("swap_count").alias("swap_count"), F.max("last_block").alias("last_block")
+        with staged(daily.read().groupBy(*token_graph.EDGE).agg(*totals)) as pairs:
             table.replace(token_graph.edges(pairs))
 
-    return start(lines, folder, publish, pace, kept, table)
+    return start(lines, folder, publish, pace, kept, daily, table)

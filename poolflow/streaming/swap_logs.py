@@ -20,7 +20,7 @@ from poolflow.sources.stored_table import StoredTable
 from poolflow.sources.tables import Tables
 from poolflow.sources.warehouse import by_month
 from poolflow.streaming.runner import CATCH_UP, Pace, TableStream, start
-from poolflow.streaming.watermarks import Watermark, beside, newest_block
+from poolflow.streaming.watermarks import Watermark, beside, is_on_time
 
 SWAPS_SCHEMA = """
     tx_hash string, log_index int, block_number bigint, block_time timestamp, pool_address string,
@@ -61,17 +61,17 @@ def land_swaps(
     decoded = logs.decode_v3(_raw_logs(tables, pace), tables.config, *logs.SWAP_USERS)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        newest = table.notes.get("newest_block", 0)
-        is_on_time = watermark.is_on_time(newest)
-        chosen = batch.where(F.col("from_state") == is_on_time).select(decoded.columns)
-        chosen, seen = observed(chosen, rows=F.count("*"), newest=newest_block(newest))
+        horizon = table.notes.get("horizon", 0)
+        timely = is_on_time(horizon)
+        chosen = batch.where(F.col("from_state") == timely).select(decoded.columns)
+        chosen, seen = observed(chosen, rows=F.count("*"), horizon=watermark.horizon(horizon))
         # A batch that has landed before a stop is still read, so that its state gets committed.
         with staged(chosen) as swaps:
             if seen.get["rows"] and table.notes.get("batch_id") != batch_id:
-                late = table.missing(swaps.where(~is_on_time), LANDING_KEY).distinct()
-                new = swaps.where(is_on_time).union(late)
+                late = table.missing(swaps.where(~timely), LANDING_KEY).distinct()
+                new = swaps.where(timely).union(late)
                 timed = with_block_time(new, _headers_for(swaps, tables))
-                table.append(timed, batch_id=batch_id, newest_block=seen.get["newest"])
+                table.append(timed, batch_id=batch_id, horizon=seen.get["horizon"])
 
     rows = beside(watermark.first_arrivals(decoded, LANDING_KEY).select(decoded.columns), decoded)
     return start(rows, folder, land, pace, table)

@@ -5,8 +5,9 @@ and silently drops the rows that arrive behind it. A stream here therefore carri
 through the stateful operators, and beside them as it came. Each batch takes the rows that are
 certainly on time from the first path, and settles the others exactly against what it has landed.
 
-The watermark is never later than the newest block of the earlier batches less the delay. A stream
-notes that block with its table's commits, and so needs to know nothing of Spark's own value.
+Spark's watermark is the most that a newest block less the delay has been after any batch. A stream
+notes the same with its table's commits, as its *horizon*, and so needs to know nothing of Spark's
+own value. The delay may therefore change between runs.
 """
 
 from collections.abc import Sequence
@@ -33,13 +34,9 @@ def block_at(event_time: Column) -> Column:
     return whole_quotient(F.unix_seconds(event_time), BLOCK_SECONDS)
 
 
-def _is_after(block: int) -> Column:
-    return F.col("block_number").between(max(block, 0) + 1, LAST_CLOCK_BLOCK)
-
-
-def newest_block(earlier: int) -> Column:
-    """Aggregate: the newest block that moves the watermark, or an `earlier` one if that's newer."""
-    return F.greatest(F.max(F.when(_is_after(0), F.col("block_number"))), F.lit(earlier))
+def is_on_time(horizon: int) -> Column:
+    """Whether the state is sure to take a row, given the horizon after the earlier batches."""
+    return F.col("block_number").between(horizon + 1, LAST_CLOCK_BLOCK)
 
 
 def beside(from_state: DataFrame, as_they_came: DataFrame) -> DataFrame:
@@ -57,10 +54,11 @@ class Watermark:
     def first_arrivals(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each key's first row with its `event_time`, if on time. The keys include the block."""
         moment = F.timestamp_seconds(F.col("block_number") * BLOCK_SECONDS)
-        timed = rows.where(_is_after(0)).withColumn(EVENT_TIME, moment)
+        timed = rows.where(is_on_time(0)).withColumn(EVENT_TIME, moment)
         marked = timed.withWatermark(EVENT_TIME, duration(self.delay))
         return marked.dropDuplicatesWithinWatermark(list(keys))
 
-    def is_on_time(self, newest: int) -> Column:
-        """Whether the state is sure to take a row, given the `newest` block of earlier batches."""
-        return _is_after(newest - self.delay)
+    def horizon(self, earlier: int) -> Column:
+        """Aggregate: the horizon after a batch's rows. Before the first batch, it is 0."""
+        newest = F.max(F.when(is_on_time(0), F.col("block_number")))
+        return F.greatest(newest - self.delay, F.lit(earlier))

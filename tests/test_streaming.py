@@ -98,8 +98,8 @@ def test_timely_swaps_need_bounded_state_and_no_table_and_late_ones_still_land(
     def swap(block: int, tx: int = 0) -> dict:
         return made_up.v3_swap("0xa", block, tx=block + tx)
 
-    def run():
-        stream = swap_logs.land_swaps(tables, out, Pace(files_per_batch=1), Watermark(delay=150))
+    def run(delay: int):
+        stream = swap_logs.land_swaps(tables, out, Pace(files_per_batch=1), Watermark(delay))
         stream.query.awaitTermination()
         days_read = set(partitions_read["swaps"])
         assert_matches_sql(stream.result(), expected_sql("stream_swap_dedup"), tables.data_dir)
@@ -110,13 +110,25 @@ def test_timely_swaps_need_bounded_state_and_no_table_and_late_ones_still_land(
     tables = tables_of(raw_logs=fetches[0])
     for fetch in fetches[1:]:
         made_up.add_file(tables.data_dir, "raw_logs", fetch)
-    sizes, days_read = run()
+    sizes, days_read = run(delay=150)
     assert len(sizes) >= 6 and max(sizes) == sizes[3] < 50 and not days_read
 
     on_the_limit = [swap(block, tx) for block in (1540, 1550) for tx in (0, 1)]
     late = [swap(1000), *[swap(1005)] * 2, swap(0), swap(10**15), *on_the_limit]
     made_up.add_file(tables.data_dir, "raw_logs", late)
-    run()
+    run(delay=5000)
+
+
+def test_a_batch_that_has_landed_before_a_stop_lands_once(tables_of, out, monkeypatch):
+    def stop(*_) -> None:
+        raise InterruptedError("stopped at the end of a batch")
+
+    tables = tables_of(raw_logs=[made_up.v3_swap("0xa", 1000, tx=1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped at"):
+        patch.setattr(StoredTable, "vacuum", stop)
+        swap_logs.land_swaps(tables, out).result()
+    made_up.add_file(tables.data_dir, "raw_logs", [made_up.v3_swap("0xa", 1000, tx=1)])
+    assert swap_logs.land_swaps(tables, out).result().count() == 1
 
 
 def test_closed_windows_leave_the_state_and_late_lines_still_count(tables_of, out, monkeypatch):
