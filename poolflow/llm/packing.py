@@ -21,8 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from poolflow.errors import InvalidInputError
 from poolflow.llm.buckets import scatter
 from poolflow.llm.documents import text_or_empty
-from poolflow.llm.tokenizing import TOKEN, encoder_for
-from poolflow.llm.workers import prepare_workers
+from poolflow.llm.tokenizing import TOKEN, Encoder, encoder_for
+from poolflow.llm.workers import prepare_workers, release_memory, slices
 
 POOL_BYTES = 8 * 2**20
 SEQUENCES_PER_POOL = 2**32
@@ -107,14 +107,23 @@ def fill_sequences(
         yield sequence
 
 
+def _tokenized(pool: pa.Table, encoder: Encoder, end_id: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Each example's ids, and how many of them bear loss."""
+    end = np.array([end_id], TOKEN)
+    for rows in slices(pool["text"]):
+        parts = (encoder.encode(pool[name][rows].combine_chunks()) for name in ("prompt", "text"))
+        for prompt, answer in zip(*parts, strict=True):
+            yield np.concatenate([prompt, answer, end]), len(answer) + 1
+    release_memory()
+
+
 def _pack_pool(
     pool: pa.Table, definition: str, end_id: int, limits: Limits, max_padding: int | None
 ) -> pa.Table:
     # Rows arrive in any order. Sorted first, they are packed the same when a task is run again.
-    pool, encoder, end = pool.sort_by("draw"), encoder_for(definition), np.array([end_id], TOKEN)
-    prompts, answers = (encoder.encode(pool[name].combine_chunks()) for name in ("prompt", "text"))
-    ids = [np.concatenate([*parts, end]) for parts in zip(prompts, answers, strict=True)]
-    examples = [Piece(n, 0, len(ids[n]), len(answer) + 1) for n, answer in enumerate(answers)]
+    pool = pool.sort_by("draw")
+    ids, losses = zip(*_tokenized(pool, encoder_for(definition), end_id), strict=True)
+    examples = [Piece(n, 0, len(ids[n]), loss) for n, loss in enumerate(losses)]
 
     doc_ids, rows = pool["doc_id"].to_pylist(), []
     first_id = pool["bucket"][0].as_py() * SEQUENCES_PER_POOL
@@ -123,7 +132,7 @@ def _pack_pool(
         for example, start, length, loss in pieces:
             own = ids[example]
             place = (doc_ids[example], start, length, loss, len(own), sequence_id, offset)
-            rows.append((*place, own[start : start + length].tobytes()))
+            rows.append((*place, own[start : start + length].view(np.uint8).data))
             offset += length
     return pa.table(list(map(list, zip(*rows, strict=True))), schema=PIECES)
 
@@ -158,7 +167,9 @@ def pack_examples(
     pools = scatter(texts, F.concat_ws("\0", "prompt", "text"), pool_bytes, seed)
 
     def pack(pool: pa.Table) -> pa.Table:
-        return _pack_pool(pool, definition.value, end_id, limits, max_padding)
+        pieces = _pack_pool(pool, definition.value, end_id, limits, max_padding)
+        release_memory()
+        return pieces
 
     by_pool = pools.by_bucket(pools.rows.select("bucket", "draw", "row.*"))
     return by_pool.applyInArrow(pack, from_arrow_schema(PIECES))

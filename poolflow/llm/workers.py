@@ -1,6 +1,8 @@
 """Running array code over texts in the executors' Python workers."""
 
+import ctypes
 import io
+import sys
 import threading
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -55,6 +57,13 @@ def prepare_workers(spark: SparkSession) -> None:
     _ship_library(spark)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about `size` bytes each."""
     numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
@@ -76,8 +85,7 @@ def over_texts(
     def by_slices(*columns: pa.Array) -> pa.Array:
         parts = (function(*(column[rows] for column in columns)) for rows in slices(columns[0]))
         results = pa.concat_arrays([pa.array(part, arrow_type) for part in parts])
-        # A worker outlives its task, and while idle would hold on to all that Arrow once needed.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return results
 
     return F.arrow_udf(by_slices, result_type)(text_or_empty(), *more)
