@@ -76,7 +76,8 @@ def test_results_match_their_statements(result_of, docs, query):
         expected = database.register("documents", docs).sql(STATEMENTS[query]).to_arrow_table()
     found = result_of(query)
     assert found.schema.types == expected.schema.types
-    assert found.sort_by("doc_id").to_pylist() == expected.sort_by("doc_id").to_pylist()
+    order = [(name, "ascending") for name in expected.column_names[:2]]
+    assert found.sort_by(order).to_pylist() == expected.sort_by(order).to_pylist()
 
 
 def test_no_line_is_left_twice(per_document):
