@@ -1,3 +1,3 @@
 """Liquidity-pool activity analytics on Spark: from raw swap logs to ranked growth forecasts."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
