@@ -28,6 +28,7 @@ from poolflow.sources.scratch import materialize
 REGION_WORDS = 512
 FEW_USES = 64
 
+PASSAGE = ("group", "digest", "words", "text")
 RUNS = "array<struct<start: int, windows: int, anchor: bigint, recurs: boolean>>"
 
 
@@ -35,11 +36,24 @@ class Reference(NamedTuple):
     """Where passages stand, and each distinct passage once.
 
     `places` has `doc_key`, the `start` word, `group` and `digest`. `passages` has `group`,
-    `digest`, `text`, its `words` and its number of `uses`.
+    `digest`, `text`, its `words` and its number of `uses`. A passage that was split is there as its
+    repeated windows instead, and `splits` has any window's `digest`, `whole` passage and `shift`.
     """
 
     places: DataFrame
     passages: DataFrame
+    splits: DataFrame | None = None
+
+    def in_whole_passages(self, matched: DataFrame) -> DataFrame:
+        """Turn the `spans` of `passages` into those of the passages that `places` names."""
+        if self.splits is None:
+            return matched
+        is_window = F.col("group") == F.col("digest")
+        windows = matched.where(is_window).select("digest", F.inline("spans"))
+        span = F.struct(*((F.col("shift") + F.col(end)).alias(end) for end in ("start", "stop")))
+        by_whole = splittable_join(self.splits, windows, ["digest"]).groupBy("whole")
+        joined = by_whole.agg(F.collect_list(span).alias("spans")).select("whole.*", "spans")
+        return matched.where(~is_window).unionByName(joined)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -119,33 +133,41 @@ def _read_passages(docs: DataFrame, ranges: Lookup) -> DataFrame:
     )
 
 
-def _as_single_windows(passages: DataFrame, window: int) -> DataFrame:
-    """Cut passages into their windows, each in the group of its own hash."""
-    shift, digest = F.col("shift"), F.xxhash64("text")
-    return (
-        passages.withColumn("all_words", F.split("text", " "))
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("words") - window)))
-        .withColumns({"text": _passage(shift, F.lit(window)), "start": F.col("start") + shift})
-        .withColumns({"group": digest, "digest": digest, "words": F.lit(window)})
-        .select(passages.columns)
+def _split_into_windows(passages: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Each repeated window once, as a passage in the group of its own hash, and all `splits`."""
+    worded = passages.withColumns(
+        {"all_words": F.split("text", " "), "whole": F.struct("group", "digest")}
+    )
+    shifts = F.sequence(F.lit(0), F.col("words") - window)
+    text = _passage(F.col("shift"), F.lit(window))
+    splits = worded.withColumn("shift", F.explode(shifts)).withColumn("digest", F.xxhash64(text))
+
+    first = F.min(F.struct("whole", "shift")).alias("first")
+    counted = splits.groupBy("digest").agg(F.sum("uses").alias("uses"), first).where("uses > 1")
+    wanted = F.collect_list(F.struct("first.shift", "digest", "uses")).alias("wanted")
+    repeated = (
+        worded.join(counted.groupBy("first.whole").agg(wanted), "whole")
+        .select("all_words", F.inline("wanted"))
+        .withColumns({"group": F.col("digest"), "words": F.lit(window), "text": text})
     )
+    return repeated.select(passages.columns), splits.select("digest", "whole", "shift")
 
 
 def gather_reference(docs: DataFrame, window: int, group_words: int) -> Reference:
     """The reference of a corpus, in groups of at most `group_words` words of distinct passages.
 
     A group would be larger where boilerplate stands in ever different surroundings, or where a text
-    has a great many near copies. Such a group is split into single windows.
+    has a great many near copies. Its distinct passages are then split into single windows, whose
+    hashes are counted. Each repeated one is cut out once, and the places stay as they are.
     """
     found = materialize(_read_passages(docs, _shared_ranges(docs, window)))
-    distinct = found.select("group", "digest", "words").distinct()
-    sizes = distinct.groupBy("group").agg(F.sum("words").alias("size"))
+    places = found.select("doc_key", "start", "group", "digest")
+    passages = materialize(found.groupBy(*PASSAGE).agg(F.count("*").alias("uses")))
+    sizes = passages.groupBy("group").agg(F.sum("words").alias("size"))
     crowded = Lookup.write(sizes.where(F.col("size") > group_words).select("group"))
-    if crowded.row_count:
-        split = _as_single_windows(crowded.join(found, "group", "left_semi"), window)
-        found = crowded.join(found, "group", "left_anti").unionByName(split)
+    if not crowded.row_count:
+        return Reference(places, passages)
 
-    passages = found.groupBy("group", "digest", "words", "text").agg(F.count("*").alias("uses"))
-    is_lone_window = (F.col("group") == F.col("digest")) & (F.col("uses") == 1)
-    places = found.select("doc_key", "start", "group", "digest")
-    return Reference(places, materialize(passages.where(~is_lone_window)))
+    windows, splits = _split_into_windows(crowded.join(passages, "group", "left_semi"), window)
+    whole = crowded.join(passages, "group", "left_anti")
+    return Reference(places, materialize(whole.unionByName(windows)), splits)

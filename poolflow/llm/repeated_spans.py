@@ -9,6 +9,7 @@ no join. A reference grows with its corpus, so the shards beyond that size are n
 passages that can match such a shard are streamed through its automaton where it is built.
 """
 
+import logging
 import math
 import pickle
 import re
@@ -25,11 +26,14 @@ from pyspark.sql import functions as F
 from poolflow.errors import InvalidInputError
 from poolflow.llm.documents import WHITE_SPACE, Annotated, without_repeats
 from poolflow.llm.lookup import Lookup
-from poolflow.llm.reference_passages import gather_reference
+from poolflow.llm.reference_passages import Reference, gather_reference
 from poolflow.llm.suffix_automaton import SuffixAutomaton
 from poolflow.llm.words import Words
 from poolflow.llm.workers import lists, over_texts, structs
 from poolflow.operators.joins import splittable_join
+from poolflow.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 SHARD_WORDS = 100_000
 BROADCAST_WORDS = 750_000
@@ -101,7 +105,7 @@ def _spans_by_text(words: Words, is_covered: np.ndarray) -> pa.Array:
     return lists(owners, words.text_count, spans)
 
 
-def _match_in_place(others: Passages, places: DataFrame, least: int, shard_words: int) -> Lookup:
+def _match_in_place(others: Passages, reference: Reference, least: int, shard_words: int) -> Lookup:
     """Each document's repeated `spans` in the shards that are not broadcast."""
 
     def match(shard: pa.Table) -> pa.Table:
@@ -111,7 +115,8 @@ def _match_in_place(others: Passages, places: DataFrame, least: int, shard_words
 
     schema = f"group bigint, digest bigint, spans {SPANS}"
     matched = others.in_shards(shard_words).applyInArrow(match, schema).where("size(spans) > 0")
-    placed = splittable_join(places, matched, ["group", "digest"])
+    matched = reference.in_whole_passages(materialize(matched))
+    placed = splittable_join(reference.places, matched, ["group", "digest"])
     spans = placed.select("doc_key", F.col("start").alias("origin"), F.inline("spans"))
     span = F.struct(*((F.col("origin") + F.col(end)).alias(end) for end in ("start", "stop")))
     by_doc = spans.groupBy("doc_key").agg(F.collect_list(span).alias("spans"))
@@ -160,9 +165,8 @@ def remove_repeated_spans(
     reference = gather_reference(docs, least_words, shard_words)
     popular, others = _split_by_reuse(reference.passages, broadcast_words)
 
-    known = Annotated.by_lookup(
-        docs, _match_in_place(others, reference.places, least_words, shard_words)
-    )
+    log.info("broadcasting %d reference words, matching %d in place", popular.words, others.words)
+    known = Annotated.by_lookup(docs, _match_in_place(others, reference, least_words, shard_words))
     remove = partial(_remove, automata=_broadcast_automata(popular, shard_words), least=least_words)
     result = over_texts(docs.sparkSession, remove, RESULT, known["spans"])
     return Annotated.by_expression(known.rows, result).report()

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from poolflow.llm.reference_passages import gather_reference
 from poolflow.llm.repeated_spans import remove_repeated_spans
 from poolflow.llm.suffix_automaton import SuffixAutomaton
 from poolflow.llm.words import Words
@@ -87,3 +88,10 @@ def test_broadcast_automata_remove_every_repeated_window(spark):
 @pytest.mark.parametrize("broadcast_words", [0, 400])
 def test_small_shards_and_split_groups_give_the_same(spark, broadcast_words):
     assert_as_counted(spark, shard_words=200, broadcast_words=broadcast_words)
+
+
+def test_splitting_the_groups_of_near_copies_adds_no_places(spark):
+    docs = corpus(spark, [(seed, edited(prose(2, 60), seed, 1)) for seed in range(300)])
+    roomy, crowded = (gather_reference(docs, WINDOW, words) for words in (10**6, 100))
+    assert roomy.splits is None and crowded.splits is not None
+    assert crowded.places.count() == roomy.places.count()
