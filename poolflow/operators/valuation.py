@@ -118,14 +118,42 @@ def _with_stretch(logs: DataFrame) -> DataFrame:
     return logs.withColumn("stretch", whole_quotient(F.col("log_index"), LOGS_PER_STRETCH))
 
 
-def _opening_prices(logs: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The `opening_price` of each stretch of the logs: the last one quoted before it."""
-    last_price = F.max(F.struct(*CHAIN_ORDER, "price"))["price"].alias("price")
-    ends = quotes.groupBy(STRETCH).agg(last_price).withColumn("is_end", F.lit(True))
-    starts = _with_stretch(logs).select(STRETCH).distinct().withColumn("is_end", F.lit(False))
-    marks = materialize(ends.unionByName(starts, allowMissingColumns=True))
+def _sums_by_stretch(events: DataFrame) -> DataFrame:
+    """Each pool's totals in each stretch, beside the last price that was quoted in that stretch.
+
+    `dollars` values the swaps from the stretch's first quote on. Those before it are `early_eth`.
+    """
+    so_far = Window.partitionBy(STRETCH).orderBy(*CHAIN_ORDER)
+    throughout = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    quote = F.last("price", ignorenulls=True)
+    return (
+        events.repartition(*STRETCH)
+        .distinct()
+        .withColumns({"latest": quote.over(so_far), "closing_price": quote.over(throughout)})
+        .groupBy(*STRETCH, "pool_address")
+        .agg(
+            F.count("eth").alias("swap_count"),
+            F.sum("eth").alias("eth"),
+            F.sum(F.col("eth") * F.col("latest")).alias("dollars"),
+            F.sum(F.when(F.isnull("latest"), F.col("eth"))).alias("early_eth"),
+            F.max("closing_price").alias("closing_price"),
+        )
+    )
+
+
+def _opening_prices(sums: DataFrame) -> DataFrame:
+    """The `opening_price` of each stretch: the last one quoted before it."""
+    is_end, price = F.col("is_end"), F.col("price")
+    marks = (
+        sums.groupBy(STRETCH)
+        .agg(F.max("closing_price").alias("price"))
+        .withColumn("is_end", F.explode(F.array(F.lit(False), F.lit(True))))
+        .where(~is_end | price.isNotNull())
+        .withColumn("price", F.when(is_end, price))
+    )
+    opening = F.coalesce(price, F.lit(FALLBACK_ETH_PRICE)).alias("opening_price")
     filled = forward_fill(marks, "price", [*STRETCH, "is_end"])
-    return filled.where(~F.col("is_end")).select(*STRETCH, F.col("price").alias("opening_price"))
+    return filled.where(~is_end).select(*STRETCH, opening)
 
 
 def daily_dollar_volume(
@@ -137,8 +165,9 @@ def daily_dollar_volume(
 ) -> DataFrame:
     """Each ETH pool's daily volume, every swap valued at the price pool's price of its moment.
 
-    The price pool's own swaps give every stretch its opening price. The ETH swaps are then shuffled
-    once, by stretch, which serves to drop their repeats, to date them and to carry the price on.
+    The logs are read once. Their ETH swaps are shuffled once, by stretch, which serves to drop the
+    repeats, to carry the price on and to add them up. Only those sums, without any transaction
+    hash, then wait for the price that each stretch opened with.
     """
     is_price_pool = F.col("pool_address") == config.price_pool
     relevant = (
@@ -156,22 +185,17 @@ def daily_dollar_volume(
         *CHAIN_ORDER, "stretch", "pool_address", eth.alias("eth"), quoted.alias("price")
     )
 
-    quotes = events.where(is_price_pool & F.isnotnull("price"))
-    stretches = with_block_day(_opening_prices(logs, quotes), headers)
-    so_far = Window.partitionBy(STRETCH).orderBy(*CHAIN_ORDER)
-    latest = F.last("price", ignorenulls=True).over(so_far)
-    price = F.coalesce(latest, "opening_price", F.lit(FALLBACK_ETH_PRICE))
+    sums = materialize(_sums_by_stretch(events))
+    stretches = with_block_day(_opening_prices(sums), headers)
+    dollars = or_zero("dollars") + or_zero(F.col("early_eth") * F.col("opening_price"))
     return (
-        events.repartition(*STRETCH)
-        .distinct()
+        sums.where(F.col("swap_count") > 0)
         .join(stretches, STRETCH)
-        .withColumn("dollars", F.col("eth") * price)
-        .dropna(subset="eth")
         .groupBy(*METRIC_KEY)
         .agg(
-            F.count("*").alias("swap_count"),
+            F.sum("swap_count").alias("swap_count"),
             F.sum("eth").alias("volume_eth"),
-            F.sum("dollars").alias("volume_usd"),
+            F.sum(dollars).alias("volume_usd"),
         )
     )
 

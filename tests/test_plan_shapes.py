@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from poolflow.operators import joins, valuation
 from poolflow.plans import features, pools, routes, stablecoins, swap_logs
 from poolflow.plans.expected_sql import expected_sql
+from poolflow.sources import scratch
 from tests.comparison import assert_matches_sql
 
 
@@ -59,11 +60,20 @@ def test_only_routed_logs_are_deduplicated(spark, odd_dir):
     assert re.search(deduplication, above) and not re.search(deduplication, below)
 
 
-def test_eth_swaps_are_shuffled_once_even_if_blocks_are_split(spark, odd_dir, monkeypatch):
+def test_eth_swaps_are_read_and_shuffled_once_even_if_blocks_are_split(spark, odd_dir, monkeypatch):
+    write, plans = scratch._write_and_read, []
+
+    def recording(rows, folder):
+        plans.append(final_plan(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write_and_read", recording)
     monkeypatch.setattr(valuation, "LOGS_PER_STRETCH", 2)
     volume = pools.daily_volume_usd(spark, odd_dir)
-    plan = final_plan(volume)
-    assert "rangepartitioning" not in plan and not re.search(r"partitioning\(.*tx_hash", plan)
+    (of_swaps,) = [plan for plan in [*plans, final_plan(volume)] if "log_index" in plan]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*log_index", of_swaps)) == 1
+    assert of_swaps.count("Exchange hashpartitioning(block_number") == 1
+    assert not re.search(r"partitioning\(.*tx_hash", of_swaps)
     assert_matches_sql(volume, expected_sql("daily_volume_usd"), odd_dir)
 
 
