@@ -1,16 +1,18 @@
 """Exact duplicates by progressive refinement, in Spark's own functions only.
 
 Documents are grouped by length, those with company by the hash of their start, and only those that
-still have company are read again for a hash of all their content. Each step counts on the map side
-and shuffles a few numbers per document, so a group of copies may be of any size.
+still have company are picked again, by id, for a hash of all their content. Each step counts on the
+map side and shuffles a few numbers per document, so a group of copies may be of any size.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolflow.llm.documents import WHITE_SPACE, Annotated, doc_key, text_or_empty, without_repeats
+from poolflow.llm.documents import LAST_ID, WHITE_SPACE, Annotated, doc_key, text_or_empty
 from poolflow.llm.lookup import Lookup
-from poolflow.operators.joins import splittable_join
+from poolflow.operators.joins import splittable_join, unused_name
 from poolflow.sources.scratch import materialize
 
 PREFIX_CHARS = 256
@@ -21,23 +23,40 @@ def normalised_text() -> Column:
     return F.regexp_replace(text_or_empty(), f"[{WHITE_SPACE}]+", "")
 
 
+def _identified(docs: DataFrame, key: str) -> DataFrame:
+    """One row for each `doc_id` and `text`, with a `key` that sorts by id, nulls last.
+
+    An id that occurs once is its document's key, so only the texts of repeated ids are hashed.
+    """
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    keyed = docs.withColumn(key, F.struct(place.alias("id"), F.xxhash64("doc_id").alias("hash")))
+    repeated = _shared(keyed, key, row_bytes=32)
+    if not repeated.row_count:
+        return keyed
+    once = repeated.join(keyed, key, "left_semi").dropDuplicates(["doc_id", "text"])
+    return repeated.join(keyed, key, "left_anti").unionByName(once.withColumn(key, doc_key()))
+
+
+def _shared(rows: DataFrame, key: str, row_bytes: int) -> Lookup:
+    return Lookup.write(rows.groupBy(key).count().where("count > 1").select(key), row_bytes)
+
+
 def _with_company(rows: DataFrame, key: str) -> DataFrame:
-    shared = Lookup.write(rows.groupBy(key).count().where("count > 1").select(key), row_bytes=8)
-    return shared.join(rows, key, "left_semi")
+    return _shared(rows, key, row_bytes=8).join(rows, key, "left_semi")
 
 
 def _copies(docs: DataFrame, prefix_chars: int) -> Lookup:
-    """Each document that has an equal, with the one that stays and the size of their group."""
+    """Each `doc_key` whose text has an equal, with the one that stays and the size of the group."""
     length, prefix = F.octet_length("content"), F.substring("content", 1, prefix_chars)
     outlines = materialize(
-        docs.select(doc_key(), normalised_text().alias("content")).select(
+        docs.select("doc_key", normalised_text().alias("content")).select(
             "doc_key", length.alias("length"), F.xxhash64(length, prefix).alias("prefix_hash")
         )
     )
     survivors = _with_company(_with_company(outlines, "length"), "prefix_hash")
 
     wanted = Lookup.write(survivors.select("doc_key"), row_bytes=64)
-    reread = wanted.join(docs.select(doc_key(), "doc_id", "text"), "doc_key", "left_semi")
+    reread = wanted.join(docs, "doc_key", "left_semi")
     rank = F.struct((-F.length(text_or_empty())).alias("shortness"), "doc_key", "doc_id")
     hashed = materialize(
         reread.select(F.unhex(F.sha2(normalised_text(), 256)).alias("digest"), rank.alias("rank"))
@@ -53,16 +72,26 @@ def _copies(docs: DataFrame, prefix_chars: int) -> Lookup:
     return Lookup.write(copies, row_bytes=96)
 
 
+def _with_groups(docs: DataFrame, prefix_chars: int) -> Annotated:
+    """The distinct documents with their row of `_copies`, which is null if they have no equal."""
+    key = unused_name(docs)
+    keyed = _identified(docs, key)
+    copies = _copies(keyed.select(F.col(key).alias("doc_key"), "doc_id", "text"), prefix_chars)
+    name = unused_name(keyed)
+    packed = copies.rows.select(F.col("doc_key").alias(key), F.struct("*").alias(name))
+    return Annotated(replace(copies, rows=packed).join(keyed, key, "left").drop(key), name)
+
+
 def exact_duplicate_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """Each `doc_id` and `text` with the `keep_id` of its group, the `group_size` and `kept`.
 
     Texts are equal if they differ only in ASCII white space, so null, empty and blank texts form
     one group. The document with the most code points stays. Ties go to the least id, with a null id
     last, and between texts under one id to the lesser hash. Rows equal in id and text are one
-    document. `prefix_chars` sets how many documents are read twice and never changes the result.
+    document. Texts may be of any length, and an empty table gives an empty one. `prefix_chars` sets
+    how many documents are hashed in full and never changes the result.
     """
-    docs = without_repeats(docs.select("doc_id", "text"))
-    found = Annotated.by_lookup(docs, _copies(docs, prefix_chars))
+    found = _with_groups(docs.select("doc_id", "text"), prefix_chars)
     return found.rows.select(
         "doc_id",
         "text",
@@ -74,6 +103,5 @@ def exact_duplicate_groups(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) ->
 
 def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """The documents that `exact_duplicate_groups` keeps."""
-    docs = without_repeats(docs)
-    found = Annotated.by_lookup(docs, _copies(docs, prefix_chars))
+    found = _with_groups(docs, prefix_chars)
     return found.keep(F.coalesce(found["kept"], F.lit(True)))

@@ -1,10 +1,13 @@
 """Exact duplicates on rows that part at each step of the refinement."""
 
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from poolflow.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
+from poolflow.sources import scratch
 from tests.comparison import rows_of
 from tests.llm import made_up_corpus as made_up
 from tests.llm.made_up_corpus import ODD_ROWS, corpus, id_order, prose
@@ -35,3 +38,30 @@ def test_dropping_copies_leaves_one_row_of_each(spark):
     expected = Counter(row[:2] for row in brute_force() if row[-1])
     assert Counter(rows_of(kept.select("doc_id", "text"))) == expected
     made_up.assert_columns_unchanged(kept, docs)
+
+
+def test_only_texts_with_company_are_hashed_in_full(spark, monkeypatch):
+    sha2, write, plans = F.sha2, scratch._write_and_read, []
+
+    def refusing_loners(content, bits):
+        refusal = F.raise_error(F.concat(F.lit("hashed "), content))
+        return F.when(content.startswith("ab"), sha2(content, bits)).otherwise(refusal)
+
+    def recording(rows, folder):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(rows, folder)
+
+    monkeypatch.setattr(F, "sha2", refusing_loners)
+    monkeypatch.setattr(scratch, "_write_and_read", recording)
+    docs = corpus(spark, list(enumerate(["abcd", "ab cd", "abce", "xbcd", "other length"])))
+    kept = scratch.materialize(drop_exact_duplicates(docs, prefix_chars=2))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 4]
+    assert not any(re.search(r"xxhash64\(doc_id#\w+, text#", plan) for plan in plans)
+
+
+def test_a_null_id_is_not_mistaken_for_the_greatest(spark):
+    greatest = 2**63 - 1
+    docs = corpus(spark, [(None, "same"), (greatest, "other"), (1, "same")])
+    assert Counter(rows_of(exact_duplicate_groups(docs).drop("text"))) == Counter(
+        [(None, 1, 2, False), (greatest, greatest, 1, True), (1, 1, 2, True)]
+    )
