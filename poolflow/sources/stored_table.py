@@ -13,7 +13,9 @@ runs have left is listed by `superseded_folders`, for whoever looks after the st
 from collections.abc import Collection, Iterable, Sequence
 from datetime import timedelta
 from functools import reduce
+from itertools import count
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,15 @@ from poolflow.errors import NotFoundError
 from poolflow.operators.merging import row_changes
 from poolflow.sources.scratch import observed, staged
 from poolflow.sources.storage import OwnFolder, Storage
-from poolflow.sources.table_versions import INDEX, PARTITION, Version, VersionLog
-from poolflow.sources.tables import empty_table
+from poolflow.sources.table_versions import DATA_FOLDER, INDEX, PARTITION, Version, VersionLog
+from poolflow.sources.tables import empty_table, local_table
+
+
+class _Write(NamedTuple):
+    """The partitions' folders that are left of one write, and how often their rows were merged."""
+
+    entries: set[str]
+    tier: int
 
 
 class StoredTable:
@@ -49,7 +58,7 @@ class StoredTable:
         self._schema = schema
         self._partition = F.expr(partition_by).cast("string").alias(PARTITION)
         self._sort_by = sort_by
-        self._written: dict[OwnFolder, set[str]] = {}
+        self._written: dict[OwnFolder, _Write] = {}
 
     @property
     def version(self) -> int:
@@ -103,16 +112,7 @@ class StoredTable:
         current = self._versions.at()
         base = self._versions.at(0) if partitions is None else current
         folders = {name: own for name, own in base.folders.items() if name not in partitions}
-
-        typed = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self._schema)]
-        target = self._storage.new_folder(f"{self.root}/data")
-        entries = self._written.setdefault(target, set())
-        self._write(rows.select(*typed, self._partition), target)
-        for name, _ in self._storage.entries(target.path):
-            entries.add(name)
-            partition = name.removeprefix(f"{PARTITION}=")
-            folders.setdefault(partition, []).append(f"data/{target.name}/{name}")
-        self._versions.commit(Version(current.number + 1, folders, base.notes | notes))
+        self._commit(rows, Version(current.number + 1, folders, base.notes | notes))
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add rows without rewriting any."""
@@ -172,6 +172,30 @@ class StoredTable:
         if scattered := [name for name, folders in self.folders().items() if len(folders) > 1]:
             self.replace(self.read(scattered), scattered)
 
+    def merge_appends(self, fan_in: int) -> None:
+        """Merge this object's folders in tiers, so that frequent appends leave few files.
+
+        Once a partition has `fan_in` of them in one tier, they become one of the next. Both the
+        folders and the times that a row is rewritten thus grow with the logarithm of the appends.
+        Folders of earlier runs are left to `compact`, because `vacuum` could not free them.
+        """
+        for tier in count():
+            writes = {target.name for target, own in self._written.items() if own.tier == tier}
+            if len(writes) < max(fan_in, 2):
+                return
+            current, merged = self._versions.at(), set()
+            for folders in current.folders.values():
+                peers = [folder for folder in folders if folder.split("/")[1] in writes]
+                merged.update(peers if len(peers) >= fan_in else ())
+            if not merged:
+                return
+            others = {
+                name: [folder for folder in folders if folder not in merged]
+                for name, folders in current.folders.items()
+            }
+            rows = self._read(merged) if self._sort_by else self._read(merged).hint("rebalance")
+            self._commit(rows, Version(current.number + 1, others, current.notes), tier + 1)
+
     def vacuum(self, grace_versions: int = 0) -> None:
         """Free the folders that this object has written and that the table no longer uses.
 
@@ -181,7 +205,7 @@ class StoredTable:
         version = self.version
         kept = range(max(version - grace_versions, 1), version + 1)
         used = {folder for number in kept for folder in self._versions.at(number).folders_of()}
-        for target, entries in list(self._written.items()):
+        for target, (entries, _) in list(self._written.items()):
             unused = {name for name in entries if f"data/{target.name}/{name}" not in used}
             if unused == entries:
                 target.close()
@@ -192,12 +216,29 @@ class StoredTable:
                     target.remove_entry(f"{INDEX}/{name}")
                 entries -= unused
 
-    def superseded_folders(self, grace: timedelta = timedelta(0)) -> list[str]:
+    def superseded_folders(self, grace: timedelta = timedelta(0), awaited: int = 0) -> list[str]:
         """The folders that only stopped writers, or versions replaced over `grace` ago, used.
 
-        If no job or reader takes longer than that, they can be removed at any time.
+        If no job or reader takes longer than that, they can be removed at any time. Those of the
+        `awaited` version are never among them.
         """
-        return self._versions.dead_folders(grace)
+        return self._versions.dead_folders(grace, awaited)
+
+    def folder_report(self, grace: timedelta = timedelta(0), awaited: int = 0) -> DataFrame:
+        """Each `folder` on disk with its `partition_name`, `state`, `bytes` and `row_count`."""
+        states = self._versions.folder_states(grace, awaited)
+        listed = [
+            (own, own.partition("=")[2], state, self._storage.size_of(f"{self.root}/{own}"))
+            for own, state in states.items()
+        ]
+        schema = "folder string, partition_name string, state string, bytes bigint"
+        folders = local_table(self.spark, listed, schema)
+        if not states:
+            return folders.withColumn("row_count", F.lit(0).cast("bigint"))
+        folder = F.regexp_extract("file_path", f".*({DATA_FOLDER.pattern})", 1)
+        files = self._read(states).groupBy("_metadata.file_path").count()
+        counts = files.groupBy(folder.alias("folder")).agg(F.sum("count").alias("row_count"))
+        return folders.join(counts, "folder", "left").fillna(0)
 
     def usage(self) -> tuple[int, int]:
         """The rows and the bytes in all the table's data files, superseded ones included."""
@@ -205,6 +246,18 @@ class StoredTable:
         sizes = (self._storage.size_of(f"{self.root}/{folder}") for folder in folders)
         return self._read(folders).count(), sum(sizes)
 
+    def _commit(self, rows: DataFrame, version: Version, tier: int = 0) -> None:
+        """Write the rows to new folders, and commit a version with those added to its own."""
+        typed = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self._schema)]
+        target = self._storage.new_folder(f"{self.root}/data")
+        write = self._written[target] = _Write(set(), tier)
+        self._write(rows.select(*typed, self._partition), target)
+        for name, _ in self._storage.entries(target.path):
+            write.entries.add(name)
+            partition = name.removeprefix(f"{PARTITION}=")
+            version.folders.setdefault(partition, []).append(f"data/{target.name}/{name}")
+        self._versions.commit(version)
+
     def _write(self, rows: DataFrame, target: OwnFolder) -> None:
         if self._sort_by:
             rows = rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, self._sort_by)

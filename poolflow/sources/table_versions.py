@@ -12,7 +12,10 @@ from poolflow.sources.storage import Storage
 
 PARTITION = "part"
 INDEX = "_index"
-DATA_FOLDER = re.compile(f"data/[0-9a-f]{{32}}/{PARTITION}=.*")
+DATA_FOLDER = re.compile(f"data/[0-9a-f]{{32}}/{PARTITION}=[^/]*")
+
+# Why a data folder is on disk, from the strongest reason to none at all.
+LIVE, AWAITED, RECENT, DEAD = "live", "awaited", "recent", "dead"
 
 
 class Version(NamedTuple):
@@ -43,12 +46,11 @@ class VersionLog:
     def __init__(self, storage: Storage, root: str):
         self._storage = storage
         self._root = root
+        self._newest_seen = 1
 
     def at(self, number: int | None = None) -> Version:
         """A version, by default the current one."""
-        if number is None:
-            files = self._storage.entries(f"{self._root}/versions")
-            number = int(files[-1].name.removesuffix(".json")) if files else 0
+        number = self._newest() if number is None else number
         if not number:
             return Version(0, {}, {})
         if not self._storage.exists(self._file(number)):
@@ -72,22 +74,48 @@ class VersionLog:
         )
         return list(filter(DATA_FOLDER.fullmatch, found))
 
-    def dead_folders(self, grace: timedelta, now: datetime | None = None) -> list[str]:
-        """The paths that no reader or writer can need if it began less than `grace` ago.
+    def folder_states(self, grace: timedelta, awaited: int = 0) -> dict[str, str]:
+        """Each data folder's state. No job that began less than `grace` ago can need a `DEAD` one.
 
-        Every version that was current within that time keeps its folders, and so does a folder that
-        was written within it, which may be about to be committed. Older version files aren't read.
+        Those of the current version are `LIVE`, and those of the version that a derived table still
+        has to catch up from are `AWAITED`. A folder is `RECENT` if a version that was current in
+        that time has it, or if it was written then and so may be about to be committed.
         """
         if grace < timedelta(0):
             raise InvalidInputError("the grace period can't be negative")
-        limit, version = (now or utc_now()) - grace, self.at()
-        needed = version.folders_of()
+        limit, version = utc_now() - grace, self.at()
+        states = dict.fromkeys(self.at(awaited).folders_of(), AWAITED)
+        states |= dict.fromkeys(version.folders_of(), LIVE)
         while version.number and self._storage.modified(self._file(version.number)) > limit:
             version = self.at(version.number - 1)
-            needed |= version.folders_of()
-        unused = (f"{self._root}/{own}" for own in self.folders_on_disk() if own not in needed)
-        dead = [path for path in unused if self._storage.modified(path) <= limit]
+            states = dict.fromkeys(version.folders_of(), RECENT) | states
+
+        def by_age(folder: str) -> str:
+            return RECENT if self._storage.modified(f"{self._root}/{folder}") > limit else DEAD
+
+        return {folder: states.get(folder) or by_age(folder) for folder in self.folders_on_disk()}
+
+    def dead_folders(self, grace: timedelta, awaited: int = 0) -> list[str]:
+        """The paths of the folders that `folder_states` calls dead, and of their indexes."""
+        states = self.folder_states(grace, awaited)
+        dead = [f"{self._root}/{folder}" for folder, state in states.items() if state == DEAD]
         return dead + list(filter(self._storage.exists, map(index_of, dead)))
 
+    def _newest(self) -> int:
+        """Numbers have no gaps, so a few probes find the last, however many commits there were."""
+        number, step = self._newest_seen, 1
+        if not self._storage.exists(self._file(number)):
+            files = self._storage.entries(f"{self._root}/versions")
+            if not files:
+                return 0
+            number = int(files[-1].name.removesuffix(".json"))
+        while step:
+            if self._storage.exists(self._file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._newest_seen = number
+        return number
+
     def _file(self, number: int) -> str:
         return f"{self._root}/versions/{number:010d}.json"

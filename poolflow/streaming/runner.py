@@ -10,6 +10,8 @@ from poolflow.sources.stored_table import StoredTable
 
 # A reader of a stream's table has this many further commits' time before its files may go.
 GRACE_VERSIONS = 4
+# So many of a partition's folders, each from one batch or from as many merges, become one.
+MERGE_FAN_IN = 8
 
 
 class Pace(NamedTuple):
@@ -44,13 +46,14 @@ def start(
 ) -> TableStream:
     """Start a stream that writes some tables, the last being its result.
 
-    Its progress is kept beside them, as neither is of use alone. Each batch ends by freeing what
-    the stream has superseded, so its storage doesn't grow with the number of batches.
+    Its progress is kept beside them, as neither is of use alone. Each batch ends by merging small
+    appends and freeing what the stream has superseded, so batches pile up neither files nor rows.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         on_batch(batch, batch_id)
         for table in tables:
+            table.merge_appends(MERGE_FAN_IN)
             table.vacuum(GRACE_VERSIONS)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

@@ -138,6 +138,37 @@ def test_changes_come_from_the_folders_that_two_versions_do_not_share(
             table.changes(["block"], ["value"], version)
 
 
+def test_the_newest_of_many_versions_is_found_in_a_few_probes(spark, table, monkeypatch):
+    versions, exists, probes = Path(table.root, "versions"), Storage.exists, []
+    content = (first := versions / f"{1:010d}.json").read_text()
+    for number in range(2, 1001):
+        (versions / f"{number:010d}.json").write_text(content)
+
+    with monkeypatch.context() as patch:
+        patch.delattr(Storage, "entries")
+        patch.setattr(Storage, "exists", lambda *where: probes.append(where) or exists(*where))
+        later = StoredTable(spark, table.root, SCHEMA)
+        assert later.version == 1000 and len(probes) < 40
+        probes.clear()
+        assert later.version == 1000 and len(probes) <= 3
+    first.unlink()
+    assert StoredTable(spark, table.root, SCHEMA).version == 1000
+
+
+def test_appends_are_merged_in_tiers_and_those_of_other_runs_are_left(spark, table):
+    (earlier,), appended, sizes = table.folders()["0"], [], []
+    later = StoredTable(spark, table.root, SCHEMA, "block div 10")
+    for block in range(2, 6):
+        appended.append((block, "b", "new"))
+        later.append(local_table(spark, appended[-1:], SCHEMA), last_block=block)
+        later.merge_appends(fan_in=2)
+        sizes.append(len(later.folders()["0"]))
+    later.vacuum()
+    assert sizes == [2, 2, 3, 2] and earlier in later.folders()["0"]
+    assert_rows(later.read(), [(1, "a", "old"), (11, None, "old"), *appended])
+    assert (later.usage()[0], later.notes) == (6, {"last_block": 5})
+
+
 def test_notes_last_until_the_whole_table_is_replaced(table):
     table.append(table.read().limit(0), first=1)
     for _ in range(2):

@@ -74,6 +74,23 @@ def test_a_stream_frees_the_versions_that_it_supersedes(tables_of, out, monkeypa
     assert (stream.result().count(), stream.table.usage()[0]) == (1, 2)
 
 
+def test_a_stream_merges_its_small_files_and_survives_a_stop_in_a_merge(
+    tables_of, out, monkeypatch, stop_once_at
+):
+    monkeypatch.setattr(runner, "MERGE_FAN_IN", 2)
+    tables = tables_of(raw_logs=[made_up.v3_swap("0xa", 1, tx=1)])
+    for block in range(2, 7):
+        made_up.add_file(tables.data_dir, "raw_logs", [made_up.v3_swap("0xa", block, tx=block)])
+    stop_once_at("swaps/versions/0000000003")
+    with pytest.raises(StreamingQueryException, match="stopped at"):
+        swap_logs.land_swaps(tables, out, Pace(files_per_batch=1)).result()
+
+    landed = swap_logs.land_swaps(tables, out, Pace(files_per_batch=1)).result()
+    assert_matches_sql(landed, expected_sql("stream_swap_dedup"), tables.data_dir)
+    two_from_before_the_stop_and_one_merged = 3
+    assert len(landed.inputFiles()) == two_from_before_the_stop_and_one_merged
+
+
 def test_the_graph_stream_forgets_what_leaves_the_week(spark, tables_of, out):
     old = made_up.route_line(1, "old", "a", "b", 100_000)
     tables = tables_of(route_lines=made_up.route_lines([old]))
