@@ -24,6 +24,7 @@ from poolflow.jobs import (
     routes,
     sql_warehouse,
     stablecoin_backfill,
+    storage_upkeep,
     swap_lookup,
     swap_table,
     views,
@@ -48,7 +49,6 @@ from poolflow.sources.pool_files import read_pool_list, read_pool_metadata
 from poolflow.sources.route_files import read_route_lines
 from poolflow.sources.schemas import INPUT_SCHEMAS
 from poolflow.sources.storage import Storage
-from poolflow.sources.stored_table import tables_in
 from poolflow.sources.swap_files import read_daily_files
 from poolflow.sources.tables import Tables, empty_table, local_table
 from poolflow.sources.warehouse import SWAP_KEY, Warehouse
@@ -269,13 +269,14 @@ def compact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 @command
 def list_superseded(spark: SparkSession, folder: str, grace_hours: int = 0) -> DataFrame:
     """List the dead folders of the tables of a warehouse, a route state or a stream."""
-    storage, grace = Storage(spark), timedelta(hours=grace_hours)
-    dead = [
-        (name, path, storage.size_of(path))
-        for name, table in tables_in(spark, folder).items()
-        for path in table.superseded_folders(grace)
-    ]
-    return local_table(spark, dead, "table_name string, superseded_folder string, bytes bigint")
+    return storage_upkeep.superseded_folders(spark, folder, timedelta(hours=grace_hours))
+
+
+@command
+def storage_report(spark: SparkSession, folder: str, grace_hours: int = 0) -> DataFrame:
+    """Show how many rows and bytes of each stored table are live, still needed, or dead."""
+    report = storage_upkeep.storage_report(spark, folder, timedelta(hours=grace_hours))
+    return report.orderBy("table_name", "partition_name", "state")
 
 
 @command

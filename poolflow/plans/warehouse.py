@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from poolflow.chain import BLOCKS_PER_DAY, BlockRange
 from poolflow.functions.numbers import or_zero
-from poolflow.jobs import change_feed, collection, sql_warehouse, swap_table
+from poolflow.jobs import change_feed, collection, sql_warehouse, storage_upkeep, swap_table
 from poolflow.jobs import pools as pool_jobs
 from poolflow.jobs.swap_lookup import look_up_swaps
 from poolflow.operators import blocks, constraints, logs
@@ -86,6 +86,14 @@ def swap_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return swap_table.expire_swaps(warehouse, blocks.latest_block_time(swaps)).rows
 
 
+def swap_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's live and dead rows on disk after one run has expired what another had stored."""
+    swaps, folder = Tables(spark, data_dir).stored_swaps, new_run_folder(spark, "warehouse")
+    Warehouse(spark, folder).swaps.create_if_absent(swaps)
+    swap_table.expire_swaps(Warehouse(spark, folder), blocks.latest_block_time(swaps))
+    return storage_upkeep.storage_report(spark, folder).drop("folder_count", "bytes")
+
+
 def swap_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading and expiring swaps month by month does to the swap table and to its files."""
     return swap_table.keep_up_swaps(Tables(spark, data_dir), _new_warehouse(spark)).rows
