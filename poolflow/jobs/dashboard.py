@@ -7,7 +7,7 @@ from poolflow.ml import growth
 from poolflow.ml.examples import DEFAULT_HORIZON, DEFAULT_MAX_LAG
 from poolflow.ml.registry import ModelRegistry
 from poolflow.operators import reports
-from poolflow.sources.datasets import read_days_of_pool, read_latest_dataset, read_latest_history
+from poolflow.sources.datasets import read_days_of_pool, read_latest_history, read_recent_days
 from poolflow.sources.scratch import materialize
 
 TOP_POOLS = 10
@@ -16,7 +16,7 @@ POOL_DETAILS = ("pool_name", "token0_symbol", "token1_symbol", "fee_percentage",
 
 def list_pools(spark: SparkSession, export_dir: str) -> DataFrame:
     """The pools of the dataset's latest day."""
-    dataset = read_latest_dataset(spark, export_dir)
+    dataset = read_recent_days(spark, export_dir)
     days = materialize(dataset.select("pool_address", "metric_date", "tx_count", *POOL_DETAILS))
     return reports.pool_directory(days)
 

@@ -90,6 +90,7 @@ def export_features(
     dataset, report = materialize_and_measure(
         features.export_dataset(_randomly_split(metrics, pools, seed), pools, "split"),
         pools=F.count_if(F.col("day_number") == 1),
+        last_date=F.max("metric_date").cast("string"),
         **_split_sizes(),
     )
     # Cached rather than materialized, because files are not read back in their order.
@@ -102,7 +103,7 @@ def export_features(
     day = run_date or utc_now().date()
     writes = [partial(_write_copies, rows, output_dir, name, day) for name, rows in parts.items()]
     try:
-        clustered = partial(write_histories, dataset, output_dir)
+        clustered = partial(write_histories, dataset, report["last_date"], output_dir)
         *copies, histories = concurrently(dataset.sparkSession, [*writes, clustered])
     finally:
         in_order.unpersist()

@@ -48,8 +48,11 @@ LATEST = "latest"
 HISTORIES = "pool_histories.parquet"
 HISTORY_SCHEMA = """
     pool_address string, pool_name string, metric_date date, tx_count bigint, unique_users bigint,
-    tx_count_cumulative bigint, shelf bigint"""
+    tx_count_cumulative bigint, token0_symbol string, token1_symbol string, fee_percentage double,
+    pool_type string, shelf bigint"""
 HISTORY_SHELVES = 16
+# One more shelf repeats all pools' rows of the latest day.
+LATEST_SHELF = HISTORY_SHELVES
 
 
 def export_name(dataset: str, copy: date | str) -> str:
@@ -104,23 +107,33 @@ def _shelf(address: Column) -> Column:
     return F.pmod(F.xxhash64(address), HISTORY_SHELVES)
 
 
-def write_histories(dataset: DataFrame, folder: str) -> str:
+def write_histories(dataset: DataFrame, latest_day: str | None, folder: str) -> str:
     """Write a dataset in a folder for each shelf of pools, as files of disjoint pool ranges."""
     path, order = f"{folder}/{HISTORIES}", ("shelf", "pool_address")
-    shelved = dataset.withColumn("shelf", _shelf(F.col("pool_address")))
+    if_latest = F.when(F.col("metric_date") == F.lit(latest_day).cast("date"), LATEST_SHELF)
+    shelves = F.array(_shelf(F.col("pool_address")), if_latest)
+    shelved = dataset.withColumn("shelf", F.explode(shelves)).dropna(subset="shelf")
     clustered = shelved.to(StructType.fromDDL(HISTORY_SCHEMA)).repartitionByRange(*order)
     writer = clustered.sortWithinPartitions(*order, "metric_date").write.partitionBy("shelf")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return path
 
 
-def read_days_of_pool(spark: SparkSession, folder: str, address: str) -> DataFrame:
-    """One pool's rows of the newest export. Other shelves and other pools' row groups are skipped.
-
-    While the clustered copy is absent or being replaced, the whole CSV dataset stands in for it.
-    """
-    path, is_own = f"{folder}/{HISTORIES}", F.col("pool_address") == address
+def _read_shelf(spark: SparkSession, folder: str, shelf: Column) -> DataFrame:
+    """While the clustered copy is absent or being replaced, the whole CSV dataset stands in."""
+    path = f"{folder}/{HISTORIES}"
     if not Storage(spark).is_complete(path):
-        return read_latest_dataset(spark, folder).where(is_own)
+        return read_latest_dataset(spark, folder)
     histories = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    return histories.where((F.col("shelf") == _shelf(F.lit(address))) & is_own).drop("shelf")
+    return histories.where(F.col("shelf") == shelf).drop("shelf")
+
+
+def read_days_of_pool(spark: SparkSession, folder: str, address: str) -> DataFrame:
+    """One pool's rows of the newest export, skipping other shelves and other pools' row groups."""
+    days = _read_shelf(spark, folder, _shelf(F.lit(address)))
+    return days.where(F.col("pool_address") == address)
+
+
+def read_recent_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the newest export: all those of its latest day, and as few others as possible."""
+    return _read_shelf(spark, folder, F.lit(LATEST_SHELF))

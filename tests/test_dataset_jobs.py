@@ -10,7 +10,15 @@ from poolflow.errors import NotFoundError
 from poolflow.jobs import dashboard, datasets, views
 from poolflow.operators import features
 from poolflow.plans.features import pool_directory, pool_history
-from poolflow.sources.datasets import DATASET, HISTORIES, read_dataset, read_days_of_pool
+from poolflow.sources.datasets import (
+    DATASET,
+    HISTORIES,
+    read_dataset,
+    read_days_of_pool,
+    read_latest_dataset,
+    read_recent_days,
+)
+from poolflow.sources.storage import Storage
 from poolflow.sources.swap_files import DAILY_SWAPS, daily_file_name
 from poolflow.sources.tables import Tables
 from tests.comparison import assert_rows, assert_same, outputs_in, read_csv_output, rows_of
@@ -62,7 +70,21 @@ def test_a_pools_history_is_read_from_one_file(spark, export):
     assert scan.metrics().apply("numFiles").value() == 1 < len(files)
 
 
-def test_the_dashboard_reads_the_same_from_the_export(spark, odd_dir, export):
+def test_the_pool_list_is_read_from_the_latest_days_rows_alone(spark, odd_dir, export):
+    days = read_recent_days(spark, export[0])
+    assert {str(row.metric_date) for row in days.collect()} == {export[1]["last_date"]}
+    scan = days._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == pool_directory(spark, odd_dir).count()
+
+
+@pytest.mark.parametrize("unfinished", ["nothing", HISTORIES])
+def test_the_dashboard_reads_the_same_from_the_export(
+    spark, odd_dir, export, monkeypatch, unfinished
+):
+    def is_complete(storage, path, on_disk=Storage.is_complete) -> bool:
+        return on_disk(storage, path) and not path.endswith(unfinished)
+
+    monkeypatch.setattr(Storage, "is_complete", is_complete)
     assert_same(dashboard.list_pools(spark, export[0]), pool_directory(spark, odd_dir))
     history = rows_of(dashboard.pool_history(spark, export[0], PRICE_POOL))
     assert history == rows_of(pool_history(spark, odd_dir)) == sorted(history)
@@ -82,6 +104,7 @@ def test_a_whole_dataset_is_left_wherever_exports_stop(spark, tables_of, out, mo
         monkeypatch.setattr(datasets, "write_dataset", write_or_stop)
         with pytest.raises(PySparkException):
             datasets.export_features(tables.daily_metrics, tables.pools, out, day(0))
+        assert read_latest_dataset(spark, out).first().tx_count == 4
         assert dashboard.list_pools(spark, out).first().tx_count == 4
 
 
