@@ -35,6 +35,8 @@ PRIOR_NGRAMS = 20
 LEARNING_RATE = 1.0
 PASSES, LEAST_STEPS = 2, 2000
 EXHAUSTIVE_LANGUAGES, RANDOM_CODE_TRIALS = 6, 50
+# Losses tie if they agree to so many decimals, since their last bits depend on the processor.
+LOSS_DECIMALS = 12
 
 EXAMPLE = "struct<features: array<int>, shares: array<float>>"
 RESULT = "struct<lang_pred: string, score: double, ambiguous: boolean, rejected: boolean>"
@@ -129,7 +131,7 @@ class LanguageModel:
         )
         # So scaled, the log odds of two nearest codewords are the mean margin where they differ.
         scale = self.code.shape[1] / _least_distance(self.code)
-        odds = np.exp(scale * (losses.min(axis=1, keepdims=True) - losses))
+        odds = np.exp(scale * (losses.min(axis=1, keepdims=True) - losses).round(LOSS_DECIMALS))
         return odds / odds.sum(axis=1, keepdims=True)
 
     def predict(self, texts: pa.Array, least_lead: float) -> pa.Array:

@@ -100,3 +100,11 @@ def test_a_tie_goes_to_the_first_language_and_is_ambiguous():
     blank = LanguageModel(["aa", "bb"], codewords(2), np.ones((2, 1)), np.zeros((2**18, 1)))
     (found,) = blank.predict(pa.array(["any words"]), least_lead=0.1).to_pylist()
     assert found == {"lang_pred": "aa", "score": 0.5, "ambiguous": True, "rejected": True}
+
+
+def test_equally_distant_codewords_tie_in_any_order_of_their_bits():
+    code, random = codewords(4), np.random.default_rng(0)
+    margins = code[:1] * [-9, 1, 1, 1, 1, 1, 1]
+    for order in (random.permutation(7) for _ in range(50)):
+        even = LanguageModel([], code[:, order], np.full((4, 7), 1 / 7), np.empty(0))
+        assert len(set(even.decode(margins[:, order])[0, 1:])) == 1
