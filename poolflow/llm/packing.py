@@ -6,10 +6,13 @@ pieces that fit, the one whose demands best line up with the room that is left.
 
 Examples are scattered into pools of bounded size, each of which one task tokenizes and packs.
 A pool holds thousands of pieces, so packing all of them at once could save very little more.
+Texts stream into the task and pieces out of it, so it holds no more than one pool's token ids.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
+from itertools import islice
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +28,7 @@ from poolflow.llm.tokenizing import TOKEN, Encoder, encoder_for
 from poolflow.llm.workers import prepare_workers, release_memory, slices
 
 POOL_BYTES = 8 * 2**20
+RETURNED_BYTES = 2**20
 SEQUENCES_PER_POOL = 2**32
 NUMBERS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset")
 PIECES = pa.schema({**dict.fromkeys(NUMBERS, pa.int64()), "token_ids": pa.binary()})
@@ -107,34 +111,46 @@ def fill_sequences(
         yield sequence
 
 
-def _tokenized(pool: pa.Table, encoder: Encoder, end_id: int) -> Iterator[tuple[np.ndarray, int]]:
-    """Each example's ids, and how many of them bear loss."""
+class _Example(NamedTuple):
+    draw: int
+    doc_id: int | None
+    ids: np.ndarray
+    loss_tokens: int
+
+
+def _tokenized(pool: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Example]:
+    """The examples of a pool. Only their ids are kept, so its texts are never held together."""
     end = np.array([end_id], TOKEN)
-    for rows in slices(pool["text"]):
-        parts = (encoder.encode(pool[name][rows].combine_chunks()) for name in ("prompt", "text"))
-        for prompt, answer in zip(*parts, strict=True):
-            yield np.concatenate([prompt, answer, end]), len(answer) + 1
-    release_memory()
+    for batch in pool:
+        for rows in slices(batch["text"]):
+            keys = (batch[name][rows].to_pylist() for name in ("draw", "doc_id"))
+            parts = (encoder.encode(batch[name][rows]) for name in ("prompt", "text"))
+            for draw, doc_id, prompt, answer in zip(*keys, *parts, strict=True):
+                yield _Example(draw, doc_id, np.concatenate([prompt, answer, end]), len(answer) + 1)
+        release_memory()
 
 
-def _pack_pool(
-    pool: pa.Table, definition: str, end_id: int, limits: Limits, max_padding: int | None
-) -> pa.Table:
+def _placed(
+    examples: Iterable[_Example], first_id: int, limits: Limits, max_padding: int | None
+) -> Iterator[tuple]:
+    """The rows of `PIECES` for one pool, whose sequences are numbered from `first_id`."""
     # Rows arrive in any order. Sorted first, they are packed the same when a task is run again.
-    pool = pool.sort_by("draw")
-    ids, losses = zip(*_tokenized(pool, encoder_for(definition), end_id), strict=True)
-    examples = [Piece(n, 0, len(ids[n]), loss) for n, loss in enumerate(losses)]
-
-    doc_ids, rows = pool["doc_id"].to_pylist(), []
-    first_id = pool["bucket"][0].as_py() * SEQUENCES_PER_POOL
-    for sequence_id, pieces in enumerate(fill_sequences(examples, limits, max_padding), first_id):
+    examples = sorted(examples, key=attrgetter("draw"))
+    wholes = [Piece(n, 0, len(own.ids), own.loss_tokens) for n, own in enumerate(examples)]
+    for sequence_id, pieces in enumerate(fill_sequences(wholes, limits, max_padding), first_id):
         offset = 0
         for example, start, length, loss in pieces:
-            own = ids[example]
-            place = (doc_ids[example], start, length, loss, len(own), sequence_id, offset)
-            rows.append((*place, own[start : start + length].view(np.uint8).data))
+            _, doc_id, ids, _ = examples[example]
+            content = ids[start : start + length].tobytes()
+            yield doc_id, start, length, loss, len(ids), sequence_id, offset, content
             offset += length
-    return pa.table(list(map(list, zip(*rows, strict=True))), schema=PIECES)
+
+
+def _in_batches(rows: Iterator[tuple], limits: Limits) -> Iterator[pa.RecordBatch]:
+    """Rows of `PIECES` in small batches, since the JVM holds each batch outside its heap."""
+    count = max(RETURNED_BYTES // (limits.tokens * TOKEN.itemsize), 1)
+    while batch := list(islice(rows, count)):
+        yield pa.record_batch(list(map(list, zip(*batch, strict=True))), schema=PIECES)
 
 
 def pack_examples(
@@ -166,10 +182,11 @@ def pack_examples(
     texts = examples.select("doc_id", lossless.alias("prompt"), text_or_empty().alias("text"))
     pools = scatter(texts, F.concat_ws("\0", "prompt", "text"), pool_bytes, seed)
 
-    def pack(pool: pa.Table) -> pa.Table:
-        pieces = _pack_pool(pool, definition.value, end_id, limits, max_padding)
+    def pack(key: tuple[pa.Scalar], pool: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenized = _tokenized(pool, encoder_for(definition.value), end_id)
+        first_id = key[0].as_py() * SEQUENCES_PER_POOL
+        yield from _in_batches(_placed(tokenized, first_id, limits, max_padding), limits)
         release_memory()
-        return pieces
 
     by_pool = pools.by_bucket(pools.rows.select("bucket", "draw", "row.*"))
     return by_pool.applyInArrow(pack, from_arrow_schema(PIECES))
