@@ -1,9 +1,9 @@
 """The hourly upkeep of the rolling route logs and their token graphs.
 
 The five time frames share one stored log, as long as the longest and partitioned by day. An hour
-rewrites only the days in which it replaces or evicts lines, and recounts only those into a table of
-pairs per day. A frame's graph then comes from the counts of its whole days, and from the lines of
-the one day in which it starts. The rest of the log is read only to publish it.
+rewrites only the folders in which it replaces or evicts lines, and recounts only their days into a
+table of pairs per day. A frame's graph then comes from the counts of its whole days, and from the
+lines of the one day in which it starts. The rest of the log is read only to publish it.
 """
 
 from collections.abc import Callable
@@ -63,9 +63,13 @@ class RouteState:
         self.graphs = StoredTable(spark, f"{folder}/frame_graphs", GRAPH_SCHEMA)
         self.progress = StoredTable(spark, f"{folder}/progress", PROGRESS_SCHEMA)
 
+    def days(self, is_wanted: Callable[[int], bool]) -> list[str]:
+        """Some of the log's partitions."""
+        return [day for day in self.log.folders() if is_wanted(int(day))]
+
     def lines_of(self, is_wanted: Callable[[int], bool]) -> DataFrame:
         """The stored lines of some days."""
-        return self.log.read([day for day in self.log.folders() if is_wanted(int(day))])
+        return self.log.read(self.days(is_wanted))
 
     def recount_changed_days(self) -> int:
         """Count the pairs of the days that have changed in the log, and return how many those are.
@@ -74,11 +78,10 @@ class RouteState:
         """
         changed = self.log.changed_partitions(self.pairs.notes.get("log_version", 0))
         if days := list(map(int, changed)):
-            weeks = {str(int(day / 7)) for day in days}
-            others = self.pairs.read(weeks).where(~F.col("day").isin(days))
+            weeks, is_stale = {str(int(day / 7)) for day in days}, F.col("day").isin(days)
             lines = self.log.read(changed).withColumn("day", F.expr(DAY))
-            recounted = token_graph.marked_pair_counts(lines, "day").unionByName(others)
-            self.pairs.replace(recounted, weeks, log_version=self.log.version)
+            recounted = token_graph.marked_pair_counts(lines, "day")
+            self.pairs.replace_where(is_stale, recounted, weeks, log_version=self.log.version)
         return len(days)
 
     def vacuum(self) -> None:
@@ -179,14 +182,19 @@ def refresh_token_graphs(
     start, columns = current_block - LONGEST_FRAME, newest_day.columns
 
     fresh = materialize(parsed.where(route_log.is_fresh()).select(columns))
+    refetched = route_log.refetched_transactions(fresh)
+
+    def staying(stored: DataFrame) -> DataFrame:
+        return refetched.join(stored.where(block >= start), "tx_hash", "left_anti")
+
     if state.log.version:
-        expired = state.lines_of(lambda day: day <= _day_of(start)).where(block < start)
-        days = state.log.partitions_of(expired.union(state.log.find("transaction", fresh).rows))
-        kept = state.log.read(days)
+        oldest = state.days(lambda day: day <= _day_of(start))
+        expired = state.log.locate(lambda stored: stored.where(block < start), oldest)
+        replaced = state.log.find("transaction", fresh).folders
+        state.log.rewrite({*expired, *replaced}, staying, fresh.where(block >= start))
     else:
-        days, kept = [], parsed.where(F.col("folder") == "rolling").select(columns)
-    others = route_log.refetched_transactions(fresh).join(kept, "tx_hash", "left_anti")
-    state.log.replace(others.unionByName(fresh).where(block >= start), days)
+        rolling = parsed.where(F.col("folder") == "rolling").select(columns)
+        state.log.append(staying(rolling).unionByName(fresh.where(block >= start)))
 
     graphs, report = _rebuild_and_publish(state, current_block, fresh, publish_dir, run_date)
     rows = graphs.select("frame", *TOKEN_GRAPH.columns, "min_txns")
@@ -216,10 +224,8 @@ def update_routes(
     logs = tables.raw_logs.where(extracted.holds())
     swaps = routing.routed_swaps(logs, tables.pool_contracts, tables.config, within_block=True)
     stays = BlockRange(start, extracted.first - 1).holds()
-    ends = state.lines_of(lambda day: not _day_of(start) < day < _day_of(extracted.first))
-    days = state.log.partitions_of(ends.where(~stays))
-    fresh = route_log.as_lines(swaps).select(ends.columns)
-    state.log.replace(state.log.read(days).where(stays).union(fresh), days)
+    ends = state.days(lambda day: not _day_of(start) < day < _day_of(extracted.first))
+    state.log.replace_where(~stays, route_log.as_lines(swaps), ends)
     state.progress.replace(local_table(tables.spark, [(current_block,)], PROGRESS_SCHEMA))
 
     pinned = empty_table(tables.spark, LOG_SCHEMA)

@@ -22,7 +22,7 @@ from poolflow.functions.numbers import or_zero
 from poolflow.operators.joins import Dimension
 from poolflow.sources.storage import OwnFolder
 from poolflow.sources.stored_table import StoredTable
-from poolflow.sources.table_versions import INDEX, PARTITION, index_of
+from poolflow.sources.table_versions import INDEX, PARTITION, folder_of, index_of
 from poolflow.sources.tables import local_table
 
 # A key's hash is in `low`. Under the lookup `FILES`, it is the number of rows in the file.
@@ -53,6 +53,11 @@ class Found(NamedTuple):
     unindexed: list[str]
     index: DataFrame
 
+    @property
+    def folders(self) -> set[str]:
+        """The folders that may hold any of the rows."""
+        return {*map(folder_of, self.files), *self.unindexed}
+
     def report(self) -> dict[str, int]:
         """How much of the table the lookup reads, by the index alone."""
         opened = [(file, True) for file in self.files]

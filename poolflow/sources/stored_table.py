@@ -2,32 +2,42 @@
 
 Overwriting a Parquet folder loses its rows if the job stops halfway. So every change is written
 to a new folder, and then one small version file names the folders that make up the table. A stop
-at any point leaves the old or the new version, and a change rewrites only the partitions that it
-touches. Two versions can thus differ only in the folders that they don't share, which is all that
+at any point leaves the old or the new version, and a change rewrites only the folders that lose
+rows. Two versions can thus differ only in the folders that they don't share, which is all that
 `changes` reads. A table takes one writer at a time.
 
 Replaced folders stay until `vacuum`, which removes only those that the same run wrote. What earlier
 runs have left is listed by `superseded_folders`, for whoever looks after the storage.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 from operator import and_
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from poolflow.errors import NotFoundError
+from poolflow.operators.joins import unused_name
 from poolflow.operators.merging import row_changes
+from poolflow.session import concurrently
 from poolflow.sources.scratch import observed, staged
 from poolflow.sources.storage import OwnFolder, Storage
-from poolflow.sources.table_versions import DATA_FOLDER, INDEX, PARTITION, Version, VersionLog
+from poolflow.sources.table_versions import INDEX, PARTITION, Version, VersionLog, folder_of
 from poolflow.sources.tables import empty_table, local_table
 
+# Picks some of a table's rows, leaving their columns as they are.
+Choice = Callable[[DataFrame], DataFrame]
+
+FOLDER_REPORT_SCHEMA = """
+    folder string, partition_name string, state string, bytes bigint, row_count bigint"""
+
 
 class _Write(NamedTuple):
     """The partitions' folders that are left of one write, and how often their rows were merged."""
@@ -112,7 +122,7 @@ class StoredTable:
         current = self._versions.at()
         base = self._versions.at(0) if partitions is None else current
         folders = {name: own for name, own in base.folders.items() if name not in partitions}
-        self._commit(rows, Version(current.number + 1, folders, base.notes | notes))
+        self._commit([rows], Version(current.number + 1, folders, base.notes | notes))
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add rows without rewriting any."""
@@ -135,7 +145,7 @@ class StoredTable:
         if not touched:
             return rows
         nearby = self.read(touched).where(F.col(keys[0]).between(low, high))
-        return _without_keys(rows, nearby, keys)
+        return _by_keys(rows, nearby, keys, "left_anti")
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows that are `missing`. Their keys must be unique."""
@@ -146,26 +156,65 @@ class StoredTable:
             if not incoming.isEmpty():
                 self.append(self.missing(incoming, keys))
 
+    def locate(self, choice: Choice, partitions: Collection[str] | None = None) -> Counter[str]:
+        """The folders with any of the chosen rows, of all partitions or some, and how many."""
+        return self._count_by_folder(self._versions.at().folders_of(partitions), choice)
+
+    def rewrite(
+        self, folders: Collection[str], keep: Choice, added: DataFrame | None = None, **notes
+    ) -> None:
+        """Keep only the chosen rows of some folders, and add others, in one commit.
+
+        Kept and added rows get separate folders. Rows that are replaced run after run therefore
+        don't drag the settled ones along, and leave only their own size in superseded storage.
+        """
+        current = self._versions.at()
+        parts = [keep(self._read(folders))] if folders else []
+        parts += [] if added is None else [added]
+        others = current.without(folders)
+        self._commit(parts, Version(current.number + 1, others, current.notes | notes))
+
+    def replace_where(
+        self, condition: Column, rows: DataFrame, partitions: Collection[str], **notes
+    ) -> None:
+        """Add the rows in place of those of some partitions that meet a condition."""
+        holders = self.locate(lambda stored: stored.where(condition), partitions)
+        stays = ~condition.eqNullSafe(True)
+        self.rewrite(holders, lambda stored: stored.where(stays), rows, **notes)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes) -> None:
-        """Add the rows in place of those with the same key, which determines the partition."""
+        """Add the rows in place of those with the same key, which determines the partition.
+
+        Stored files are skipped by the range of the keys that are dates or integers, and rows with
+        new keys rewrite nothing.
+        """
         if not self.folders():
             self.append(rows, **notes)
             return
-        rows, seen = observed(rows, touched=F.collect_set(self._partition))
+        types = {key: StructType.fromDDL(self._schema)[key].dataType for key in keys}
+        ranged = [key for key in keys if isinstance(types[key], DateType | IntegralType)]
+        ends = [F.array(F.min(key), F.max(key)).cast("array<string>") for key in ranged]
+        rows, seen = observed(
+            rows.select(self._typed()), touched=F.collect_set(self._partition), ends=F.array(*ends)
+        )
         with staged(rows) as incoming:
-            if touched := list(seen.get["touched"]):
-                others = _without_keys(self.read(touched), incoming, keys)
-                self.replace(others.unionByName(incoming.select(others.columns)), touched, **notes)
-            else:
+            if not (touched := list(seen.get["touched"])):
                 self.note(**notes)
+                return
+            is_near = F.lit(True)
+            for key, own in zip(ranged, seen.get["ends"], strict=True):
+                low, high = (F.lit(end).cast(types[key]) for end in own)
+                is_near &= F.col(key).between(low, high) | F.col(key).isNull()
+            matched = partial(_by_keys, others=incoming, keys=keys)
+            holders = self.locate(lambda old: matched(old.where(is_near), how="left_semi"), touched)
+            self.rewrite(holders, partial(matched, how="left_anti"), incoming, **notes)
 
     def delete_below(self, column: str, limit: object) -> int:
         """Delete the rows whose value is less than `limit`, and return how many there were."""
         expired = F.col(column) < F.lit(limit)
-        counts = dict(self.read().where(expired).groupBy(self._partition).count().collect())
-        if counts:
-            self.replace(self.read(counts).where(~expired | F.col(column).isNull()), counts)
-        return sum(counts.values())
+        if counts := self.locate(lambda stored: stored.where(expired)):
+            self.rewrite(counts, lambda stored: stored.where(~expired | F.col(column).isNull()))
+        return counts.total()
 
     def compact(self) -> None:
         """Rewrite each partition that appends have spread over several folders into one."""
@@ -189,12 +238,9 @@ class StoredTable:
                 merged.update(peers if len(peers) >= fan_in else ())
             if not merged:
                 return
-            others = {
-                name: [folder for folder in folders if folder not in merged]
-                for name, folders in current.folders.items()
-            }
             rows = self._read(merged) if self._sort_by else self._read(merged).hint("rebalance")
-            self._commit(rows, Version(current.number + 1, others, current.notes), tier + 1)
+            version = Version(current.number + 1, current.without(merged), current.notes)
+            self._commit([rows], version, tier + 1)
 
     def vacuum(self, grace_versions: int = 0) -> None:
         """Free the folders that this object has written and that the table no longer uses.
@@ -227,18 +273,12 @@ class StoredTable:
     def folder_report(self, grace: timedelta = timedelta(0), awaited: int = 0) -> DataFrame:
         """Each `folder` on disk with its `partition_name`, `state`, `bytes` and `row_count`."""
         states = self._versions.folder_states(grace, awaited)
+        counts, size_of = self._count_by_folder(states, lambda rows: rows), self._storage.size_of
         listed = [
-            (own, own.partition("=")[2], state, self._storage.size_of(f"{self.root}/{own}"))
+            (own, own.partition("=")[2], state, size_of(f"{self.root}/{own}"), counts[own])
             for own, state in states.items()
         ]
-        schema = "folder string, partition_name string, state string, bytes bigint"
-        folders = local_table(self.spark, listed, schema)
-        if not states:
-            return folders.withColumn("row_count", F.lit(0).cast("bigint"))
-        folder = F.regexp_extract("file_path", f".*({DATA_FOLDER.pattern})", 1)
-        files = self._read(states).groupBy("_metadata.file_path").count()
-        counts = files.groupBy(folder.alias("folder")).agg(F.sum("count").alias("row_count"))
-        return folders.join(counts, "folder", "left").fillna(0)
+        return local_table(self.spark, listed, FOLDER_REPORT_SCHEMA)
 
     def usage(self) -> tuple[int, int]:
         """The rows and the bytes in all the table's data files, superseded ones included."""
@@ -246,16 +286,31 @@ class StoredTable:
         sizes = (self._storage.size_of(f"{self.root}/{folder}") for folder in folders)
         return self._read(folders).count(), sum(sizes)
 
-    def _commit(self, rows: DataFrame, version: Version, tier: int = 0) -> None:
-        """Write the rows to new folders, and commit a version with those added to its own."""
-        typed = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self._schema)]
-        target = self._storage.new_folder(f"{self.root}/data")
-        write = self._written[target] = _Write(set(), tier)
-        self._write(rows.select(*typed, self._partition), target)
-        for name, _ in self._storage.entries(target.path):
-            write.entries.add(name)
-            partition = name.removeprefix(f"{PARTITION}=")
-            version.folders.setdefault(partition, []).append(f"data/{target.name}/{name}")
+    def _count_by_folder(self, folders: Collection[str], choice: Choice) -> Counter[str]:
+        counts, rows = Counter(), self._read(folders)
+        if folders:
+            name = unused_name(rows)
+            chosen = choice(rows.withColumn(name, F.col("_metadata.file_path")))
+            # One row for each file, no more than Spark lists for any scan of the table.
+            for uri, row_count in chosen.groupBy(name).count().collect():
+                counts[folder_of(unquote(uri))] += row_count
+        return counts
+
+    def _typed(self) -> list[Column]:
+        return [F.col(own.name).cast(own.dataType) for own in StructType.fromDDL(self._schema)]
+
+    def _commit(self, parts: Sequence[DataFrame], version: Version, tier: int = 0) -> None:
+        """Write each part to new folders, and commit a version with those added to its own."""
+        targets = [self._storage.new_folder(f"{self.root}/data") for _ in parts]
+        self._written |= {target: _Write(set(), tier) for target in targets}
+        typed = (rows.select(*self._typed(), self._partition) for rows in parts)
+        writes = [partial(self._write, *own) for own in zip(typed, targets, strict=True)]
+        concurrently(self.spark, writes)
+        for target in targets:
+            for name, _ in self._storage.entries(target.path):
+                self._written[target].entries.add(name)
+                partition = name.removeprefix(f"{PARTITION}=")
+                version.folders.setdefault(partition, []).append(f"data/{target.name}/{name}")
         self._versions.commit(version)
 
     def _write(self, rows: DataFrame, target: OwnFolder) -> None:
@@ -281,6 +336,6 @@ def tables_in(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
     }
 
 
-def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     same_key = reduce(and_, (rows[key].eqNullSafe(others[key]) for key in keys))
-    return rows.join(others, same_key, "left_anti")
+    return rows.join(others, same_key, how)

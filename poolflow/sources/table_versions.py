@@ -33,6 +33,19 @@ class Version(NamedTuple):
         chosen = self.folders if partitions is None else partitions
         return {folder for partition in chosen for folder in self.folders.get(partition, ())}
 
+    def without(self, folders: Collection[str]) -> dict[str, list[str]]:
+        """The other folders by partition. A partition that has none left is gone."""
+        left = {
+            partition: [folder for folder in own if folder not in folders]
+            for partition, own in self.folders.items()
+        }
+        return {partition: own for partition, own in left.items() if own}
+
+
+def folder_of(path: str) -> str:
+    """The data folder that a file lies in, relative to its table's root."""
+    return DATA_FOLDER.findall(path)[-1]
+
 
 def index_of(folder: str) -> str:
     """Where the index of a data folder lies, if it has one."""

@@ -95,7 +95,7 @@ def test_removing_the_swept_folders_leaves_only_live_rows_across_runs(spark, tab
     stop_once_at("versions")
     with pytest.raises(InterruptedError):
         new_run().append(local_table(spark, [(30, "c", "lost")], SCHEMA))
-    assert new_run().usage()[0] == 5
+    assert new_run().usage()[0] == 4
 
     for folder in new_run().superseded_folders():
         shutil.rmtree(folder)
