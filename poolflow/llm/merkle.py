@@ -222,6 +222,13 @@ def build_manifest(
     )
 
 
+def proved_entries(manifest: DataFrame, root: str | None) -> DataFrame:
+    """The rows of a stored manifest whose proof leads from their leaf to the root."""
+    leads_there = fold_proof(F.col("leaf"), F.col("proof")) == root
+    has_one_place = F.forall("proof", lambda step: F.regexp_count(step, F.lit(r"\*")) == 1)
+    return manifest.where(has_one_place & leads_there)
+
+
 def verify_rows(
     docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = DOCUMENT_FIELDS
 ) -> DataFrame:
@@ -230,9 +237,7 @@ def verify_rows(
     The rows may be any part of a later copy. Only the root has to be trusted, since a leaf of the
     stored manifest counts only if its proof leads there. No Python runs on the executors.
     """
-    leads_there = fold_proof(F.col("leaf"), F.col("proof")) == root
-    has_one_place = F.forall("proof", lambda step: F.regexp_count(step, F.lit(r"\*")) == 1)
-    proved = manifest.where(has_one_place & leads_there).select("leaf", F.lit(True).alias("proved"))
+    proved = proved_entries(manifest, root).select("leaf", F.lit(True).alias("proved"))
     own = docs.select("doc_id", leaf_hash(fields).alias("leaf"))
     found = splittable_join(own, proved.distinct(), ["leaf"], "left")
     return found.select("doc_id", F.col("proved").isNotNull().alias("verified"))
