@@ -553,12 +553,13 @@ def refresh_graphs(
     publish_dir: str | None = None,
     no_publish: bool = False,
     run_date: date | None = None,
+    in_segments: bool = False,
 ) -> JobResult:
     """Merge the fresh hour into the five stored logs, rebuild their graphs and publish them."""
     _check_publishing(publish_dir, no_publish)
     lines = _route_lines(spark, fresh_log, rolling_log)
     state = rolling_graphs.RouteState(spark, state_dir)
-    return rolling_graphs.refresh_token_graphs(lines, state, publish_dir, run_date)
+    return rolling_graphs.refresh_token_graphs(lines, state, publish_dir, run_date, in_segments)
 
 
 @command
@@ -570,12 +571,15 @@ def update_routes(
     publish_dir: str | None = None,
     no_publish: bool = False,
     run_date: date | None = None,
+    in_segments: bool = False,
 ) -> JobResult:
     """Slide the route logs on to a block, or to several in turn, and publish their graphs."""
     _check_publishing(publish_dir, no_publish)
     tables, state = Tables(spark, data_dir), rolling_graphs.RouteState(spark, state_dir)
     for block in current_block:
-        result = rolling_graphs.update_routes(tables, state, block, publish_dir, run_date)
+        result = rolling_graphs.update_routes(
+            tables, state, block, publish_dir, run_date, in_segments
+        )
     return result
 
 

@@ -3,12 +3,13 @@
 The five time frames share one stored log, as long as the longest and partitioned by day. An hour
 rewrites only the folders in which it replaces or evicts lines, and recounts only their days into a
 table of pairs per day. A frame's graph then comes from the counts of its whole days, and from the
-lines of the one day in which it starts. The rest of the log is read only to publish it.
+lines of the one day in which it starts. The rest of the log is read only to publish whole logs;
+published `in_segments`, it is not read at all.
 """
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from poolflow.operators import route_log, routing, token_graph
 from poolflow.operators.route_log import FRAMES
 from poolflow.session import concurrently
 from poolflow.sources.indexed_table import IndexedTable, Indexes
+from poolflow.sources.log_segments import FrameLog, LogSegments
 from poolflow.sources.publishing import publish, whole_copy
 from poolflow.sources.route_files import TOKEN_GRAPH, read_route_lines, write_route_log
 from poolflow.sources.scratch import materialize, staged
@@ -62,6 +64,8 @@ class RouteState:
         self.pairs = StoredTable(spark, f"{folder}/daily_pairs", PAIRS_SCHEMA, "day div 7")
         self.graphs = StoredTable(spark, f"{folder}/frame_graphs", GRAPH_SCHEMA)
         self.progress = StoredTable(spark, f"{folder}/progress", PROGRESS_SCHEMA)
+        # One object for each publish folder, since only it can free the segments that it wrote.
+        self.segments_in = cache(partial(LogSegments, spark))
 
     def days(self, is_wanted: Callable[[int], bool]) -> list[str]:
         """Some of the log's partitions."""
@@ -86,7 +90,7 @@ class RouteState:
 
     def vacuum(self) -> None:
         """Free what this run's own changes have superseded."""
-        for table in vars(self).values():
+        for table in (self.log, self.pairs, self.graphs, self.progress):
             table.vacuum()
 
 
@@ -98,7 +102,10 @@ def _rolling_names(frame: str) -> tuple[str, str]:
 
 def published_log(spark: SparkSession, publish_dir: str, frame: str) -> DataFrame:
     """The valid lines of a frame's published log, whole even while it is being replaced."""
-    path = whole_copy(Storage(spark), publish_dir, _rolling_names(frame)[0])
+    (name, _), segments = _rolling_names(frame), LogSegments(spark, publish_dir)
+    if segments.exist():
+        return route_log.valid_lines(segments.lines(frame))
+    path = whole_copy(Storage(spark), publish_dir, name)
     return route_log.valid_lines(read_route_lines(spark, path)).drop("line_id", "folder")
 
 
@@ -125,15 +132,33 @@ def _frame_pairs(state: RouteState, starts: dict[str, int], pinned: DataFrame) -
     return token_graph.frame_pair_counts(counts)
 
 
+def _frame_log(state: RouteState, start: int, pinned: DataFrame) -> FrameLog:
+    block, first_day = F.col("block_number"), _day_of(start)
+    edge = state.log.read([str(first_day)]).where(block >= start).union(pinned.where(block < start))
+    return FrameLog(edge, state.days(lambda day: day > first_day))
+
+
+def _check_form(state: RouteState, publish_dir: str | None, in_segments: bool) -> None:
+    """Refuse to leave logs of the other form in a folder, where readers would take them as new."""
+    if publish_dir is None:
+        return
+    storage, logs = Storage(state.log.spark), (_rolling_names(frame)[0] for frame in FRAMES)
+    if in_segments and any(storage.exists(f"{publish_dir}/{name}") for name in logs):
+        raise InvalidInputError(f"{publish_dir} has whole logs; publish segments in another folder")
+    if not in_segments and state.segments_in(publish_dir).exist():
+        raise InvalidInputError(f"{publish_dir} has segments; publish whole logs in another folder")
+
+
 def _rebuild_and_publish(
     state: RouteState,
     current_block: int,
     pinned: DataFrame,
     publish_dir: str | None,
     run_date: date | None,
+    in_segments: bool,
 ) -> tuple[DataFrame, dict]:
     """Store and publish all frames' graphs. The `pinned` lines are in every frame, however old."""
-    spark, block = pinned.sparkSession, F.col("block_number")
+    spark = pinned.sparkSession
     starts = {frame: current_block - span for frame, span in FRAMES.items()}
     report = {"current_block": current_block, "recounted_days": state.recount_changed_days()}
     with staged(_frame_pairs(state, starts, pinned)) as pairs:
@@ -145,28 +170,37 @@ def _rebuild_and_publish(
         graphs = materialize(token_graph.edges(pairs, ["frame"]).withColumn("log_lines", log_lines))
     long_form = {frame for frame, _, names_protocol in totals if names_protocol}
 
-    def publications(frame: str, log_name: str, graph_name: str) -> list[Callable[[], str]]:
-        stored = state.lines_of(lambda day: day >= _day_of(starts[frame]))
-        log = stored.where(block >= starts[frame]).union(pinned.where(block < starts[frame]))
-        outputs = {
-            log_name: partial(write_route_log, log, names_protocol=frame in long_form),
-            graph_name: partial(TOKEN_GRAPH.write, graphs.where(F.col("frame") == frame)),
-        }
-        return [partial(publish, Storage(spark), w, publish_dir, n) for n, w in outputs.items()]
+    def log_of(frame: str, name: str) -> Callable[[], str]:
+        lines = state.log.read(logs[frame].days).union(logs[frame].edge)
+        write = partial(write_route_log, lines, names_protocol=frame in long_form)
+        return partial(publish, Storage(spark), write, publish_dir, name)
+
+    def graph_of(frame: str, name: str) -> Callable[[], str]:
+        write = partial(TOKEN_GRAPH.write, graphs.where(F.col("frame") == frame))
+        return partial(publish, Storage(spark), write, publish_dir, name)
 
     writes = [partial(state.graphs.replace, graphs)]
     if publish_dir is not None:
+        logs = {frame: _frame_log(state, start, pinned) for frame, start in starts.items()}
+        if in_segments:
+            writes.append(partial(state.segments_in(publish_dir).publish, state.log, DAY, logs))
+        else:
+            writes += [log_of(frame, _rolling_names(frame)[0]) for frame in FRAMES]
+        writes += [graph_of(frame, _rolling_names(frame)[1]) for frame in FRAMES]
         day = run_date or utc_now().date()
-        snapshot = SNAPSHOT_FRAME, f"logs/{day}-{LOG_FILE}", f"graphs/{day}-{GRAPH_FILE}"
-        for names in [*((frame, *_rolling_names(frame)) for frame in FRAMES), snapshot]:
-            writes += publications(*names)
+        writes.append(log_of(SNAPSHOT_FRAME, f"logs/{day}-{LOG_FILE}"))
+        writes.append(graph_of(SNAPSHOT_FRAME, f"graphs/{day}-{GRAPH_FILE}"))
     _, *published = concurrently(spark, writes)
     state.vacuum()
     return graphs, report | {"lines": sizes, "published": published}
 
 
 def refresh_token_graphs(
-    lines: DataFrame, state: RouteState, publish_dir: str | None, run_date: date | None = None
+    lines: DataFrame,
+    state: RouteState,
+    publish_dir: str | None,
+    run_date: date | None = None,
+    in_segments: bool = False,
 ) -> JobResult:
     """Merge the 'fresh' lines of an hour into the rolling logs, rebuild the graphs, publish both.
 
@@ -174,7 +208,9 @@ def refresh_token_graphs(
     skipped runs leave nothing stale behind; only a fresh line is in every frame however old it is.
     Fresh lines replace their own transactions, which the log's index finds under any block. That is
     why a repeated refresh changes nothing. Without a `publish_dir`, only the state changes.
+    The rolling logs are published whole, or `in_segments` as `LogSegments` describes.
     """
+    _check_form(state, publish_dir, in_segments)
     block, parsed = F.col("block_number"), route_log.valid_lines(lines)
     newest_day = state.log.read(sorted(state.log.folders(), key=int)[-1:])
     blocks = parsed.select(block).union(newest_day.select(block))
@@ -196,7 +232,9 @@ def refresh_token_graphs(
         rolling = parsed.where(F.col("folder") == "rolling").select(columns)
         state.log.append(staying(rolling).unionByName(fresh.where(block >= start)))
 
-    graphs, report = _rebuild_and_publish(state, current_block, fresh, publish_dir, run_date)
+    graphs, report = _rebuild_and_publish(
+        state, current_block, fresh, publish_dir, run_date, in_segments
+    )
     rows = graphs.select("frame", *TOKEN_GRAPH.columns, "min_txns")
     return finished("token graph refresh", rows, **report)
 
@@ -207,6 +245,7 @@ def update_routes(
     current_block: int,
     publish_dir: str | None,
     run_date: date | None = None,
+    in_segments: bool = False,
 ) -> JobResult:
     """Extract the routed swaps up to a block from the raw logs, slide the logs on, and publish.
 
@@ -214,6 +253,7 @@ def update_routes(
     skipped runs have left out before it. The stored lines from there on are replaced, so an hour
     can be repeated. An hour without swaps slides and publishes like any other.
     """
+    _check_form(state, publish_dir, in_segments)
     last_block = state.progress.read().agg(F.max("last_block")).collect()[0][0]
     if last_block is not None and last_block > current_block:
         return stopped("route update", f"the logs are at block {last_block}", state.graphs.read())
@@ -229,7 +269,9 @@ def update_routes(
     state.progress.replace(local_table(tables.spark, [(current_block,)], PROGRESS_SCHEMA))
 
     pinned = empty_table(tables.spark, LOG_SCHEMA)
-    graphs, report = _rebuild_and_publish(state, current_block, pinned, publish_dir, run_date)
+    graphs, report = _rebuild_and_publish(
+        state, current_block, pinned, publish_dir, run_date, in_segments
+    )
     rows = graphs.select(
         F.lit(current_block).cast("bigint").alias("current_block"),
         *("frame", *token_graph.EDGE, "swap_count", "log_lines", "min_txns"),

@@ -3,10 +3,16 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poolflow.chain import BLOCKS_PER_HOUR
 from poolflow.jobs import routes
-from poolflow.jobs.rolling_graphs import RouteState, refresh_token_graphs, update_routes
+from poolflow.jobs.rolling_graphs import (
+    RouteState,
+    published_log,
+    refresh_token_graphs,
+    update_routes,
+)
 from poolflow.operators import route_log, routing, sketches, token_network
 from poolflow.operators.blocks import chain_head
 from poolflow.sources.scratch import new_run_folder
@@ -70,6 +76,24 @@ def token_graph_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_token_graphs(lines, state, f"{folder}/published").rows
 
 
+def segmented_route_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frame's lines per contract, read back from segments that the fresh hour has updated."""
+    lines, folder = _lines_and_output(spark, data_dir)
+    for hour in (lines.where(~route_log.is_fresh()), lines):
+        state = RouteState(spark, f"{folder}/state")
+        refresh_token_graphs(hour, state, f"{folder}/published", in_segments=True)
+    logs = (
+        published_log(spark, f"{folder}/published", frame).withColumn("frame", F.lit(frame))
+        for frame in route_log.FRAMES
+    )
+    by_contract = reduce(DataFrame.union, logs).groupBy("frame", "contract")
+    return by_contract.agg(
+        F.count("*").alias("line_count"),
+        F.min("block_number").alias("first_block"),
+        F.max("block_number").alias("last_block"),
+    )
+
+
 def hourly_route_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five frames' token graphs after each of the six hourly updates up to the head."""
     tables, folder = Tables(spark, data_dir), new_run_folder(spark, "routes")

@@ -122,6 +122,13 @@ class IndexedTable(StoredTable):
             self.replace(self.read(partitions), partitions)
         super().compact()
 
+    def _folders_below(self, column: str, limit: object) -> set[str]:
+        if column not in self._indexes.ranges:
+            return super()._folders_below(column, limit)
+        index, unindexed = self._index()
+        reaches = (F.col("lookup") == column) & (F.col("low") < self._ordinal(column, F.lit(limit)))
+        return self._open(index.where(reaches), index, unindexed).folders
+
     def _index(self) -> tuple[DataFrame, list[str]]:
         folders = self._versions.at().folders_of()
         indexed = {own for own in folders if self._storage.exists(f"{self.root}/{index_of(own)}")}

@@ -88,6 +88,11 @@ class StoredTable:
         """The current rows, or those of some partitions. Later changes don't affect the result."""
         return self._read(self._versions.at().folders_of(partitions))
 
+    def read_noted(self, partitions: Callable[[dict], Collection[str]]) -> DataFrame:
+        """The rows of the partitions that the notes name, taking both from the same version."""
+        current = self._versions.at()
+        return self._read(current.folders_of(partitions(current.notes)))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong in."""
         return rows.agg(F.collect_set(self._partition)).collect()[0][0]
@@ -211,8 +216,8 @@ class StoredTable:
 
     def delete_below(self, column: str, limit: object) -> int:
         """Delete the rows whose value is less than `limit`, and return how many there were."""
-        expired = F.col(column) < F.lit(limit)
-        if counts := self.locate(lambda stored: stored.where(expired)):
+        expired, folders = F.col(column) < F.lit(limit), self._folders_below(column, limit)
+        if counts := self._count_by_folder(folders, lambda stored: stored.where(expired)):
             self.rewrite(counts, lambda stored: stored.where(~expired | F.col(column).isNull()))
         return counts.total()
 
@@ -286,6 +291,10 @@ class StoredTable:
         sizes = (self._storage.size_of(f"{self.root}/{folder}") for folder in folders)
         return self._read(folders).count(), sum(sizes)
 
+    def _folders_below(self, column: str, limit: object) -> set[str]:
+        """The folders that may hold a value below the limit."""
+        return self._versions.at().folders_of()
+
     def _count_by_folder(self, folders: Collection[str], choice: Choice) -> Counter[str]:
         counts, rows = Counter(), self._read(folders)
         if folders:
@@ -322,18 +331,38 @@ class StoredTable:
         """The rows of some files or folders, named relative to the root."""
         if not (paths := [f"{self.root}/{path}" for path in sorted(paths)]):
             return empty_table(self.spark, schema or self._schema)
-        reader = self.spark.read.schema(schema or self._schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        return self._scan(paths, schema or self._schema)
+
+    def _scan(self, paths: list[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+class TextTable(StoredTable):
+    """A stored table of `line_text` in plain text files, for readers that have no Spark."""
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: str = "'all'"):
+        super().__init__(spark, root, "line_text string", partition_by)
+
+    def _commit(self, parts: Sequence[DataFrame], version: Version, tier: int = 0) -> None:
+        super()._commit(parts, version._replace(notes=version.notes | {"format": "text"}), tier)
+
+    def _write(self, rows: DataFrame, target: OwnFolder) -> None:
+        rows.write.partitionBy(PARTITION).mode("append").text(target.path)
+
+    def _scan(self, paths: list[str], schema: str) -> DataFrame:
+        return self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).toDF("line_text")
 
 
 def tables_in(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
     """The stored tables of a warehouse, route state or stream by name, for their upkeep only."""
+
+    def table_at(path: str) -> StoredTable:
+        table = StoredTable(spark, path, f"{PARTITION} string")
+        return TextTable(spark, path) if table.notes.get("format") == "text" else table
+
     storage = Storage(spark)
-    return {
-        name: StoredTable(spark, path, f"{PARTITION} string")
-        for name, path in storage.entries(folder)
-        if storage.exists(f"{path}/versions")
-    }
+    found = storage.entries(folder)
+    return {name: table_at(path) for name, path in found if storage.exists(f"{path}/versions")}
 
 
 def _by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

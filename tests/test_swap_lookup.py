@@ -117,6 +117,15 @@ def test_folders_without_an_index_are_read_until_they_are_compacted(spark, out):
     assert not list(Path(out).glob("data/*/_index/part=0"))
 
 
+def test_an_expiry_finds_its_folders_through_the_index(spark, tables_of, out, partitions_read):
+    Warehouse(spark, out).swaps.replace(tables_of(stored_swaps=STORED).stored_swaps)
+    partitions_read.clear()
+    table = Warehouse(spark, out).swaps
+    assert table.delete_below("block_time", STORED[10]["block_time"]) == 10
+    assert partitions_read["swaps"] == {"2025-01-01"}
+    assert_rows(table.read().select("swap_id"), [(n,) for n in range(10, 90)])
+
+
 def test_a_lookup_needs_a_table_and_a_request(spark, table, out):
     with pytest.raises(NotFoundError, match="load them first"):
         look_up_swaps(Warehouse(spark, out).swaps, pools=POOLS)
