@@ -86,3 +86,13 @@ def edit_distance(pattern: str, text: str, anywhere: bool = False) -> int:
         for place, found in enumerate(text):
             row.append(min(above[place] + (wanted != found), above[place + 1] + 1, row[-1] + 1))
     return min(row) if anywhere else row[-1]
+
+
+def lines_of_one_bucket(pairs: int = 30) -> list[str]:
+    """Made-up orders of the same words, each followed by one with every fifth letter changed."""
+    stems, ends, lines = ("kal", "mon", "tir"), "abcdefgh", []
+    for seed in range(pairs):
+        order = Random(seed).sample([(stem, n) for stem in stems for n in range(8)], 24)
+        for shift in (0, 1):
+            lines.append(" ".join([*(stem + ends[n - shift] for stem, n in order), "and so on"]))
+    return lines

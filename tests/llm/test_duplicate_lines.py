@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from poolflow.llm import duplicate_lines, excerpts
+from poolflow.llm import bucket_links, duplicate_lines, excerpts
 from poolflow.llm.duplicate_lines import LineLikeness, drop_duplicate_lines, duplicate_line_report
 from poolflow.llm.pigeonholes import block_masks
 from poolflow.llm.simhash import BITS, is_within_edits, with_simhash
@@ -171,6 +171,19 @@ def test_lines_of_one_template_are_paired_in_proportion_and_in_split_cells(spark
     assert candidates[0] < RULE.excerpts * len(report)
 
 
+@pytest.mark.parametrize("block_lines", [256, 7])
+def test_similar_lines_of_one_bucket_are_linked_whatever_its_centre(
+    spark, monkeypatch, block_lines
+):
+    monkeypatch.setattr(bucket_links, "BLOCK_LINES", block_lines)
+    rows = list(enumerate(made_up.lines_of_one_bucket()))
+    assert len({simhash(line) for _, line in rows}) == 1
+    expected, links = brute_force(rows)
+    report = rows_of(duplicate_line_report(corpus(spark, rows)))
+    assert Counter((*row[:3], tuple(row[3])) for row in report) == expected
+    assert links >= 30
+
+
 def test_the_search_leaves_neither_settings_nor_its_working_tables(spark):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"), "poolflow")
     settings, folders = spark.conf.getAll, set(scratch.glob("scratch/*"))
