@@ -2,6 +2,7 @@
 
 from collections.abc import Hashable, Iterable
 from random import Random
+from string import ascii_lowercase, digits
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,3 +97,14 @@ def lines_of_one_bucket(pairs: int = 30) -> list[str]:
         for shift in (0, 1):
             lines.append(" ".join([*(stem + ends[n - shift] for stem, n in order), "and so on"]))
     return lines
+
+
+def lines_of_one_opening(pairs: int = 20) -> list[str]:
+    """Made-up lines with a common opening, each followed by one with half its ending changed."""
+    opening, lines = prose(0, 30)[:100].strip(), []
+    for seed in range(pairs):
+        random = Random(seed)
+        ending = [random.choices(ascii_lowercase, k=4) for _ in range(14)]
+        changed = [[random.choice(digits), b, random.choice(digits), d] for _, b, _, d in ending]
+        lines += [" ".join([opening, *map("".join, own)]) for own in (ending, changed)]
+    return lines

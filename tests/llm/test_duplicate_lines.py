@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from poolflow.llm import bucket_links, duplicate_lines, excerpts
 from poolflow.llm.duplicate_lines import LineLikeness, drop_duplicate_lines, duplicate_line_report
 from poolflow.llm.pigeonholes import block_masks
-from poolflow.llm.simhash import BITS, is_within_edits, with_simhash
+from poolflow.llm.simhash import BITS, is_within_edits, is_within_edits_if_unlikely, with_simhash
 from poolflow.sources.tables import local_table
 from tests.comparison import rows_of
 from tests.llm import made_up_corpus as made_up
@@ -105,6 +105,21 @@ def test_the_edit_limit_is_exact(spark):
     assert all(found == expected for found, expected in rows_of(table.select(within, "expected")))
 
 
+def test_the_edit_limit_is_exact_where_a_link_is_unlikely(spark):
+    text = f"{prose(1, 20, 'cc')} 𐐨 {prose(1, 5, 'dd')}"
+    others = [f"{text[:60]}{prose(2, 12, 'dd')}", f"{prose(2, 9)}{text[60:]}", text[:-9], "é", ""]
+    rows = [
+        (one, other, edit_distance(one, other) - short, not short)
+        for changed in others
+        for one, other in ((text, changed), (changed, text))
+        for short in (0, 1)
+    ]
+    rows.append((prose(3, 30_000), edited(prose(3, 30_000), 1, 300), 20_000, True))
+    table = local_table(spark, rows, "one string, other string, edits int, expected boolean")
+    within = is_within_edits_if_unlikely(F.col("one"), F.col("other"), F.col("edits"))
+    assert all(found == expected for found, expected in rows_of(table.select(within, "expected")))
+
+
 def test_one_line_of_each_connected_group_stays(spark):
     expected, links = brute_force(planted_rows())
     report = rows_of(duplicate_line_report(corpus(spark, planted_rows())))
@@ -184,6 +199,19 @@ def test_similar_lines_of_one_bucket_are_linked_whatever_its_centre(
     assert links >= 30
 
 
+@pytest.mark.parametrize("is_split", [False, True])
+def test_a_crowd_with_the_same_excerpts_hides_no_similar_line(spark, monkeypatch, is_split):
+    if is_split:
+        monkeypatch.setattr(excerpts, "CELL_ROWS", 1)
+        monkeypatch.setattr(excerpts, "SAMPLED_ROWS_PER_CELL", 1)
+        monkeypatch.setattr(bucket_links, "BLOCK_LINES", 7)
+    rows = list(enumerate(made_up.lines_of_one_opening()))
+    expected, links = brute_force(rows)
+    report = rows_of(duplicate_line_report(corpus(spark, rows)))
+    assert sum(len(row[3]) for row in report) == links == 20
+    assert Counter((*row[:3], tuple(row[3])) for row in report) == expected
+
+
 def test_the_search_leaves_neither_settings_nor_its_working_tables(spark):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"), "poolflow")
     settings, folders = spark.conf.getAll, set(scratch.glob("scratch/*"))
