@@ -120,6 +120,20 @@ def test_the_edit_limit_is_exact_where_a_link_is_unlikely(spark):
     assert all(found == expected for found, expected in rows_of(table.select(within, "expected")))
 
 
+@pytest.mark.parametrize("is_within", [is_within_edits, is_within_edits_if_unlikely])
+def test_the_quick_distance_is_used_and_any_character_is_one_edit(spark, is_within):
+    random, rows = Random(1), []
+    for letters in ["ab ", "aé字\uffff ", "a𐐨𐐩😀 "] * 30:
+        one, other = ("".join(random.choices(letters, k=random.randint(1, 70))) for _ in range(2))
+        for changed in (other, f"{other[:9]}{one}", f"{one[:30]}{other[:5]}{one[34:]}x"):
+            distance = edit_distance(one, changed)
+            rows += [(one, changed, n, n >= distance) for n in (1, distance - 1, distance)]
+    table = local_table(spark, rows, "one string, other string, edits int, expected boolean")
+    found = table.select(is_within(F.col("one"), F.col("other"), F.col("edits")), "expected")
+    assert all(within == expected for within, expected in rows_of(found))
+    assert "getLevenshteinDistance" in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_one_line_of_each_connected_group_stays(spark):
     expected, links = brute_force(planted_rows())
     report = rows_of(duplicate_line_report(corpus(spark, planted_rows())))
