@@ -1,8 +1,13 @@
 """The comparison of sorted excerpts with their neighbours."""
 
+from random import Random
+
 from poolflow.llm import excerpts
 from poolflow.sources.tables import local_table
 from tests.comparison import rows_of
+from tests.llm.made_up_corpus import edit_distance
+
+SCHEMA = "cell long, node long, rank long, size int, place int, excerpt binary"
 
 
 def test_neighbours_are_compared_before_a_generator_makes_rows_of_them(spark):
@@ -15,3 +20,30 @@ def test_neighbours_are_compared_before_a_generator_makes_rows_of_them(spark):
     steps = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert not any("Generate" in step and "levenshtein" in step for step in steps)
     assert any("Filter" in step and "levenshtein" in step for step in steps)
+
+
+def test_excerpts_are_sorted_in_place_and_their_edits_are_counted_once(spark):
+    found = excerpts._neighbours(local_table(spark, [(0, 0, 0, 1, 1, b"a")], SCHEMA), 80)
+    steps = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("levenshtein" in step for step in steps) == 1
+    assert dict(found.dtypes)["excerpt"] == "string"
+
+
+def test_edits_are_counted_in_bytes_however_long_the_common_start(spark):
+    # Made up for the test: bytes of wide characters in any order, which are not valid UTF-8.
+    random, letters, pairs = Random(1), "abé字😀".encode(), []
+    for common in list(range(excerpts.EXCERPT_BYTES - 1)) * 6:
+        one = bytes(random.choices(letters, k=excerpts.EXCERPT_BYTES - 1))
+        added = bytes(random.choices(letters, k=random.randint(1, 16)))
+        pairs.append(sorted([one, (one[:common] + added + one[common:])[: len(one)]]))
+    rows = [
+        (cell, 2 * cell + later, later, 100, 1, text)
+        for cell, pair in enumerate(pairs)
+        for later, text in enumerate(pair)
+    ]
+    found = excerpts._neighbours(local_table(spark, rows, SCHEMA), 80)
+
+    distances = [edit_distance(*(text.decode("latin-1") for text in pair)) for pair in pairs]
+    expected = [(2 * n + 1, 2 * n, True) for n, edits in enumerate(distances) if edits <= 12]
+    assert sorted(rows_of(found.select("node", "other", "is_similar"))) == expected
+    assert {12, 13} <= set(distances)
